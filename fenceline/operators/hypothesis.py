@@ -1,0 +1,121 @@
+"""Tests of means and spreads. Each reduces the rows to the moments of their groups in one pass.
+
+Rows that lack the value or the group are left out, and ``n`` tells how many were used. Where a test is
+undefined, its statistic and ``p`` are null and the null hypothesis stands.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fenceline.functions.columns import column, quoted
+from fenceline.functions.missing import drop_missing, value_sql
+from fenceline.functions.probability import f_upper_tail, t_two_sided
+from fenceline.operators import moments
+from fenceline.operators.joins import join_many_to_one
+from fenceline.operators.ranks import group_quantiles
+from fenceline.sources.workspace import checkpoint, materialize, small_frame
+
+# The significance level of every test.
+ALPHA = 0.05
+
+
+def rejects_null(alpha: float = ALPHA) -> Column:
+    """The verdict on a test's row: whether its ``p`` lies below ``alpha``."""
+    return F.coalesce(F.col("p") < alpha, F.lit(False))
+
+
+def significantly_above(alpha: float = ALPHA) -> Column:
+    """The one-sided verdict on a t-test's row: whether the mean lies above the expected one."""
+    return F.coalesce((F.col("t") > 0) & (F.col("p") / 2 < alpha), F.lit(False))
+
+
+def direction(alpha: float = ALPHA) -> Column:
+    """The two-sided verdict on a t-test's row: ``higher``, ``lower`` or ``neither``."""
+    return F.when(~rejects_null(alpha), "neither").when(F.col("t") > 0, "higher").otherwise("lower")
+
+
+def _effect_over_noise(effect: Column, noise: Column) -> Column:
+    """Their ratio. An effect without any noise is infinite, and neither of the two is undefined."""
+    return F.when(noise > 0, effect / noise).when((noise == 0) & (effect != 0), F.signum(effect) * math.inf)
+
+
+def _with_t_and_p(groups: DataFrame, expected: Column) -> DataFrame:
+    standard_error = F.try_divide(moments.sample_std(), F.sqrt("n"))
+    tested = groups.withColumn("t", _effect_over_noise(moments.mean() - expected, standard_error))
+    return tested.withColumn("p", t_two_sided(F.col("t"), F.col("n") - 1))
+
+
+def t_test(df: DataFrame, value: str, expected: float = 0.0, alpha: float = ALPHA) -> DataFrame:
+    """One row: the two-sided test of whether a column's mean differs from ``expected``."""
+    return _with_t_and_p(moments.group_moments(df, value), F.lit(expected)).select(
+        "n",
+        moments.mean().alias("mean"),
+        moments.sample_std().alias("std"),
+        "t",
+        "p",
+        rejects_null(alpha).alias("reject_null"),
+    )
+
+
+def t_tests_of_moments(groups: DataFrame, by: str) -> DataFrame:
+    """:func:`group_t_tests` for a stored table with the moments of each group."""
+    overall_mean = groups.agg(*moments.pooled_aggregates()).select(moments.mean()).scalar()
+    tested = _with_t_and_p(groups.withColumn("overall_mean", overall_mean), F.col("overall_mean"))
+    return tested.select(quoted(by), "n", moments.mean().alias("mean"), "overall_mean", "t", "p")
+
+
+def group_t_tests(df: DataFrame, value: str, by: str) -> DataFrame:
+    """Test each group's mean against the mean of all rows, the group's own included.
+
+    ``p`` is two-sided and not corrected for the number of tests.
+    """
+    return t_tests_of_moments(checkpoint(moments.group_moments(drop_missing(df, value, by), value, [by])), by)
+
+
+def anova_by_factors(df: DataFrame, value: str, factors: Sequence[str], alpha: float = ALPHA) -> DataFrame:
+    """A one-way analysis of variance for each of several grouping columns of one type, in a shared pass."""
+    levels = ", ".join(value_sql(df.schema[name]) for name in factors)
+    observations = drop_missing(df, value).selectExpr(
+        f"posexplode(array({levels})) AS (position, level)", f"{quoted(value)} AS value"
+    )
+    groups = checkpoint(moments.group_moments(observations.where("level IS NOT NULL"), "value", ["position", "level"]))
+
+    # Both broadcast tables have one row per factor.
+    grand_means = groups.groupBy("position").agg(*moments.pooled_aggregates())
+    grand_means = grand_means.select("position", moments.mean().alias("grand_mean"))
+    offset = moments.mean() - F.col("grand_mean")
+    sums = (
+        groups.join(F.broadcast(grand_means), "position")
+        .groupBy("position")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("count(*) - 1 AS df_between"),
+            F.expr("sum(n) - count(*) AS df_within"),
+            F.sum(F.col("n") * offset * offset).alias("between"),
+            F.sum("squares").alias("within"),
+        )
+    )
+    names = small_frame(df.sparkSession, enumerate(factors), "position int, column_name string")
+    f = _effect_over_noise(F.try_divide("between", "df_between"), F.try_divide("within", "df_within"))
+    return (
+        names.join(F.broadcast(sums), "position", "left")
+        .select("column_name", F.expr("coalesce(n, 0) AS n"), "df_between", "df_within", f.alias("f"))
+        .withColumn("p", f_upper_tail(F.col("f"), F.col("df_between"), F.col("df_within")))
+        .withColumn("reject_null", rejects_null(alpha))
+    )
+
+
+def anova(df: DataFrame, value: str, by: str, alpha: float = ALPHA) -> DataFrame:
+    """One row: the one-way analysis of variance, which tests whether all groups have the same mean."""
+    return anova_by_factors(df, value, [by], alpha).drop("column_name")
+
+
+def levene(df: DataFrame, value: str, by: str, alpha: float = ALPHA) -> DataFrame:
+    """One row: Levene's test of equal spread, on the distances from each group's exact median."""
+    rows = drop_missing(df, value, by).select(column(by).alias("level"), column(value).alias("value"))
+    medians = materialize(group_quantiles(rows, "value", "level", {"median": 0.5}))
+    distances = join_many_to_one(rows, medians, "level").selectExpr("level", "abs(value - median) AS distance")
+    return anova(distances, "distance", "level", alpha).withColumnRenamed("f", "w")

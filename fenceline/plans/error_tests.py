@@ -1,0 +1,139 @@
+"""Jobs that test what the valuation error depends on."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fenceline.functions.codes import census_tract
+from fenceline.functions.missing import drop_missing
+from fenceline.operators.correlation import estimate_rank_correlations, spearman
+from fenceline.operators.hypothesis import (
+    anova,
+    anova_by_factors,
+    direction,
+    group_t_tests,
+    levene,
+    significantly_above,
+)
+from fenceline.operators.reshape import union_labelled
+from fenceline.operators.segments import fit_segments
+from fenceline.plans.extract import LABELS, read_extract
+from fenceline.plans.homes import Homes
+from fenceline.session import run_together
+from fenceline.sources.outputs import OutputFolder
+from fenceline.sources.workspace import materialize
+
+# The counties whose spreads are compared, and the bedroom counts whose means are.
+SPREAD_COUNTIES = ("Ventura", "Orange")
+BEDROOM_COUNTS = range(1, 10)
+
+RANKED_FEATURES = (
+    "bathrooms",
+    "bedrooms",
+    "calculatedfinishedsquarefeet",
+    "latitude",
+    "longitude",
+    "lotsize",
+    "yearbuilt",
+    "structuretaxvaluedollarcnt",
+    "tax_value",
+    "landtaxvaluedollarcnt",
+)
+
+PLACE_AND_AGE = ("latitude", "longitude", "yearbuilt")
+HOME_CLUSTERS = 5
+
+
+def county_spread_test(homes: Homes) -> DataFrame:
+    return levene(homes.train.where(F.col("county").isin(*SPREAD_COUNTIES)), "logerror", "county")
+
+
+def county_ratio_test(homes: Homes) -> DataFrame:
+    return anova(homes.train, "inverselogerror", "county")
+
+
+def value_rank_test(homes: Homes) -> DataFrame:
+    return spearman(homes.train, "logerror", "tax_value")
+
+
+def bedroom_test(homes: Homes) -> DataFrame:
+    return anova(homes.zipped.where(F.col("bedrooms").isin(*BEDROOM_COUNTS)), "logerror", "bedrooms")
+
+
+def flagged_areas(homes: Homes, output: OutputFolder) -> DataFrame:
+    """The zips and tracts whose mean error is significantly above that of all homes tested with them."""
+    areas = homes.zipped.select(
+        "logerror",
+        F.col("regionidzip").cast("string").alias("zip"),
+        census_tract(F.col("censustractandblock")).alias("tract"),
+    )
+    zips, tracts, without_code = run_together(
+        areas.sparkSession,
+        lambda: group_t_tests(areas.withColumnRenamed("zip", "area"), "logerror", "area"),
+        lambda: group_t_tests(areas.withColumnRenamed("tract", "area"), "logerror", "area"),
+        areas.where("tract IS NULL").count,
+    )
+    output.report("area_coverage", {"zips_tested": zips.count(), "rows_without_census_code": without_code})
+    tested = union_labelled("area_kind", {"zip": zips, "tract": tracts})
+    return tested.where(significantly_above()).withColumnRenamed("mean", "mean_logerror")
+
+
+def levene_county_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test whether the error of the training homes is equally spread in Ventura and in Orange county."""
+    return county_spread_test(Homes.from_sources(spark, source_dir))
+
+
+def anova_county_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test whether the mean error ratio of the training homes differs between the counties."""
+    return county_ratio_test(Homes.from_sources(spark, source_dir))
+
+
+def spearman_error_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test for a rank correlation between the error and the assessed value of the training homes."""
+    return value_rank_test(Homes.from_sources(spark, source_dir, ["tax_value"]))
+
+
+def anova_bedroom_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test whether the mean error of the trimmed training homes differs between one to nine bedrooms."""
+    return bedroom_test(Homes.from_sources(spark, source_dir, ["bedrooms", "regionidzip"]))
+
+
+def explore_error_drivers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the zips and census tracts in which the trimmed training homes are significantly overvalued.
+
+    Writes ``area_coverage.json``: the number of zips tested and of homes without a usable census code.
+    """
+    homes = Homes.from_sources(spark, source_dir, ["regionidzip", "censustractandblock"])
+    return flagged_areas(homes, OutputFolder(spark, output_dir))
+
+
+def anova_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test each of the extract's seven descriptive labels for an effect on the mean error."""
+    return anova_by_factors(read_extract(spark, source_dir, ["logerror", *LABELS]), "logerror", LABELS)
+
+
+def zip_error_scan_both_ways(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test every zip of the extract against the overall mean error: is it higher, lower or neither?"""
+    tested = group_t_tests(read_extract(spark, source_dir, ["regionidzip", "logerror"]), "logerror", "regionidzip")
+    return tested.withColumnRenamed("mean", "mean_logerror").withColumn("verdict", direction())
+
+
+def approx_rank_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Screen ten features of the extract for a rank correlation with the absolute error, to within 0.01."""
+    extract = read_extract(spark, source_dir, [*RANKED_FEATURES, "logerror"])
+    rows = materialize(extract.select(*RANKED_FEATURES, F.abs("logerror").alias("abslogerror")))
+    return estimate_rank_correlations(rows, RANKED_FEATURES, "abslogerror")
+
+
+def property_cluster_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster the trimmed training homes by place and age, and test each cluster for an above-average error."""
+    trimmed = Homes.from_sources(spark, source_dir, PLACE_AND_AGE).trimmed
+    homes = drop_missing(trimmed, *PLACE_AND_AGE).select("parcelid", *PLACE_AND_AGE, "logerror")
+    clustered = fit_segments(homes, PLACE_AND_AGE, HOME_CLUSTERS).assign(homes)
+    verdicts = group_t_tests(clustered, "logerror", "cluster").select(
+        "cluster",
+        F.col("t").alias("cluster_t"),
+        F.col("p").alias("cluster_p"),
+        significantly_above().alias("above_average"),
+    )
+    # There is one verdict for each of the five clusters.
+    return clustered.join(F.broadcast(verdicts), "cluster", "left").select(*homes.columns, *verdicts.columns)

@@ -1,0 +1,38 @@
+"""The results of :mod:`fenceline.plans.error_tests` in DuckDB SQL."""
+
+from fenceline.plans import shared_sql as sql
+from fenceline.plans.cleaning_sql import WITH_STAGES
+from fenceline.plans.error_tests import RANKED_FEATURES
+from fenceline.plans.extract import LABELS
+
+_DISTANCES = """SELECT county, abs(logerror - median(logerror) OVER (PARTITION BY county)) AS distance
+                FROM train WHERE county IN ('Ventura', 'Orange')"""
+LEVENE_COUNTY_ERROR = f"{WITH_STAGES} SELECT * RENAME (f AS w) FROM ({sql.anova(_DISTANCES, 'distance', 'county')})"
+
+ANOVA_COUNTY_ERROR = WITH_STAGES + sql.anova("FROM train", "inverselogerror", "county")
+
+_ONE_TO_NINE_BEDROOMS = "FROM zipped WHERE bedrooms BETWEEN 1 AND 9 AND bedrooms = floor(bedrooms)"
+ANOVA_BEDROOM_ERROR = WITH_STAGES + sql.anova(_ONE_TO_NINE_BEDROOMS, "logerror", "bedrooms")
+
+ANOVA_BY_LABEL = WITH_STAGES + sql.union_of(
+    f"SELECT '{label}' AS column_name, * FROM ({sql.anova('FROM latest', 'logerror', label)})" for label in LABELS
+)
+
+SPEARMAN_ERROR_VALUE = WITH_STAGES + sql.spearman("FROM train", "logerror", "tax_value")
+
+EXPLORE_ERROR_DRIVERS = WITH_STAGES + sql.union_of(
+    f"""SELECT '{kind}' AS area_kind, *
+        FROM ({sql.group_t_tests(f"SELECT {area} AS area, logerror FROM zipped", "area")})
+        WHERE t > 0 AND p / 2 < 0.05"""
+    for kind, area in (("zip", "regionidzip::VARCHAR"), ("tract", sql.TRACT))
+)
+
+ZIP_ERROR_SCAN_BOTH_WAYS = f"""{WITH_STAGES}
+SELECT *, CASE WHEN p < 0.05 AND t > 0 THEN 'higher' WHEN p < 0.05 AND t < 0 THEN 'lower' ELSE 'neither' END AS verdict
+FROM ({sql.group_t_tests("FROM latest", "regionidzip")})"""
+
+# The true values that approx_rank_correlations estimates.
+EXACT_RANK_CORRELATIONS = WITH_STAGES + sql.union_of(
+    f"SELECT '{feature}' AS feature, * FROM ({sql.rank_correlation('FROM latest', feature, 'abs(logerror)')})"
+    for feature in RANKED_FEATURES
+)
