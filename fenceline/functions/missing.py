@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from fenceline.functions.columns import quoted
 
@@ -21,9 +21,9 @@ def value_sql(field: StructField) -> str:
 
 
 def filled_sql(field: StructField) -> str:
-    """SQL that is true where a column holds a value, in a form that reaches a Parquet scan."""
+    """An SQL condition that is met where a column holds a value, and is false or null elsewhere."""
     name = quoted(field.name)
-    return f"({name} IS NOT NULL AND NOT isnan({name}))" if _may_hold_nan(field) else f"({name} IS NOT NULL)"
+    return f"{name} < double('NaN')" if _may_hold_nan(field) else f"{name} IS NOT NULL"
 
 
 def number_sql(name: str) -> str:
@@ -38,23 +38,29 @@ def number(name: str) -> Column:
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN by null in every column."""
-    return df.selectExpr(*(f"{value_sql(field)} AS {quoted(field.name)}" for field in df.schema))
-
-
-def blanks_to_null(df: DataFrame) -> DataFrame:
-    """Replace NaN and empty text by null in every column. CSV cannot tell the three apart."""
 
     def cell(field: StructField) -> str:
         name = quoted(field.name)
-        is_text = isinstance(field.dataType, StringType)
-        return f"if({name} = '', NULL, {name})" if is_text else value_sql(field)
+        return f"{value_sql(field)} AS {name}" if _may_hold_nan(field) else name
+
+    return df.selectExpr(*map(cell, df.schema))
 
-    return df.selectExpr(*(f"{cell(field)} AS {quoted(field.name)}" for field in df.schema))
+
+def empty_text_to_null(df: DataFrame) -> DataFrame:
+    """Replace empty text by null in every column."""
+    return df.replace("", None)
+
+
+def blanks_to_null(df: DataFrame) -> DataFrame:
+    """Replace NaN and empty text by null in every column. CSV cannot tell the three apart."""
+    return empty_text_to_null(nan_to_null(df))
 
 
 def drop_missing(df: DataFrame, *columns: str) -> DataFrame:
-    """Keep the rows that hold a value in each of the named columns."""
-    return df.where(" AND ".join(filled_sql(df.schema[name]) for name in columns) or "true")
+    """Keep the rows that hold a value in each of the named columns. Unlike ``dropna``, this reaches the scan."""
+    not_null = [f"{quoted(name)} IS NOT NULL" for name in columns]
+    not_nan = [f"NOT isnan({quoted(name)})" for name in columns if _may_hold_nan(df.schema[name])]
+    return df.where(" AND ".join([*not_null, *not_nan]) or "true")
 
 
 def none_of(value: Column, excluded: Collection[Any]) -> Column:

@@ -1,20 +1,23 @@
 """Pearson and Spearman correlations. Each pair of columns uses the rows in which both are filled."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.columns import quoted
 from fenceline.functions.missing import drop_missing, number_sql
 from fenceline.functions.probability import f_upper_tail
-from fenceline.operators.hypothesis import ALPHA, rejects_null
 from fenceline.operators.pair_moments import PAIR_MOMENTS_DDL, partition_pair_moments
-from fenceline.operators.ranks import rank_rows, with_slices
+from fenceline.operators.ranks import rank_rows
+from fenceline.operators.significance import ALPHA, rejects_null
+from fenceline.operators.sketches import sketch_quantiles
 from fenceline.sources.workspace import small_frame
 
-# Replacing ranks by those of this many equal slices moves a correlation by less than 2.5 / slices.
-_ESTIMATE_SLICES = 256
+# Ranks in this many steps move a correlation by a few thousandths at worst.
+_RANK_STEPS = 1000
 
 
 def _correlation(products: str, x_squares: str, y_squares: str) -> Column:
@@ -71,26 +74,19 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], lower_triangle: bo
     return found.selectExpr("column_a", "column_b", "coalesce(n, 0) AS n", "r")
 
 
-def _rank_correlation_aggregates() -> list[Column]:
-    """``n`` and ``rho`` of rows with a ``weight`` and with ranks ``x_rank`` and ``y_rank`` centred on zero."""
-    rho = _correlation("sum(x_rank * y_rank * weight)", "sum(x_rank * x_rank * weight)", "sum(y_rank * y_rank * weight)")
-    return [F.expr("coalesce(sum(weight), 0) AS n"), F.when(F.sum("weight") >= 3, rho).alias("rho")]
-
-
 def spearman(df: DataFrame, x: str, y: str, by: str | None = None, alpha: float = ALPHA) -> DataFrame:
     """Spearman's test on exact ranks: one row, or one per non-null group with ranks taken within it.
 
     Equal values share their average rank. ``rho`` and the two-sided ``p`` are null for fewer than three
     rows or a constant side.
     """
-    ranks = rank_rows(df, {"x": x, "y": y}, by).selectExpr(
-        "group", "weight", *(f"{side}_below + ({side}_ties - n) / 2 AS {side}_rank" for side in "xy")
-    )
-    groups = [F.col("group").alias(by)] if by else []
+    centred_ranks = (f"{side}_below + ({side}_ties - n) / 2 AS {side}" for side in "xy")
+    ranks = rank_rows(df, {"x": x, "y": y}, by).selectExpr("group", "weight", *centred_ranks)
+    rho = _correlation("sum(x * y * weight)", "sum(x * x * weight)", "sum(y * y * weight)")
     t_squared = F.expr("if(abs(rho) = 1, double('inf'), rho * rho * (n - 2) / ((1 - rho) * (1 + rho)))")
     return (
-        ranks.groupBy(*groups)
-        .agg(*_rank_correlation_aggregates())
+        ranks.groupBy(*([F.col("group").alias(by)] if by else []))
+        .agg(F.expr("coalesce(sum(weight), 0) AS n"), F.when(F.sum("weight") >= 3, rho).alias("rho"))
         .withColumn("t_squared", t_squared)
         .withColumn("p", f_upper_tail(F.col("t_squared"), F.lit(1), F.col("n") - 2))
         .withColumn("reject_null", rejects_null(alpha))
@@ -98,35 +94,39 @@ def spearman(df: DataFrame, x: str, y: str, by: str | None = None, alpha: float
     )
 
 
+def _rank_among(quantiles: Sequence[float]) -> Callable[[str], Column]:
+    """A function that gives values their average rank among sorted quantiles, centred on zero."""
+    ladder = np.array(quantiles)
+
+    @F.arrow_udf("double")
+    def rank(values: pa.Array) -> pa.Array:
+        numbers = values.to_numpy(zero_copy_only=False)
+        centred = (ladder.searchsorted(numbers, "left") + ladder.searchsorted(numbers, "right") - len(ladder)) / 2
+        return pa.array(centred, mask=np.isnan(numbers))
+
+    return rank
+
+
 def estimate_rank_correlations(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Spearman's rho of each ``feature`` with the target to within 0.01, in two passes and without a sort.
+    """Spearman's rho of each ``feature`` with the target to within 0.01, in two passes that shuffle no rows.
 
-    The first pass sketches quantiles. The second counts the rows in each pair of quantile slices, and
-    all rows of a slice share its average rank. Counts, ties and constant sides stay exact.
+    The first pass sketches the quantiles of both sides of each pair. The second correlates the places of
+    the values among those quantiles. Counts and constant sides are exact.
     """
     sides = {}
     for position, feature in enumerate(features):
-        sides[f"x{position}"] = f"{number_sql(feature)} + 0"
-        sides[f"y{position}"] = f"if({number_sql(feature)} IS NULL, NULL, {number_sql(target)} + 0)"
+        sides[f"x{position}"] = number_sql(feature)
+        sides[f"y{position}"] = f"if({number_sql(feature)} IS NULL, NULL, {number_sql(target)})"
     paired = drop_missing(df, target).selectExpr(*(f"{value} AS {name}" for name, value in sides.items()))
 
-    steps = ", ".join(f"{step / _ESTIMATE_SLICES}D" for step in range(_ESTIMATE_SLICES + 1))
-    sketches = (F.percentile_approx(name, F.expr(f"array({steps})"), 16 * _ESTIMATE_SLICES) for name in sides)
-    cuts = {name: points or [] for name, points in zip(sides, paired.agg(*sketches).collect()[0], strict=True)}
-
-    slices = ", ".join(f"struct({i} AS position, x{i}_slice AS x, y{i}_slice AS y)" for i in range(len(features)))
-    cells = with_slices(paired, cuts).selectExpr(f"inline(array({slices}))").where("x IS NOT NULL")
-    cells = cells.groupBy("position", "x", "y").agg(F.count("*").alias("weight"))
-
-    def centred_rank(side: str) -> Column:
-        in_order = Window.partitionBy("position").orderBy(side)
-        ties = F.sum("weight").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
-        total = F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        return (F.sum("weight").over(in_order) - (ties + total) / 2).alias(f"{side}_rank")
-
-    ranks = cells.select("position", "weight", centred_rank("x"), centred_rank("y"))
-    estimates = ranks.groupBy("position").agg(*_rank_correlation_aggregates())
-    names = small_frame(df.sparkSession, enumerate(features), "position int, feature string")
-    return names.join(F.broadcast(estimates), "position", "left").selectExpr(
-        "feature", "coalesce(n, 0) AS n", "rho AS rho_estimate"
-    )
+    probabilities = np.linspace(0, 1, _RANK_STEPS + 1).tolist()
+    sketched = sketch_quantiles(paired, list(sides), probabilities, rank_error=1 / _RANK_STEPS)
+    ladders = sketched.select("column_name", "quantiles").collect()
+    ranks = paired.select(*(_rank_among(quantiles or [])(side).alias(side) for side, quantiles in ladders))
+
+    def estimate(position: int, feature: str) -> Column:
+        n, *sums = (f"regr_{kind}(y{position}, x{position})" for kind in ("count", "sxy", "sxx", "syy"))
+        rho = F.when(F.expr(f"{n} >= 3"), _correlation(*sums))
+        return F.struct(F.lit(feature).alias("feature"), F.expr(n).alias("n"), rho.alias("rho_estimate"))
+
+    return ranks.agg(F.array(*(estimate(*each) for each in enumerate(features))).alias("all")).select(F.inline("all"))

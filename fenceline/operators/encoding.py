@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fenceline.functions.columns import column, quoted
 from fenceline.functions.missing import drop_missing

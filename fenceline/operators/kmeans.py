@@ -80,21 +80,25 @@ class KMeansModel:
 
     def cluster(self) -> Column:
         """The number of a row's nearest centre, ties going to the lowest; null if a feature is missing."""
-        distances = self._distances()
-        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+        return self._nearest()["cluster"]
 
     def squared_distance(self) -> Column:
         """A row's squared distance to its nearest centre; null if a feature is missing."""
-        return F.array_min(self._distances())
+        return self._nearest()["distance"]
 
     def coordinate(self, cluster: Column, feature: str) -> Column:
         """Where the centre with the given number lies along one feature."""
         axis = self.features.index(feature)
         return F.get(F.lit([centre[axis] for centre in self.centres]).cast("array<double>"), cluster)
 
-    def _distances(self) -> Column:
-        distances = (_squared_distance(self.features, centre) for centre in self.centres)
-        return F.array(*distances).cast("array<double>")
+    def _nearest(self) -> Column:
+        candidates = ", ".join(
+            f"struct({_squared_distance_sql(self.features, centre)} AS distance, {number} AS cluster)"
+            for number, centre in enumerate(self.centres)
+        )
+        nearest = f"array_min(cast(array({candidates}) AS array<struct<distance: double, cluster: int>>))"
+        complete = " AND ".join(f"{number_sql(name)} IS NOT NULL" for name in self.features)
+        return F.expr(f"if({complete}, {nearest}, NULL)")
 
 
 def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = SEED) -> KMeansModel:
@@ -198,9 +202,8 @@ class _Assignment:
         return KMeansModel(self.features, *(part[order].tolist() for part in (self.centres, self.sizes, self.squares)))
 
 
-def _squared_distance(features: Sequence[str], centre: Sequence[float]) -> Column:
-    gaps = (f"({number_sql(name)} - {float(at)!r}D)" for name, at in zip(features, centre, strict=True))
-    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+def _squared_distance_sql(features: Sequence[str], centre: Sequence[float]) -> str:
+    return " + ".join(f"pow({quoted(name)} - {float(at)!r}D, 2)" for name, at in zip(features, centre, strict=True))
 
 
 def _weighted_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -222,7 +225,7 @@ def _draw_landmarks(points: DataFrame, features: Sequence[str], seed: int) -> np
     typical = draw(F.col(WEIGHT), _TYPICAL_LANDMARKS)
     if len(typical) < _TYPICAL_LANDMARKS:
         return typical
-    remoteness = _squared_distance(features, np.median(typical, axis=0))
+    remoteness = F.expr(_squared_distance_sql(features, np.median(typical, axis=0)))
     return np.vstack([typical, draw(F.col(WEIGHT) * remoteness, _REMOTE_LANDMARKS)])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fenceline.functions.columns import column, quoted
 from fenceline.functions.missing import drop_missing, number
 from fenceline.operators.joins import join_many_to_one
-from fenceline.operators.quantiles import exact_quantiles
+from fenceline.operators.quantiles import exact_distributions
 from fenceline.operators.ranks import group_quantiles
 from fenceline.operators.reshape import stack_numbers
 from fenceline.operators.sketches import sketch_quartiles
@@ -76,8 +76,8 @@ def within(fences: Sequence[Fences], inclusive: bool = False) -> Column:
 
 def fit_fences(df: DataFrame, columns: Sequence[str], reach: float = REACH) -> list[Fences]:
     """The fences of each column from the exact quartiles of all its values. The columns share their passes."""
-    quartiles = exact_quantiles(df, columns, (0.25, 0.75))
-    return [Fences.around(name, quartiles[name].n, *quartiles[name].values, reach) for name in columns]
+    found = exact_distributions(df, columns, (0.25, 0.75))
+    return [Fences.around(name, found[name].n, *found[name].quantiles, reach) for name in columns]
 
 
 def sketch_fences(df: DataFrame, columns: Sequence[str], reach: float = REACH) -> list[Fences]:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.columns import numeric_columns, quoted
 from fenceline.functions.missing import drop_missing
-from fenceline.operators import moments
-from fenceline.operators.quantiles import exact_quantiles
-from fenceline.operators.reshape import at_position, stack_numbers
+from fenceline.operators.quantiles import exact_distributions
+from fenceline.operators.reshape import at_position
 from fenceline.operators.sparsity import filled_by_column
 from fenceline.sources.workspace import small_frame
 
@@ -38,17 +37,10 @@ def column_info(df: DataFrame) -> DataFrame:
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per numeric column: its ``n`` values, their mean, sample spread, extremes and exact quartiles."""
     columns = numeric_columns(df) if columns is None else columns
-    quantiles = exact_quantiles(df, columns, (0, 0.25, 0.5, 0.75, 1))
-    order_statistics = small_frame(
-        df.sparkSession,
-        [(position, name, quantiles[name].n, *quantiles[name].values) for position, name in enumerate(columns)],
-        "position int, column_name string, n bigint, "
-        "minimum double, q1 double, median double, q3 double, maximum double",
-    )
-    spreads = moments.group_moments(stack_numbers(df, columns), "value", ["position"]).select(
-        "position", moments.mean().alias("mean"), moments.sample_std().alias("std")
-    )
-    return order_statistics.join(F.broadcast(spreads), "position", "left").select("column_name", "n", *STATISTICS)
+    found = exact_distributions(df, columns, (0, 0.25, 0.5, 0.75, 1))
+    rows = [(name, each.n, each.mean, each.std, *each.quantiles) for name, each in found.items()]
+    statistics = ", ".join(f"{name} double" for name in STATISTICS)
+    return small_frame(df.sparkSession, rows, f"column_name string, n bigint, {statistics}")
 
 
 def summarize(df: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Spark's ``percentile`` gathers every distinct value in one task. Here a first pass counts the values
 of all columns in logarithmic buckets. Each later pass divides only the buckets that hold a wanted
 rank, until the value at that rank is known. Only bucket counts are shuffled and collected. Two passes
-settle a few hundred thousand rows, and each further one several thousand times as many.
+settle the quartiles of about a million rows, and each further one several thousand times as many.
 """
 
 import math
@@ -14,47 +14,43 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.operators.reshape import stack_numbers
-from fenceline.sources.workspace import materialize, small_frame
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# A pass divides each open bucket into equally many parts, so that about this many come back in all.
+# A resolution is a number of buckets per unit of logarithm. All are powers of two, so that buckets nest.
+# The first buckets are 1.6% wide, and the finest hold at most 8192 different doubles.
+_FIRST_RESOLUTION, _FINEST_RESOLUTION = 1 << 6, 1 << 40
+
+# A pass divides each open bucket into equally many parts, so that at most about this many come back.
 _PARTS_PER_PASS = 1 << 17
 _FEWEST_PARTS, _MOST_PARTS = 64, 8192
 
-# Once the open buckets hold at most this share of at least this many values, storing those is cheaper
-# than reading the input again.
-_STORE_SHARE, _STORE_FROM_VALUES = 0.25, 5_000_000
-
 
 @dataclass(frozen=True)
-class Quantiles:
-    """How many values a column has, and its quantiles in the order asked for: None without values."""
+class Distribution:
+    """A column's ``n`` values: their mean, sample standard deviation and quantiles, None where undefined."""
 
     n: int
-    values: tuple[float | None, ...]
-
-
-class _Target(NamedTuple):
-    """A zero-based rank among the sorted values of the column at ``position``."""
+    mean: float | None
+    std: float | None
+    quantiles: tuple[float | None, ...]
 
-    position: int
-    rank: int
 
-
-@dataclass(frozen=True)
-class _Bucket:
+class _Bucket(NamedTuple):
     """The ``size`` values of a column from ``low`` to ``high``; ``start`` smaller ones precede them."""
 
-    position: int
-    low: float
-    high: float
+    column: str
     start: int
+    number: int
     size: int
+    low: float
+    high: float
+    mean: float
+    variance: float
 
     def value_at(self, rank: int) -> float | None:
         """The value at a zero-based rank inside the bucket, if its extremes give it away."""
@@ -63,95 +59,98 @@ class _Bucket:
         return self.high if rank == self.start + self.size - 1 else None
 
 
-def exact_quantiles(
+# A column and a zero-based rank among its sorted values.
+_Target = tuple[str, int]
+
+
+def exact_distributions(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = QUARTILES
-) -> dict[str, Quantiles]:
-    """The quantiles of each column, linearly interpolated at the zero-based rank (n - 1) * p."""
+) -> dict[str, Distribution]:
+    """The distribution of each column, with quantiles linearly interpolated at the zero-based rank (n - 1) * p."""
     if not all(0 <= p <= 1 for p in probabilities):
         raise ValueError(f"Probabilities must lie between 0 and 1, got {probabilities}.")
-    values = stack_numbers(df, columns)
-    coarse = _count_buckets(values, F.col("position"), _log_bucket("value"))
-
-    counts, exact_ranks, holders = {}, {}, {}
-    for position, parts in coarse.items():
-        buckets = _in_sequence(position, 0, parts)
-        counts[position] = sum(bucket.size for bucket in buckets)
-        exact_ranks[position] = [(counts[position] - 1) * Fraction(str(p)) for p in probabilities]
-        for rank in exact_ranks[position]:
-            for neighbour in (math.floor(rank), math.ceil(rank)):
-                holders[_Target(position, neighbour)] = _holder(buckets, neighbour)
-    found = _values_at_ranks(values, sum(counts.values()), holders)
-
-    def interpolate(position: int, rank: Fraction) -> float:
-        below, above = found[position, math.floor(rank)], found[position, math.ceil(rank)]
-        return below if below == above else below + (above - below) * float(rank % 1)
-
-    def quantiles_of(position: int) -> Quantiles:
-        if position not in counts:
-            return Quantiles(0, (None,) * len(probabilities))
-        return Quantiles(counts[position], tuple(interpolate(position, rank) for rank in exact_ranks[position]))
-
-    return {name: quantiles_of(position) for position, name in enumerate(columns)}
-
-
-def _values_at_ranks(values: DataFrame, scanned: int, holders: dict[_Target, _Bucket]) -> dict[_Target, float]:
-    """Narrow the bucket that holds each target until it gives the value away.
-
-    ``scanned`` is the number of ``values``, which every pass has to read.
-    """
-    holders = dict(holders)
-    while unknown := [target for target, bucket in holders.items() if bucket.value_at(target.rank) is None]:
-        open_buckets = list(dict.fromkeys(holders[target] for target in unknown))
-        parts_each = min(max(_PARTS_PER_PASS // len(open_buckets), _FEWEST_PARTS), _MOST_PARTS)
-        inside = _inside(values, open_buckets)
-
-        sizes = [bucket.size for bucket in open_buckets]
-        if max(sizes) > parts_each and scanned >= _STORE_FROM_VALUES and sum(sizes) <= _STORE_SHARE * scanned:
-            values, scanned = materialize(inside.select("position", "value")), sum(sizes)
-            inside = _inside(values, open_buckets)
-
-        # The extremes of a bucket always part, and a small bucket falls into its single values.
-        part = F.expr(f"if(size <= {parts_each}, value, floor((value - low) / (high - low) * {parts_each}))")
-        divided = {
-            open_buckets[number]: _in_sequence(open_buckets[number].position, open_buckets[number].start, parts)
-            for number, parts in _count_buckets(inside, F.col("number"), part).items()
-        }
-        holders.update({target: _holder(divided[holders[target]], target.rank) for target in unknown})
-    return {target: bucket.value_at(target.rank) for target, bucket in holders.items()}
-
-
-def _log_bucket(name: str) -> Column:
-    """A number that rises with the value, one step per 1.6%. No double's logarithm is below -800."""
-    return F.expr(f"if({name} = 0, 0, floor(signum({name}) * (ln(abs({name})) + 800) * 64))")
 
+    moments, exact_ranks, holders = {}, {}, {}
+    for position, parts in _count_parts(stack_numbers(df, columns), "position", _bucket_sql(_FIRST_RESOLUTION)).items():
+        name = columns[position]
+        buckets = _in_sequence(name, 0, parts)
+        n, *_ = moments[name] = _moments(buckets)
+        exact_ranks[name] = [(n - 1) * Fraction(str(p)) for p in probabilities]
+        for rank in {*map(math.floor, exact_ranks[name]), *map(math.ceil, exact_ranks[name])}:
+            holders[name, rank] = _holder(buckets, rank)
+    found = _values_at_ranks(df, holders)
+
+    def interpolate(name: str, rank: Fraction) -> float:
+        below, above = found[name, math.floor(rank)], found[name, math.ceil(rank)]
+        return below if below == above else below + (above - below) * float(rank % 1)
 
-def _inside(values: DataFrame, buckets: Sequence[_Bucket]) -> DataFrame:
-    """The values that lie in one of the buckets, each with its bucket's number, extremes and size."""
-    bounds = small_frame(
-        values.sparkSession,
-        [(number, bucket.position, bucket.low, bucket.high, bucket.size) for number, bucket in enumerate(buckets)],
-        "number int, position int, low double, high double, size bigint",
+    def distribution_of(name: str) -> Distribution:
+        if name not in moments:
+            return Distribution(0, None, None, (None,) * len(probabilities))
+        return Distribution(*moments[name], tuple(interpolate(name, rank) for rank in exact_ranks[name]))
+
+    return {name: distribution_of(name) for name in columns}
+
+
+def _moments(buckets: Sequence[_Bucket]) -> tuple[int, float, float | None]:
+    """The count, mean and sample standard deviation of a column, which its first pass gives for free."""
+    n = sum(each.size for each in buckets)
+    mean = sum(each.mean * (each.size / n) for each in buckets)
+    squares = sum(each.size * (each.variance + (each.mean - mean) * (each.mean - mean)) for each in buckets)
+    return n, mean, math.sqrt(squares / (n - 1)) if n > 1 else None
+
+
+def _values_at_ranks(df: DataFrame, holders: dict[_Target, _Bucket]) -> dict[_Target, float]:
+    """Narrow the bucket that holds each target until it gives the value away."""
+    resolution = _FIRST_RESOLUTION
+    while True:
+        values = {(name, rank): bucket.value_at(rank) for (name, rank), bucket in holders.items()}
+        unknown = [target for target, value in values.items() if value is None]
+        if not unknown:
+            return values
+        divided, resolution = _divide(df, {holders[target] for target in unknown}, resolution)
+        holders = holders | {(name, rank): _holder(divided[holders[name, rank]], rank) for name, rank in unknown}
+
+
+def _divide(df: DataFrame, buckets: set[_Bucket], resolution: int) -> tuple[dict[_Bucket, list[_Bucket]], int]:
+    """The parts of each bucket and their resolution, from one pass that reads only the buckets' columns."""
+    parts_each = min(max(_PARTS_PER_PASS >> (len(buckets) - 1).bit_length(), _FEWEST_PARTS), _MOST_PARTS)
+    finer = min(resolution * parts_each, _FINEST_RESOLUTION)
+    few_values_left = resolution == _FINEST_RESOLUTION or all(each.size <= parts_each for each in buckets)
+
+    columns = sorted({each.column for each in buckets})
+    owners = {each.number * len(columns) + columns.index(each.column): each for each in buckets}
+    owner = f"{_bucket_sql(resolution)} * {len(columns)} + position"
+    inside = stack_numbers(df, columns).where(f"{owner} IN ({', '.join(f'{key}L' for key in owners)})")
+    parts = _count_parts(inside, owner, "value" if few_values_left else _bucket_sql(finer))
+    return {each: _in_sequence(each.column, each.start, parts[key]) for key, each in owners.items()}, finer
+
+
+def _bucket_sql(resolution: int) -> str:
+    """The number of a value's bucket, which rises with the value. A finite double's logarithm is within ±800."""
+    return f"if(value = 0, 0, floor(signum(value) * (least(ln(abs(value)), 800) + 800) * {resolution}))"
+
+
+def _count_parts(values: DataFrame, owner: str, part: str) -> dict[int, list[tuple]]:
+    """One pass: the occupied parts of each owner, which is a column or a bucket."""
+    counted = values.groupBy(F.expr(owner), F.expr(part)).agg(
+        F.expr("count(*)"),
+        F.expr("min(value)"),
+        F.expr("max(value)"),
+        F.expr("if(min(value) = max(value), min(value), avg(value))"),
+        F.expr("if(min(value) = max(value), 0, var_pop(value))"),
     )
-    matched = values.withColumn("coarse", _log_bucket("value")).join(
-        F.broadcast(bounds.withColumn("coarse", _log_bucket("low"))), ["position", "coarse"]
-    )
-    return matched.where("value BETWEEN low AND high")
-
-
-def _count_buckets(values: DataFrame, owner: Column, bucket: Column) -> dict[int, list[tuple[float, float, int]]]:
-    """The least value, greatest value and size of every bucket, by the column or bucket that owns it."""
-    counted = values.groupBy(owner, bucket).agg(F.min("value"), F.max("value"), F.count("*"))
     parts = defaultdict(list)
-    for owned_by, _, low, high, size in zip(*(field.to_pylist() for field in counted.toArrow().columns)):
-        parts[owned_by].append((low, high, size))
+    for row in zip(*(field.to_pylist() for field in counted.toArrow().columns), strict=True):
+        parts[row[0]].append(row[1:])
     return parts
 
 
-def _in_sequence(position: int, start: int, parts: Iterable[tuple[float, float, int]]) -> list[_Bucket]:
+def _in_sequence(column: str, start: int, parts: Iterable[tuple]) -> list[_Bucket]:
     buckets = []
-    for low, high, size in sorted(parts):
-        buckets.append(_Bucket(position, low, high, start, size))
-        start += size
+    for part in sorted(parts):
+        buckets.append(_Bucket(column, start, *part))
+        start += buckets[-1].size
     return buckets
 
 

@@ -6,7 +6,7 @@ counts of the slices below supply the rest.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.columns import column, quoted
 from fenceline.functions.missing import drop_missing
+from fenceline.sources.workspace import materialize
 
 _ROWS_PER_SLICE = 500_000
 _SLICES_PER_CORE = 4
@@ -25,36 +26,34 @@ _SAMPLED_PER_SLICE = 20
 _TIE_SALTS = 128
 
 
-def with_slices(df: DataFrame, cuts: Mapping[str, Iterable[float]]) -> DataFrame:
-    """Add ``<column>_slice`` for each column with cut points: a number that never falls as the value rises.
+def _slice_edges(sample: np.ndarray) -> list[float]:
+    """Edges that cut sorted values into slices. Every cut point is a slice of its own, with an odd number.
 
-    Every cut point is a slice of its own and has an odd number; the stretches between have even ones.
-    A value frequent enough to be chosen as a cut point thus never shares a slice with another value.
+    A value frequent enough to fill a slice is thus alone in one. Zero is always a cut, so that there is one.
     """
-    splits = [_slice_edges(points) for points in cuts.values()]
-    names = [f"{name}_slice" for name in cuts]
-    slicer = Bucketizer(splitsArray=splits, inputCols=list(cuts), outputCols=names, handleInvalid="keep")
-    # The cast also sheds the column metadata, in which the Bucketizer spells out every slice.
-    return slicer.transform(df).withColumns({name: column(name).cast("int") for name in names})
-
-
-def _slice_edges(cuts: Iterable[float]) -> list[float]:
     edges = [-math.inf]
-    for cut in sorted({*map(float, cuts), 0.0}):
+    for cut in sorted({0.0, *np.sort(sample)[::_SAMPLED_PER_SLICE].tolist()}):
         just_above = math.nextafter(cut, math.inf)
         if edges[-1] < cut and just_above < math.inf:
             edges += [cut, just_above]
     return [*edges, math.inf]
 
 
-def _even_cuts(df: DataFrame, columns: Sequence[str]) -> dict[str, np.ndarray]:
-    """Cut points from a bounded sample. They balance the work and have no bearing on any result."""
+def _with_slices(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_slice``, a number that never falls as the value rises.
+
+    The slices come from a bounded sample. They balance the work and have no bearing on any result.
+    """
     rows = df.count()
     cores = df.sparkSession.sparkContext.defaultParallelism
     slices = min(max(rows // _ROWS_PER_SLICE, _SLICES_PER_CORE * cores), _MOST_SLICES)
-    fraction = min(1.0, slices * _SAMPLED_PER_SLICE / max(rows, 1))
-    sample = df.select(*columns).sample(fraction, seed=0).toArrow()
-    return {name: np.sort(sample[name].to_numpy())[::_SAMPLED_PER_SLICE] for name in columns}
+    sample = df.select(*columns).sample(min(1.0, slices * _SAMPLED_PER_SLICE / max(rows, 1)), seed=0).toArrow()
+
+    outputs = [f"{name}_slice" for name in columns]
+    edges = [_slice_edges(sample[name].to_numpy()) for name in columns]
+    sliced = Bucketizer(splitsArray=edges, inputCols=list(columns), outputCols=outputs).transform(df)
+    # The cast also sheds the column metadata, in which the Bucketizer spells out every slice.
+    return sliced.withColumns({name: F.col(name).cast("int") for name in outputs})
 
 
 def rank_rows(df: DataFrame, columns: Mapping[str, str], by: str | None = None) -> DataFrame:
@@ -63,7 +62,7 @@ def rank_rows(df: DataFrame, columns: Mapping[str, str], by: str | None = None)
     ``columns`` maps a plain name for the result to a column of ``df``. There is one row per ``group``
     and distinct combination of values, standing for ``weight`` input rows out of the group's ``n``.
     ``<name>_below`` counts the group's rows with a smaller value and ``<name>_ties`` those with an
-    equal one. Rows without a group are left out. The input is read three times.
+    equal one. Rows without a group are left out.
     """
     names = list(columns)
     complete = drop_missing(df, *columns.values(), *([by] if by else [])).select(
@@ -71,8 +70,7 @@ def rank_rows(df: DataFrame, columns: Mapping[str, str], by: str | None = None)
         # Adding zero turns -0.0 into 0.0, which slicing would otherwise keep apart.
         *(F.expr(f"double({quoted(source)}) + 0 AS {name}") for name, source in columns.items()),
     )
-    distinct = complete.groupBy("group", *names).agg(F.count("*").alias("weight"))
-    sliced = with_slices(distinct, _even_cuts(complete, names))
+    sliced = _with_slices(materialize(complete.groupBy("group", *names).agg(F.count("*").alias("weight"))), names)
     # Equal values need no sorting among themselves, so a slice of one value can be salted.
     spread = f"pmod(hash({', '.join(names)}), {_TIE_SALTS})"
     sliced = sliced.selectExpr("*", *(f"if({name}_slice % 2 = 1, {spread}, 0) AS {name}_salt" for name in names))

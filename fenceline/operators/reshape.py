@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.columns import quoted
 from fenceline.functions.missing import number_sql
+from fenceline.sources.workspace import small_frame
 
 
 def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -25,6 +26,12 @@ def at_position(texts: Iterable[str]) -> Column:
     return F.get(F.lit(list(texts)).cast("array<string>"), "position")
 
 
+def name_positions(results: DataFrame, names: Sequence[str], label: str = "column_name") -> DataFrame:
+    """Turn at most one result per ``position`` into exactly one per name: nulls and an ``n`` of 0 if none."""
+    listed = small_frame(results.sparkSession, enumerate(names), f"position int, {label} string")
+    return listed.join(F.broadcast(results), "position", "left").drop("position").fillna({"n": 0})
+
+
 def melt(
     df: DataFrame, keep: Sequence[str], columns: Mapping[str, str], label: str, value: str, data_type: str
 ) -> DataFrame:

@@ -16,7 +16,8 @@ from fenceline.functions.probability import f_upper_tail, t_two_sided
 from fenceline.operators import moments
 from fenceline.operators.joins import join_many_to_one
 from fenceline.operators.ranks import group_quantiles
-from fenceline.sources.workspace import checkpoint, materialize, small_frame
+from fenceline.operators.reshape import name_positions
+from fenceline.sources.workspace import checkpoint, materialize
 
 # The significance level of every test.
 ALPHA = 0.05
@@ -83,7 +84,7 @@ def anova_by_factors(df: DataFrame, value: str, factors: Sequence[str], alpha: f
     )
     groups = checkpoint(moments.group_moments(observations.where("level IS NOT NULL"), "value", ["position", "level"]))
 
-    # Both broadcast tables have one row per factor.
+    # One row per factor.
     grand_means = groups.groupBy("position").agg(*moments.pooled_aggregates())
     grand_means = grand_means.select("position", moments.mean().alias("grand_mean"))
     offset = moments.mean() - F.col("grand_mean")
@@ -98,11 +99,9 @@ def anova_by_factors(df: DataFrame, value: str, factors: Sequence[str], alpha: f
             F.sum("squares").alias("within"),
         )
     )
-    names = small_frame(df.sparkSession, enumerate(factors), "position int, column_name string")
     f = _effect_over_noise(F.try_divide("between", "df_between"), F.try_divide("within", "df_within"))
     return (
-        names.join(F.broadcast(sums), "position", "left")
-        .select("column_name", F.expr("coalesce(n, 0) AS n"), "df_between", "df_within", f.alias("f"))
+        name_positions(sums.select("position", "n", "df_between", "df_within", f.alias("f")), factors)
         .withColumn("p", f_upper_tail(F.col("f"), F.col("df_between"), F.col("df_within")))
         .withColumn("reject_null", rejects_null(alpha))
     )

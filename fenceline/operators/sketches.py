@@ -1,66 +1,93 @@
-"""Approximate profiles from mergeable sketches: one pass over all rows, in fixed memory per group."""
+"""Approximate profiles from mergeable sketches: one pass over all rows, in fixed memory per sketch."""
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.columns import quoted
-from fenceline.functions.missing import drop_missing, filled_sql, number_sql, value_sql
-from fenceline.operators.reshape import stack_numbers
-from fenceline.sources.workspace import small_frame
+from fenceline.functions.missing import drop_missing, filled_sql, number, number_sql, value_sql
+from fenceline.operators.quantiles import QUARTILES
+from fenceline.operators.reshape import name_positions
 
-# 2^14 registers give a standard error of 0.8%.
+# 2^14 registers count distinct values with a standard error of 0.8%.
 _HLL_BITS = 14
 
+# The sketches of the input partitions are first merged by this many tasks, not all by one.
+_MERGING_TASKS = 256
 
-def _quartile_aggregates(value: str, rank_error: float) -> list[Column]:
-    """``n``, ``q1``, ``median`` and ``q3`` from one sketch, with a margin for the error that merging adds."""
-    x = number_sql(value)
-    quartiles = f"percentile_approx({x}, array(0.25, 0.5, 0.75), {math.ceil(4 / rank_error)})"
-    return [
-        F.expr(f"count({x}) AS n"),
-        *(F.expr(f"{quartiles}[{index}] AS {name}") for index, name in enumerate(("q1", "median", "q3"))),
-    ]
+_QUARTILE_COLUMNS = ("quantiles[0] AS q1", "quantiles[1] AS median", "quantiles[2] AS q3")
 
 
-def sketch_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """One row per column: its exact count and extremes, and quartiles within ``rank_error`` of their rank."""
-    sketched = (
-        stack_numbers(df, columns)
+def _kll_size(rank_error: float) -> int:
+    """The size of a KLL sketch for which ``rank_error`` is some seven standard errors."""
+    return math.ceil(8 / rank_error)
+
+
+def _read_quantiles(probabilities: Sequence[float]) -> Column:
+    """The ``quantiles`` of a row's ``sketch`` of ``n`` values; null without values."""
+    ranks = F.from_json(F.lit(json.dumps(list(probabilities))), "array<double>")
+    return F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", ranks)).alias("quantiles")
+
+
+def _partial_summaries(df: DataFrame, columns: Sequence[str], aggregates: Callable[[str], str]) -> DataFrame:
+    """A few rows for the ``position`` of each column, holding its aggregates over a share of the input."""
+    summaries = ", ".join(f"struct({index} AS position, {aggregates(name)})" for index, name in enumerate(columns))
+    shares = df.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(F.expr(f"array({summaries}) AS summaries"))
+    return shares.select(F.inline("summaries"))
+
+
+def sketch_quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 0.001
+) -> DataFrame:
+    """One row per column: its exact count and extremes, and ``quantiles`` within ``rank_error`` of their rank."""
+
+    def aggregates(name: str) -> str:
+        x = number_sql(name)
+        sketch = f"kll_sketch_agg_double({x}, {_kll_size(rank_error)})"
+        return f"count({x}) AS n, min({x}) AS minimum, max({x}) AS maximum, {sketch} AS sketch"
+
+    merged = (
+        _partial_summaries(df, columns, aggregates)
         .groupBy("position")
         .agg(
-            *_quartile_aggregates("value", rank_error),
-            F.min("value").alias("minimum"),
-            F.max("value").alias("maximum"),
+            F.sum("n").alias("n"),
+            F.min("minimum").alias("minimum"),
+            F.max("maximum").alias("maximum"),
+            F.kll_merge_agg_double("sketch", _kll_size(rank_error)).alias("sketch"),
         )
     )
-    names = small_frame(df.sparkSession, enumerate(columns), "position int, column_name string")
-    return names.join(F.broadcast(sketched), "position", "left").selectExpr(
-        "column_name", "coalesce(n, 0) AS n", "minimum", "q1", "median", "q3", "maximum"
-    )
+    quantiles = merged.select("position", "n", "minimum", _read_quantiles(probabilities), "maximum")
+    return name_positions(quantiles, columns)
+
+
+def sketch_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
+    """:func:`sketch_quantiles` for the quartiles, as the columns ``q1``, ``median`` and ``q3``."""
+    sketched = sketch_quantiles(df, columns, QUARTILES, rank_error)
+    return sketched.selectExpr("column_name", "n", "minimum", *_QUARTILE_COLUMNS, "maximum")
 
 
 def sketch_group_quartiles(df: DataFrame, value: str, by: str, rank_error: float = 0.01) -> DataFrame:
-    """One row per group with values: their exact number and their approximate quartiles."""
-    return drop_missing(df, value, by).groupBy(quoted(by)).agg(*_quartile_aggregates(value, rank_error))
+    """One row per non-null group with values: their exact number and their approximate quartiles."""
+    sketch = F.kll_sketch_agg_double(number(value), _kll_size(rank_error))
+    sketched = drop_missing(df, value, by).groupBy(quoted(by)).agg(F.count("*").alias("n"), sketch.alias("sketch"))
+    return sketched.select(quoted(by), "n", _read_quantiles(QUARTILES)).selectExpr(quoted(by), "n", *_QUARTILE_COLUMNS)
 
 
 def sketch_distinct_counts(df: DataFrame) -> DataFrame:
     """One row per column: its exact number of values and an estimate of how many differ."""
-    # Hashing first gives one sketch type for every column and keeps empty text, which sketches skip.
-    hashes = ", ".join(f"if({filled_sql(field)}, xxhash64({quoted(field.name)}), NULL)" for field in df.schema)
-    sketched = (
-        df.selectExpr(f"posexplode(array({hashes})) AS (position, hash)")
-        .where("hash IS NOT NULL")
-        .groupBy("position")
-        .agg(F.count("*").alias("n"), F.hll_sketch_estimate(F.hll_sketch_agg("hash", _HLL_BITS)).alias("estimate"))
-    )
-    names = small_frame(df.sparkSession, enumerate(df.columns), "position int, column_name string")
-    return names.join(F.broadcast(sketched), "position", "left").selectExpr(
-        "column_name", "coalesce(n, 0) AS n", "coalesce(least(estimate, n), 0) AS distinct_estimate"
-    )
+
+    def aggregates(name: str) -> str:
+        # Hashing first gives one sketch type for every column and keeps empty text, which sketches skip.
+        hashed = f"if({filled_sql(df.schema[name])}, xxhash64({quoted(name)}), NULL)"
+        return f"count({value_sql(df.schema[name])}) AS n, hll_sketch_agg({hashed}, {_HLL_BITS}) AS sketch"
+
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("n"))
+    by_column = _partial_summaries(df, df.columns, aggregates).groupBy("position")
+    merged = by_column.agg(F.sum("n").alias("n"), estimate.alias("distinct_estimate"))
+    return name_positions(merged, df.columns).fillna({"distinct_estimate": 0})
 
 
 def sketch_frequent_values(df: DataFrame, name: str, share: float = 0.01) -> DataFrame:
@@ -69,9 +96,8 @@ def sketch_frequent_values(df: DataFrame, name: str, share: float = 0.01) -> Dat
     Each ``count_estimate`` is within a tenth of that share of the truth. Values that hold more than
     half of the share may be listed as well.
     """
-    value = value_sql(df.schema[name])
     # A sketch that tracks m values errs by less than 3 n / m, and at most 2 / share values can be listed.
-    top = f"approx_top_k({value}, {math.ceil(2 / share)}, {math.ceil(30 / share)})"
+    top = f"approx_top_k({quoted(name)}, {math.ceil(2 / share)}, {math.ceil(30 / share)})"
     sketched = drop_missing(df, name).selectExpr(f"{top} AS top", "count(*) AS n")
     listed = sketched.selectExpr(f"inline(top) AS ({quoted(name)}, count_estimate)", "n")
     return listed.where(F.col("count_estimate") >= 0.75 * share * F.col("n"))

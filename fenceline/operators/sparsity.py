@@ -14,6 +14,7 @@ from fenceline.operators.reshape import at_position
 COLUMN_SHARE = 0.5
 ROW_SHARE = 0.75
 
+_FILLED_COUNT = "_filled_count"
 _MASK_BITS = 63
 _MASKED_COLUMNS = "masked_columns"
 
@@ -21,25 +22,30 @@ _MASKED_COLUMNS = "masked_columns"
 def select_with_fill_mask(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Select ``columns``, plus one bit for every column of ``df`` that tells whether it is filled.
 
-    :func:`filled_by_column` and :func:`filled_in_row` read those bits. A job can thus prune a wide table
+    The operators of this module read those bits where they find them. A job can thus prune a wide table
     while it joins, stores and scans only the few columns whose values it needs.
     """
     masks = []
     for start in range(0, len(df.columns), _MASK_BITS):
         fields = df.schema.fields[start : start + _MASK_BITS]
-        bits = [f"if({filled_sql(field)}, {1 << bit}L, 0L)" for bit, field in enumerate(fields)]
-        covered = {_MASKED_COLUMNS: [field.name for field in fields]}
-        masks.append(F.expr(combined_sql("|", bits)).alias(f"_filled_{start}", metadata=covered))
-    return df.select(*map(quoted, columns), *masks)
+        bits = combined_sql("|", [f"if({filled_sql(field)}, {1 << bit}L, 0L)" for bit, field in enumerate(fields)])
+        masks.append((f"_filled_{start}", bits, {_MASKED_COLUMNS: [field.name for field in fields]}))
+    # A generator gets a generated method of its own. In a plain projection the bits would share one with
+    # the scan, too long for the JIT compiler, and the stage would run several times slower.
+    masked = df.selectExpr(*map(quoted, columns), *(f"explode(array({bits})) AS {name}" for name, bits, _ in masks))
+    for name, _, covered in masks:
+        masked = masked.withMetadata(name, covered)
+    return masked
+
+
+def _masks(df: DataFrame) -> dict[str, list[str]]:
+    """The columns that each mask stands for, from its lowest bit up."""
+    return {field.name: field.metadata[_MASKED_COLUMNS] for field in df.schema if _MASKED_COLUMNS in field.metadata}
 
 
 def _mask_bits(df: DataFrame) -> dict[str, tuple[str, int]]:
     """The mask and the bit in it that stand for each masked column."""
-    return {
-        name: (field.name, bit)
-        for field in df.schema
-        for bit, name in enumerate(field.metadata.get(_MASKED_COLUMNS, ()))
-    }
+    return {name: (mask, bit) for mask, names in _masks(df).items() for bit, name in enumerate(names)}
 
 
 def filled_by_column(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -59,18 +65,17 @@ def filled_by_column(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return listed.select(at_position(columns).alias("column_name"), "*")
 
 
-def filled_in_row(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
-    """How many of the columns hold a value in each row."""
-    masked = _mask_bits(df)
-    terms, wanted_bits = [], {}
-    for name in df.columns if columns is None else columns:
-        if name in masked:
-            mask, bit = masked[name]
-            wanted_bits[mask] = wanted_bits.get(mask, 0) | 1 << bit
-        else:
-            terms.append(f"int({filled_sql(df.schema[name])})")
-    terms += [f"bit_count({mask} & {bits}L)" for mask, bits in wanted_bits.items()]
-    return F.expr(combined_sql("+", terms))
+def with_filled_count(df: DataFrame, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Add, under ``name``, how many of the columns hold a value in each row."""
+    columns = df.columns if columns is None else columns
+    masked = df if _masks(df) else select_with_fill_mask(df, df.columns)
+    uncounted, terms = set(columns), []
+    for mask, names in _masks(masked).items():
+        bits = sum(1 << bit for bit, each in enumerate(names) if each in uncounted)
+        terms.append(f"bit_count({mask} & {bits}L)")
+        uncounted -= set(names)
+    terms += [f"if({filled_sql(df.schema[each])}, 1, 0)" for each in sorted(uncounted)]
+    return masked.selectExpr(*map(quoted, df.columns), f"{combined_sql('+', terms)} AS {quoted(name)}")
 
 
 def _percent(part: Column, whole: Column) -> Column:
@@ -87,25 +92,27 @@ def missing_by_column(df: DataFrame) -> DataFrame:
     )
 
 
+def _missing_in_row(width: int) -> list[Column]:
+    missing = width - F.col(_FILLED_COUNT)
+    return [missing.alias("num_cols_missing"), _percent(missing, F.lit(width)).alias("percent_cols_missing")]
+
+
 def missing_by_row(df: DataFrame) -> DataFrame:
     """How many rows lack how many columns."""
-    width = len(df.columns)
-    counts = df.groupBy((width - filled_in_row(df)).alias("num_cols_missing")).agg(F.count("*").alias("row_count"))
-    percent = _percent(F.col("num_cols_missing"), F.lit(width))
-    return counts.select("num_cols_missing", percent.alias("percent_cols_missing"), "row_count")
+    counts = with_filled_count(df, _FILLED_COUNT).groupBy(_FILLED_COUNT).agg(F.count("*").alias("row_count"))
+    return counts.select(*_missing_in_row(len(df.columns)), "row_count")
 
 
 def missing_cells(df: DataFrame, key: str) -> DataFrame:
     """For each row, how many columns it lacks and their names, sorted and joined by commas."""
-    width = len(df.columns)
-    names = (F.when(F.expr(f"NOT {filled_sql(df.schema[name])}"), name) for name in sorted(df.columns))
-    listed = df.select(
-        quoted(key),
-        (width - filled_in_row(df)).alias("num_cols_missing"),
-        F.concat_ws(",", *names).alias("missing_columns"),
-    )
-    percent = _percent(F.col("num_cols_missing"), F.lit(width))
-    return listed.select(quoted(key), "num_cols_missing", percent.alias("percent_cols_missing"), "missing_columns")
+    masked = select_with_fill_mask(df.select(*map(quoted, sorted(df.columns))), [key])
+
+    def names_missing(mask: str, names: list[str]) -> Column:
+        return F.filter(F.lit(names), lambda _, bit: F.getbit(mask, bit) == 0)
+
+    listed = F.concat_ws(",", *(names_missing(*each) for each in _masks(masked).items()))
+    counted = with_filled_count(masked, _FILLED_COUNT, df.columns)
+    return counted.select(quoted(key), *_missing_in_row(len(df.columns)), listed.alias("missing_columns"))
 
 
 def values_needed(share: float, total: int) -> int:
@@ -143,7 +150,8 @@ def drop_sparse_columns(df: DataFrame, share: float = COLUMN_SHARE) -> DataFrame
 def drop_sparse_rows(df: DataFrame, columns: Sequence[str] | None = None, share: float = ROW_SHARE) -> DataFrame:
     """Keep the rows that fill at least ``share`` of the columns."""
     columns = df.columns if columns is None else columns
-    return df.where(filled_in_row(df, columns) >= values_needed(share, len(columns)))
+    counted = with_filled_count(df, _FILLED_COUNT, columns)
+    return counted.where(F.col(_FILLED_COUNT) >= values_needed(share, len(columns))).drop(_FILLED_COUNT)
 
 
 def drop_sparse(df: DataFrame, column_share: float = COLUMN_SHARE, row_share: float = ROW_SHARE) -> DataFrame:

@@ -39,17 +39,18 @@ class Split:
     """The ``sizes`` of the sets, and the digest and key of the last row of each held-out set with rows."""
 
     key: str
+    key_type: str
     seed: int
     sizes: dict[str, int]
     last_rows: dict[str, tuple[str, Any]]
 
     def label(self) -> Column:
         """The name of the set that a row belongs to."""
-        digest, key = _digest(self.key, self.seed), column(self.key)
+        place = F.struct(_digest(self.key, self.seed).alias("digest"), column(self.key).alias("key"))
         label = F.lit(TRAIN)
-        for name, (last_digest, last_key) in reversed(self.last_rows.items()):
-            is_reached = (digest < last_digest) | ((digest == last_digest) & (key <= F.lit(last_key)))
-            label = F.when(is_reached, name).otherwise(label)
+        for name, (digest, key) in reversed(self.last_rows.items()):
+            last_place = F.struct(F.lit(digest).alias("digest"), F.lit(key).cast(self.key_type).alias("key"))
+            label = F.when(place <= last_place, name).otherwise(label)
         return label
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def fit_split(df: DataFrame, key: str, held_out: Mapping[str, float] = THREE_WAY
         left -= sizes[name]
         if sizes[name]:
             ends[name] = _Stretch("", total, total - left - 1).narrowed(prefix_counts)
-    return Split(key, seed, {**sizes, TRAIN: left}, _find_rows(rows, ends))
+    return Split(key, dict(df.dtypes)[key], seed, {**sizes, TRAIN: left}, _find_rows(rows, ends))
 
 
 def split_rows(df: DataFrame, key: str, held_out: Mapping[str, float] = THREE_WAY, seed: int = SEED) -> DataFrame:

@@ -9,10 +9,9 @@ from fenceline.functions.codes import UNKNOWN_COUNTY, map_codes
 from fenceline.operators import moments
 from fenceline.operators.ordering import first_rows
 from fenceline.operators.outliers import fence_counts, fit_fences, fit_fences_in_turn, trimming_steps, within
-from fenceline.operators.profile import STATISTICS, describe, summarize
-from fenceline.operators.reshape import union_all
+from fenceline.operators.profile import STATISTICS, describe, summarize, table_shape
 from fenceline.operators.scaling import fit_scaler
-from fenceline.operators.splitting import TRAIN
+from fenceline.operators.splitting import TRAIN, rows_of
 from fenceline.plans.extract import EXTRACT_COLUMNS, acquire_latest_snapshot, read_extract
 from fenceline.plans.homes import OUTLIER_COLUMNS, Homes
 from fenceline.session import run_together
@@ -72,7 +71,7 @@ def _report_summary(homes: Homes, output: OutputFolder) -> DataFrame:
         rows.sparkSession,
         write_summary,
         lambda: output.write("first_rows", first_rows(rows, ["transactiondate", "parcelid"])),
-        lambda: output.report("shape", {"rows": rows.count(), "columns": len(rows.columns)}),
+        lambda: output.report("shape", table_shape(rows).collect()[0].asDict()),
     )
     return summary
 
@@ -82,7 +81,7 @@ def summarize_properties(spark: SparkSession, source_dir: str, output_dir: str |
 
     Writes ``summary``, ``first_rows`` and ``shape.json``.
     """
-    return _report_summary(Homes.from_sources(spark, source_dir, EXTRACT_COLUMNS), OutputFolder(spark, output_dir))
+    return _report_summary(Homes.from_extract(read_extract(spark, source_dir)), OutputFolder(spark, output_dir))
 
 
 def clean_properties(
@@ -114,7 +113,7 @@ def split_properties(spark: SparkSession, source_dir: str, output_dir: str | Non
     Writes ``homes``, with a folder for each set, and ``malformed_dates``.
     """
     output = OutputFolder(spark, output_dir)
-    homes = Homes.from_sources(spark, source_dir, EXTRACT_COLUMNS)
+    homes = Homes.from_extract(read_extract(spark, source_dir))
     labelled = homes.labelled
     run_together(
         spark,
@@ -133,43 +132,37 @@ def export_training_set(spark: SparkSession, source_dir: str, output_dir: str |
 
     Writes ``training_set`` as CSV, without the columns that cleaning dropped.
     """
-    homes = Homes.from_sources(spark, source_dir, EXTRACT_COLUMNS)
+    homes = Homes.from_extract(read_extract(spark, source_dir))
     write_training_set(homes, OutputFolder(spark, output_dir))
     return homes.trimmed
 
 
 def cleaning_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the rows and columns left after each stage, from the raw join to the exported training set."""
-    homes = Homes.from_sources(spark, source_dir)
     sales = TRANSACTIONS.read(spark, source_dir).groupBy("parcelid").count()
     sold = sales.join(PROPERTIES.read(spark, source_dir), "parcelid", "left_semi")
-    raw_counts = sold.selectExpr("coalesce(sum(count), 0) AS joined", "count(*) AS latest")
-    known_counts = {
-        "single_family": homes.density.row_count,
-        "sparse_columns": homes.density.row_count,
-        "dated": sum(homes.split.sizes.values()),
-        "train": homes.split.sizes[TRAIN],
-    }
-    counted_stages = {"sparse_rows": homes.dense, "outliers": homes.cleaned, "exported": homes.trimmed}
-    row_counts = union_all(
-        [
-            raw_counts.unpivot([], raw_counts.columns, "stage", "row_count"),
-            small_frame(spark, known_counts.items(), "stage string, row_count bigint"),
-            *(rows.selectExpr(f"'{stage}' AS stage", "count(*) AS row_count") for stage, rows in counted_stages.items()),
-        ]
+    [(joined, latest)], homes = run_together(
+        spark,
+        sold.selectExpr("coalesce(sum(count), 0)", "count(*)").collect,
+        lambda: Homes.from_sources(spark, source_dir),
     )
 
-    kept = len(homes.density.kept)
-    column_counts = {
-        **dict.fromkeys(["joined", "latest", "single_family"], len(EXTRACT_COLUMNS)),
-        **dict.fromkeys(["sparse_columns", "sparse_rows", "outliers"], kept),
-        # Dating adds the county, and the export the two error measures.
-        **dict.fromkeys(["dated", "train"], kept + 1),
-        "exported": kept + 3,
+    def width(stage: DataFrame) -> int:
+        return len(homes.density.kept) + len(set(stage.columns) - EXTRACT_COLUMNS.keys())
+
+    shapes = {
+        "joined": (joined, len(EXTRACT_COLUMNS)),
+        "latest": (latest, len(EXTRACT_COLUMNS)),
+        "single_family": (homes.density.row_count, len(EXTRACT_COLUMNS)),
+        "sparse_columns": (homes.density.row_count, width(homes.dense)),
+        "sparse_rows": (homes.dense.count(), width(homes.dense)),
+        "outliers": (homes.cleaned.count(), width(homes.cleaned)),
+        "dated": (sum(homes.split.sizes.values()), width(homes.dated)),
+        "train": (homes.split.sizes[TRAIN], width(homes.dated)),
+        "exported": (homes.trimmed.count(), width(homes.trimmed)),
     }
-    ordinal = F.array_position(F.lit(list(column_counts)), F.col("stage")).cast("int")
-    column_count = F.element_at(F.lit(list(column_counts.values())), ordinal)
-    return row_counts.select("stage", ordinal.alias("ordinal"), "row_count", column_count.alias("column_count"))
+    rows = [(stage, ordinal, *shape) for ordinal, (stage, shape) in enumerate(shapes.items(), start=1)]
+    return small_frame(spark, rows, "stage string, ordinal int, row_count bigint, column_count int")
 
 
 def split_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -192,7 +185,7 @@ def scale_property_splits(spark: SparkSession, source_dir: str, output_dir: str
     Writes ``ranges.json``, from which a ``Scaler`` for other rows can be made.
     """
     homes = Homes.from_sources(spark, source_dir, SCALED_FEATURES)
-    scaler = fit_scaler(homes.train, SCALED_FEATURES)
+    scaler = fit_scaler(rows_of(homes.labelled, TRAIN), SCALED_FEATURES)
     OutputFolder(spark, output_dir).save("ranges", scaler.ranges)
     return scaler.transform(homes.labelled).select("parcelid", "split", *SCALED_FEATURES)
 

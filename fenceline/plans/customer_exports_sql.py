@@ -34,8 +34,8 @@ INFER_CSV_TYPES = _WITH_RECORDS + sql.union_of(
                count(*) FILTER (regexp_full_match({name}, '-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?')) - n_integer
                    AS n_decimal,
                count({name}) - n_integer - n_decimal AS n_text,
-               CASE WHEN n_text > 0 OR count({name}) = 0 THEN 'string' WHEN n_decimal > 0 THEN 'double' ELSE 'bigint' END
-                   AS inferred_type
+               CASE WHEN n_text > 0 OR count({name}) = 0 THEN 'string'
+                    WHEN n_decimal > 0 THEN 'double' ELSE 'bigint' END AS inferred_type
         FROM records WHERE well_formed"""
     for ordinal, name in enumerate(_HEADER, start=1)
 )

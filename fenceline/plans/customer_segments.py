@@ -7,7 +7,6 @@ from fenceline.functions.missing import drop_missing
 from fenceline.operators.charts import grid
 from fenceline.operators.kmeans import Clustering, fit_clusterings
 from fenceline.operators.outliers import trim_outliers
-from fenceline.operators.profile import count_values
 from fenceline.operators.reshape import melt
 from fenceline.operators.scaling import fit_scaler
 from fenceline.operators.segments import Segments, fit_segments
@@ -61,7 +60,8 @@ def segment_customers_raw_and_scaled(spark: SparkSession, source_dir: str, outpu
     Writes ``cluster_overlap``: the number of rows in each pair of a raw and a scaled cluster.
     """
     clustered = _cluster_raw_and_scaled(spark, source_dir)
-    OutputFolder(spark, output_dir).write("cluster_overlap", count_values(clustered, "cluster_raw", "cluster_scaled"))
+    overlap = clustered.groupBy("cluster_raw", "cluster_scaled").agg(F.count("*").alias("n"))
+    OutputFolder(spark, output_dir).write("cluster_overlap", overlap)
     return clustered
 
 

@@ -98,4 +98,5 @@ def prepare_customers(spark: SparkSession, source_dir: str, output_dir: str | No
             "ranges": scaler.ranges,
         },
     )
-    return melt(scaled, [KEY, "split"], features, "feature", "scaled", "double").select(KEY, "feature", "split", "scaled")
+    cells = melt(scaled, [KEY, "split"], features, "feature", "scaled", "double")
+    return cells.select(KEY, "feature", "split", "scaled")

@@ -4,7 +4,8 @@ from fenceline.plans import shared_sql as sql
 from fenceline.plans.customers import MEASURES
 
 SUMMARIZE_CUSTOMERS = sql.union_of(
-    f"""SELECT '{name}' AS column_name, {ordinal} AS ordinal, '{"bigint" if name in MEASURES else "string"}' AS data_type,
+    f"""SELECT '{name}' AS column_name, {ordinal} AS ordinal,
+               '{"bigint" if name in MEASURES else "string"}' AS data_type,
                count(*) AS row_count, count(*) - count({name}) AS num_rows_missing,
                100 * num_rows_missing / nullif(row_count, 0) AS percent_rows_missing,
                {sql.statistics(name if name in MEASURES else "NULL")}

@@ -7,7 +7,7 @@ from fenceline.functions.missing import drop_missing
 from fenceline.operators.charts import box_stats, distributions, feature_profile, grid, histograms
 from fenceline.operators.correlation import correlation_matrix
 from fenceline.operators.reshape import union_labelled
-from fenceline.plans.extract import EXTRACT_COLUMNS
+from fenceline.plans.extract import read_extract
 from fenceline.plans.homes import Homes
 
 # The home features and error measures that are plotted against each other.
@@ -69,7 +69,7 @@ def error_profile(homes: Homes) -> DataFrame:
 
 def histogram_all_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give the distribution of every column of the dated homes: ten bins, or one per text value."""
-    return column_distributions(Homes.from_sources(spark, source_dir, EXTRACT_COLUMNS))
+    return column_distributions(Homes.from_extract(read_extract(spark, source_dir)))
 
 
 def error_ratio_histogram(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,9 +9,12 @@ from fenceline.plans.extract import EXTRACT_COLUMNS
 
 _MEASURES = {name: name for name, data_type in EXTRACT_COLUMNS.items() if data_type != "string"}
 _MEASURES["transactiondate"] = "transactiondate - DATE '1970-01-01'"
-_NUMBERS = sql.union_of(f"SELECT '{name}' AS column_name, ({x})::DOUBLE AS x FROM dated" for name, x in _MEASURES.items())
+_NUMBERS = sql.union_of(
+    f"SELECT '{name}' AS column_name, ({value})::DOUBLE AS x FROM dated" for name, value in _MEASURES.items()
+)
 _CATEGORIES = sql.union_of(
-    f"""SELECT '{name}' AS column_name, row_number() OVER (ORDER BY {name}) - 1 AS bin, {name} AS category, count(*) AS n
+    f"""SELECT '{name}' AS column_name, row_number() OVER (ORDER BY {name}) - 1 AS bin,
+               {name} AS category, count(*) AS n
         FROM dated WHERE {name} NOT NULL GROUP BY {name}"""
     for name in (*EXTRACT_COLUMNS, "county")
     if name not in _MEASURES

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from fenceline.functions.codes import census_tract
 from fenceline.functions.missing import drop_missing
 from fenceline.operators.correlation import estimate_rank_correlations, spearman
-from fenceline.operators.hypothesis import (
+from fenceline.operators.reshape import union_labelled
+from fenceline.operators.segments import fit_segments
+from fenceline.operators.significance import (
     anova,
     anova_by_factors,
     direction,
@@ -14,8 +16,6 @@ from fenceline.operators.hypothesis import (
     levene,
     significantly_above,
 )
-from fenceline.operators.reshape import union_labelled
-from fenceline.operators.segments import fit_segments
 from fenceline.plans.extract import LABELS, read_extract
 from fenceline.plans.homes import Homes
 from fenceline.session import run_together

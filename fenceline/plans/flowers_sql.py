@@ -15,8 +15,8 @@ SELECT flower_id, {", ".join(f"{_scaled(name)} AS {name}" for name in MEASURES)}
 _WITH_LENGTHS = f"{sql.SPECIMENS} WHERE sepal_length NOT NULL AND petal_length NOT NULL"
 
 FLOWER_SPECIES_DENSITY = f"""
-SELECT species, x_bin, y_bin, x_lo + x_bin * (x_hi - x_lo) / 50 AS x_lower, y_lo + y_bin * (y_hi - y_lo) / 50 AS y_lower,
-       count(*) AS n
+SELECT species, x_bin, y_bin, x_lo + x_bin * (x_hi - x_lo) / 50 AS x_lower,
+       y_lo + y_bin * (y_hi - y_lo) / 50 AS y_lower, count(*) AS n
 FROM (SELECT species, {sql.axis("sepal_length", 50, "x_")}, {sql.axis("petal_length", 50, "y_")}
       FROM {_WITH_LENGTHS} AND species NOT NULL)
 GROUP BY ALL"""

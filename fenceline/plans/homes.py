@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.codes import county_name
 from fenceline.functions.dates import calendar_day
-from fenceline.functions.missing import blanks_to_null, none_of
+from fenceline.functions.missing import empty_text_to_null, nan_to_null, none_of
 from fenceline.functions.valuation import error_measures
 from fenceline.operators.outliers import Fences, fit_fences, trim_outliers
 from fenceline.operators.sparsity import ColumnDensity, column_density, drop_sparse_rows, select_with_fill_mask
@@ -65,8 +65,8 @@ class Homes:
         bit each.
         """
         wanted = {*columns, *_STAGE_COLUMNS, *OUTLIER_COLUMNS}
-        parcels = blanks_to_null(read_parcels(spark, source_dir, LOOKUPS).where(is_single_family()))
-        masked = select_with_fill_mask(parcels, [name for name in parcels.columns if name in wanted])
+        parcels = empty_text_to_null(read_parcels(spark, source_dir, LOOKUPS).where(is_single_family()))
+        masked = nan_to_null(select_with_fill_mask(parcels, [name for name in parcels.columns if name in wanted]))
         return cls(masked.join(latest_transactions(TRANSACTIONS.read(spark, source_dir)), "parcelid"))
 
     @property
@@ -116,8 +116,8 @@ class Homes:
 
     @cached_property
     def train(self) -> DataFrame:
-        """The training homes with their absolute error and error ratio."""
-        return rows_of(self.labelled, TRAIN).withColumns(error_measures(F.col("logerror")))
+        """The training homes with their absolute error and error ratio, stored for the many passes over them."""
+        return materialize(rows_of(self.labelled, TRAIN).withColumns(error_measures(F.col("logerror"))))
 
     @cached_property
     def ratio_fences(self) -> Fences:

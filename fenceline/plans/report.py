@@ -36,7 +36,8 @@ _TESTS = {
 
 def _verdict(homes: Homes, name: str) -> DataFrame:
     test, statistic = _TESTS[name]
-    return test(homes).select(F.lit(name).alias("test_name"), "n", F.col(statistic).alias("statistic"), "p", "reject_null")
+    result = test(homes).withColumnRenamed(statistic, "statistic")
+    return result.select(F.lit(name).alias("test_name"), "n", "statistic", "p", "reject_null")
 
 
 def exploration_report(

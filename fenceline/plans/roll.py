@@ -120,9 +120,8 @@ def handle_missing_values(spark: SparkSession, source_dir: str, output_dir: str
     Writes the remaining table as ``pruned``.
     """
     pruned = OutputFolder(spark, output_dir).write("pruned", sparsity.drop_sparse(PROPERTIES.read(spark, source_dir)))
-    return pruned.select(
-        "parcelid", sparsity.filled_in_row(pruned).alias("filled"), F.lit(len(pruned.columns)).alias("kept_columns")
-    )
+    counted = sparsity.with_filled_count(pruned, "filled")
+    return counted.select("parcelid", "filled", F.lit(len(pruned.columns)).alias("kept_columns"))
 
 
 def value_outliers_within_zip(spark: SparkSession, source_dir: str) -> DataFrame:

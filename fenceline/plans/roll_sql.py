@@ -48,7 +48,8 @@ SELECT unnest({_COLUMNS}) AS column_name, unnest([{", ".join(f"count({name})" fo
 FROM {sql.ROLL}"""
 
 NULLS_BY_COLUMN = f"""
-SELECT column_name, total - filled AS num_rows_missing, 100 * num_rows_missing / nullif(total, 0) AS percent_rows_missing
+SELECT column_name, total - filled AS num_rows_missing,
+       100 * num_rows_missing / nullif(total, 0) AS percent_rows_missing
 FROM ({_FILLED})"""
 
 SPARSE_COLUMN_REPORT = f"""

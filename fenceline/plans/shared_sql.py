@@ -76,7 +76,8 @@ def axis(value: str, bins: int, name: str = "", over: str = "") -> str:
 def histograms(cells: str) -> str:
     """Ten bins for each ``column_name`` of rows with a value ``x``."""
     return f"""
-    WITH binned AS (SELECT column_name, {axis("x", 10, over="PARTITION BY column_name")} FROM ({cells}) WHERE x NOT NULL),
+    WITH binned AS (SELECT column_name, {axis("x", 10, over="PARTITION BY column_name")}
+                    FROM ({cells}) WHERE x NOT NULL),
          counts AS (SELECT column_name, bin, count(*) AS n FROM binned GROUP BY ALL),
          slots AS (SELECT *, unnest(range(10))::INT AS bin FROM (SELECT DISTINCT column_name, lo, hi FROM binned))
     SELECT column_name, bin, lo + bin * (hi - lo) / 10 AS lower_edge, lo + (bin + 1) * (hi - lo) / 10 AS upper_edge,
@@ -102,7 +103,8 @@ def with_p(tests: str, f: str, df_between: str, df_within: str) -> str:
 
 
 def _ratio(effect: str, noise: str) -> str:
-    return f"CASE WHEN {noise} > 0 THEN {effect} / ({noise}) WHEN {noise} = 0 AND {effect} != 0 THEN {effect} * 'inf'::DOUBLE END"
+    return f"""CASE WHEN {noise} > 0 THEN {effect} / ({noise})
+                    WHEN {noise} = 0 AND {effect} != 0 THEN {effect} * 'inf'::DOUBLE END"""
 
 
 def t_tests(groups: str, mean: str, expected: str) -> str:
@@ -142,7 +144,8 @@ def anova(rows: str, value: str, by: str) -> str:
 def rank_correlation(rows: str, x: str, y: str, by: str | None = None) -> str:
     def average_rank(value: str) -> str:
         group = by or "0"
-        return f"rank() OVER (PARTITION BY {group} ORDER BY {value}) + count(*) OVER (PARTITION BY {group}, {value}) / 2"
+        ties = f"count(*) OVER (PARTITION BY {group}, {value})"
+        return f"rank() OVER (PARTITION BY {group} ORDER BY {value}) + ({ties} - 1) / 2"
 
     return f"""
     SELECT {f"{by}," if by else ""} count(*) AS n,

@@ -9,16 +9,16 @@ from fenceline.functions.missing import blanks_to_null, drop_missing, nan_to_nul
 from fenceline.functions.valuation import error_measures
 from fenceline.operators.charts import histograms
 from fenceline.operators.correlation import spearman
-from fenceline.operators.hypothesis import t_test
 from fenceline.operators.joins import join_many_to_one
 from fenceline.operators.ordering import with_ordinal
 from fenceline.operators.outliers import sketch_fences
-from fenceline.operators.quantiles import exact_quantiles
+from fenceline.operators.quantiles import exact_distributions
+from fenceline.operators.significance import t_test
 from fenceline.operators.sketches import sketch_group_quartiles
 from fenceline.plans.extract import read_parcels
 from fenceline.plans.homes import CUTOFF
 from fenceline.sources.tables import TRANSACTIONS
-from fenceline.sources.workspace import checkpoint, materialize, small_frame
+from fenceline.sources.workspace import checkpoint, small_frame
 
 
 def transaction_error_measures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,8 +89,8 @@ def exact_error_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give the exact percentiles, 0 to 100, of the error and of the absolute error."""
     errors = TRANSACTIONS.read(spark, source_dir).select("logerror", F.abs("logerror").alias("abslogerror"))
     percentages = range(101)
-    signed, absolute = exact_quantiles(errors, errors.columns, [each / 100 for each in percentages]).values()
-    rows = [(each, signed.n, signed.values[each], absolute.values[each]) for each in percentages]
+    signed, absolute = exact_distributions(errors, errors.columns, [each / 100 for each in percentages]).values()
+    rows = [(each, signed.n, signed.quantiles[each], absolute.quantiles[each]) for each in percentages]
     return small_frame(spark, rows, "percentage int, n bigint, logerror double, abslogerror double")
 
 
@@ -122,7 +122,7 @@ def _errors_with(spark: SparkSession, source_dir: str, features: dict[str, Colum
 def spearman_by_county(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test the rank correlation of error and assessed value within each county, over all transactions."""
     pairs = _errors_with(spark, source_dir, {"county": county_name(F.col("fips")), "tax_value": F.col("tax_value")})
-    return spearman(materialize(pairs), "logerror", "tax_value", by="county")
+    return spearman(pairs, "logerror", "tax_value", by="county")
 
 
 def approx_tract_error_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ FROM ({SALES_WITH_PARCELS}) ORDER BY ordinal"""
 
 REPEAT_PARCEL_AUDIT = f"""
 WITH sales AS (
-    SELECT parcelid, logerror, nullif(transactiondate, '') AS sold, max(sold) OVER (PARTITION BY parcelid) AS latest_date
+    SELECT parcelid, logerror, nullif(transactiondate, '') AS sold,
+           max(sold) OVER (PARTITION BY parcelid) AS latest_date
     FROM {sql.SALES} WHERE parcelid NOT NULL
 )
 SELECT parcelid, count(*) AS transactions, count(DISTINCT (sold, logerror)) AS distinct_transactions, latest_date,
@@ -44,4 +45,5 @@ SELECT * EXCLUDE (column_name) FROM ({sql.histograms(f"SELECT 0 AS column_name,
 _ERROR_MOMENTS = f"SELECT count(logerror) AS n, avg(logerror) AS mean, stddev_samp(logerror) AS std FROM {sql.SALES}"
 TTEST_ERROR_BIAS = sql.with_verdict(sql.t_tests(_ERROR_MOMENTS, "mean", "0"))
 
-SPEARMAN_BY_COUNTY = sql.spearman(f"{SALES_WITH_PARCELS} WHERE county NOT NULL", "logerror", "taxvaluedollarcnt", "county")
+_IN_KNOWN_COUNTIES = f"{SALES_WITH_PARCELS} WHERE county NOT NULL"
+SPEARMAN_BY_COUNTY = sql.spearman(_IN_KNOWN_COUNTIES, "logerror", "taxvaluedollarcnt", "county")

@@ -61,4 +61,5 @@ def stream_assign_segments(
     arriving = accepted_lines(CUSTOMER_LINES.stream(spark, source_dir, files_per_batch))
     centre = (segments.centre(F.col("cluster"), name).alias(f"centre_{name}") for name in MEASURES)
     assigned = segments.assign(arriving, distance="squared_distance")
-    return append_batches(assigned.select("line_id", KEY, "cluster", *centre, "squared_distance"), output, "assignments")
+    assignments = assigned.select("line_id", KEY, "cluster", *centre, "squared_distance")
+    return append_batches(assignments, output, "assignments")

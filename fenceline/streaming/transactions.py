@@ -13,11 +13,11 @@ from fenceline.functions.codes import UNKNOWN_COUNTY, county_name
 from fenceline.functions.dates import calendar_day
 from fenceline.functions.missing import drop_missing, nan_to_null
 from fenceline.functions.valuation import error_ratio
-from fenceline.operators.hypothesis import significantly_above, t_tests_of_moments
 from fenceline.operators.joins import join_many_to_one
 from fenceline.operators.moments import MOMENT_COLUMNS, group_moments, merge_moments
 from fenceline.operators.ordering import latest_per_key
 from fenceline.operators.outliers import Fences, fit_fences
+from fenceline.operators.significance import significantly_above, t_tests_of_moments
 from fenceline.plans.extract import EXTRACT_COLUMNS, RECENCY, build_extract, read_parcels
 from fenceline.session import run_together
 from fenceline.sources import files
@@ -29,7 +29,9 @@ from fenceline.streaming.runner import FILES_PER_BATCH, append_batches, apply_ba
 _PARCEL_FEATURES = ("regionidzip", "tax_value", LAND_USE.label)
 _SNAPSHOT_COLUMNS = {name: EXTRACT_COLUMNS[name] for name in (*TRANSACTIONS.columns, *_PARCEL_FEATURES)}
 
-_ALERTS_DDL = "regionidzip bigint, n bigint, mean_logerror double, overall_mean double, t double, p double, alert boolean"
+_ALERTS_DDL = (
+    "regionidzip bigint, n bigint, mean_logerror double, overall_mean double, t double, p double, alert boolean"
+)
 
 _MONTH_KEY = {"county": "string", "month_start": "date"}
 _MONTH_SUMS = {"transactions": "bigint", "errors": "bigint", "total": "double", "absolute_total": "double"}
