@@ -15,7 +15,7 @@ from fenceline.session import run_together
 from fenceline.sources.outputs import OutputFolder
 
 # Each table of the report, named after the job that computes it alone.
-_CHARTS = {
+CHARTS = {
     "histogram_all_columns": error_charts.column_distributions,
     "error_ratio_histogram": error_charts.ratio_histogram,
     "error_box_stats": error_charts.error_boxes,
@@ -60,14 +60,14 @@ def exploration_report(
         return output.write("verdicts", union_all(verdicts))
 
     def write_chart(name: str) -> None:
-        output.write(name, _CHARTS[name](homes))
+        output.write(name, CHARTS[name](homes))
 
     verdicts, *_ = run_together(
         spark,
         write_verdicts,
         lambda: write_training_set(homes, output),
         lambda: output.write("explore_error_drivers", error_tests.flagged_areas(homes, output)),
-        *(partial(write_chart, name) for name in _CHARTS),
+        *(partial(write_chart, name) for name in CHARTS),
     )
     output.report("status", {"complete": True, **status})
     return verdicts

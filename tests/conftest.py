@@ -5,16 +5,21 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 
 from fenceline.session import build_session
 from fenceline.sources.workspace import small_frame
 from tests.odd_tables import odd_tables
 from tests.support import write_sources
 
-# Every example runs Spark jobs, so there are few of them and each holds many values.
+# Every example runs Spark jobs, so there are few of them, each with many values, and none is shrunk.
 settings.register_profile(
-    "spark", max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=8,
+    phases=[Phase.generate],
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 

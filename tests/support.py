@@ -1,10 +1,13 @@
 """Helpers that the tests share."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -49,6 +52,17 @@ def run_sql(source_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def sql_table(source_dir: str, statement: str) -> pd.DataFrame:
+    columns, records = run_sql(source_dir, statement)
+    return pd.DataFrame(records, columns=columns)
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     return sorted(map(tuple, df.collect()), key=_sort_key)
