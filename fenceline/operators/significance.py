@@ -29,8 +29,13 @@ def rejects_null(alpha: float = ALPHA) -> Column:
 
 
 def significantly_above(alpha: float = ALPHA) -> Column:
-    """The one-sided verdict on a t-test's row: whether the mean lies above the expected one."""
-    return F.coalesce((F.col("t") > 0) & (F.col("p") / 2 < alpha), F.lit(False))
+    """A one-sided verdict on a t-test's row: whether the mean lies above the expected one."""
+    return rejects_null(2 * alpha) & (F.col("t") > 0)
+
+
+def significantly_below(alpha: float = ALPHA) -> Column:
+    """A one-sided verdict on a t-test's row: whether the mean lies below the expected one."""
+    return rejects_null(2 * alpha) & (F.col("t") < 0)
 
 
 def direction(alpha: float = ALPHA) -> Column:

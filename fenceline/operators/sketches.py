@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +32,9 @@ def _read_quantiles(probabilities: Sequence[float]) -> Column:
     return F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", ranks)).alias("quantiles")
 
 
-def _partial_summaries(df: DataFrame, columns: Sequence[str], aggregates: Callable[[str], str]) -> DataFrame:
-    """A few rows for the ``position`` of each column, holding its aggregates over a share of the input."""
-    summaries = ", ".join(f"struct({index} AS position, {aggregates(name)})" for index, name in enumerate(columns))
+def _partial_summaries(df: DataFrame, aggregates: Iterable[str]) -> DataFrame:
+    """For the ``position`` of each list of SQL aggregates, a few rows that each cover a share of the input."""
+    summaries = ", ".join(f"struct({position} AS position, {each})" for position, each in enumerate(aggregates))
     shares = df.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(F.expr(f"array({summaries}) AS summaries"))
     return shares.select(F.inline("summaries"))
 
@@ -50,7 +50,7 @@ def sketch_quantiles(
         return f"count({x}) AS n, min({x}) AS minimum, max({x}) AS maximum, {sketch} AS sketch"
 
     merged = (
-        _partial_summaries(df, columns, aggregates)
+        _partial_summaries(df, map(aggregates, columns))
         .groupBy("position")
         .agg(
             F.sum("n").alias("n"),
@@ -85,7 +85,7 @@ def sketch_distinct_counts(df: DataFrame) -> DataFrame:
         return f"count({value_sql(df.schema[name])}) AS n, hll_sketch_agg({hashed}, {_HLL_BITS}) AS sketch"
 
     estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("n"))
-    by_column = _partial_summaries(df, df.columns, aggregates).groupBy("position")
+    by_column = _partial_summaries(df, map(aggregates, df.columns)).groupBy("position")
     merged = by_column.agg(F.sum("n").alias("n"), estimate.alias("distinct_estimate"))
     return name_positions(merged, df.columns).fillna({"distinct_estimate": 0})
 
@@ -97,7 +97,10 @@ def sketch_frequent_values(df: DataFrame, name: str, share: float = 0.01) -> Dat
     half of the share may be listed as well.
     """
     # A sketch that tracks m values errs by less than 3 n / m, and at most 2 / share values can be listed.
-    top = f"approx_top_k({quoted(name)}, {math.ceil(2 / share)}, {math.ceil(30 / share)})"
-    sketched = drop_missing(df, name).selectExpr(f"{top} AS top", "count(*) AS n")
+    tracked, listable = math.ceil(30 / share), math.ceil(2 / share)
+    aggregates = f"count(*) AS n, approx_top_k_accumulate({quoted(name)}, {tracked}) AS sketch"
+    summaries = _partial_summaries(drop_missing(df, name), [aggregates])
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listable})"
+    sketched = summaries.groupBy("position").agg(F.expr(top).alias("top"), F.sum("n").alias("n"))
     listed = sketched.selectExpr(f"inline(top) AS ({quoted(name)}, count_estimate)", "n")
     return listed.where(F.col("count_estimate") >= 0.75 * share * F.col("n"))

@@ -44,6 +44,10 @@ class Split:
     sizes: dict[str, int]
     last_rows: dict[str, tuple[str, Any]]
 
+    @property
+    def total(self) -> int:
+        return sum(self.sizes.values())
+
     def label(self) -> Column:
         """The name of the set that a row belongs to."""
         place = F.struct(_digest(self.key, self.seed).alias("digest"), column(self.key).alias("key"))

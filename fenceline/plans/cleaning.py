@@ -157,7 +157,7 @@ def cleaning_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
         "sparse_columns": (homes.density.row_count, width(homes.dense)),
         "sparse_rows": (homes.dense.count(), width(homes.dense)),
         "outliers": (homes.cleaned.count(), width(homes.cleaned)),
-        "dated": (sum(homes.split.sizes.values()), width(homes.dated)),
+        "dated": (homes.split.total, width(homes.dated)),
         "train": (homes.split.sizes[TRAIN], width(homes.dated)),
         "exported": (homes.trimmed.count(), width(homes.trimmed)),
     }

@@ -1,15 +1,17 @@
 """Jobs that load, profile, trim and prepare the customer table."""
 
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fenceline.operators.encoding import fit_indicators
+from fenceline.operators.encoding import Indicators, fit_indicators
 from fenceline.operators.ordering import first_rows
-from fenceline.operators.outliers import fit_fences, fit_fences_in_turn, outliers_in_turn, trim_outliers, within
+from fenceline.operators.outliers import Fences, fit_fences, fit_fences_in_turn, outliers_in_turn, within
 from fenceline.operators.profile import STATISTICS, summarize
 from fenceline.operators.reshape import melt
-from fenceline.operators.scaling import fit_scaler
+from fenceline.operators.scaling import Scaler, fit_scaler
 from fenceline.operators.sparsity import missing_by_row
-from fenceline.operators.splitting import TRAIN, fit_split, rows_of
+from fenceline.operators.splitting import TRAIN, Split, fit_split, rows_of
 from fenceline.session import run_together
 from fenceline.sources.database import Database
 from fenceline.sources.outputs import OutputFolder
@@ -70,33 +72,46 @@ def trim_customer_outliers_at_once(spark: SparkSession, source_dir: str) -> Data
     return customers.where(within(fit_fences(customers, MEASURES), inclusive=True))
 
 
+@dataclass(frozen=True)
+class Preparation:
+    """All that is learned from a customer table in order to make model input of it."""
+
+    fences: list[Fences]
+    genders: Indicators
+    split: Split
+    scaler: Scaler
+
+    def transform(self, customers: DataFrame) -> DataFrame:
+        """The customers inside the fences, each with their set and with a scaled column per feature."""
+        trimmed = customers.where(within(self.fences))
+        return self.scaler.transform(self.split.transform(self.genders.transform(trimmed)))
+
+
+def fit_preparation(customers: DataFrame) -> Preparation:
+    """Learn the fences, the genders and the split from all customers, and the ranges from the training set."""
+    fences = fit_fences_in_turn(customers, MEASURES)
+    trimmed = customers.where(within(fences))
+    genders, split = run_together(
+        customers.sparkSession, lambda: fit_indicators(trimmed, "gender"), lambda: fit_split(trimmed, KEY)
+    )
+    train = rows_of(split.transform(genders.transform(trimmed)), TRAIN)
+    return Preparation(fences, genders, split, fit_scaler(train, [*MEASURES, *genders.column_names.values()]))
+
+
 def prepare_customers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Remove outliers, encode gender, split 60/20/20 and scale by the training set's ranges.
 
     Returns one row per customer and feature. Writes ``customers``, with a column per feature and a folder
-    per set, and ``preparation.json`` with the row counts, the indicator columns and the ranges.
+    per set, ``preparation.json`` with what was learned, and ``row_counts.json``.
     """
     output = OutputFolder(spark, output_dir)
     customers = CUSTOMERS.read(spark, source_dir)
-    trimmed = trim_outliers(customers, MEASURES)
-    rows_before, genders, split = run_together(
-        spark, customers.count, lambda: fit_indicators(trimmed, "gender"), lambda: fit_split(trimmed, KEY)
-    )
-    labelled = split.transform(genders.transform(trimmed))
+    preparation, rows_before = run_together(spark, lambda: fit_preparation(customers), customers.count)
+    prepared = output.write("customers", preparation.transform(customers), partition_by="split")
+    output.save("preparation", asdict(preparation))
+    output.report("row_counts", {"with_outliers": rows_before, "without_outliers": preparation.split.total})
+
     features = {name: name for name in MEASURES}
-    features |= {f"gender={gender}": name for gender, name in genders.column_names.items()}
-    scaler = fit_scaler(rows_of(labelled, TRAIN), list(features.values()))
-
-    scaled = output.write("customers", scaler.transform(labelled), partition_by="split")
-    output.report(
-        "preparation",
-        {
-            "rows_before_trimming": rows_before,
-            "rows_after_trimming": sum(split.sizes.values()),
-            "split_sizes": split.sizes,
-            "gender_columns": genders.column_names,
-            "ranges": scaler.ranges,
-        },
-    )
-    cells = melt(scaled, [KEY, "split"], features, "feature", "scaled", "double")
+    features |= {f"gender={gender}": name for gender, name in preparation.genders.column_names.items()}
+    cells = melt(prepared, [KEY, "split"], features, "feature", "scaled", "double")
     return cells.select(KEY, "feature", "split", "scaled")

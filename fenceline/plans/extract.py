@@ -69,9 +69,9 @@ def read_extract(spark: SparkSession, source_dir: str, columns: Sequence[str] =
 def cached_extract(
     spark: SparkSession, cache_dir: str | None, build: Callable[[], DataFrame], refresh: bool = False
 ) -> Cached:
-    """The extract from its CSV cache. Without a ``cache_dir`` the cache lasts only for this application."""
-    cache_dir = cache_dir or files.child(scratch_folder(spark, "cache"), "extract")
-    return cached_csv(spark, cache_dir, ddl_of(EXTRACT_COLUMNS), build, refresh)
+    """The extract from the CSV folder ``extract`` in ``cache_dir``, or else in a new scratch folder."""
+    folder = files.child(cache_dir or scratch_folder(spark, "cache"), "extract")
+    return cached_csv(spark, folder, ddl_of(EXTRACT_COLUMNS), build, refresh)
 
 
 def acquire_latest_snapshot(
@@ -112,9 +112,12 @@ def transaction_history_query() -> str:
 
 
 def query_transaction_history(spark: SparkSession, database: Database | None = None) -> DataFrame:
-    """Have the source database join its nine tables, and read the answer in ranges of parcels."""
+    """Have the source database join its nine tables, and read the answer in parallel.
+
+    The ranges follow the parcels, and divide a parcel with very many transactions by their errors.
+    """
     database = database or Database.from_settings(spark, PROPERTY_DATABASE)
-    return database.read_query(spark, transaction_history_query(), "parcelid", key_table=PROPERTIES.name)
+    return database.read_query(spark, transaction_history_query(), ["parcelid", "logerror"], TRANSACTIONS.name)
 
 
 def acquire_snapshot_from_database(

@@ -30,6 +30,7 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
     Null, NaN and empty text all become empty fields.
     """
+    files.require_replaceable(df.sparkSession, folder)
     writer = nan_to_null(df).write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE)
     writer.csv(folder, lineSep="\n", nullValue="", emptyValue="", **_DIALECT)
 

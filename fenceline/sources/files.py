@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import re
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 # Spark leaves this file in an output folder after the last task has committed.
 _COMMIT_MARKER = "_SUCCESS"
 
+# How the names of data files, markers, their checksums, staging folders and partitions begin.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_|spark-staging-)|\w+=")
+
 
 def child(folder: str, *names: str) -> str:
     """The path of something inside a folder."""
@@ -46,6 +50,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to let a write replace anything but the output, whole or partial, of an earlier Spark write."""
+    if is_complete(spark, folder):
+        return
+    foreign = [name for name in list_names(spark, folder) if not _WRITTEN_BY_SPARK.match(name)]
+    if foreign:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is no Spark output, and is not replaced.")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a folder with a new name inside ``parent``. It is removed when the application ends."""
     folder = child(parent, f"{label}-{uuid.uuid4().hex}")

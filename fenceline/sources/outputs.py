@@ -27,6 +27,7 @@ class OutputFolder:
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table as Parquet and return it as stored."""
+        files.require_replaceable(self.spark, self.path(name))
         df.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         stored = self.spark.read.schema(df.schema).parquet(self.path(name))
         return stored.select(*map(quoted, df.columns)) if partition_by else stored

@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fenceline.sources import tables
 
@@ -63,6 +64,11 @@ def physical_plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def largest_partition_share(df: DataFrame) -> float:
+    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     return sorted(map(tuple, df.collect()), key=_sort_key)

@@ -1,5 +1,6 @@
 from itertools import product
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -32,6 +33,13 @@ def test_missing_values_are_written_as_empty_fields(frame, tmp_path):
     assert part.read_text() == "id,x,text\n1,,\n2,,\n"
 
 
+def test_a_folder_with_other_files_is_not_replaced(frame, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(frame([], SCHEMA), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_types_are_inferred_and_the_key_comes_first(spark, tmp_path):
     (tmp_path / "foreign.csv").write_bytes(b"x,id,text\r\n1.5,1,a\r\n,2,7\r\n")
     df = read_csv(spark, str(tmp_path / "foreign.csv"), key="id", line_end=None)

@@ -79,12 +79,12 @@ def test_a_report_that_was_stopped_is_completed_by_a_rerun(spark, odd_sources, t
 
 def test_prepared_customers_have_a_column_per_feature(spark, odd_sources, tmp_path):
     cells = plans.prepare_customers(spark, odd_sources, str(tmp_path))
-    figures = read_json(tmp_path / "preparation.json")
+    learned = read_json(tmp_path / "preparation.json")
     train = spark.read.parquet(str(tmp_path / "customers" / "split=train"))
-    assert train.columns == ["customer_id", *MEASURES, *figures["gender_columns"].values()]
-    assert train.count() == figures["split_sizes"]["train"]
-    assert figures["rows_before_trimming"] == 205
-    assert figures["rows_after_trimming"] == cells.select("customer_id").distinct().count()
+    assert train.columns == ["customer_id", *MEASURES, *learned["genders"]["column_names"].values()]
+    assert train.count() == learned["split"]["sizes"]["train"]
+    left = cells.select("customer_id").distinct().count()
+    assert read_json(tmp_path / "row_counts.json") == {"with_outliers": 205, "without_outliers": left}
 
 
 def test_trimming_delivers_the_rows_left(spark, odd_sources, tmp_path):

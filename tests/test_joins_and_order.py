@@ -4,12 +4,7 @@ from pyspark.sql import functions as F
 from fenceline.operators import joins
 from fenceline.operators.joins import join_lookups, join_many_to_one, side_by_side
 from fenceline.operators.ordering import first_rows, latest_per_key, with_ordinal, with_place
-from tests.support import physical_plan, rows
-
-
-def largest_partition_share(df) -> float:
-    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+from tests.support import largest_partition_share, physical_plan, rows
 
 
 @pytest.fixture

@@ -4,10 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fenceline.operators import moments
+from fenceline.operators import moments, significance
 from fenceline.operators.correlation import correlation_matrix, estimate_rank_correlations, spearman
 from fenceline.operators.reshape import union_all
-from fenceline.operators.significance import anova, direction, group_t_tests, levene, significantly_above, t_test
+from fenceline.operators.significance import anova, group_t_tests, levene, t_test
 from tests.support import NAN, assert_rows, rows
 
 
@@ -56,14 +56,14 @@ def test_t_test(grouped, values, expected):
 
 def test_groups_are_tested_against_the_mean_of_all_rows(grouped):
     df = grouped((1, 2, 3), (-2, -2, -2), (0, 0), (0,))
-    verdicts = group_t_tests(df, "x", "g").select("g", "overall_mean", "t", significantly_above(), direction())
+    verdicts = significance.significantly_above(), significance.significantly_below(), significance.direction()
     expected = [
-        (0, 0.0, math.sqrt(12), True, "neither"),
-        (1, 0.0, -math.inf, False, "lower"),
-        (2, 0.0, None, False, "neither"),
-        (3, 0.0, None, False, "neither"),
+        (0, 0.0, math.sqrt(12), True, False, "neither"),
+        (1, 0.0, -math.inf, False, True, "lower"),
+        (2, 0.0, None, False, False, "neither"),
+        (3, 0.0, None, False, False, "neither"),
     ]
-    assert_rows(verdicts, expected)
+    assert_rows(group_t_tests(df, "x", "g").select("g", "overall_mean", "t", *verdicts), expected)
 
 
 def test_merged_moments_equal_those_of_all_rows(grouped):
