@@ -4,7 +4,8 @@ Operators that touch every column of a wide table write their expressions as SQL
 parses a whole expression, where the Column API goes to the JVM once for each of its nodes.
 """
 
-from collections.abc import Collection, Sequence
+import json
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     ]
 
 
+def constant_array(items: Iterable, element_type: str) -> Column:
+    """An array of text or finite numbers. Unlike ``lit``, it takes one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(items))), f"array<{element_type}>")
+
+
 def combined_sql(operator: str, terms: Sequence[str]) -> str:
     """Join integer terms with ``+`` or ``|`` as a balanced tree, which stays shallow on wide tables."""
     if len(terms) <= 1:

@@ -15,7 +15,7 @@ LOOKUP_BROADCAST_BYTES = 1 << 20
 HOT_KEY_ROWS = 5_000
 _MOST_HOT_KEYS = 1_000
 _SAMPLE_FRACTION = 0.01
-_SALTS = 512
+_SALTS_PER_SHUFFLE_PARTITION = 8
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -23,11 +23,6 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= threshold
-
-
 def join_lookups(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Add the columns of each lookup by its key. A null or unmatched key gives nulls and keeps the row.
 
@@ -52,15 +47,16 @@ def join_many_to_one(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     salted over many tasks, each of which gets a copy of the table's row. The salt is the number of the
     input partition, so that even identical rows spread, and a retried task salts its rows as before.
     """
-    if _fits_broadcast(table):
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    if estimated_bytes(table) <= settings.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), key)
     key_hash = F.xxhash64(column(key).try_cast(rows.schema[key].dataType))
     hot = _hot_hashes(rows, key_hash)
     if not hot:
         return rows.join(table, key)
-    is_hot = key_hash.isin(hot)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
+    is_hot, salts = key_hash.isin(hot), _SALTS_PER_SHUFFLE_PARTITION * settings.numShufflePartitions()
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return salted.join(table.withColumn("_salt", F.explode(every_salt)), [key, "_salt"]).drop("_salt")
 
 

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fenceline.functions.columns import quoted
+from fenceline.functions.columns import constant_array, quoted
 from fenceline.functions.missing import drop_missing, number_sql
 from fenceline.operators import cluster_sums
 from fenceline.operators.cluster_sums import WEIGHT
@@ -89,7 +89,7 @@ class KMeansModel:
     def coordinate(self, cluster: Column, feature: str) -> Column:
         """Where the centre with the given number lies along one feature."""
         axis = self.features.index(feature)
-        return F.get(F.lit([centre[axis] for centre in self.centres]).cast("array<double>"), cluster)
+        return F.get(constant_array((centre[axis] for centre in self.centres), "double"), cluster)
 
     def _nearest(self) -> Column:
         candidates = ", ".join(
@@ -112,28 +112,33 @@ def elbow_sweep(features: Sequence[str], counts: Sequence[int] = ELBOW_COUNTS) -
     return [Clustering(tuple(features), k, ELBOW_TOLERANCE) for k in counts]
 
 
+def features_of(clusterings: Sequence[Clustering]) -> list[str]:
+    """Every feature that any of the clusterings uses."""
+    return list(dict.fromkeys(name for each in clusterings for name in each.features))
+
+
 def fit_clusterings(
     df: DataFrame, clusterings: Sequence[Clustering], seed: int = SEED, starts: int = STARTS
 ) -> dict[Clustering, KMeansModel]:
     """Fit several models at once, on the rows that have the features of all of them."""
     if any(each.k < 1 for each in clusterings):
         raise ValueError("A clustering needs at least one cluster.")
-    features = list(dict.fromkeys(name for each in clusterings for name in each.features))
-    points = _weighted_points(df, features)
-    drawn = _draw_landmarks(points, features, seed)
-    if not len(drawn):
+    points = _weighted_points(df, features_of(clusterings))
+    landmarks = _weighed_landmarks(points, clusterings, seed)
+    if not landmarks:
         return {each: KMeansModel(each.features, [], [], []) for each in clusterings}
 
-    landmarks = {each.features: drawn[:, [features.index(name) for name in each.features]] for each in clusterings}
-    weighed = dict(zip(landmarks, _assign(points, list(landmarks.items())), strict=True))
-    centres = {each: starting_centres(*weighed[each.features].occupied(), each.k, starts, seed) for each in clusterings}
+    centres = {}
+    for each in clusterings:
+        summary = landmarks[each.features]
+        centres[each] = starting_centres(summary.means, summary.sizes, each.k, starts, seed)
 
     latest = {}
     for _ in range(MAX_ITERATIONS):
         assignments = _assign(points, [(each.features, at) for each, at in centres.items()])
         latest.update(zip(centres, assignments, strict=True))
         centres = {
-            each: latest[each].next_centres(spare=landmarks[each.features])
+            each: latest[each].next_centres(spare=landmarks[each.features].centres)
             for each in centres
             if not (latest[each].sizes.all() and latest[each].has_settled(each.tolerance))
         }
@@ -181,9 +186,10 @@ class _Assignment:
     def means(self) -> np.ndarray:
         return self.centres + self.moves
 
-    def occupied(self) -> tuple[np.ndarray, np.ndarray]:
-        """The means and sizes of the clusters that have rows."""
-        return self.means[self.sizes > 0], self.sizes[self.sizes > 0]
+    def occupied(self) -> "_Assignment":
+        """Only the clusters that have rows."""
+        parts = (self.centres, self.sizes, self.squares, self.moves)
+        return _Assignment(self.features, *(part[self.sizes > 0] for part in parts))
 
     def has_settled(self, tolerance: float) -> bool:
         radius = np.sqrt(self.squares.sum() / max(self.sizes.sum(), 1))
@@ -211,22 +217,41 @@ def _weighted_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return materialize(drop_missing(df, *features).groupBy(*coordinates).agg(F.count("*").cast("double").alias(WEIGHT)))
 
 
-def _draw_landmarks(points: DataFrame, features: Sequence[str], seed: int) -> np.ndarray:
-    """Typical points, drawn by weight, and remote ones, drawn by weight times squared distance from those.
+def _draw(points: DataFrame, features: Sequence[str], odds: Column, count: int, seed: int) -> np.ndarray:
+    """Draw points without replacement, each with a chance that grows with its weight times its ``odds``.
 
     A point's luck is a hash of its coordinates, so the draw is the same for any layout of the rows.
     """
-    luck = (F.pmod(F.xxhash64(F.lit(seed), *map(quoted, features)), F.lit(1 << 52)) + 1) / (1 << 52)
-
-    def draw(odds: Column, count: int) -> np.ndarray:
-        luckiest = points.orderBy((odds / luck).desc(), *map(quoted, features)).limit(count).toArrow()
-        return np.column_stack([luckiest[name].to_numpy() for name in features])
-
-    typical = draw(F.col(WEIGHT), _TYPICAL_LANDMARKS)
-    if len(typical) < _TYPICAL_LANDMARKS:
-        return typical
-    remoteness = F.expr(_squared_distance_sql(features, np.median(typical, axis=0)))
-    return np.vstack([typical, draw(F.col(WEIGHT) * remoteness, _REMOTE_LANDMARKS)])
+    luck = (F.pmod(F.xxhash64(F.lit(seed), *map(quoted, points.columns)), F.lit(1 << 52)) + 1) / (1 << 52)
+    luckiest = points.orderBy((F.col(WEIGHT) * odds / luck).desc(), *map(quoted, features)).limit(count).toArrow()
+    return np.column_stack([luckiest[name].to_numpy() for name in features])
+
+
+def _weighed_landmarks(
+    points: DataFrame, clusterings: Sequence[Clustering], seed: int
+) -> dict[tuple[str, ...], _Assignment]:
+    """For each set of features, the landmarks with the points nearest to each. Nothing if there are no points."""
+    features = features_of(clusterings)
+    drawn = _draw(points, features, F.lit(1), _TYPICAL_LANDMARKS, seed)
+    if len(drawn) == 0:
+        return {}
+    if len(drawn) == _TYPICAL_LANDMARKS:
+        remoteness = F.expr(_squared_distance_sql(features, np.median(drawn, axis=0)))
+        drawn = np.vstack([drawn, _draw(points, features, remoteness, _REMOTE_LANDMARKS, seed)])
+
+    projected = {each.features: drawn[:, [features.index(name) for name in each.features]] for each in clusterings}
+    landmarks = {found.features: found.occupied() for found in _assign(points, list(projected.items()))}
+    for each in clusterings:
+        landmarks[each.features] = _at_least(each.k, landmarks[each.features], points, seed)
+    return landmarks
+
+
+def _at_least(k: int, landmarks: _Assignment, points: DataFrame, seed: int) -> _Assignment:
+    """Add landmarks until there are k or every point is one. Features with few values can leave too few."""
+    while len(landmarks.centres) < k and landmarks.squares.any():
+        more = _draw(points, landmarks.features, landmarks.sorted_model().squared_distance(), _REMOTE_LANDMARKS, seed)
+        landmarks = _assign(points, [(landmarks.features, np.vstack([landmarks.centres, more]))])[0].occupied()
+    return landmarks
 
 
 def _assign(points: DataFrame, models: Sequence[cluster_sums.Model]) -> list[_Assignment]:

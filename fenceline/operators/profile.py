@@ -9,7 +9,7 @@ from fenceline.functions.columns import numeric_columns, quoted
 from fenceline.functions.missing import drop_missing
 from fenceline.operators.quantiles import exact_distributions
 from fenceline.operators.reshape import at_position
-from fenceline.operators.sparsity import filled_by_column
+from fenceline.operators.sparsity import filled_by_column, rows_missing
 from fenceline.sources.workspace import small_frame
 
 STATISTICS = ("mean", "std", "minimum", "q1", "median", "q3", "maximum")
@@ -44,8 +44,9 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 
 
 def summarize(df: DataFrame) -> DataFrame:
-    """:func:`column_info` with the statistics of :func:`describe`, which are null for other columns."""
-    return column_info(df).join(F.broadcast(describe(df).drop("n")), "column_name", "left")
+    """:func:`column_info` with the missing rows and, for numeric columns, the statistics of :func:`describe`."""
+    info = column_info(df).select("*", *rows_missing("non_missing"))
+    return info.join(F.broadcast(describe(df).drop("n")), "column_name", "left")
 
 
 def count_values(df: DataFrame, *columns: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Exact quantiles of whole columns, found by narrowing histograms instead of sorting.
+"""Exact quantiles of whole columns, found without sorting the columns.
 
 Spark's ``percentile`` gathers every distinct value in one task. Here a first pass counts the values
-of all columns in logarithmic buckets. Each later pass divides only the buckets that hold a wanted
-rank, until the value at that rank is known. Only bucket counts are shuffled and collected. Two passes
-settle the quartiles of about a million rows, and each further one several thousand times as many.
+of all columns in logarithmic buckets, and a last one sorts only the buckets that hold a wanted rank.
+While those are still large, passes in between divide them further. As a rule, two passes settle
+the quartiles of some fifty million rows, and each further one of several thousand times as many.
 """
 
 import math
@@ -26,8 +26,13 @@ QUARTILES = (0.25, 0.5, 0.75)
 _FIRST_RESOLUTION, _FINEST_RESOLUTION = 1 << 6, 1 << 40
 
 # A pass divides each open bucket into equally many parts, so that at most about this many come back.
-_PARTS_PER_PASS = 1 << 17
-_FEWEST_PARTS, _MOST_PARTS = 64, 8192
+_PARTS_PER_PASS = 1 << 14
+_FEWEST_PARTS, _MOST_PARTS = 64, 4096
+
+# The open buckets are sorted once each fits a task and, together, they cost less than another pass:
+# they hold a small share of the values, or few in any case.
+_SORTABLE_SIZE = 1_000_000
+_CHEAP_SHARE, _CHEAP_TOTAL = 0.1, 200_000
 
 
 @dataclass(frozen=True)
@@ -78,7 +83,8 @@ def exact_distributions(
         exact_ranks[name] = [(n - 1) * Fraction(str(p)) for p in probabilities]
         for rank in {*map(math.floor, exact_ranks[name]), *map(math.ceil, exact_ranks[name])}:
             holders[name, rank] = _holder(buckets, rank)
-    found = _values_at_ranks(df, holders)
+    value_count = sum(n for n, _, _ in moments.values())
+    found = _values_at_ranks(df, holders, cheap_to_sort=max(_CHEAP_SHARE * value_count, _CHEAP_TOTAL))
 
     def interpolate(name: str, rank: Fraction) -> float:
         below, above = found[name, math.floor(rank)], found[name, math.ceil(rank)]
@@ -100,30 +106,42 @@ def _moments(buckets: Sequence[_Bucket]) -> tuple[int, float, float | None]:
     return n, mean, math.sqrt(squares / (n - 1)) if n > 1 else None
 
 
-def _values_at_ranks(df: DataFrame, holders: dict[_Target, _Bucket]) -> dict[_Target, float]:
-    """Narrow the bucket that holds each target until it gives the value away."""
-    resolution = _FIRST_RESOLUTION
+def _values_at_ranks(df: DataFrame, holders: dict[_Target, _Bucket], cheap_to_sort: float) -> dict[_Target, float]:
+    """Narrow the bucket that holds each target until it gives the value away or is small enough to sort."""
+    resolution, values = _FIRST_RESOLUTION, {}
     while True:
-        values = {(name, rank): bucket.value_at(rank) for (name, rank), bucket in holders.items()}
-        unknown = [target for target, value in values.items() if value is None]
-        if not unknown:
+        values |= {(name, rank): bucket.value_at(rank) for (name, rank), bucket in holders.items()}
+        holders = {target: bucket for target, bucket in holders.items() if values[target] is None}
+        if not holders:
             return values
-        divided, resolution = _divide(df, {holders[target] for target in unknown}, resolution)
-        holders = holders | {(name, rank): _holder(divided[holders[name, rank]], rank) for name, rank in unknown}
+        inside, owners = _values_inside(df, set(holders.values()), resolution)
+        sizes = [bucket.size for bucket in owners]
+        if max(sizes) <= _SORTABLE_SIZE and sum(sizes) <= cheap_to_sort:
+            places = {(owners[bucket], rank - bucket.start): (name, rank) for (name, rank), bucket in holders.items()}
+            return values | {places[place]: value for place, value in _sort_and_pick(inside, places).items()}
+
+        parts_each = min(max(_PARTS_PER_PASS >> (len(owners) - 1).bit_length(), _FEWEST_PARTS), _MOST_PARTS)
+        finer = min(resolution * parts_each, _FINEST_RESOLUTION)
+        parts = _count_parts(inside, "owner", _bucket_sql(finer) if finer > resolution else "value")
+        divided = {bucket: _in_sequence(bucket.column, bucket.start, parts[owner]) for bucket, owner in owners.items()}
+        holders = {(name, rank): _holder(divided[bucket], rank) for (name, rank), bucket in holders.items()}
+        resolution = finer
+
 
+def _values_inside(df: DataFrame, buckets: set[_Bucket], resolution: int) -> tuple[DataFrame, dict[_Bucket, int]]:
+    """The values in some buckets, read from their columns alone, and the ``owner`` that marks each bucket's."""
+    columns = sorted({bucket.column for bucket in buckets})
+    owners = {bucket: bucket.number * len(columns) + columns.index(bucket.column) for bucket in buckets}
+    owner = f"{_bucket_sql(resolution)} * {len(columns)} + position AS owner"
+    listed = ", ".join(f"{each}L" for each in owners.values())
+    return stack_numbers(df, columns).selectExpr(owner, "value").where(f"owner IN ({listed})"), owners
 
-def _divide(df: DataFrame, buckets: set[_Bucket], resolution: int) -> tuple[dict[_Bucket, list[_Bucket]], int]:
-    """The parts of each bucket and their resolution, from one pass that reads only the buckets' columns."""
-    parts_each = min(max(_PARTS_PER_PASS >> (len(buckets) - 1).bit_length(), _FEWEST_PARTS), _MOST_PARTS)
-    finer = min(resolution * parts_each, _FINEST_RESOLUTION)
-    few_values_left = resolution == _FINEST_RESOLUTION or all(each.size <= parts_each for each in buckets)
 
-    columns = sorted({each.column for each in buckets})
-    owners = {each.number * len(columns) + columns.index(each.column): each for each in buckets}
-    owner = f"{_bucket_sql(resolution)} * {len(columns)} + position"
-    inside = stack_numbers(df, columns).where(f"{owner} IN ({', '.join(f'{key}L' for key in owners)})")
-    parts = _count_parts(inside, owner, "value" if few_values_left else _bucket_sql(finer))
-    return {each: _in_sequence(each.column, each.start, parts[key]) for key, each in owners.items()}, finer
+def _sort_and_pick(inside: DataFrame, places: Iterable[tuple[int, int]]) -> dict[tuple[int, int], float]:
+    """One pass: the value at each place, given as an owner and a zero-based offset among its sorted values."""
+    numbered = inside.selectExpr("*", "row_number() OVER (PARTITION BY owner ORDER BY value) - 1 AS offset")
+    listed = ", ".join(f"({owner}L, {offset})" for owner, offset in places)
+    return {(row.owner, row.offset): row.value for row in numbered.where(f"(owner, offset) IN ({listed})").collect()}
 
 
 def _bucket_sql(resolution: int) -> str:
@@ -133,7 +151,7 @@ def _bucket_sql(resolution: int) -> str:
 
 def _count_parts(values: DataFrame, owner: str, part: str) -> dict[int, list[tuple]]:
     """One pass: the occupied parts of each owner, which is a column or a bucket."""
-    counted = values.groupBy(F.expr(owner), F.expr(part)).agg(
+    counted = values.groupBy(owner, F.expr(part)).agg(
         F.expr("count(*)"),
         F.expr("min(value)"),
         F.expr("max(value)"),

@@ -6,6 +6,7 @@ counts of the slices below supply the rest.
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fenceline.functions.columns import column, quoted
+from fenceline.functions.columns import column, constant_array, quoted
 from fenceline.functions.missing import drop_missing
 from fenceline.sources.workspace import materialize
 
@@ -22,25 +23,25 @@ _SLICES_PER_CORE = 4
 _MOST_SLICES = 20_000
 _SAMPLED_PER_SLICE = 20
 
-# The rows that share one frequent value are spread over this many tasks.
-_TIE_SALTS = 128
 
+def _cut_slices(sample: np.ndarray) -> tuple[list[float], list[int]]:
+    """The edges of the slices, and the number of tasks that each slice needs.
 
-def _slice_edges(sample: np.ndarray) -> list[float]:
-    """Edges that cut sorted values into slices. Every cut point is a slice of its own, with an odd number.
-
-    A value frequent enough to fill a slice is thus alone in one. Zero is always a cut, so that there is one.
+    Every cut point is a slice of its own, with an odd number. A value frequent enough to fill several
+    slices is thus alone in one, and as equal values need no sorting, several tasks can share it.
     """
-    edges = [-math.inf]
-    for cut in sorted({0.0, *np.sort(sample)[::_SAMPLED_PER_SLICE].tolist()}):
+    edges, tasks = [-math.inf], [1]
+    # Zero is always a cut point, because the Bucketizer needs at least one.
+    for cut, repeats in sorted(Counter([0.0, *np.sort(sample)[::_SAMPLED_PER_SLICE].tolist()]).items()):
         just_above = math.nextafter(cut, math.inf)
         if edges[-1] < cut and just_above < math.inf:
             edges += [cut, just_above]
-    return [*edges, math.inf]
+            tasks += [repeats, 1]
+    return [*edges, math.inf], tasks
 
 
 def _with_slices(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_slice``, a number that never falls as the value rises.
+    """Add ``<column>_slice``, which never falls as the value rises, and ``<column>_salt``, which divides it.
 
     The slices come from a bounded sample. They balance the work and have no bearing on any result.
     """
@@ -49,11 +50,13 @@ def _with_slices(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     slices = min(max(rows // _ROWS_PER_SLICE, _SLICES_PER_CORE * cores), _MOST_SLICES)
     sample = df.select(*columns).sample(min(1.0, slices * _SAMPLED_PER_SLICE / max(rows, 1)), seed=0).toArrow()
 
-    outputs = [f"{name}_slice" for name in columns]
-    edges = [_slice_edges(sample[name].to_numpy()) for name in columns]
-    sliced = Bucketizer(splitsArray=edges, inputCols=list(columns), outputCols=outputs).transform(df)
-    # The cast also sheds the column metadata, in which the Bucketizer spells out every slice.
-    return sliced.withColumns({name: F.col(name).cast("int") for name in outputs})
+    for name in columns:
+        edges, tasks = _cut_slices(sample[name].to_numpy())
+        bucketed = Bucketizer(splits=edges, inputCol=name, outputCol="bucket").transform(df)
+        number = F.col("bucket").cast("int")
+        salt = F.pmod(F.xxhash64(*columns), constant_array(tasks, "int")[number])
+        df = bucketed.withColumns({f"{name}_slice": number, f"{name}_salt": salt}).drop("bucket")
+    return df
 
 
 def rank_rows(df: DataFrame, columns: Mapping[str, str], by: str | None = None) -> DataFrame:
@@ -71,9 +74,6 @@ def rank_rows(df: DataFrame, columns: Mapping[str, str], by: str | None = None)
         *(F.expr(f"double({quoted(source)}) + 0 AS {name}") for name, source in columns.items()),
     )
     sliced = _with_slices(materialize(complete.groupBy("group", *names).agg(F.count("*").alias("weight"))), names)
-    # Equal values need no sorting among themselves, so a slice of one value can be salted.
-    spread = f"pmod(hash({', '.join(names)}), {_TIE_SALTS})"
-    sliced = sliced.selectExpr("*", *(f"if({name}_slice % 2 = 1, {spread}, 0) AS {name}_salt" for name in names))
 
     ranked = sliced
     for name in names:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.functions.columns import quoted
+from fenceline.functions.columns import constant_array, quoted
 from fenceline.functions.missing import number_sql
 from fenceline.sources.workspace import small_frame
 
@@ -23,7 +23,7 @@ def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
 
 def at_position(texts: Iterable[str]) -> Column:
     """The text that belongs to a stacked row's ``position``, such as the name of its column."""
-    return F.get(F.lit(list(texts)).cast("array<string>"), "position")
+    return F.get(constant_array(texts, "string"), "position")
 
 
 def name_positions(results: DataFrame, names: Sequence[str], label: str = "column_name") -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 
 from fenceline.functions.missing import drop_missing
-from fenceline.operators.kmeans import SEED, Clustering, KMeansModel, fit_clusterings
+from fenceline.operators.kmeans import SEED, Clustering, KMeansModel, features_of, fit_clusterings
 from fenceline.operators.scaling import Scaler, fit_scaler
 
 _SCALED = "_on_segment_scale"
@@ -42,7 +42,7 @@ class Segments:
 
 def fit_many_segments(df: DataFrame, clusterings: Sequence[Clustering], seed: int = SEED) -> dict[Clustering, Segments]:
     """Scale and cluster the rows that have the features of all the clusterings, in shared passes."""
-    features = list(dict.fromkeys(name for each in clusterings for name in each.features))
+    features = features_of(clusterings)
     rows = drop_missing(df, *features)
     scaler = fit_scaler(rows, features)
     models = fit_clusterings(scaler.transform(rows), clusterings, seed)

@@ -1,13 +1,12 @@
 """Approximate profiles from mergeable sketches: one pass over all rows, in fixed memory per sketch."""
 
-import json
 import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.functions.columns import quoted
+from fenceline.functions.columns import constant_array, quoted
 from fenceline.functions.missing import drop_missing, filled_sql, number, number_sql, value_sql
 from fenceline.operators.quantiles import QUARTILES
 from fenceline.operators.reshape import name_positions
@@ -28,7 +27,7 @@ def _kll_size(rank_error: float) -> int:
 
 def _read_quantiles(probabilities: Sequence[float]) -> Column:
     """The ``quantiles`` of a row's ``sketch`` of ``n`` values; null without values."""
-    ranks = F.from_json(F.lit(json.dumps(list(probabilities))), "array<double>")
+    ranks = constant_array(probabilities, "double")
     return F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", ranks)).alias("quantiles")
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.functions.columns import combined_sql, quoted
+from fenceline.functions.columns import combined_sql, constant_array, quoted
 from fenceline.functions.missing import filled_sql
 from fenceline.operators.reshape import at_position
 
@@ -82,14 +82,15 @@ def _percent(part: Column, whole: Column) -> Column:
     return F.try_divide(100.0 * part, whole)
 
 
+def rows_missing(filled: str) -> list[Column]:
+    """The number and the percentage of the ``row_count`` rows that a count of filled ones leaves."""
+    missing = F.col("row_count") - F.col(filled)
+    return [missing.alias("num_rows_missing"), _percent(missing, F.col("row_count")).alias("percent_rows_missing")]
+
+
 def missing_by_column(df: DataFrame) -> DataFrame:
     """How many rows lack each column, and what percentage of the rows that is."""
-    missing = F.col("row_count") - F.col("filled")
-    return filled_by_column(df).select(
-        "column_name",
-        missing.alias("num_rows_missing"),
-        _percent(missing, F.col("row_count")).alias("percent_rows_missing"),
-    )
+    return filled_by_column(df).select("column_name", *rows_missing("filled"))
 
 
 def _missing_in_row(width: int) -> list[Column]:
@@ -108,7 +109,7 @@ def missing_cells(df: DataFrame, key: str) -> DataFrame:
     masked = select_with_fill_mask(df.select(*map(quoted, sorted(df.columns))), [key])
 
     def names_missing(mask: str, names: list[str]) -> Column:
-        return F.filter(F.lit(names), lambda _, bit: F.getbit(mask, bit) == 0)
+        return F.filter(constant_array(names, "string"), lambda _, bit: F.getbit(mask, bit) == 0)
 
     listed = F.concat_ws(",", *(names_missing(*each) for each in _masks(masked).items()))
     counted = with_filled_count(masked, _FILLED_COUNT, df.columns)

@@ -5,6 +5,7 @@ states the same results in plain DuckDB SQL, which the tests hold the jobs to.
 """
 
 from fenceline.plans.cleaning import (
+    audit_cleaned_properties,
     clean_properties,
     cleaning_funnel,
     error_ratio_before_after,
@@ -112,6 +113,7 @@ __all__ = [
     "approx_tract_error_quartiles",
     "assign_held_out_customers",
     "attach_customer_sources",
+    "audit_cleaned_properties",
     "choose_cluster_count",
     "clean_properties",
     "cleaning_funnel",

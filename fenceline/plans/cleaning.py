@@ -9,8 +9,9 @@ from fenceline.functions.codes import UNKNOWN_COUNTY, map_codes
 from fenceline.operators import moments
 from fenceline.operators.ordering import first_rows
 from fenceline.operators.outliers import fence_counts, fit_fences, fit_fences_in_turn, trimming_steps, within
-from fenceline.operators.profile import STATISTICS, describe, summarize, table_shape
+from fenceline.operators.profile import STATISTICS, count_values, describe, summarize, table_shape
 from fenceline.operators.scaling import fit_scaler
+from fenceline.operators.sparsity import missing_by_row
 from fenceline.operators.splitting import TRAIN, rows_of
 from fenceline.plans.extract import EXTRACT_COLUMNS, acquire_latest_snapshot, read_extract
 from fenceline.plans.homes import OUTLIER_COLUMNS, Homes
@@ -107,6 +108,23 @@ def clean_properties(
     return homes.cleaned
 
 
+def audit_cleaned_properties(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show what cleaning has left: one row per kept column with its missing values and its statistics.
+
+    Writes ``missing_by_row`` and ``bedroom_counts``.
+    """
+    output = OutputFolder(spark, output_dir)
+    homes = Homes.from_extract(read_extract(spark, source_dir))
+    cleaned = homes.without_dropped_columns(homes.cleaned)
+    summary, *_ = run_together(
+        spark,
+        lambda: summarize(cleaned),
+        lambda: output.write("missing_by_row", missing_by_row(cleaned)),
+        lambda: output.write("bedroom_counts", count_values(cleaned, "bedrooms")),
+    )
+    return summary.select("column_name", "row_count", "num_rows_missing", "percent_rows_missing", *STATISTICS)
+
+
 def split_properties(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Date the cleaned homes, name their county and divide them 60/20/20 into train, validate and test.
 

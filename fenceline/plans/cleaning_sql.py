@@ -51,6 +51,14 @@ SUMMARIZE_PROPERTIES = WITH_STAGES + sql.union_of(
     for ordinal, (name, data_type) in enumerate(EXTRACT_COLUMNS.items(), start=1)
 )
 
+AUDIT_CLEANED_PROPERTIES = WITH_STAGES + sql.union_of(
+    f"""SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS num_rows_missing,
+               100 * num_rows_missing / nullif(row_count, 0) AS percent_rows_missing,
+               {sql.statistics("NULL" if data_type == "string" else name)}
+        FROM outliers HAVING (SELECT keep_{name} FROM kept)"""
+    for name, data_type in EXTRACT_COLUMNS.items()
+)
+
 _WIDTH = "(SELECT width FROM kept)"
 _STAGE_WIDTHS = {
     "joined": "58",

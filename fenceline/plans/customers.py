@@ -44,15 +44,8 @@ def summarize_customers(spark: SparkSession, source_dir: str, output_dir: str |
         lambda: output.write("first_rows", first_rows(customers, [KEY])),
         lambda: output.write("missing_by_row", missing_by_row(customers.drop(KEY))),
     )
-    return summary.selectExpr(
-        "column_name",
-        "ordinal",
-        "data_type",
-        "row_count",
-        "row_count - non_missing AS num_rows_missing",
-        "try_divide(100D * (row_count - non_missing), row_count) AS percent_rows_missing",
-        *STATISTICS,
-    )
+    counts = ["row_count", "num_rows_missing", "percent_rows_missing"]
+    return summary.select("column_name", "ordinal", "data_type", *counts, *STATISTICS)
 
 
 def customer_outlier_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -102,6 +102,11 @@ def with_p(tests: str, f: str, df_between: str, df_within: str) -> str:
     SELECT COLUMNS('^[^_]'), if(_flip, 1 - _sum, _sum) AS p FROM summed"""
 
 
+def _mean(value: str, window: str = "") -> str:
+    """The mean, which for a constant is that constant to the last digit."""
+    return f"if(min({value}) {window} = max({value}) {window}, min({value}) {window}, avg({value}) {window})"
+
+
 def _ratio(effect: str, noise: str) -> str:
     return f"""CASE WHEN {noise} > 0 THEN {effect} / ({noise})
                     WHEN {noise} = 0 AND {effect} != 0 THEN {effect} * 'inf'::DOUBLE END"""
@@ -116,8 +121,9 @@ def t_tests(groups: str, mean: str, expected: str) -> str:
 def group_t_tests(rows: str, by: str) -> str:
     """Each group's mean ``logerror`` tested against that of all rows."""
     groups = f"""
-    SELECT {by}, count(*) AS n, avg(logerror) AS mean_logerror, overall_mean, stddev_samp(logerror) AS std
-    FROM (SELECT *, avg(logerror) OVER () AS overall_mean FROM ({rows}) WHERE {by} NOT NULL AND logerror NOT NULL)
+    SELECT {by}, count(*) AS n, {_mean("logerror")} AS mean_logerror, overall_mean, stddev_samp(logerror) AS std
+    FROM (SELECT *, {_mean("logerror", "OVER ()")} AS overall_mean
+          FROM ({rows}) WHERE {by} NOT NULL AND logerror NOT NULL)
     GROUP BY ALL"""
     return f"SELECT * EXCLUDE (std) FROM ({t_tests(groups, 'mean_logerror', 'overall_mean')})"
 
@@ -129,7 +135,8 @@ def with_verdict(tests: str) -> str:
 def anova(rows: str, value: str, by: str) -> str:
     tested = f"""
     WITH observed AS (
-        SELECT {by} AS level, {value} AS y, avg(y) OVER (PARTITION BY {by}) AS level_mean, avg(y) OVER () AS grand_mean
+        SELECT {by} AS level, {value} AS y, {_mean("y", f"OVER (PARTITION BY {by})")} AS level_mean,
+               {_mean("y", "OVER ()")} AS grand_mean
         FROM ({rows}) WHERE {by} NOT NULL AND {value} NOT NULL
     ), squares AS (
         SELECT count(*) AS n, nullif(count(DISTINCT level), 0) - 1 AS df_between, n - df_between - 1 AS df_within,

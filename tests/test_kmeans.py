@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from fenceline.operators import kmeans
-from fenceline.operators.kmeans import KMeansModel, bend_of, fit_kmeans, refine_kmeans
+from fenceline.operators.kmeans import Clustering, KMeansModel, bend_of, fit_clusterings, fit_kmeans, refine_kmeans
 from fenceline.operators.segments import Segments, fit_segments
 from tests.cluster_laws import assert_good_clustering, distances, lloyd
 from tests.support import NAN, rows
@@ -49,6 +49,13 @@ def test_few_distinct_points_are_their_own_centres(points):
     assert (model.centres, model.sizes, model.inertia) == ([[0.1, 0.7], [0.3, 0.0]], [7, 2], 0.0)
 
 
+def test_a_rare_value_of_a_coarse_feature_gets_its_cluster(points):
+    coarse, fine = Clustering(("x",), 3), Clustering(("x", "y"), 3)
+    df = points([(0.5 if y == 10_000 else y % 2, y) for y in range(20_000)])
+    model = fit_clusterings(df, [coarse, fine])[coarse]
+    assert (model.centres, model.inertia) == ([[0], [0.5], [1]], 0)
+
+
 def test_a_centre_without_rows_is_moved(points, blobs, monkeypatch):
     monkeypatch.setattr(kmeans, "starting_centres", lambda *_: np.array([(0.0, 0.0), (99.0, 99.0)]))
     assert min(fit_kmeans(points(blobs), FEATURES, 2).sizes) > 0

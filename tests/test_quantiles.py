@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from fenceline.operators import quantiles
 from fenceline.operators.quantiles import Distribution, exact_distributions
 from fenceline.operators.ranks import group_quantiles, rank_rows
 from tests.support import NAN, assert_rows
@@ -38,7 +39,10 @@ def test_quantiles_agree_with_a_sort(frame, values):
     assert found["x"].quantiles == pytest.approx(np.quantile(values, PROBABILITIES), rel=1e-12)
 
 
-def test_crowded_values_are_told_apart_by_further_passes(spark):
+@pytest.mark.parametrize("sortable_size", [quantiles._SORTABLE_SIZE, 10])
+def test_crowded_values_are_told_apart(spark, monkeypatch, sortable_size):
+    # With a bound of ten values the search takes the further passes that it would take on billions.
+    monkeypatch.setattr(quantiles, "_SORTABLE_SIZE", sortable_size)
     columns = {
         "neighbouring_doubles": "1 + (id % 30011) * pow(2, -52)",
         "large_codes": "-6e13 - id",
