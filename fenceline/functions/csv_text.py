@@ -4,6 +4,8 @@ Spark's CSV reader repairs what it can: it closes open quotes, accepts stray one
 as a number. These expressions accept only well-formed text, so that the rest can be set aside.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,16 +13,30 @@ from pyspark.sql import functions as F
 # possessive quantifiers keep matching linear, and off the call stack, on fields of any length.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
-# Eighteen digits always fit a bigint.
-_INTEGER = r"\A-?[0-9]{1,18}\z"
-_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+# How a number of each type is written. Eighteen digits always fit a bigint.
+_NUMBERS = {
+    "bigint": r"-?[0-9]{1,18}",
+    "double": r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?",
+}
+
+_NOT_EMPTY = r'(?!(?:"")?(?:,|\z))'
+
+
+def field_pattern(data_type: str = "string", required: bool = False) -> str:
+    """A pattern for a well-formed field that holds a value of the type or, unless ``required``, nothing."""
+    field = _FIELD if data_type == "string" else '(?:(?:{0})?|"(?:{0})?")'.format(_NUMBERS[data_type])
+    return _NOT_EMPTY + field if required else field
 
 
-def csv_fields(line: Column, width: int) -> Column:
-    """The fields of a line, still quoted; null unless there are exactly ``width`` well-formed ones."""
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
+def has_fields(line: Column, patterns: Iterable[str]) -> Column:
+    """Whether a line consists of exactly one field for each pattern."""
+    return line.rlike(rf"\A{','.join(patterns)}\z")
+
+
+def split_fields(line: Column) -> Column:
+    """The fields of a well-formed line, still quoted."""
     around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(well_formed, F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ",")))
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
 def unquoted(field: Column) -> Column:
@@ -29,11 +45,6 @@ def unquoted(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def is_integer(text: Column) -> Column:
-    """Whether the text is an optional minus and 1 to 18 ASCII digits."""
-    return text.rlike(_INTEGER)
-
-
-def is_decimal(text: Column) -> Column:
-    """Whether the text is a number in plain or exponent notation. Integers are, too."""
-    return text.rlike(_DECIMAL)
+def is_number(text: Column, data_type: str) -> Column:
+    """Whether the text is written as a ``bigint`` or as a ``double``, which includes the former."""
+    return text.rlike(rf"\A{_NUMBERS[data_type]}\z")

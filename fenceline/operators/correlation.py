@@ -1,17 +1,23 @@
 """Pearson and Spearman correlations. Each pair of columns uses the rows in which both are filled."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.columns import quoted
 from fenceline.functions.missing import drop_missing, number_sql
 from fenceline.functions.probability import f_upper_tail
-from fenceline.operators.pair_moments import PAIR_MOMENTS_DDL, partition_pair_moments
+from fenceline.operators.pair_moments import (
+    PAIR_MOMENTS_DDL,
+    RANK_SUMS_DDL,
+    partition_pair_moments,
+    partition_rank_sums,
+)
 from fenceline.operators.ranks import rank_rows
+from fenceline.operators.reshape import name_positions
 from fenceline.operators.significance import ALPHA, rejects_null
 from fenceline.operators.sketches import sketch_quantiles
 from fenceline.sources.workspace import small_frame
@@ -27,10 +33,14 @@ def _correlation(products: str, x_squares: str, y_squares: str) -> Column:
     return F.expr(f"if({x_squares} > 0 AND {y_squares} > 0, greatest(-1D, least(1D, {products} / {scale})), NULL)")
 
 
+def _as_arrays(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row as one array, which reaches Python several times faster than fifty columns do."""
+    return df.selectExpr(f"array({', '.join(f'double({quoted(name)})' for name in columns)}) AS numbers")
+
+
 def _pair_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n`` and ``r`` for the positions ``first`` <= ``second`` of the pairs that have complete rows."""
-    numbers = df.selectExpr(*(f"double({quoted(name)}) AS c{position}" for position, name in enumerate(columns)))
-    parts = numbers.mapInArrow(partition_pair_moments, PAIR_MOMENTS_DDL)
+    parts = _as_arrays(df, columns).mapInArrow(partition_pair_moments, PAIR_MOMENTS_DDL)
 
     # A pair has one row per input partition. Their means are measured from that of the largest.
     def from_largest(part: str) -> str:
@@ -94,17 +104,16 @@ def spearman(df: DataFrame, x: str, y: str, by: str | None = None, alpha: float
     )
 
 
-def _rank_among(quantiles: Sequence[float]) -> Callable[[str], Column]:
-    """A function that gives values their average rank among sorted quantiles, centred on zero."""
-    ladder = np.array(quantiles)
-
-    @F.arrow_udf("double")
-    def rank(values: pa.Array) -> pa.Array:
-        numbers = values.to_numpy(zero_copy_only=False)
-        centred = (ladder.searchsorted(numbers, "left") + ladder.searchsorted(numbers, "right") - len(ladder)) / 2
-        return pa.array(centred, mask=np.isnan(numbers))
-
-    return rank
+def _quantile_ladders(df: DataFrame, features: Sequence[str], target: str) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each feature, its own quantiles and those of the target in the rows that have the feature."""
+    sides = {}
+    for position, feature in enumerate(features):
+        sides[f"x{position}"] = quoted(feature)
+        sides[f"y{position}"] = f"if({number_sql(feature)} IS NULL, NULL, {quoted(target)})"
+    paired = df.selectExpr(*(f"{value} AS {name}" for name, value in sides.items()))
+    sketched = sketch_quantiles(paired, list(sides), np.linspace(0, 1, _RANK_STEPS + 1), rank_error=1 / _RANK_STEPS)
+    ladders = {row.column_name: np.array(row.quantiles or []) for row in sketched.collect()}
+    return [(ladders[f"x{position}"], ladders[f"y{position}"]) for position in range(len(features))]
 
 
 def estimate_rank_correlations(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -113,20 +122,17 @@ def estimate_rank_correlations(df: DataFrame, features: Sequence[str], target: s
     The first pass sketches the quantiles of both sides of each pair. The second correlates the places of
     the values among those quantiles. Counts and constant sides are exact.
     """
-    sides = {}
-    for position, feature in enumerate(features):
-        sides[f"x{position}"] = number_sql(feature)
-        sides[f"y{position}"] = f"if({number_sql(feature)} IS NULL, NULL, {number_sql(target)})"
-    paired = drop_missing(df, target).selectExpr(*(f"{value} AS {name}" for name, value in sides.items()))
-
-    probabilities = np.linspace(0, 1, _RANK_STEPS + 1).tolist()
-    sketched = sketch_quantiles(paired, list(sides), probabilities, rank_error=1 / _RANK_STEPS)
-    ladders = sketched.select("column_name", "quantiles").collect()
-    ranks = paired.select(*(_rank_among(quantiles or [])(side).alias(side) for side, quantiles in ladders))
-
-    def estimate(position: int, feature: str) -> Column:
-        n, *sums = (f"regr_{kind}(y{position}, x{position})" for kind in ("count", "sxy", "sxx", "syy"))
-        rho = F.when(F.expr(f"{n} >= 3"), _correlation(*sums))
-        return F.struct(F.lit(feature).alias("feature"), F.expr(n).alias("n"), rho.alias("rho_estimate"))
-
-    return ranks.agg(F.array(*(estimate(*each) for each in enumerate(features))).alias("all")).select(F.inline("all"))
+    rows = drop_missing(df, target)
+    rank_sums = partial(partition_rank_sums, _quantile_ladders(rows, features, target))
+    parts = _as_arrays(rows, [*features, target]).mapInArrow(rank_sums, RANK_SUMS_DDL)
+
+    def centred(total: str, a: str, b: str) -> str:
+        return f"(sum({total}) - sum({a}) * sum({b}) / sum(n))"
+
+    rho = _correlation(centred("products", "x", "y"), centred("x_squares", "x", "x"), centred("y_squares", "y", "y"))
+    estimates = (
+        parts.where("n > 0")
+        .groupBy("position")
+        .agg(F.sum("n").cast("bigint").alias("n"), F.when(F.sum("n") >= 3, rho).alias("rho_estimate"))
+    )
+    return name_positions(estimates, features, "feature")

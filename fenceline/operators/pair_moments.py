@@ -1,11 +1,11 @@
-"""The sums behind a correlation matrix for the rows of one partition, as matrix products.
+"""The sums behind many correlations for the rows of one partition, as matrix products.
 
 Fifty columns make over a thousand pairs, each with its own complete rows. As SQL aggregates those
 would be thousands of updates per row; four products per Arrow batch give them all.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,6 +20,7 @@ PAIR_MOMENTS_DDL = (
     "first bigint, second bigint, n bigint, products double, "
     "x_anchor double, x_offset double, x_squares double, y_anchor double, y_offset double, y_squares double"
 )
+RANK_SUMS_DDL = "position bigint, n double, x double, y double, products double, x_squares double, y_squares double"
 
 # A pair is summed again, about an anchor of its own, if centring cancels more than three digits.
 _CANCELLATION = 1e-3
@@ -54,8 +55,14 @@ class _PairMoments:
         )
 
 
-def _batch_moments(batch: pa.RecordBatch) -> _PairMoments:
-    values = np.stack([field.to_numpy(zero_copy_only=False) for field in batch.columns])
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Batches whose rows are arrays of doubles, each as a matrix with a line per column and NaN for null."""
+    for batch in batches:
+        if batch.num_rows:
+            yield batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).T.copy()
+
+
+def _batch_moments(values: np.ndarray) -> _PairMoments:
     filled = ~np.isnan(values)
     first_values = np.nan_to_num(np.take_along_axis(values, filled.argmax(axis=1, keepdims=True), axis=1))
     shifted, present = np.where(filled, values - first_values, 0.0), filled.astype(float)
@@ -80,8 +87,8 @@ def _batch_moments(batch: pa.RecordBatch) -> _PairMoments:
 
 
 def partition_pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce batches of double columns to one row per pair of columns that has complete rows."""
-    parts = (_batch_moments(batch) for batch in batches if batch.num_rows)
+    """Reduce rows of numbers to one row per pair of columns that has complete rows."""
+    parts = map(_batch_moments, _matrices(batches))
     if (start := next(parts, None)) is None:
         return
     total = reduce(_PairMoments.merged, parts, start)
@@ -97,3 +104,23 @@ def partition_pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         pairs[f"{side}_offset"] = total.offset[entries]
         pairs[f"{side}_squares"] = total.squares[entries]
     yield pa.record_batch(pairs)
+
+
+def partition_rank_sums(
+    ladders: Sequence[tuple[np.ndarray, np.ndarray]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Reduce rows of features and, last, a target to the sums of their ranks: one row per feature.
+
+    A value's rank is its average place on its side's ladder of sorted quantiles, centred on zero.
+    """
+    totals = np.zeros((len(ladders), 6))
+    for *features, target in _matrices(batches):
+        for total, feature, both_ladders in zip(totals, features, ladders, strict=True):
+            filled = ~np.isnan(feature)
+            x, y = (
+                (ladder.searchsorted(values, "left") + ladder.searchsorted(values, "right") - len(ladder)) / 2
+                for ladder, values in zip(both_ladders, (feature[filled], target[filled]), strict=True)
+            )
+            total += len(x), x.sum(), y.sum(), x @ y, x @ x, y @ y
+    names = ["position", "n", "x", "y", "products", "x_squares", "y_squares"]
+    yield pa.record_batch([np.arange(len(ladders)), *totals.T], names)

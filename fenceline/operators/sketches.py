@@ -1,15 +1,15 @@
 """Approximate profiles from mergeable sketches: one pass over all rows, in fixed memory per sketch."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fenceline.functions.columns import constant_array, quoted
-from fenceline.functions.missing import drop_missing, filled_sql, number, number_sql, value_sql
+from fenceline.functions.missing import drop_missing, filled_sql, number
 from fenceline.operators.quantiles import QUARTILES
-from fenceline.operators.reshape import name_positions
+from fenceline.operators.reshape import name_positions, stack_numbers
 
 # 2^14 registers count distinct values with a standard error of 0.8%.
 _HLL_BITS = 14
@@ -31,32 +31,27 @@ def _read_quantiles(probabilities: Sequence[float]) -> Column:
     return F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", ranks)).alias("quantiles")
 
 
-def _partial_summaries(df: DataFrame, aggregates: Iterable[str]) -> DataFrame:
-    """For the ``position`` of each list of SQL aggregates, a few rows that each cover a share of the input."""
-    summaries = ", ".join(f"struct({position} AS position, {each})" for position, each in enumerate(aggregates))
-    shares = df.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(F.expr(f"array({summaries}) AS summaries"))
-    return shares.select(F.inline("summaries"))
+def _by_share(df: DataFrame, *keys: str) -> GroupedData:
+    """Group by the keys and by a share of the input partitions, as the first of two levels of merging."""
+    return df.groupBy(*keys, F.spark_partition_id() % _MERGING_TASKS)
 
 
 def sketch_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 0.001
 ) -> DataFrame:
     """One row per column: its exact count and extremes, and ``quantiles`` within ``rank_error`` of their rank."""
-
-    def aggregates(name: str) -> str:
-        x = number_sql(name)
-        sketch = f"kll_sketch_agg_double({x}, {_kll_size(rank_error)})"
-        return f"count({x}) AS n, min({x}) AS minimum, max({x}) AS maximum, {sketch} AS sketch"
-
-    merged = (
-        _partial_summaries(df, map(aggregates, columns))
-        .groupBy("position")
-        .agg(
-            F.sum("n").alias("n"),
-            F.min("minimum").alias("minimum"),
-            F.max("maximum").alias("maximum"),
-            F.kll_merge_agg_double("sketch", _kll_size(rank_error)).alias("sketch"),
-        )
+    size = _kll_size(rank_error)
+    shares = _by_share(stack_numbers(df, columns), "position").agg(
+        F.count("*").alias("n"),
+        F.min("value").alias("minimum"),
+        F.max("value").alias("maximum"),
+        F.kll_sketch_agg_double("value", size).alias("sketch"),
+    )
+    merged = shares.groupBy("position").agg(
+        F.sum("n").alias("n"),
+        F.min("minimum").alias("minimum"),
+        F.max("maximum").alias("maximum"),
+        F.kll_merge_agg_double("sketch", size).alias("sketch"),
     )
     quantiles = merged.select("position", "n", "minimum", _read_quantiles(probabilities), "maximum")
     return name_positions(quantiles, columns)
@@ -77,15 +72,13 @@ def sketch_group_quartiles(df: DataFrame, value: str, by: str, rank_error: float
 
 def sketch_distinct_counts(df: DataFrame) -> DataFrame:
     """One row per column: its exact number of values and an estimate of how many differ."""
-
-    def aggregates(name: str) -> str:
-        # Hashing first gives one sketch type for every column and keeps empty text, which sketches skip.
-        hashed = f"if({filled_sql(df.schema[name])}, xxhash64({quoted(name)}), NULL)"
-        return f"count({value_sql(df.schema[name])}) AS n, hll_sketch_agg({hashed}, {_HLL_BITS}) AS sketch"
-
+    # Hashing first gives one sketch type for every column and keeps empty text, which sketches skip.
+    hashes = ", ".join(f"if({filled_sql(field)}, xxhash64({quoted(field.name)}), NULL)" for field in df.schema)
+    cells = df.selectExpr(f"posexplode(array({hashes})) AS (position, hash)").where("hash IS NOT NULL")
+    sketch = F.hll_sketch_agg("hash", _HLL_BITS)
+    shares = _by_share(cells, "position").agg(F.count("*").alias("n"), sketch.alias("sketch"))
     estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("n"))
-    by_column = _partial_summaries(df, map(aggregates, df.columns)).groupBy("position")
-    merged = by_column.agg(F.sum("n").alias("n"), estimate.alias("distinct_estimate"))
+    merged = shares.groupBy("position").agg(F.sum("n").alias("n"), estimate.alias("distinct_estimate"))
     return name_positions(merged, df.columns).fillna({"distinct_estimate": 0})
 
 
@@ -97,9 +90,10 @@ def sketch_frequent_values(df: DataFrame, name: str, share: float = 0.01) -> Dat
     """
     # A sketch that tracks m values errs by less than 3 n / m, and at most 2 / share values can be listed.
     tracked, listable = math.ceil(30 / share), math.ceil(2 / share)
-    aggregates = f"count(*) AS n, approx_top_k_accumulate({quoted(name)}, {tracked}) AS sketch"
-    summaries = _partial_summaries(drop_missing(df, name), [aggregates])
+    sketch = f"approx_top_k_accumulate({quoted(name)}, {tracked})"
+    shares = _by_share(drop_missing(df, name)).agg(F.count("*").alias("n"), F.expr(sketch).alias("sketch"))
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listable})"
-    sketched = summaries.groupBy("position").agg(F.expr(top).alias("top"), F.sum("n").alias("n"))
+    # A constant key, unlike none, gives no row for a column without values, where there is nothing to combine.
+    sketched = shares.groupBy(F.lit(True)).agg(F.expr(top).alias("top"), F.sum("n").alias("n"))
     listed = sketched.selectExpr(f"inline(top) AS ({quoted(name)}, count_estimate)", "n")
     return listed.where(F.col("count_estimate") >= 0.75 * share * F.col("n"))

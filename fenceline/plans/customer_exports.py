@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fenceline.operators.joins import side_by_side
 from fenceline.operators.ordering import latest_per_key
 from fenceline.plans.customers import KEY
-from fenceline.sources.csv_lines import infer_types, parse_lines
+from fenceline.sources.csv_lines import broken_lines, good_lines, infer_types
 from fenceline.sources.outputs import OutputFolder
 from fenceline.sources.tables import CUSTOMER_LINES, CUSTOMERS
 
@@ -15,12 +15,12 @@ REJECTED_DDL = f"{CUSTOMER_LINES.ddl}, reason string"
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """The good lines as typed customers, each with its ``line_id``."""
-    return parse_lines(lines, CUSTOMERS, KEY).where("reason IS NULL").select("line_id", *CUSTOMERS.columns)
+    return good_lines(lines, CUSTOMERS, KEY).select("line_id", *CUSTOMERS.columns)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The broken lines, unchanged, each with its ``reason``."""
-    return parse_lines(lines, CUSTOMERS, KEY).where("reason IS NOT NULL").select(*lines.columns, "reason")
+    return broken_lines(lines, CUSTOMERS, KEY)
 
 
 def load_customer_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def customer_csv_rejects(spark: SparkSession, source_dir: str, output_dir: str |
 
 def infer_csv_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Work out the column types of the exports from all their well-formed lines, as if they had no schema."""
-    return infer_types(CUSTOMER_LINES.read(spark, source_dir), list(CUSTOMERS.columns))
+    return infer_types(CUSTOMER_LINES.read(spark, source_dir), CUSTOMERS.columns)
 
 
 def attach_customer_sources(spark: SparkSession, source_dir: str) -> DataFrame:

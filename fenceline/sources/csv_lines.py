@@ -1,57 +1,81 @@
-"""Typed rows from lines of CSV text. A broken line is set aside and never affects another."""
+"""Typed rows from the column ``line`` of a batch or a stream. A broken line never affects another.
 
-from collections.abc import Sequence
+Every line is either skipped, because it is empty or repeats the header, or good, or broken.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.columns import column, quoted
-from fenceline.functions.csv_text import csv_fields, is_decimal, is_integer, unquoted
+from fenceline.functions.csv_text import field_pattern, has_fields, is_number, split_fields, unquoted
 from fenceline.sources.tables import Table
 
-_NUMBER_CHECKS = {"bigint": is_integer, "double": is_decimal}
+_FIELD_KINDS = ("empty", "integer", "decimal", "text")
+
+
+def _is_record(header: Collection[str]) -> Column:
+    return ~F.col("line").isin("", ",".join(header))
+
+
+def _is_well_formed(header: Collection[str], key: str | None = None) -> Column:
+    return has_fields(F.col("line"), (field_pattern(required=name == key) for name in header))
 
 
-def _split_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
-    """Skip empty lines and headers, and add each field's text under its name, and ``_well_formed``."""
-    records = lines.where(~F.col("line").isin("", ",".join(header)))
+def _is_good(table: Table, key: str) -> Column:
+    patterns = (field_pattern(data_type, required=name == key) for name, data_type in table.columns.items())
+    return has_fields(F.col("line"), patterns)
+
+
+def _with_texts(well_formed: DataFrame, header: Collection[str]) -> DataFrame:
+    """Add the text of each field under its name."""
     # Through a generator the line is split once. A projection would be repeated in every later filter.
-    split = records.withColumn("_fields", F.explode(F.array(csv_fields(F.col("line"), len(header)))))
+    split = well_formed.withColumn("_fields", F.explode(F.array(split_fields(F.col("line")))))
     texts = (unquoted(F.col("_fields")[position]).alias(name) for position, name in enumerate(header))
-    return split.select(*map(quoted, lines.columns), F.col("_fields").isNotNull().alias("_well_formed"), *texts)
+    return split.select(*map(quoted, well_formed.columns), *texts)
+
 
+def good_lines(lines: DataFrame, table: Table, key: str) -> DataFrame:
+    """The lines that hold a row of a declared table, with that row's typed columns added."""
+    texts = _with_texts(lines.where(_is_record(table.columns) & _is_good(table, key)), table.columns)
+    return texts.withColumns({name: column(name).try_cast(data_type) for name, data_type in table.columns.items()})
 
-def parse_lines(lines: DataFrame, table: Table, key: str) -> DataFrame:
-    """Parse the column ``line`` of a batch or a stream into the columns of a declared table.
 
-    ``reason`` is null for a good line. Otherwise it is the first fault of: ``fields`` (not one well-formed
-    field per column), ``key`` (empty) and ``number`` (a numeric column holds something else).
+def broken_lines(lines: DataFrame, table: Table, key: str) -> DataFrame:
+    """The lines that hold no row of the table, each with its first fault as ``reason``.
+
+    The faults are ``fields`` (not one well-formed field per column), ``key`` (it is empty) and ``number``
+    (a numeric column holds something else).
     """
-    reason = F.when(~F.col("_well_formed"), "fields").when(column(key).isNull(), "key")
-    for name, data_type in table.columns.items():
-        if data_type != "string":
-            reason = reason.when(~_NUMBER_CHECKS[data_type](column(name)), "number")
-    values = (column(name).try_cast(data_type).alias(name) for name, data_type in table.columns.items())
-    return _split_lines(lines, list(table.columns)).select(*map(quoted, lines.columns), *values, reason.alias("reason"))
+    reason = (
+        F.when(~_is_well_formed(table.columns), "fields")
+        .when(~_is_well_formed(table.columns, key), "key")
+        .otherwise("number")
+    )
+    return lines.where(_is_record(table.columns) & ~_is_good(table, key)).withColumn("reason", reason)
 
 
-def infer_types(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+def infer_types(lines: DataFrame, header: Collection[str]) -> DataFrame:
     """One row per column: how many of its fields are empty, integer, decimal or text, and the type for all.
 
     Every well-formed line counts, so that one odd field anywhere widens its column's type.
     """
 
     def kind(text: Column) -> Column:
-        is_number = F.when(is_integer(text), "integer").when(is_decimal(text), "decimal")
-        return F.when(text.isNull(), "empty").otherwise(is_number.otherwise("text"))
+        return (
+            F.when(text.isNull(), "empty")
+            .when(is_number(text, "bigint"), "integer")
+            .when(is_number(text, "double"), "decimal")
+            .otherwise("text")
+        )
 
     def tally(ordinal: int, name: str) -> Column:
-        kinds = ("empty", "integer", "decimal", "text")
-        counts = (F.expr(f"count_if({quoted(name)} = '{each}') AS n_{each}") for each in kinds)
+        counts = (F.expr(f"count_if({quoted(name)} = '{each}') AS n_{each}") for each in _FIELD_KINDS)
         return F.struct(F.lit(name).alias("column_name"), F.lit(ordinal).alias("ordinal"), *counts)
 
-    records = _split_lines(lines.select("line"), header).where("_well_formed")
-    classified = records.select(*(kind(column(name)).alias(name) for name in header))
+    texts = _with_texts(lines.select("line").where(_is_record(header) & _is_well_formed(header)), header)
+    classified = texts.select(*(kind(column(name)).alias(name) for name in header))
     tallies = classified.agg(F.array(*(tally(*each) for each in enumerate(header, start=1))).alias("tallies"))
     inferred = (
         F.when(F.expr("n_text > 0 OR n_integer + n_decimal = 0"), "string")

@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from fenceline.sources.csv import cached_csv, read_csv, write_csv
-from fenceline.sources.csv_lines import infer_types, parse_lines
+from fenceline.sources.csv_lines import broken_lines, good_lines, infer_types
 from fenceline.sources.tables import Table
 from tests.odd_tables import TEXTS
 from tests.support import NAN, rows
@@ -61,18 +61,12 @@ def test_cache_is_built_reused_refreshed_and_repaired(spark, frame, tmp_path):
 
 def test_lines_are_parsed_strictly(frame):
     # Made-up lines, most of them broken on purpose.
-    expected = {
-        '1,"2.5e1"," a,""b""\\"': (1, 25.0, ' a,"b"\\', None),
-        '-0,"",': (0, None, None, None),
-        "1,2": (None, None, None, "fields"),
-        '1,2,"open': (None, None, None, "fields"),
-        '1,2,in"side': (None, None, None, "fields"),
-        ",word,a": (None, None, "a", "key"),
-        "1,word,a": (1, None, "a", "number"),
-    }
-    lines = frame([(line,) for line in ["", "id,x,text", *expected]], "line string")
-    parsed = parse_lines(lines, Table("made_up", {"id": "bigint", "x": "double", "text": "string"}), "id")
-    assert {row[0]: row[1:] for row in rows(parsed)} == expected
+    good = {'1,"2.5e1"," a,""b""\\"': (1, 25.0, ' a,"b"\\'), '-0,"",': (0, None, None)}
+    broken = {"1,2": "fields", '1,2,"open': "fields", '1,2,in"side': "fields", ",word,a": "key", "1,word,a": "number"}
+    lines = frame([(line,) for line in ["", "id,x,text", *good, *broken]], "line string")
+    table = Table("made_up", {"id": "bigint", "x": "double", "text": "string"})
+    assert {row[0]: row[1:] for row in rows(good_lines(lines, table, "id"))} == good
+    assert dict(rows(broken_lines(lines, table, "id"))) == broken
 
 
 def test_one_odd_field_widens_a_type(frame):
