@@ -1,8 +1,8 @@
 """Exact ranks and quantiles within groups, for any number of groups of any size.
 
 A window over a group sorts the group in one task. Here the value range is first cut into slices of
-about equal size. A window then ranks rows only within their group's share of one slice, and the
-counts of the slices below supply the rest.
+about equal size. Rows are then sorted only within a cell, their group's share of one slice, and the
+counts of the cells below supply the rest of their rank.
 """
 
 import math
@@ -24,6 +24,81 @@ _MOST_SLICES = 20_000
 _SAMPLED_PER_SLICE = 20
 
 
+def rank_rows(df: DataFrame, columns: Mapping[str, str], by: str | None = None) -> DataFrame:
+    """Rank the rows that have all the numeric ``columns`` filled, in each column and within each group.
+
+    ``columns`` maps a plain name for the result to a column of ``df``. There is one row per ``group``
+    and distinct combination of values, standing for ``weight`` input rows out of the group's ``n``.
+    ``<name>_below`` counts the group's rows with a smaller value and ``<name>_ties`` those with an
+    equal one. Rows without a group are left out.
+    """
+    distinct = _complete_rows(df, columns, by).groupBy("group", *columns).agg(F.count("*").alias("weight"))
+    ranked = sliced = _with_slices(materialize(distinct), list(columns))
+    for name in columns:
+        cell = ["group", f"{name}_slice", f"{name}_salt"]
+        cells = _with_counts_around(sliced.groupBy(*cell).agg(F.sum("weight").alias("size")), f"{name}_slice")
+        ranked = _rank_in_cells(ranked.drop("n").join(cells, cell), name, cell)
+    return ranked
+
+
+def _rank_in_cells(rows: DataFrame, name: str, cell: Sequence[str]) -> DataFrame:
+    """Turn the counts around each row's cell into its ``<name>_below`` and ``<name>_ties``."""
+    # Only frames that start at the top of the cell are used: others would hold all equal rows in memory.
+    in_cell = Window.partitionBy(*cell).orderBy(name)
+    so_far = in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens_its_value = F.rank().over(in_cell) == F.row_number().over(in_cell)
+    counted = rows.withColumns(
+        {
+            "before_value": F.when(opens_its_value, F.sum("weight").over(so_far) - F.col("weight")),
+            "up_to_value": F.sum("weight").over(in_cell),
+        }
+    ).withColumn("before_value", F.max("before_value").over(so_far))
+
+    ties = F.when(_holds_one_value(f"{name}_slice"), F.col("in_slice")).otherwise(F.expr("up_to_value - before_value"))
+    ranked = counted.withColumns({f"{name}_below": F.expr("below_slice + before_value"), f"{name}_ties": ties})
+    return ranked.drop("size", "below_slice", "in_slice", "before_value", "up_to_value", *cell[1:])
+
+
+def group_quantiles(df: DataFrame, value: str, by: str, probabilities: Mapping[str, float]) -> DataFrame:
+    """One row per non-null group with its ``n`` values and their exact, linearly interpolated quantiles.
+
+    ``probabilities`` maps the name of each result column to its probability. Only the cells that hold a
+    wanted rank are sorted. The two columns of ``df`` are read four times, so it should be a stored table.
+    """
+    exact_ranks = {name: f"(n - 1) * {float(probability)!r}D" for name, probability in probabilities.items()}
+    neighbours = ", ".join(f"floor({rank}), ceil({rank})" for rank in exact_ranks.values())
+    ranks_in_cell = F.expr(f"filter(array({neighbours}), rank -> rank >= below_slice AND rank < below_slice + size)")
+
+    values, cell = _with_slices(_complete_rows(df, {"value": value}, by), ["value"]), ["group", "value_slice"]
+    cells = values.groupBy(*cell).agg(F.count("*").alias("size"), F.min("value").alias("least"))
+    located = _with_counts_around(cells, "value_slice").withColumn("ranks", ranks_in_cell)
+    wanted = materialize(located.where("size(ranks) > 0"))
+
+    one_value = _holds_one_value("value_slice")
+    evident = wanted.where(one_value).selectExpr("group", "n", "explode(ranks) AS rank", "least AS value")
+    picked = (
+        values.where(~one_value)
+        .join(wanted, cell)
+        .withColumn("rank", F.col("below_slice") + F.row_number().over(Window.partitionBy(*cell).orderBy("value")) - 1)
+        .where(F.array_contains("ranks", F.col("rank")))
+    )
+
+    def interpolated(rank: str) -> Column:
+        below, above = (f"max(if(rank = {nearest}({rank}), value, NULL))" for nearest in ("floor", "ceil"))
+        return F.expr(f"if({below} = {above}, {below}, {below} + ({above} - {below}) * ({rank} - floor({rank})))")
+
+    by_group = evident.unionByName(picked.select(*evident.columns)).groupBy(F.col("group").alias(by), "n")
+    return by_group.agg(*(interpolated(rank).alias(name) for name, rank in exact_ranks.items()))
+
+
+def _complete_rows(df: DataFrame, columns: Mapping[str, str], by: str | None) -> DataFrame:
+    return drop_missing(df, *columns.values(), *([by] if by else [])).select(
+        (column(by) if by else F.lit(0)).alias("group"),
+        # Adding zero turns -0.0 into 0.0, which slicing would otherwise keep apart.
+        *(F.expr(f"double({quoted(source)}) + 0 AS {name}") for name, source in columns.items()),
+    )
+
+
 def _cut_slices(sample: np.ndarray) -> tuple[list[float], list[int]]:
     """The edges of the slices, and the number of tasks that each slice needs.
 
@@ -40,6 +115,10 @@ def _cut_slices(sample: np.ndarray) -> tuple[list[float], list[int]]:
     return [*edges, math.inf], tasks
 
 
+def _holds_one_value(slice_column: str) -> Column:
+    return F.col(slice_column) % 2 == 1
+
+
 def _with_slices(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_slice``, which never falls as the value rises, and ``<column>_salt``, which divides it.
 
@@ -52,76 +131,21 @@ def _with_slices(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     for name in columns:
         edges, tasks = _cut_slices(sample[name].to_numpy())
-        bucketed = Bucketizer(splits=edges, inputCol=name, outputCol="bucket").transform(df)
-        number = F.col("bucket").cast("int")
-        salt = F.pmod(F.xxhash64(*columns), constant_array(tasks, "int")[number])
+        bucketed = Bucketizer(splits=edges, inputCol=name, outputCol="bucket", handleInvalid="keep").transform(df)
+        # Neither is ever null. Saying so spares the joins a filter that would look the slice up again.
+        number = F.zeroifnull(F.col("bucket").cast("int"))
+        salt = F.zeroifnull(F.pmod(F.xxhash64(*columns), F.get(constant_array(tasks, "int"), number)))
         df = bucketed.withColumns({f"{name}_slice": number, f"{name}_salt": salt}).drop("bucket")
     return df
 
 
-def rank_rows(df: DataFrame, columns: Mapping[str, str], by: str | None = None) -> DataFrame:
-    """Rank the rows that have all the numeric ``columns`` filled, in each column and within each group.
+def _with_counts_around(cells: DataFrame, slice_column: str) -> DataFrame:
+    """Add to cells with a ``size`` how many rows their group has below their slice, in it, and in all.
 
-    ``columns`` maps a plain name for the result to a column of ``df``. There is one row per ``group``
-    and distinct combination of values, standing for ``weight`` input rows out of the group's ``n``.
-    ``<name>_below`` counts the group's rows with a smaller value and ``<name>_ties`` those with an
-    equal one. Rows without a group are left out.
+    The window is safe: however large a group is, it has no more cells than there are slices and salts.
     """
-    names = list(columns)
-    complete = drop_missing(df, *columns.values(), *([by] if by else [])).select(
-        (column(by) if by else F.lit(0)).alias("group"),
-        # Adding zero turns -0.0 into 0.0, which slicing would otherwise keep apart.
-        *(F.expr(f"double({quoted(source)}) + 0 AS {name}") for name, source in columns.items()),
-    )
-    sliced = _with_slices(materialize(complete.groupBy("group", *names).agg(F.count("*").alias("weight"))), names)
-
-    ranked = sliced
-    for name in names:
-        cell = ["group", f"{name}_slice", f"{name}_salt"]
-        in_cell = Window.partitionBy(*cell).orderBy(name)
-        up_to_here = F.sum("weight").over(in_cell)
-        equal = F.sum("weight").over(in_cell.rangeBetween(Window.currentRow, Window.currentRow))
-        one_value = F.col(f"{name}_slice") % 2 == 1
-        ranked = (
-            ranked.drop("n")
-            .join(_slice_totals(sliced, *cell), cell)
-            .withColumns(
-                {
-                    f"{name}_below": F.col("below_slice") + up_to_here - equal,
-                    f"{name}_ties": F.when(one_value, F.col("in_slice")).otherwise(equal),
-                }
-            )
-            .drop("below_slice", "in_slice", *cell[1:])
-        )
-    return ranked
-
-
-def _slice_totals(sliced: DataFrame, group: str, slice_: str, salt: str) -> DataFrame:
-    """For each cell, the rows of its group below its slice, in its slice, and in all."""
-    cells = sliced.groupBy(group, slice_, salt).agg(F.sum("weight").alias("size"))
-    in_order = Window.partitionBy(group).orderBy(slice_)
+    in_order = Window.partitionBy("group").orderBy(slice_column)
     in_slice = F.sum("size").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
     in_group = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     below_slice = F.sum("size").over(in_order) - in_slice
-    return cells.select(
-        group, slice_, salt, below_slice.alias("below_slice"), in_slice.alias("in_slice"), in_group.alias("n")
-    )
-
-
-def group_quantiles(df: DataFrame, value: str, by: str, probabilities: Mapping[str, float]) -> DataFrame:
-    """One row per non-null group with its ``n`` values and their exact, linearly interpolated quantiles.
-
-    ``probabilities`` maps the name of each result column to its probability.
-    """
-    ranked = rank_rows(df, {"value": value}, by)
-
-    def value_at(rank: str) -> str:
-        return f"max(if({rank} >= value_below AND {rank} < value_below + value_ties, value, NULL))"
-
-    def quantile(probability: float) -> Column:
-        rank = f"(n - 1) * {float(probability)!r}D"
-        below, above = value_at(f"floor({rank})"), value_at(f"ceil({rank})")
-        return F.expr(f"if({below} = {above}, {below}, {below} + ({above} - {below}) * ({rank} - floor({rank})))")
-
-    quantiles = (quantile(probability).alias(name) for name, probability in probabilities.items())
-    return ranked.groupBy(F.col("group").alias(by), "n").agg(*quantiles)
+    return cells.withColumns({"below_slice": below_slice, "in_slice": in_slice, "n": in_group})
