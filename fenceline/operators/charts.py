@@ -34,6 +34,7 @@ def _edge(bin_number: Column, low: Column, high: Column, bins: int) -> Column:
 
 
 def _axis_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The axes as a table with at most one row per column, which is therefore safe to broadcast."""
     axes = _axes(df, columns)
     rows = [(position, name, *axes[name]) for position, name in enumerate(columns) if name in axes]
     return small_frame(df.sparkSession, rows, "position int, column_name string, low double, high double")
@@ -45,7 +46,7 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS
     values = stack_numbers(df, columns).join(F.broadcast(axes), "position")
     counts = values.groupBy("position", _bin(F.col("value"), low, high, bins).alias("bin")).count()
     every_bin = axes.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    return every_bin.join(F.broadcast(counts), ["position", "bin"], "left").select(
+    return every_bin.join(counts, ["position", "bin"], "left").select(
         "column_name",
         "bin",
         _edge(F.col("bin"), low, high, bins).alias("lower_edge"),

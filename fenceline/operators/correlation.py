@@ -80,7 +80,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], lower_triangle: bo
         ],
         "first bigint, second bigint, column_a string, column_b string",
     )
-    found = pairs.join(F.broadcast(_pair_correlations(df, columns)), ["first", "second"], "left")
+    found = pairs.join(_pair_correlations(df, columns), ["first", "second"], "left")
     return found.selectExpr("column_a", "column_b", "coalesce(n, 0) AS n", "r")
 
 

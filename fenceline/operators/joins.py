@@ -1,20 +1,23 @@
 """Joins that broadcast only what has been measured and that do not pile a hot key on one task."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.functions.columns import column, quoted
+from fenceline.functions.columns import column, constant_array, quoted
 
 # A lookup stored in at most this many bytes is broadcast whatever the session's threshold.
 LOOKUP_BROADCAST_BYTES = 1 << 20
 
 # A key is hot if a sample suggests this many rows. No key outside the most frequent thousand can hold
 # more than a thousandth of the rows, so the list is bounded. Other keys are joined as usual.
-HOT_KEY_ROWS = 5_000
+HOT_KEY_ROWS = 1_000
 _MOST_HOT_KEYS = 1_000
 _SAMPLE_FRACTION = 0.01
+
+# The hot keys share this many salts, which bounds the copies of the other side's rows.
 _SALTS_PER_SHUFFLE_PARTITION = 8
 
 
@@ -34,29 +37,39 @@ def join_lookups(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     return df
 
 
-def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+def _hot_key_shares(rows: DataFrame, key_hash: Column) -> dict[int, float]:
+    """The hash of each hot key, hottest first, with its share of the rows of all hot keys."""
     counts = rows.select(key_hash.alias("hash")).sample(_SAMPLE_FRACTION, seed=0).groupBy("hash").count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
-    return [row["hash"] for row in hot.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()]
+    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
+    hot = dict(frequent.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect())
+    return {hashed: count / sum(hot.values()) for hashed, count in hot.items()}
 
 
 def join_many_to_one(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Inner-join ``rows``, of which one key may hold any share, to a ``table`` with one row per key.
 
     A table within the session's broadcast threshold is broadcast. Otherwise the rows of hot keys are
-    salted over many tasks, each of which gets a copy of the table's row. The salt is the number of the
-    input partition, so that even identical rows spread, and a retried task salts its rows as before.
+    salted over many tasks, each of which gets a copy of the table's row. The salt hashes the row and the
+    number of its input partition, so that even identical rows spread, and a retried task salts as before.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     if estimated_bytes(table) <= settings.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), key)
-    key_hash = F.xxhash64(column(key).try_cast(rows.schema[key].dataType))
-    hot = _hot_hashes(rows, key_hash)
-    if not hot:
+    rows = rows.where(column(key).isNotNull())
+    # Equal keys hash alike only in one type.
+    key_hash = F.xxhash64(column(key).try_cast(rows.schema[key].dataType.simpleString()))
+    shares = _hot_key_shares(rows, key_hash)
+    if not shares:
         return rows.join(table, key)
-    is_hot, salts = key_hash.isin(hot), _SALTS_PER_SHUFFLE_PARTITION * settings.numShufflePartitions()
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+
+    all_salts = _SALTS_PER_SHUFFLE_PARTITION * settings.numShufflePartitions()
+    salts_by_hash = F.map_from_arrays(
+        constant_array(shares, "bigint"),
+        constant_array((math.ceil(share * all_salts) for share in shares.values()), "int"),
+    )
+    salts = F.coalesce(F.when(key_hash.isin(list(shares)), salts_by_hash[key_hash]), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
+    every_salt = F.sequence(F.lit(0), salts - 1)
     return salted.join(table.withColumn("_salt", F.explode(every_salt)), [key, "_salt"]).drop("_salt")
 
 

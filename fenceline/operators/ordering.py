@@ -49,6 +49,7 @@ def with_ordinal(df: DataFrame, order_by: Sequence[str | Column], name: str = "o
 
     sizes = dict(sorted(ordered.groupBy("_range").count().collect()))
     first_ordinals = zip(sizes, accumulate(sizes.values(), initial=1))
+    # One row per range, so no more than there are shuffle partitions.
     ranges = small_frame(df.sparkSession, first_ordinals, "_range bigint, _first bigint")
     ordinal = F.col("_first") + F.col("_id") % (1 << _ROW_BITS)
     return ordered.join(F.broadcast(ranges), "_range").select(ordinal.alias(name), *map(quoted, df.columns))

@@ -151,13 +151,14 @@ def fence_counts(df: DataFrame, fences: Sequence[Fences]) -> DataFrame:
         [(position, *astuple(each)) for position, each in enumerate(fences)],
         "position int, column_name string, n bigint, q1 double, q3 double, lower_fence double, upper_fence double",
     )
+    # The limits have one row per column.
     values = stack_numbers(df, [each.column_name for each in fences]).join(F.broadcast(limits), "position")
     counts = values.groupBy("position").agg(
         F.expr("count_if(value < lower_fence) AS n_below"),
         F.expr("count_if(value > upper_fence) AS n_above"),
         F.expr("count_if(value > lower_fence AND value < upper_fence) AS n_inside"),
     )
-    counted = limits.join(F.broadcast(counts), "position", "left")
+    counted = limits.join(counts, "position", "left")
     return counted.fillna(0, ["n_below", "n_above", "n_inside"]).drop("position")
 
 

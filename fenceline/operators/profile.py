@@ -46,7 +46,8 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 def summarize(df: DataFrame) -> DataFrame:
     """:func:`column_info` with the missing rows and, for numeric columns, the statistics of :func:`describe`."""
     info = column_info(df).select("*", *rows_missing("non_missing"))
-    return info.join(F.broadcast(describe(df).drop("n")), "column_name", "left")
+    one_row_per_column = describe(df).drop("n")
+    return info.join(F.broadcast(one_row_per_column), "column_name", "left")
 
 
 def count_values(df: DataFrame, *columns: str) -> DataFrame:

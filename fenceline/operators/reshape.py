@@ -13,12 +13,8 @@ from fenceline.sources.workspace import small_frame
 
 def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per filled cell of the numeric ``columns``: its column's ``position`` and its ``value``."""
-    numbers = [number_sql(name) for name in columns]
-    if len(numbers) == 1:
-        cells = ["0 AS position", f"{numbers[0]} AS value"]
-    else:
-        cells = [f"posexplode(cast(array({', '.join(numbers)}) AS array<double>)) AS (position, value)"]
-    return df.selectExpr(*map(quoted, keep), *cells).where("value IS NOT NULL")
+    cells = f"posexplode(cast(array({', '.join(map(number_sql, columns))}) AS array<double>)) AS (position, value)"
+    return df.selectExpr(*map(quoted, keep), cells).where("value IS NOT NULL")
 
 
 def at_position(texts: Iterable[str]) -> Column:
@@ -29,7 +25,7 @@ def at_position(texts: Iterable[str]) -> Column:
 def name_positions(results: DataFrame, names: Sequence[str], label: str = "column_name") -> DataFrame:
     """Turn at most one result per ``position`` into exactly one per name: nulls and an ``n`` of 0 if none."""
     listed = small_frame(results.sparkSession, enumerate(names), f"position int, {label} string")
-    return listed.join(F.broadcast(results), "position", "left").drop("position").fillna({"n": 0})
+    return listed.join(results, "position", "left").drop("position").fillna({"n": 0})
 
 
 def melt(

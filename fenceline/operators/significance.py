@@ -44,7 +44,7 @@ def direction(alpha: float = ALPHA) -> Column:
 
 
 def _effect_over_noise(effect: Column, noise: Column) -> Column:
-    """Their ratio. An effect without any noise is infinite, and neither of the two is undefined."""
+    """Their ratio. It is infinite for an effect without any noise, and null if both are zero."""
     return F.when(noise > 0, effect / noise).when((noise == 0) & (effect != 0), F.signum(effect) * math.inf)
 
 
@@ -89,7 +89,7 @@ def anova_by_factors(df: DataFrame, value: str, factors: Sequence[str], alpha: f
     )
     groups = checkpoint(moments.group_moments(observations.where("level IS NOT NULL"), "value", ["position", "level"]))
 
-    # One row per factor.
+    # There is one grand mean per factor, so they are safe to broadcast.
     grand_means = groups.groupBy("position").agg(*moments.pooled_aggregates())
     grand_means = grand_means.select("position", moments.mean().alias("grand_mean"))
     offset = moments.mean() - F.col("grand_mean")

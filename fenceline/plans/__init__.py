@@ -35,16 +35,7 @@ from fenceline.plans.customers import (
     summarize_customers,
     trim_customer_outliers_at_once,
 )
-from fenceline.plans.error_charts import (
-    error_box_stats,
-    error_ratio_histogram,
-    feature_error_profile,
-    histogram_all_columns,
-    pearson_matrix,
-    value_error_density,
-    value_map_grid,
-)
-from fenceline.plans.error_tests import (
+from fenceline.plans.error_analysis import (
     anova_bedroom_error,
     anova_by_label,
     anova_county_error,
@@ -55,6 +46,15 @@ from fenceline.plans.error_tests import (
     spearman_error_value,
     zip_error_scan_both_ways,
 )
+from fenceline.plans.error_charts import (
+    error_box_stats,
+    error_ratio_histogram,
+    feature_error_profile,
+    histogram_all_columns,
+    pearson_matrix,
+    value_error_density,
+    value_map_grid,
+)
 from fenceline.plans.extract import acquire_latest_snapshot, decode_property_lookups, first_snapshot_rows
 from fenceline.plans.flowers import (
     choose_cluster_count,

@@ -1,8 +1,8 @@
-"""The results of :mod:`fenceline.plans.error_tests` in DuckDB SQL."""
+"""The results of :mod:`fenceline.plans.error_analysis` in DuckDB SQL."""
 
 from fenceline.plans import shared_sql as sql
 from fenceline.plans.cleaning_sql import WITH_STAGES
-from fenceline.plans.error_tests import RANKED_FEATURES
+from fenceline.plans.error_analysis import RANKED_FEATURES
 from fenceline.plans.extract import LABELS
 
 _DISTANCES = """SELECT county, abs(logerror - median(logerror) OVER (PARTITION BY county)) AS distance

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.operators.reshape import union_all
-from fenceline.plans import error_charts, error_tests
+from fenceline.plans import error_analysis, error_charts
 from fenceline.plans.cleaning import write_training_set
 from fenceline.plans.extract import acquire_latest_snapshot
 from fenceline.plans.homes import Homes
@@ -27,10 +27,10 @@ CHARTS = {
 
 # Each test, with the column that holds its statistic.
 _TESTS = {
-    "levene_county_error": (error_tests.county_spread_test, "w"),
-    "anova_county_error": (error_tests.county_ratio_test, "f"),
-    "spearman_error_value": (error_tests.value_rank_test, "rho"),
-    "anova_bedroom_error": (error_tests.bedroom_test, "f"),
+    "levene_county_error": (error_analysis.county_spread_test, "w"),
+    "anova_county_error": (error_analysis.county_ratio_test, "f"),
+    "spearman_error_value": (error_analysis.value_rank_test, "rho"),
+    "anova_bedroom_error": (error_analysis.bedroom_test, "f"),
 }
 
 
@@ -66,7 +66,7 @@ def exploration_report(
         spark,
         write_verdicts,
         lambda: write_training_set(homes, output),
-        lambda: output.write("explore_error_drivers", error_tests.flagged_areas(homes, output)),
+        lambda: output.write("explore_error_drivers", error_analysis.flagged_areas(homes, output)),
         *(partial(write_chart, name) for name in CHARTS),
     )
     output.report("status", {"complete": True, **status})

@@ -1,14 +1,14 @@
 """The result of :mod:`fenceline.plans.report` in DuckDB SQL."""
 
-from fenceline.plans import error_tests_sql
+from fenceline.plans import error_analysis_sql
 from fenceline.plans.shared_sql import union_of
 
 EXPLORATION_REPORT = union_of(
     f"SELECT '{name}' AS test_name, n, {statistic} AS statistic, p, reject_null FROM ({statement})"
     for name, statistic, statement in (
-        ("levene_county_error", "w", error_tests_sql.LEVENE_COUNTY_ERROR),
-        ("anova_county_error", "f", error_tests_sql.ANOVA_COUNTY_ERROR),
-        ("spearman_error_value", "rho", error_tests_sql.SPEARMAN_ERROR_VALUE),
-        ("anova_bedroom_error", "f", error_tests_sql.ANOVA_BEDROOM_ERROR),
+        ("levene_county_error", "w", error_analysis_sql.LEVENE_COUNTY_ERROR),
+        ("anova_county_error", "f", error_analysis_sql.ANOVA_COUNTY_ERROR),
+        ("spearman_error_value", "rho", error_analysis_sql.SPEARMAN_ERROR_VALUE),
+        ("anova_bedroom_error", "f", error_analysis_sql.ANOVA_BEDROOM_ERROR),
     )
 )

@@ -1,9 +1,7 @@
 """Helpers that the tests share."""
 
-import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -59,9 +57,8 @@ def sql_table(source_dir: str, statement: str) -> pd.DataFrame:
 
 
 def physical_plan(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    """What ``explain`` prints, without going through the standard output that all threads share."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def largest_partition_share(df: DataFrame) -> float:

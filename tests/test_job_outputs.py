@@ -5,7 +5,7 @@ import json
 import pytest
 
 from fenceline import cli, plans
-from fenceline.plans import cleaning_sql, customer_exports_sql, error_charts_sql, error_tests_sql, report, report_sql
+from fenceline.plans import cleaning_sql, customer_exports_sql, error_analysis_sql, error_charts_sql, report, report_sql
 from fenceline.plans.customers import MEASURES
 from fenceline.sources.csv import read_csv
 from tests.support import assert_matches_sql, physical_plan, rows, run_sql
@@ -63,7 +63,7 @@ def test_a_report_that_was_stopped_is_completed_by_a_rerun(spark, odd_sources, t
     assert read_json(folder / "status.json")["complete"]
     statements = {
         "verdicts": report_sql.EXPLORATION_REPORT,
-        "explore_error_drivers": error_tests_sql.EXPLORE_ERROR_DRIVERS,
+        "explore_error_drivers": error_analysis_sql.EXPLORE_ERROR_DRIVERS,
         **{name: getattr(error_charts_sql, name.upper()) for name in report.CHARTS},
     }
     for name, statement in statements.items():

@@ -1,30 +1,62 @@
 """Every job with an exact result is held to its DuckDB statement, on typical, odd and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from fenceline.cli import jobs
-from tests.support import assert_matches_sql
+from fenceline.operators import joins, quantiles, splitting
+from tests.support import assert_matches_sql, physical_plan
 
 JOBS = jobs()
 
+# A cross join, a row-at-a-time Python function, or a window that begins with its order and so has no partitions.
+UNSCALABLE_STEP = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\((specified|[^,]* (ASC|DESC) )"
+)
+
 
 def statement_of(name: str) -> str | None:
     module = f"{JOBS[name].__module__}_sql"
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.fixture(scope="module", params=["typical_sources", "odd_sources", "empty_sources"])
-def comparisons(request, spark):
+@contextmanager
+def as_if_large(spark):
+    """Make small tables take the paths of huge ones: salted shuffle joins, and further passes of every search."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "HOT_KEY_ROWS", 10)
+        patch.setattr(joins, "_SAMPLE_FRACTION", 0.5)
+        patch.setattr(quantiles, "_SORTABLE_SIZE", 3)
+        patch.setattr(splitting, "_DIGITS_PER_PASS", 1)
+        patch.setattr(splitting, "_FEW_ROWS", 5)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        try:
+            yield
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="module", params=["typical", "odd, as if large", "empty"])
+def sources(request, spark):
+    name, _, large = request.param.partition(",")
+    with as_if_large(spark) if large else nullcontext():
+        yield request.getfixturevalue(f"{name}_sources")
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sources):
     """The running comparisons of the selected tests. Jobs on small tables mostly wait, so several run at once."""
-    sources = request.getfixturevalue(request.param)
     selected = (item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames)
 
     def compare(name: str) -> None:
-        assert_matches_sql(JOBS[name](spark, sources), sources, statement_of(name))
+        result = JOBS[name](spark, sources)
+        assert not UNSCALABLE_STEP.search(physical_plan(result))
+        assert_matches_sql(result, sources, statement_of(name))
 
     pool = ThreadPoolExecutor(max_workers=6)
     yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}

@@ -5,7 +5,7 @@ import pytest
 
 from fenceline import plans
 from fenceline.operators import sketches
-from fenceline.plans.error_tests_sql import EXACT_RANK_CORRELATIONS
+from fenceline.plans.error_analysis_sql import EXACT_RANK_CORRELATIONS
 from fenceline.plans.shared_sql import ROLL, SALES, TRACT
 from fenceline.plans.transactions_sql import SALES_WITH_PARCELS
 from tests.support import rows, run_sql, sql_table
