@@ -148,18 +148,22 @@ def fit_clusterings(
 
 
 def refine_kmeans(
-    df: DataFrame, features: Sequence[str], start: Sequence[Sequence[float]], max_iterations: int = MAX_ITERATIONS
+    df: DataFrame,
+    features: Sequence[str],
+    start: Sequence[Sequence[float]],
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = 0.0,
 ) -> KMeansModel:
-    """Run Lloyd's iterations from given centres until no row changes its cluster.
+    """Run Lloyd's iterations from given centres until they settle; by default, until no row changes cluster.
 
     Clusters keep the numbers of their starting centres, and one without rows stays where it is.
     """
     points = _weighted_points(df, features)
-    centres = np.array(start, dtype=float)
+    centres = np.array(start, dtype=float).reshape(len(start), len(features))
     for _ in range(max_iterations):
         [assignment] = _assign(points, [(features, centres)])
         centres = assignment.means
-        if assignment.has_settled(tolerance=0):
+        if assignment.has_settled(tolerance):
             break
     about_means = assignment.squares - assignment.sizes * np.square(assignment.moves).sum(axis=1)
     return KMeansModel(features, centres.tolist(), assignment.sizes.tolist(), about_means.clip(min=0).tolist())

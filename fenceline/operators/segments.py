@@ -7,7 +7,15 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 
 from fenceline.functions.missing import drop_missing
-from fenceline.operators.kmeans import SEED, Clustering, KMeansModel, features_of, fit_clusterings
+from fenceline.operators.kmeans import (
+    SEED,
+    TOLERANCE,
+    Clustering,
+    KMeansModel,
+    features_of,
+    fit_clusterings,
+    refine_kmeans,
+)
 from fenceline.operators.scaling import Scaler, fit_scaler
 
 _SCALED = "_on_segment_scale"
@@ -32,6 +40,11 @@ class Segments:
         coordinate = self.model.coordinate(cluster, feature)
         return self.scaler.unscaled(feature, coordinate) if self.model.centres else coordinate
 
+    def refined(self, df: DataFrame, tolerance: float = TOLERANCE) -> "Segments":
+        """The segments after further iterations on some rows, on the same scale and with the same numbers."""
+        scaled = self.scaler.transform(df)
+        return replace(self, model=refine_kmeans(scaled, self.model.features, self.model.centres, tolerance=tolerance))
+
     def to_json(self) -> dict[str, Any]:
         return asdict(self)
 

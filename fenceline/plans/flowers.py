@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.missing import drop_missing, nan_to_null
 from fenceline.operators.charts import grid
-from fenceline.operators.kmeans import Clustering, bend_of, elbow_sweep, refine_kmeans
+from fenceline.operators.kmeans import ELBOW_COUNTS, Clustering, bend_of, elbow_sweep, refine_kmeans
 from fenceline.operators.profile import count_values
 from fenceline.operators.reshape import melt
 from fenceline.operators.scaling import fit_scaler
-from fenceline.operators.segments import Segments, fit_many_segments, fit_segments
+from fenceline.operators.segments import Segments, fit_many_segments
 from fenceline.session import run_together
 from fenceline.sources.outputs import OutputFolder
 from fenceline.sources.tables import FLOWERS
@@ -103,16 +103,20 @@ def flower_cluster_species(spark: SparkSession, source_dir: str) -> DataFrame:
     return _species_by_cluster(_with_clusters(flowers, fit_many_segments(flowers, _BY_SPECIES)))
 
 
-def choose_cluster_count(spark: SparkSession, source_dir: str) -> DataFrame:
+def choose_cluster_count(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pick the number of clusters ``k`` at the bend of the inertia curve, and label every flower with it.
 
-    The curve is that of the three scaled features for 2 to 14 clusters, and the bend is its point furthest
-    below the line between its ends. A flower that lacks a feature gets a null cluster.
+    The curve is that of the three scaled features, and the bend is its point furthest below the line between
+    its ends. It starts at one cluster, so that two can be the bend. A flower that lacks a feature gets a null
+    cluster. Writes the curve and the choice as ``choice.json``.
     """
     flowers = nan_to_null(FLOWERS.read(spark, source_dir).select("flower_id", *LENGTHS_AND_WIDTH, "species"))
-    sweep = fit_many_segments(flowers, elbow_sweep(LENGTHS_AND_WIDTH))
-    k = bend_of({clustering.k: segments.model.inertia for clustering, segments in sweep.items()})
-    return fit_segments(flowers, LENGTHS_AND_WIDTH, k).assign(flowers.withColumn("k", F.lit(k)))
+    fitted = fit_many_segments(flowers, elbow_sweep(LENGTHS_AND_WIDTH, [1, *ELBOW_COUNTS]))
+    by_count = {clustering.k: segments for clustering, segments in fitted.items()}
+    curve = {k: segments.model.inertia for k, segments in by_count.items()}
+    k = bend_of(curve)
+    OutputFolder(spark, output_dir).report("choice", {"k": k, "inertia": curve})
+    return by_count[k].refined(flowers).assign(flowers.withColumn("k", F.lit(k)))
 
 
 def kmeans_from_given_centres(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 
 from fenceline import plans, streaming
-from fenceline.operators.kmeans import bend_of
 from fenceline.plans.cleaning_sql import EXPORT_TRAINING_SET
 from fenceline.plans.customer_exports_sql import LOAD_CUSTOMER_CSV
 from fenceline.plans.customers_sql import PREPARE_CUSTOMERS
@@ -42,7 +41,7 @@ def test_flower_segments_and_their_reports(spark, sources, tmp_path):
     assert spark.read.parquet(str(tmp_path / "elbow")).count() == 26
 
 
-def test_elbow_curves_and_their_bend(spark, sources, tmp_path):
+def test_elbow_curves_are_near_the_best(spark, sources, tmp_path):
     used = sql_table(sources, "FROM iris_flowers").dropna(subset=FEATURE_SETS["3d"])
     curves = rows(plans.flower_elbow(spark, sources, str(tmp_path)))
     models = json.loads((tmp_path / "elbow_models.json").read_text())
@@ -52,11 +51,13 @@ def test_elbow_curves_and_their_bend(spark, sources, tmp_path):
         assert inertia == pytest.approx(distances(points, models[f"{name}/{k}"]["model"]["centres"]).min(axis=1).sum())
         assert inertia <= 1.1 * best_inertia(points, k)
 
-    bend = bend_of({k: inertia for name, k, _, inertia in curves if name == "3d"})
-    chosen = plans.choose_cluster_count(spark, sources).toPandas().dropna(subset="cluster")
-    assert set(chosen["k"]) == {bend}
-    assert len(chosen) == len(used)
-    assert_good_clustering(scaled(chosen[FEATURE_SETS["3d"]]), chosen["cluster"], bend)
+
+def test_the_bend_finds_the_three_species(spark, sources, tmp_path):
+    flowers = plans.choose_cluster_count(spark, sources, str(tmp_path)).toPandas()
+    used = flowers.dropna(subset=FEATURE_SETS["3d"])
+    assert set(flowers["k"]) == {json.loads((tmp_path / "choice.json").read_text())["k"]} == {3}
+    assert flowers["cluster"].count() == len(used)
+    assert_good_clustering(scaled(used[FEATURE_SETS["3d"]]), used["cluster"], 3)
 
 
 def test_given_centres_give_the_plain_algorithms_result(spark, sources):
