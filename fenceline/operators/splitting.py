@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.columns import column
 
+# The default seed, and the names of the sets.
 SEED = 333
 TRAIN, VALIDATE, TEST = "train", "validate", "test"
 

@@ -48,6 +48,7 @@ SCREENED_COLUMNS = (
 _NOT_TRIMMED = ("fips", "regionidcity", "regionidcounty", "regionidzip", "roomcnt", "censustractandblock")
 TRIMMED_COLUMNS = tuple(name for name in SCREENED_COLUMNS if name not in _NOT_TRIMMED)
 
+# The home features that are scaled for modelling.
 SCALED_FEATURES = (
     "bathrooms",
     "bedrooms",
@@ -142,6 +143,7 @@ def split_properties(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 
 def write_training_set(homes: Homes, output: OutputFolder) -> None:
+    """Export the trimmed training homes as the CSV folder ``training_set``."""
     write_csv(homes.without_dropped_columns(homes.trimmed), output.path("training_set"))
 
 

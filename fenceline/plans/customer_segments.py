@@ -21,6 +21,7 @@ SEGMENT_COUNT = 5
 
 
 def fit_customer_segments(customers: DataFrame) -> Segments:
+    """Scale the three measures of the customers that have them all, and fit five segments."""
     return fit_segments(customers, MEASURES, SEGMENT_COUNT)
 
 

@@ -26,6 +26,7 @@ from fenceline.sources.workspace import materialize
 SPREAD_COUNTIES = ("Ventura", "Orange")
 BEDROOM_COUNTS = range(1, 10)
 
+# The features that are screened for a rank correlation with the absolute error.
 RANKED_FEATURES = (
     "bathrooms",
     "bedrooms",
@@ -39,23 +40,28 @@ RANKED_FEATURES = (
     "landtaxvaluedollarcnt",
 )
 
+# What homes are clustered by, and into how many clusters. The error is never a feature.
 PLACE_AND_AGE = ("latitude", "longitude", "yearbuilt")
 HOME_CLUSTERS = 5
 
 
 def county_spread_test(homes: Homes) -> DataFrame:
+    """The row of :func:`levene_county_error` for homes that are already loaded."""
     return levene(homes.train.where(F.col("county").isin(*SPREAD_COUNTIES)), "logerror", "county")
 
 
 def county_ratio_test(homes: Homes) -> DataFrame:
+    """The row of :func:`anova_county_error` for homes that are already loaded."""
     return anova(homes.train, "inverselogerror", "county")
 
 
 def value_rank_test(homes: Homes) -> DataFrame:
+    """The row of :func:`spearman_error_value` for homes that are already loaded."""
     return spearman(homes.train, "logerror", "tax_value")
 
 
 def bedroom_test(homes: Homes) -> DataFrame:
+    """The row of :func:`anova_bedroom_error` for homes that are already loaded."""
     return anova(homes.zipped.where(F.col("bedrooms").isin(*BEDROOM_COUNTS)), "logerror", "bedrooms")
 
 

@@ -1,4 +1,7 @@
-"""Jobs that compute the tables behind the plots of the homes and their valuation error."""
+"""Jobs that compute the tables behind the plots of the homes and their valuation error.
+
+Each table is first a function of loaded homes, so that the exploration report can draw them all from one load.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,14 +36,17 @@ PLOTTED_COLUMNS = (
 
 
 def column_distributions(homes: Homes) -> DataFrame:
+    """A histogram of every column of the dated homes."""
     return distributions(homes.dated)
 
 
 def ratio_histogram(homes: Homes) -> DataFrame:
+    """The histogram of the trimmed error ratio."""
     return histograms(homes.trimmed, ["inverselogerror"]).drop("column_name")
 
 
 def error_boxes(homes: Homes) -> DataFrame:
+    """The boxes of both plots. They share their passes, and are numbered within each plot."""
     plots = {"county": homes.train, "bedrooms": homes.zipped}
     rows = union_labelled("plot", {by: drop_missing(part, by).select(by, "logerror") for by, part in plots.items()})
     boxes = box_stats(rows.select(F.struct("plot", *plots).alias("key"), "logerror"), "logerror", "key")
@@ -49,20 +55,24 @@ def error_boxes(homes: Homes) -> DataFrame:
 
 
 def value_error_grids(homes: Homes) -> DataFrame:
+    """Per county, the grids of assessed value against the error and against the trimmed error ratio."""
     plots = {"logerror": homes.train, "inverselogerror": homes.trimmed}
     return union_labelled("plot", {y: grid(rows, "tax_value", y, by=["county"]) for y, rows in plots.items()})
 
 
 def value_map(homes: Homes) -> DataFrame:
+    """The mean assessed value in each cell of latitude and longitude."""
     cells = grid(homes.train, "latitude", "longitude", mean_of="tax_value")
     return cells.toDF("latitude_bin", "longitude_bin", "latitude_lower", "longitude_lower", "n", "mean_tax_value")
 
 
 def correlations(homes: Homes) -> DataFrame:
+    """The full correlation matrix of the plotted columns."""
     return correlation_matrix(homes.trimmed, PLOTTED_COLUMNS)
 
 
 def error_profile(homes: Homes) -> DataFrame:
+    """The absolute error in each bin of each plotted column."""
     profile = feature_profile(homes.zipped, PLOTTED_COLUMNS, "abslogerror")
     return profile.withColumnsRenamed({"mean": "mean_error", "minimum": "min_error", "maximum": "max_error"})
 

@@ -63,7 +63,8 @@ def read_extract(spark: SparkSession, source_dir: str, columns: Sequence[str] =
     """Columns of the extract, straight from the sources. A lookup is joined only if its label is wanted."""
     parcels = read_parcels(spark, source_dir, [lookup for lookup in LOOKUPS if lookup.label in columns])
     wanted = parcels.select(*(name for name in parcels.columns if name == "parcelid" or name in columns))
-    return build_extract(wanted, TRANSACTIONS.read(spark, source_dir)).select(*columns)
+    # Both sides grow with the data, and Spark underrates a few dense columns of the wide, sparse roll.
+    return build_extract(wanted.hint("merge"), TRANSACTIONS.read(spark, source_dir)).select(*columns)
 
 
 def cached_extract(
