@@ -58,8 +58,7 @@ class UpsertTable:
     """A keyed table for a single writer, whose upserts cost as much as the batch, not as the table.
 
     A batch is stored beside the table and applied on reading. Once ``max_pending`` batches wait, they
-    are folded into a new base. Older folders are then no longer read and are left to the retention
-    policy of the storage.
+    are folded into a new base. Older folders are then no longer read, and may be removed.
 
     ``merge`` reduces rows of the table's schema, plus :data:`VERSION`, to one row per key. Its result
     must not depend on whether some of the earlier rows were merged beforehand.
