@@ -5,7 +5,10 @@ What is stored there outlives any executor, so a lost one never sends a job back
 
 import re
 import tempfile
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +19,10 @@ from pyspark.sql.types import StructType
 from fenceline.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Writes rows, with any options of the Parquet writer, and returns them as stored.
+Store = Callable[..., DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,10 +45,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute rows once and store them as Parquet, for passes that each read a few of their columns."""
-    spark = df.sparkSession
-    folder = files.child(scratch_folder(spark, "table"), "rows")
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return _store(scratch_folder(df.sparkSession, "table"), df)
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like :func:`materialize` whose tables are removed when the block ends.
+
+    Within the block Spark also drops a step's shuffle files as soon as the step is done, so that a job
+    of many steps needs the disk of its largest one, not of all of them.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with files.temporary_folder(spark, shared_folder(spark), "steps") as folder:
+            yield partial(_store, folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+
+
+def _store(parent: str, df: DataFrame, **options: str) -> DataFrame:
+    folder = files.child(parent, f"rows-{uuid.uuid4().hex}")
+    df.write.options(**options).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
