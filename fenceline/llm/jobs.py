@@ -1,10 +1,14 @@
 """Each operator applied to the tables of a source folder, with the parameters used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fenceline.llm import packing
+from fenceline.llm import packing, pii
+from fenceline.llm.decontamination import find_overlaps
 from fenceline.llm.jaccard import near_duplicate_components
+from fenceline.llm.language import fit_languages
+from fenceline.llm.licenses import fit_license_scanner
+from fenceline.llm.quality import fit_quality
 from fenceline.llm.search import top_k
 from fenceline.llm.sharding import assign_shards
 from fenceline.llm.token_shards import write_training_shards
@@ -20,6 +24,8 @@ NEIGHBOURS = 20
 QUERY_EVERY = 20
 QUANTIZATION_STEPS = 64
 
+GOOD_QUALITY = 0.3
+
 
 def packing_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.load("word_bpe_49k.json", end_id=2, folder=tokenizer_dir)
@@ -29,6 +35,11 @@ def lossless_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.load("byte_bpe_50k.json", end_id=50256, folder=tokenizer_dir, literal_specials=True)
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold, by a checksum of its id that any other tool can compute too."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place the documents in 40 shards of nearly equal bytes, with equal texts in the same shard.
 
@@ -60,6 +71,16 @@ def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicate_components(load_table(spark, source_dir, "documents"))
 
 
+def scan_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List each document's licence notices. ``family`` and ``license`` are those of its first confirmed one."""
+    documents = load_table(spark, source_dir, "documents")
+    scanned = fit_license_scanner(documents).scan(documents).selectExpr("doc_id", "license_notices AS notices")
+    confirmed = F.filter("notices", lambda notice: notice["license"].isNotNull())
+    first = F.coalesce(F.get(confirmed, 0), F.get("notices", 0))
+    family = F.coalesce(first["family"], F.lit("none"))
+    return scanned.select("doc_id", family.alias("family"), first["license"].alias("license"), "notices")
+
+
 def write_token_shards(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, seed: int = 0, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -68,6 +89,36 @@ def write_token_shards(
     return write_training_shards(documents, lossless_vocabulary(tokenizer_dir), folder, order_key=seed)
 
 
+def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report each document's personal data as ``kind:start:end``, with counts and a digest of what the rules found."""
+    documents = load_table(spark, source_dir, "documents")
+    found = pii.fit_detector(pii.generated_examples(spark)).find(documents)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in pii.RULE_KINDS),
+        F.sha2(listed(of_kinds(*pii.RULE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document by its labelled neighbours. The labels of one fold in five are held out for evaluation."""
+    documents, held_out = load_table(spark, source_dir, "documents"), _fold(5) == 0
+    model = fit_quality(documents, load_table(spark, source_dir, "labels").where(~held_out))
+    score = F.col("quality_score")
+    predicted = (score >= GOOD_QUALITY).cast("int")
+    return model.score(documents).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), predicted.alias("predicted")
+    )
+
+
 def pack_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """List the power-of-two sequences that the documents are cut into, with a checksum in place of their ids."""
     pieces = packing.decompose(load_table(spark, source_dir, "documents"), packing_vocabulary(tokenizer_dir))
@@ -75,3 +126,23 @@ def pack_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str | No
     return sequences.selectExpr(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "0L AS offset", "batch_id"
     )
+
+
+def flag_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tell for each document whether it contains benchmark items, which, and how much of the best preserved one."""
+    documents = load_table(spark, source_dir, "documents")
+    overlaps = find_overlaps(documents, load_table(spark, source_dir, "benchmark"))
+    items = F.sort_array(F.collect_set(F.struct("item_id", "cosine", "lcs_share", "has_answer")))
+    found = overlaps.groupBy("doc_id").agg(F.max("lcs_share").alias("lcs_share"), items.alias("items"))
+    return documents.select("doc_id").join(found, "doc_id", "left").selectExpr(
+        "doc_id", "items IS NOT NULL AS contaminated", "nvl(lcs_share, 0) AS lcs_share", "nvl(items, array()) AS items"
+    )
+
+
+def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict every document's languages. The labels of one fold in four are held out for evaluation."""
+    documents, held_out = load_table(spark, source_dir, "documents"), _fold(4) == 2
+    identified = fit_languages(documents.where(~held_out)).identify(documents)
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_shares"
+    )

@@ -68,10 +68,10 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], ddl: str)
     return df.mapInArrow(function, ddl)
 
 
-def annotate(
+def annotation(
     df: DataFrame, text: str, model: Any, apply: Callable[[Any, pa.Array], Sequence], fields: pa.StructType
-) -> DataFrame:
-    """Add the columns ``fields``, which ``apply(model, texts)`` computes, in place of any with their names.
+) -> Column:
+    """A struct of what a model finds in a text column: ``apply(model, texts)`` gives the values of each field.
 
     The model is broadcast. Only the text travels to Python, and no row is shuffled.
     """
@@ -84,8 +84,12 @@ def annotate(
                 found = zip(apply(shared.value, texts[part]), fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(each, field.type) for each, field in found], fields=fields)
 
-    found = F.arrow_udf(annotations, from_arrow_type(fields))(text_of(text))
-    return df.withColumns({field.name: found[field.name] for field in fields})
+    return F.arrow_udf(annotations, from_arrow_type(fields))(text_of(text))
+
+
+def with_fields(df: DataFrame, struct: Column, fields: pa.StructType) -> DataFrame:
+    """Add the fields of a struct as columns, in place of any with the same names."""
+    return df.withColumns({name: struct[name] for name in fields.names})
 
 
 def sum_over_tasks(df: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], *shape: int) -> np.ndarray:
