@@ -115,9 +115,12 @@ class LicenseScanner:
         return [notices]
 
     def _read(self, features: np.ndarray) -> list[tuple]:
-        """A paragraph may name several licences, so after each it is judged again without that one's n-grams."""
-        shares, sizes = self.templates @ features / self.templates.sum(axis=1), self.templates.sum(axis=1)
-        found = {}
+        """A paragraph may name several licences, so after each it is judged again without that one's n-grams.
+
+        A template that the found one contains, as the Lesser GPL does the GPL, confirms nothing further.
+        """
+        sizes = self.templates.sum(axis=1)
+        shares, found = self.templates @ features / sizes, {}
         while True:
             chances = _softmax(features @ self.weights + self.intercepts)
             family, chance = CLASSES[chances.argmax()], float(chances.max())
@@ -126,6 +129,7 @@ class LicenseScanner:
             if best is None or shares[best] < TEMPLATE_SHARE:
                 return list(found.values()) or [(UNKNOWN, None, chance, float(shares[own].max(initial=0)))]
             found[family] = family, TEMPLATES[best].license, chance, float(shares[best])
+            shares[self.templates @ self.templates[best] >= TEMPLATE_SHARE * sizes] = 0
             telling = self.weights.argmax(axis=1) == CLASSES.index(family)
             features = features * (1 - self.templates[best] * telling)
 

@@ -76,7 +76,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class Generator:
-    """Proposes a match at every start of a word, so proposals may overlap. Validity is only one of their features."""
+    """Proposes a match at every start of a word, with and without its last word. Validity is only a feature."""
 
     kind: str
     pattern: str
@@ -87,7 +87,10 @@ class Generator:
         return re.compile(f"(?<![0-9A-Za-z])(?=({self.pattern})(?![0-9A-Za-z]))")
 
     def spans(self, text: str) -> Iterator[Span]:
-        return (Span(self.kind, *found.span(1)) for found in self._search.finditer(text))
+        for found in self._search.finditer(text):
+            yield Span(self.kind, *found.span(1))
+            if re.fullmatch(self.pattern, shorter := found[1].rpartition(" ")[0]):
+                yield Span(self.kind, found.start(), found.start() + len(shorter))
 
 
 RULES = (

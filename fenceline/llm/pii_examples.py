@@ -5,7 +5,7 @@ Every value is drawn at random; none belongs to anybody. In a format, ``#`` is a
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from random import Random
 
 from fenceline.llm.pii_candidates import Span, digits_of, iban_remainder, passes_luhn
@@ -15,7 +15,7 @@ _SIGNS = {"#": string.digits, "N": "23456789", "x": "0123456789abcdef", "W": str
 _CARDS = ("4###############", "5###############", "4### #### #### ####", "5###-####-####-####", "6011############",
           "37#############", "34## ###### #####", "4############", "2### #### #### ####")
 _IBANS = ("DE00 #### #### #### #### ##", "GB00 WWWW #### #### #### ##", "FR00#######################",
-          "NL00WWWW##########", "ES00 #### #### #### #### ####")
+          "IE00WWWW##############", "ES00 #### #### #### #### ####")
 
 # For each kind: the formats that speak for themselves, those that need a cue, and the cues.
 _PERSONAL = {
@@ -48,9 +48,9 @@ def labelled_sentences(count: int, seed: int) -> Iterator[tuple[str, list[Span]]
         kind, cue, value = _personal(random) if random.random() < 0.5 else _decoy(random)
         before, after = (random.choices(_FILLER, k=random.randrange(5)) for _ in range(2))
         if random.random() < 0.15:
-            before.append(_fill(random.choice(_NEIGHBOURS), random))
+            before.append(_harmless(_NEIGHBOURS, random))
         if random.random() < 0.15:
-            after.insert(0, _fill(random.choice(_NEIGHBOURS), random))
+            after.insert(0, _harmless(_NEIGHBOURS, random))
         opening = "".join(word + " " for word in [*before, cue] if word)
         text = " ".join([opening + value + random.choice(["", "", ",", "."]), *after])
         yield text, [Span(kind, len(opening), len(opening) + len(value))] if kind else []
@@ -60,6 +60,15 @@ def _fill(form: str, random: Random) -> str:
     return "".join(random.choice(_SIGNS.get(sign, sign)) for sign in form)
 
 
+def _harmless(forms: Sequence[str], random: Random) -> str:
+    """A value of one of the formats that is not, by chance, a valid card number."""
+    form = random.choice(forms)
+    while True:
+        value = _fill(form, random)
+        if len(digits_of(value)) < 13 or not passes_luhn(digits_of(value)):
+            return value
+
+
 def _personal(random: Random) -> tuple[str, str, str]:
     kind = random.choice(list(_PERSONAL))
     evident, doubtful, cues = _PERSONAL[kind]
@@ -76,4 +85,4 @@ def _personal(random: Random) -> tuple[str, str, str]:
 def _decoy(random: Random) -> tuple[None, str, str]:
     if random.random() < 0.3:
         return None, random.choice(_IMPERSONAL), _fill(random.choice(_LOOKALIKES), random)
-    return None, random.choice(_IMPERSONAL) if random.random() < 0.3 else "", _fill(random.choice(_DECOYS), random)
+    return None, random.choice(_IMPERSONAL) if random.random() < 0.3 else "", _harmless(_DECOYS, random)

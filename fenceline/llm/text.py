@@ -86,7 +86,8 @@ class Texts:
 
     @classmethod
     def lower_case(cls, texts: pa.Array) -> "Texts":
-        return cls.of(pc.utf8_lower(texts))
+        """The texts in lower case, also for the two letters that come back changed from capitals."""
+        return cls.of(pc.replace_substring(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), "ς", "σ"))
 
     def letters(self, digits: bool = True) -> "Texts":
         """The texts with spaces in place of all but the letters, of any script, and optionally the digits."""

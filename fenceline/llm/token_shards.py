@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import accumulate, count, groupby, pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -136,7 +137,7 @@ def write_training_shards(
 
 def read_training_shards(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences of a folder, given by its absolute path or URI, in training order. This needs no Spark."""
-    file_system, path = fs.FileSystem.from_uri(str(folder))
+    file_system, path = _locate(str(folder))
     with file_system.open_input_stream(files.child(path, MANIFEST)) as manifest:
         layout = Layout(**json.loads(manifest.read()))
     first_shard, skipped = divmod(min(first_slot, layout.sequences), layout.shard_sequences)
@@ -147,6 +148,11 @@ def read_training_shards(folder: str, first_slot: int = 0) -> Iterator[np.ndarra
                 yield np.frombuffer(stride, layout.id_type)
 
 
+def _locate(folder: str) -> tuple[fs.FileSystem, str]:
+    """Hadoop spells a location without the escapes that Arrow asks for."""
+    return fs.FileSystem.from_uri(folder if folder.startswith("/") else quote(folder, safe=":/@"))
+
+
 def _numbered_sequences(
     docs: DataFrame, vocabulary: Vocabulary, length: int, run_bytes: int, store: Store
 ) -> tuple[DataFrame, int]:
@@ -211,7 +217,7 @@ def _cut_sequences(shared: Broadcast, length: int, batches: Batches) -> Batches:
 
 def _write_shards(folder: str, layout: Layout, batches: Batches) -> Batches:
     """A shard gets its name only when it is whole, so a task may be lost or run twice at any time."""
-    file_system, path = fs.FileSystem.from_uri(folder)
+    file_system, path = _locate(folder)
     file_system.create_dir(path)
     for shard, parts in _stretches(batches, "slot", layout.shard_sequences):
         draft = files.child(path, f".{shard_name(shard)}.{uuid.uuid4().hex}.draft")
