@@ -1,4 +1,4 @@
-"""The work of one k-means pass on one partition: assign its points and sum them by cluster.
+"""The work of one k-means pass on one partition: assign its points, and sum them by cluster or draw some.
 
 Many models share a pass. As column expressions the hundreds of distances of an elbow sweep would
 have to be compiled anew for every pass, into methods too large for the JIT compiler.
@@ -14,10 +14,11 @@ from pyspark import cloudpickle
 # The module travels with its tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-WEIGHT = "_weight"
+WEIGHT, LUCK = "_weight", "_luck"
 
 # A cluster's terms are its weight, its squared distances, and then its offsets along each feature.
 CLUSTER_SUMS_DDL = "model bigint, cluster bigint, term bigint, total double"
+DRAWS_DDL = "model bigint, priority double, point array<double>"
 
 # The features of a model and its current centres.
 Model = tuple[Sequence[str], np.ndarray]
@@ -61,3 +62,15 @@ def partition_cluster_sums(models: Sequence[Model], batches: Iterator[pa.RecordB
         yield pa.record_batch(
             {"model": np.full(len(terms), model), "cluster": clusters, "term": terms, "total": total[clusters, terms]}
         )
+
+
+def partition_draws(models: Sequence[Model], count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every model, each batch's ``count`` points of highest priority. Without centres, distance plays no part."""
+    for batch in batches:
+        values = {name: batch[name].to_numpy() for name in batch.schema.names}
+        for model, (features, centres) in enumerate(models):
+            coordinates = [values[name] for name in features]
+            priorities = values[WEIGHT] / values[LUCK] * (_nearest(coordinates, centres)[1] if len(centres) else 1)
+            drawn = np.argsort(-priorities)[: min(count, np.count_nonzero(priorities))]
+            points = pa.array(list(np.column_stack(coordinates)[drawn]), pa.list_(pa.float64()))
+            yield pa.record_batch({"model": np.full(len(drawn), model), "priority": priorities[drawn], "point": points})

@@ -1,7 +1,8 @@
 """Euclidean k-means on plain numeric columns, with any number of models sharing their passes.
 
 1. The rows are reduced to their distinct points with weights, and stored.
-2. A few hundred of those become landmarks, and one pass weighs each by the points nearest to it.
+2. A few hundred of those become landmarks, each weighed by the points nearest to it. For every set of features,
+   more are drawn by their squared distance from those so far, for as long as that halves the distances (k-means||).
 3. The best of several clusterings of the landmarks gives each model its starting centres.
 4. Lloyd's iterations run over all points until the centres of every model have settled.
 
@@ -14,14 +15,15 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fenceline.functions.columns import constant_array, quoted
 from fenceline.functions.missing import drop_missing, number_sql
 from fenceline.operators import cluster_sums
-from fenceline.operators.cluster_sums import WEIGHT
+from fenceline.operators.cluster_sums import LUCK, WEIGHT
 from fenceline.operators.seeding import squared_distances, starting_centres
+from fenceline.session import run_together
 from fenceline.sources.workspace import materialize, small_frame
 
 SEED = 333
@@ -32,11 +34,9 @@ MAX_ITERATIONS = 300
 # (root mean square) distance of a point from its centre.
 TOLERANCE = 0.01
 
-# Inertia settles long before the centres do, and an elbow curve needs no more.
-ELBOW_TOLERANCE = 0.05
 ELBOW_COUNTS = range(2, 15)
 
-_TYPICAL_LANDMARKS, _REMOTE_LANDMARKS = 384, 128
+_FIRST_LANDMARKS, _FURTHER_LANDMARKS = 384, 128
 
 # A move this small, relative to the coordinates, comes from the order of summation alone.
 _SUMMATION_NOISE = 1e-14
@@ -109,7 +109,7 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = SEED)
 
 def elbow_sweep(features: Sequence[str], counts: Sequence[int] = ELBOW_COUNTS) -> list[Clustering]:
     """The models behind an elbow curve, to be passed to :func:`fit_clusterings`."""
-    return [Clustering(tuple(features), k, ELBOW_TOLERANCE) for k in counts]
+    return [Clustering(tuple(features), k) for k in counts]
 
 
 def features_of(clusterings: Sequence[Clustering]) -> list[str]:
@@ -221,40 +221,46 @@ def _weighted_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return materialize(drop_missing(df, *features).groupBy(*coordinates).agg(F.count("*").cast("double").alias(WEIGHT)))
 
 
-def _draw(points: DataFrame, features: Sequence[str], odds: Column, count: int, seed: int) -> np.ndarray:
-    """Draw points without replacement, each with a chance that grows with its weight times its ``odds``.
+def _draw(points: DataFrame, models: Sequence[cluster_sums.Model], count: int, seed: int) -> list[np.ndarray]:
+    """For each model, draw points with chances that grow with their weight and squared distance from its centres.
 
     A point's luck is a hash of its coordinates, so the draw is the same for any layout of the rows.
     """
     luck = (F.pmod(F.xxhash64(F.lit(seed), *map(quoted, points.columns)), F.lit(1 << 52)) + 1) / (1 << 52)
-    luckiest = points.orderBy((F.col(WEIGHT) * odds / luck).desc(), *map(quoted, features)).limit(count).toArrow()
-    return np.column_stack([luckiest[name].to_numpy() for name in features])
+    draw = partial(cluster_sums.partition_draws, models, count)
+    place = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("priority"), "point"))
+    drawn = points.withColumn(LUCK, luck).mapInArrow(draw, cluster_sums.DRAWS_DDL)
+    rows = sorted(drawn.select("model", place.alias("place"), "point").where(F.col("place") <= count).collect())
+    return [
+        np.reshape([row.point for row in rows if row.model == model], (-1, len(features)))
+        for model, (features, _) in enumerate(models)
+    ]
 
 
 def _weighed_landmarks(
     points: DataFrame, clusterings: Sequence[Clustering], seed: int
 ) -> dict[tuple[str, ...], _Assignment]:
-    """For each set of features, the landmarks with the points nearest to each. Nothing if there are no points."""
-    features = features_of(clusterings)
-    drawn = _draw(points, features, F.lit(1), _TYPICAL_LANDMARKS, seed)
-    if len(drawn) == 0:
-        return {}
-    if len(drawn) == _TYPICAL_LANDMARKS:
-        remoteness = F.expr(_squared_distance_sql(features, np.median(drawn, axis=0)))
-        drawn = np.vstack([drawn, _draw(points, features, remoteness, _REMOTE_LANDMARKS, seed)])
-
-    projected = {each.features: drawn[:, [features.index(name) for name in each.features]] for each in clusterings}
-    landmarks = {found.features: found.occupied() for found in _assign(points, list(projected.items()))}
-    for each in clusterings:
-        landmarks[each.features] = _at_least(each.k, landmarks[each.features], points, seed)
-    return landmarks
+    """For each set of features, the landmarks with the points nearest to each. Nothing if there are no points.
 
-
-def _at_least(k: int, landmarks: _Assignment, points: DataFrame, seed: int) -> _Assignment:
-    """Add landmarks until there are k or every point is one. Features with few values can leave too few."""
-    while len(landmarks.centres) < k and landmarks.squares.any():
-        more = _draw(points, landmarks.features, landmarks.sorted_model().squared_distance(), _REMOTE_LANDMARKS, seed)
-        landmarks = _assign(points, [(landmarks.features, np.vstack([landmarks.centres, more]))])[0].occupied()
+    A draw all but surely finds any far group that holds a twentieth of the squared distances. So once a draw
+    leaves half of them, no group without a landmark holds a tenth of what is left.
+    """
+    most_clusters = {each.features: each.k for each in sorted(clusterings, key=lambda each: each.k)}
+    no_centres = [(features, np.empty((0, len(features)))) for features in most_clusters]
+    first = _draw(points, no_centres, _FIRST_LANDMARKS, seed)
+    growing = [(features, drawn) for features, drawn in zip(most_clusters, first, strict=True) if len(drawn)]
+
+    landmarks = {}
+    while growing:
+        seed += 1
+        passes = partial(_assign, points, growing), partial(_draw, points, growing, _FURTHER_LANDMARKS, seed)
+        growing = []
+        for found, further in zip(*run_together(points.sparkSession, *passes), strict=True):
+            earlier = landmarks.get(found.features)
+            found = landmarks[found.features] = found.occupied()
+            has_halved = earlier is None or found.squares.sum() < earlier.squares.sum() / 2
+            if len(further) and (has_halved or len(found.centres) < most_clusters[found.features]):
+                growing.append((found.features, np.vstack([found.centres, further])))
     return landmarks
 
 

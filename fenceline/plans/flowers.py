@@ -1,6 +1,6 @@
 """Jobs that scale and cluster the flower measurements. The species is never a feature."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from fenceline.functions.missing import drop_missing, nan_to_null
 from fenceline.operators.charts import grid
 from fenceline.operators.kmeans import ELBOW_COUNTS, Clustering, bend_of, elbow_sweep, refine_kmeans
 from fenceline.operators.profile import count_values
-from fenceline.operators.reshape import melt
+from fenceline.operators.reshape import melt, union_labelled
 from fenceline.operators.scaling import fit_scaler
 from fenceline.operators.segments import Segments, fit_many_segments
 from fenceline.session import run_together
@@ -45,9 +45,14 @@ def _with_clusters(flowers: DataFrame, fitted: Fitted) -> DataFrame:
     return flowers
 
 
-def _species_by_cluster(clustered: DataFrame) -> DataFrame:
+def _assignments(clustered: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per flower and ``feature_set``, with its ``cluster`` there."""
     cluster_columns = {name: f"cluster_{name}" for name in FEATURE_SETS.values()}
-    assignments = melt(clustered, ["species"], cluster_columns, "feature_set", "cluster", "int")
+    return melt(clustered, keep, cluster_columns, "feature_set", "cluster", "int")
+
+
+def _species_by_cluster(clustered: DataFrame) -> DataFrame:
+    assignments = _assignments(clustered, ["species"])
     species_total = F.sum("n").over(Window.partitionBy("feature_set", "species"))
     counts = count_values(assignments, "feature_set", "cluster", "species").withColumn("species_total", species_total)
     return counts.withColumn("share", F.col("n") / F.col("species_total"))
@@ -103,6 +108,24 @@ def flower_cluster_species(spark: SparkSession, source_dir: str) -> DataFrame:
     return _species_by_cluster(_with_clusters(flowers, fit_many_segments(flowers, _BY_SPECIES)))
 
 
+def species_scatter_by_cluster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the flowers of each species and fitted cluster on a grid of unscaled sepal and petal length.
+
+    All plots share their axes, and each row carries its cluster's centre in scaled units. A flower without a
+    species is clustered but not plotted.
+    """
+    flowers = FLOWERS.read(spark, source_dir)
+    fitted = fit_many_segments(flowers, _BY_SPECIES)
+    assignments = _assignments(_with_clusters(flowers, fitted), ["species", *LENGTHS])
+    cells = grid(assignments, *LENGTHS, by=["feature_set", "cluster", "species"])
+    clusters = {FEATURE_SETS[each.features]: segments.model.clusters(spark) for each, segments in fitted.items()}
+    centres = union_labelled("feature_set", clusters).selectExpr(
+        "feature_set", "cluster", *(f"{name} AS centre_{name}" for name in LENGTHS_AND_WIDTH)
+    )
+    # There are three centres for each of the two sets of features.
+    return cells.join(F.broadcast(centres), ["feature_set", "cluster"])
+
+
 def choose_cluster_count(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pick the number of clusters ``k`` at the bend of the inertia curve, and label every flower with it.
 
@@ -116,7 +139,7 @@ def choose_cluster_count(spark: SparkSession, source_dir: str, output_dir: str |
     curve = {k: segments.model.inertia for k, segments in by_count.items()}
     k = bend_of(curve)
     OutputFolder(spark, output_dir).report("choice", {"k": k, "inertia": curve})
-    return by_count[k].refined(flowers).assign(flowers.withColumn("k", F.lit(k)))
+    return by_count[k].assign(flowers.withColumn("k", F.lit(k)))
 
 
 def kmeans_from_given_centres(spark: SparkSession, source_dir: str) -> DataFrame:

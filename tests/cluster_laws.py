@@ -44,3 +44,13 @@ def assert_good_clustering(points, clusters, k: int) -> None:
     to_means = distances(points, [points[clusters == cluster].mean(axis=0) for cluster in range(k)])
     assert np.mean(to_means.argmin(axis=1) == clusters) >= 0.99
     assert to_means[np.arange(len(points)), clusters].sum() <= 1.05 * best_inertia(points, k)
+
+
+def with_far_groups(count: int, far: int) -> np.ndarray:
+    """Made-up points of which ``far`` lie far out along one axis, and only six along each of the other two."""
+    random = np.random.default_rng(0)
+    points = np.column_stack([random.integers(*ends, count) for ends in ((18, 70), (15, 140), (1, 100))])
+    points[:far, 1] = random.integers(990_000, 1_000_000, far)
+    points[far : far + 6, 0] = random.integers(950, 1_000, 6)
+    points[far + 6 : far + 12, 2] = random.integers(4_900, 5_000, 6)
+    return points.astype(float)

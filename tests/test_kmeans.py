@@ -6,7 +6,7 @@ import pytest
 from fenceline.operators import kmeans
 from fenceline.operators.kmeans import Clustering, KMeansModel, bend_of, fit_clusterings, fit_kmeans, refine_kmeans
 from fenceline.operators.segments import Segments, fit_segments
-from tests.cluster_laws import assert_good_clustering, distances, lloyd
+from tests.cluster_laws import assert_good_clustering, distances, lloyd, scaled, with_far_groups
 from tests.support import NAN, rows
 
 FEATURES = ["x", "y"]
@@ -44,6 +44,15 @@ def test_far_outliers_and_a_mass_of_copies_do_not_hide_the_rest(points, blobs):
     assert_good_clustering(awkward, distances(awkward, model.centres).argmin(axis=1), 6)
 
 
+@pytest.mark.parametrize(("count", "far", "seed"), [(30_000, 3_000, 333), (30_000, 3_000, 1), (60_000, 300, 2)])
+def test_small_far_groups_get_their_clusters_in_raw_and_in_scaled_units(frame, count, far, seed):
+    raw = with_far_groups(count, far)
+    spaces = {Clustering(("a", "b", "c"), 5): raw, Clustering(("x", "y", "z"), 5): scaled(raw)}
+    df = frame(np.hstack(list(spaces.values())).tolist(), ", ".join(f"{name} double" for name in "abcxyz"))
+    for clustering, model in fit_clusterings(df, list(spaces), seed).items():
+        assert_good_clustering(spaces[clustering], distances(spaces[clustering], model.centres).argmin(axis=1), 5)
+
+
 def test_few_distinct_points_are_their_own_centres(points):
     model = fit_kmeans(points([(0.1, 0.7)] * 7 + [(0.3, 0.0), (0.3, -0.0)]), FEATURES, 3)
     assert (model.centres, model.sizes, model.inertia) == ([[0.1, 0.7], [0.3, 0.0]], [7, 2], 0.0)
