@@ -9,9 +9,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# From this ratio of the two degrees of freedom on, the argument of the beta function is too close to
-# 1 for a double, and its limiting gamma form (DiDonato and Morris, 1992) is the more accurate one.
-_GAMMA_FORM_RATIO = 1e6
+# With many more degrees of freedom within than between, the argument of the beta function is too close to 1 for
+# a double. Its expansion in gamma functions is used while the quantity in whose powers that runs is below this.
+_EXPANSION_LIMIT = 0.02
 
 
 def _special_function(family: str, method: str, *arguments: Column) -> Column:
@@ -19,16 +19,29 @@ def _special_function(family: str, method: str, *arguments: Column) -> Column:
     return F.reflect(java_class, F.lit(method), *arguments).cast("double")
 
 
+def _gamma_expansion(b: Column, scale: Column, log_odds: Column) -> Column:
+    """The first four terms of the expansion of DiDonato and Morris (1992), as a weighted mean of gamma tails."""
+    m = b - 1
+    series = [F.lit(1.0), m / 24, m * (5 * m - 2) / 5_760, m * ((35 * m - 42) * m + 16) / 2_903_040]
+    weights, tails, factor = [], [], F.lit(1.0)
+    for n, coefficient in enumerate(series):
+        weights.append(coefficient * factor)
+        tails.append(_special_function("Gamma", "regularizedGammaQ", b + 2 * n, scale * log_odds))
+        factor = factor * (b + 2 * n) * (b + 2 * n + 1) / F.pow(scale, 2)
+    return sum(weight * tail for weight, tail in zip(weights, tails, strict=True)) / sum(weights)
+
+
 def f_upper_tail(f: Column, df_between: Column, df_within: Column) -> Column:
     """The probability of an F statistic of at least ``f``; null where the test is undefined."""
     a, b = df_within / 2.0, df_between / 2.0
     odds = f * b / a
-    gamma_form = _special_function("Gamma", "regularizedGammaQ", b, (a + (b - 1) / 2) * F.log1p(odds))
+    scale, log_odds = a + (b - 1) / 2, F.log1p(odds)
+    is_expandable = (b + 3) * F.pow(F.greatest((b + 3) / a, log_odds), 2) < _EXPANSION_LIMIT
     lower_tail = _special_function("Beta", "regularizedBeta", odds / (1 + odds), b, a)
     upper_tail = _special_function("Beta", "regularizedBeta", 1 / (1 + odds), a, b)
     probability = (
         F.when(f == math.inf, 0.0)
-        .when(a > _GAMMA_FORM_RATIO * b, gamma_form)
+        .when(is_expandable, _gamma_expansion(b, scale, log_odds))
         .when(odds < (b + 1) / (a + 1), 1 - lower_tail)
         .otherwise(upper_tail)
     )

@@ -90,6 +90,29 @@ def test_f_tail_is_accurate_from_one_row_to_a_trillion(frame):
     assert [row[0] for row in tails.collect()] == pytest.approx([exact_f_tail(*case) for case in cases], rel=1e-9)
 
 
+def exact_t_tail(t: float, degrees: int) -> float:
+    """From a hundred degrees of freedom on, by the series of the incomplete beta function, to about twenty digits."""
+    with localcontext(prec=60):
+        a, y = Decimal(degrees) / 2, Decimal(t) ** 2 / (degrees + Decimal(t) ** 2)
+        log_gamma_ratio = -1 / (8 * a) + 1 / (192 * a**3) - 1 / (640 * a**5) + 17 / (14336 * a**7)
+        total, term = 0, 2 * (a * y / Decimal("3.14159265358979323846264338")).sqrt() * (1 - y) ** a
+        for j in range(400):
+            total, term = total + term, term * y * (2 * a + 1 + 2 * j) / (3 + 2 * j)
+        return float(1 - total * log_gamma_ratio.exp())
+
+
+def test_tails_are_right_to_twelve_places_over_a_dense_grid(frame):
+    grid = [round(10 ** (step / 20)) for step in range(40, 141)]
+    cases = [(t * t, 1, n, exact_t_tail(t, n)) for n in grid for t in (0.125, 1.0, 1.5, 1.75, 2.0, 3.0, 5.0)]
+    for between in (2, 4, 8, 14, 100, 420):
+        spread = math.sqrt(2 / between)
+        cases += [(f, between, n, exact_f_tail(f, between, n)) for n in grid for f in (0.9, 1.01, 1 + spread, 2.01, 4)]
+    tails = frame(cases, "f double, a bigint, b bigint, exact double").withColumn(
+        "p", f_upper_tail(F.col("f"), F.col("a"), F.col("b"))
+    )
+    assert rows(tails.where("NOT abs(p - exact) <= 1e-12 OR p IS NULL")) == []
+
+
 def test_t_tail_matches_its_closed_form_and_is_null_where_undefined(evaluate):
     statistics = [0.0, 1e-9, -2.0, 50.0, math.inf]
     cauchy = [1 - 2 / math.pi * math.atan(abs(t)) for t in statistics]
