@@ -12,12 +12,12 @@ from fenceline.operators.encoding import fit_indicators
 from fenceline.operators.ordering import with_place
 from fenceline.operators.outliers import group_outliers
 from fenceline.operators.profile import count_values, describe
-from fenceline.operators.reshape import melt, union_labelled
+from fenceline.operators.reshape import union_labelled
 from fenceline.operators.sketches import sketch_distinct_counts, sketch_frequent_values, sketch_quartiles
 from fenceline.operators.splitting import HOLDOUT, SEED, split_rows
 from fenceline.plans.extract import read_parcels
 from fenceline.plans.homes import SINGLE_FAMILY
-from fenceline.sources.csv import read_csv, write_csv
+from fenceline.sources.csv import read_written_csv, write_csv
 from fenceline.sources.outputs import OutputFolder
 from fenceline.sources.tables import HEATING, LAND_USE, PROPERTIES
 from fenceline.sources.workspace import checkpoint, small_frame
@@ -142,12 +142,12 @@ def dummy_encode_heating(spark: SparkSession, source_dir: str, output_dir: str |
     """
     heating = read_parcels(spark, source_dir, [HEATING]).select("parcelid", HEATING.label)
     indicators = fit_indicators(heating, HEATING.label)
-    encoded = OutputFolder(spark, output_dir).write("heating_indicators", indicators.transform(heating))
-    return melt(encoded, ["parcelid"], indicators.column_names, "category", "indicator", "int")
+    OutputFolder(spark, output_dir).write("heating_indicators", indicators.transform(heating))
+    return indicators.stack(heating).drop("position")
 
 
 def csv_round_trip(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the roll as the CSV folder ``roll``, replacing an earlier one, and return it as read back."""
     folder = OutputFolder(spark, output_dir).path("roll")
     write_csv(PROPERTIES.read(spark, source_dir), folder)
-    return read_csv(spark, folder, PROPERTIES.ddl)
+    return read_written_csv(spark, folder, PROPERTIES.ddl)

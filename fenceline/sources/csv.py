@@ -1,14 +1,16 @@
-"""CSV folders that read back exactly as they were written, and a cache built on them."""
+"""CSV files from anywhere, CSV folders that read back exactly as they were written, and a cache built on those."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fenceline.functions.columns import quoted
+from fenceline.functions.columns import constant_array, quoted
 from fenceline.functions.missing import nan_to_null
 from fenceline.sources import files
+from fenceline.sources.versioned import NO_VERSION, Versions
 
 # RFC 4180 quoting, and no trimming. Spark's defaults escape with a backslash and trim on writing.
 _DIALECT = {
@@ -20,6 +22,14 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT = {**_DIALECT, "lineSep": "\n", "mode": "FAILFAST"}
+
+# How the values of the types that can be inferred are spelled, narrowest type first.
+_SPELLINGS = {
+    "bigint": "[+-]?[0-9]++",
+    "double": r"[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|Infinity)",
+    "boolean": "(?i:true|false)",
+}
 
 # A file whose fields may hold line breaks is read by one task, so no file may grow without bound.
 _ROWS_PER_FILE = 500_000
@@ -35,32 +45,62 @@ def write_csv(df: DataFrame, folder: str) -> None:
     writer.csv(folder, lineSep="\n", nullValue="", emptyValue="", **_DIALECT)
 
 
+def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Read back a folder of :func:`write_csv`, in one pass. A malformed record or another header fails the job."""
+    return spark.read.csv(folder, schema, enforceSchema=False, multiLine=True, **_STRICT)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
     key: str | None = None,
-    line_end: str | None = "\n",
+    multi_line: bool = True,
+    empty_type: str = "string",
 ) -> DataFrame:
-    """Read CSV files with headers. Empty fields are null, and a malformed record fails the job.
+    """Read CSV files from anywhere, each with the same header. Empty fields are null; a malformed record fails the job.
 
-    Without a ``schema`` the types are inferred from all rows, at the price of one more pass. A ``key``
-    column is moved to the front. ``line_end=None`` detects the line ends of files written elsewhere,
-    but then also turns those inside quoted fields into ``\\n``.
+    Lines may end in LF or CRLF, and line breaks within quotes stay as they are; only the last column cannot end
+    in a carriage return. A first pass checks the headers and, without a ``schema``, infers from all values whether
+    a column is ``bigint``, ``double``, ``boolean`` or ``string``. One without values gets the ``empty_type``.
+    A ``key`` column is moved to the front. If no field holds a line break, ``multi_line=False`` lets a large
+    file be read by many tasks.
     """
-    rows = spark.read.csv(
-        path,
-        schema=schema,
-        inferSchema=schema is None,
-        enforceSchema=False,
-        multiLine=True,
-        lineSep=line_end,
-        mode="FAILFAST",
-        **_DIALECT,
+    options = {**_STRICT, "multiLine": multi_line}
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = schema.names if schema else [name.removesuffix("\r") for name in spark.read.csv(path, **options).columns]
+
+    def fields(header: bool) -> DataFrame:
+        # Spark's own handling of CRLF would also rewrite the line breaks within quotes.
+        ddl, last = ", ".join(f"_{at} string" for at in range(len(names))), f"_{len(names) - 1}"
+        texts = spark.read.csv(path, ddl, **{**options, "header": header})
+        return texts.withColumn(last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
+
+    inferred = [each or empty_type for each in _check_and_infer(fields(header=False), names)]
+    types = [field.dataType for field in schema] if schema else inferred
+    rows = fields(header=True).select(*(F.col(f"_{at}").cast(each) for at, each in enumerate(types))).toDF(*names)
+    return rows if key is None else rows.select(quoted(key), *(quoted(name) for name in names if name != key))
+
+
+def _check_and_infer(records: DataFrame, names: Sequence[str]) -> list[str | None]:
+    """The first type that all values of each column have; None for one without values. ``records`` include headers."""
+    is_header = F.array(*records.columns) == constant_array(names, "string")
+
+    def possible_types(text: Column) -> Column:
+        fits = (text.rlike(rf"\A(?:{form})\z") & text.try_cast(each).isNotNull() for each, form in _SPELLINGS.items())
+        return F.when(~is_header & text.isNotNull(), sum(each.cast("int") * (1 << bit) for bit, each in enumerate(fits)))
+
+    by_file = records.withColumn("file", F.input_file_name()).groupBy("file").agg(
+        F.bool_or(is_header).alias("has_header"),
+        *(F.bit_and(possible_types(F.col(each))).alias(each) for each in records.columns),
     )
-    if key is None:
-        return rows
-    return rows.select(quoted(key), *(quoted(name) for name in rows.columns if name != key))
+    stray, *possible = by_file.agg(F.expr("min(if(has_header, NULL, file))"), *map(F.bit_and, records.columns)).first()
+    if stray:
+        raise ValueError(f"{stray} does not have the header {','.join(names)}.")
+    return [
+        None if bits is None else next((each for bit, each in enumerate(_SPELLINGS) if bits >> bit & 1), "string")
+        for bits in possible
+    ]
 
 
 @dataclass(frozen=True)
@@ -74,16 +114,20 @@ class Cached:
 def cached_csv(
     spark: SparkSession,
     folder: str,
-    schema: StructType | str,
+    schema: str,
     build: Callable[[], DataFrame],
     refresh: bool = False,
 ) -> Cached:
-    """Serve a table from a CSV folder, calling ``build`` only if the folder is absent or unfinished.
+    """Serve a table from the newest committed CSV version in a folder, or ``build`` one if that is not all there.
 
-    The cache never expires; ``refresh`` rebuilds it. The rows always come from the files, so the run
-    that builds the cache and the runs it serves see the same values and types.
+    The cache never expires. ``refresh`` builds a new version beside the old, which goes on serving if that fails.
+    The rows always come from the files, so the run that builds them and the runs they serve see the same values.
     """
-    hit = not refresh and files.is_complete(spark, folder)
+    versions = Versions(spark, folder, schema)
+    newest = versions.newest()
+    hit = not refresh and newest != NO_VERSION and not files.missing_files(spark, versions.path(newest))
+    path = versions.path(newest if hit else versions.unused())
     if not hit:
-        write_csv(build(), folder)
-    return Cached(read_csv(spark, folder, schema), hit)
+        write_csv(build(), path)
+        files.commit(spark, path)
+    return Cached(read_written_csv(spark, path, schema), hit)

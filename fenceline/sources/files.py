@@ -10,8 +10,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-# Spark leaves this file in an output folder after the last task has committed.
-_COMMIT_MARKER = "_SUCCESS"
+# Spark leaves the first in an output folder after the last task has committed, unless it is set not to.
+# The second is the library's own list of a folder's data files.
+_SUCCESS_MARKER, COMMIT_RECORD = "_SUCCESS", "_committed.json"
 
 # How the names of data files, markers, their checksums, staging folders and partitions begin.
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_|spark-staging-)|\w+=")
@@ -44,9 +45,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to the folder ran to its end."""
-    return exists(spark, child(folder, _COMMIT_MARKER))
+def stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's size and the time of its last change."""
+    file_system, location = _resolve(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -57,9 +60,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def commit(spark: SparkSession, folder: str) -> None:
+    """Record that a write to the folder has run to its end, and which files it made."""
+    stored_json(spark, child(folder, COMMIT_RECORD), lambda: sorted(_data_files(spark, folder)))
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    return any(exists(spark, child(folder, name)) for name in (COMMIT_RECORD, _SUCCESS_MARKER))
+
+
+def missing_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files that a folder's commit record lists and that are no longer there."""
+    record = child(folder, COMMIT_RECORD)
+    return sorted(set(read_json(spark, record)) - _data_files(spark, folder)) if exists(spark, record) else []
+
+
+def _data_files(spark: SparkSession, folder: str) -> set[str]:
+    return {name for name in list_names(spark, folder) if not name.startswith(("_", "."))}
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse to let a write replace anything but the output, whole or partial, of an earlier Spark write."""
-    if is_complete(spark, folder):
+    if exists(spark, child(folder, _SUCCESS_MARKER)):
         return
     foreign = [name for name in list_names(spark, folder) if not _WRITTEN_BY_SPARK.match(name)]
     if foreign:

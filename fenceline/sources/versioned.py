@@ -1,7 +1,7 @@
 """Parquet tables that change over time and stay readable while they do.
 
-Every change is a numbered folder of its own, which counts only once its write has completed. A
-stop in the middle of a write therefore leaves the table as it was.
+Every change is a numbered folder of its own, which counts only once it has a commit record. A stop in the
+middle of a write therefore leaves the table as it was, and a file that goes missing later is an error.
 """
 
 from collections.abc import Callable, Iterator
@@ -29,29 +29,38 @@ class Versions:
         self.folder = folder
         self.ddl = ddl
 
-    def _path(self, version: int) -> str:
+    def path(self, version: int) -> str:
         return files.child(self.folder, f"{_FOLDER_PREFIX}{version}")
 
-    def newest_first(self) -> Iterator[int]:
-        """The numbers of the complete versions."""
+    def _begun(self) -> list[int]:
         names = (name for name in files.list_names(self.spark, self.folder) if name.startswith(_FOLDER_PREFIX))
-        numbers = sorted((int(name.removeprefix(_FOLDER_PREFIX)) for name in names), reverse=True)
-        return (number for number in numbers if files.is_complete(self.spark, self._path(number)))
+        return sorted((int(name.removeprefix(_FOLDER_PREFIX)) for name in names), reverse=True)
+
+    def unused(self) -> int:
+        """A number above those of all versions, finished or not."""
+        return max(self._begun(), default=NO_VERSION) + 1
+
+    def newest_first(self) -> Iterator[int]:
+        """The numbers of the committed versions."""
+        return (number for number in self._begun() if files.is_committed(self.spark, self.path(number)))
 
     def newest(self) -> int:
         return next(self.newest_first(), NO_VERSION)
 
     def write(self, version: int, rows: DataFrame) -> None:
-        """Store a version, unless an earlier attempt has completed it."""
-        if not files.is_complete(self.spark, self._path(version)):
-            rows.write.parquet(self._path(version), mode="overwrite")
+        """Store a version, unless an earlier attempt has committed it."""
+        if not files.is_committed(self.spark, self.path(version)):
+            rows.write.parquet(self.path(version), mode="overwrite")
+            files.commit(self.spark, self.path(version))
 
     def read(self, version: int | None = None) -> DataFrame:
         """A version, by default the newest. Before the first write the table is empty."""
         version = self.newest() if version is None else version
         if version == NO_VERSION:
             return small_frame(self.spark, [], self.ddl)
-        return self.spark.read.schema(self.ddl).parquet(self._path(version))
+        if missing := files.missing_files(self.spark, self.path(version)):
+            raise FileNotFoundError(f"{self.path(version)} has lost {missing[0]}.")
+        return self.spark.read.schema(self.ddl).parquet(self.path(version))
 
 
 class UpsertTable:

@@ -60,14 +60,26 @@ def no_broadcasts(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def no_success_markers(configure):
+    """Writes as on a cluster whose output committer is set to leave no marker."""
+    configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
+def _sample_sources(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def tiny_sources() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_sources("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def typical_sources() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_sources("sf0.01")
 
 
 @pytest.fixture(scope="session")

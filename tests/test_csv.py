@@ -4,11 +4,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fenceline.sources.csv import cached_csv, read_csv, write_csv
+from fenceline.sources.csv import cached_csv, read_csv, read_written_csv, write_csv
 from fenceline.sources.csv_lines import broken_lines, good_lines, infer_types
 from fenceline.sources.tables import Table
 from tests.odd_tables import TEXTS
-from tests.support import NAN, rows
+from tests.support import NAN, largest_partition_share, rows
 
 SCHEMA = "id bigint, x double, text string"
 SPECIAL_CHARACTERS = ',"\\\r\n\t #\x00\ufeffé'
@@ -18,13 +18,14 @@ SPECIAL_CHARACTERS = ',"\\\r\n\t #\x00\ufeffé'
 def test_any_number_and_text_comes_back(spark, frame, tmp_path, cells):
     records = [(number, *pair) for number, pair in enumerate([*cells, *((0.1, text) for text in TEXTS)])]
     write_csv(frame(records, SCHEMA), str(tmp_path / "table"))
-    assert rows(read_csv(spark, str(tmp_path / "table"), SCHEMA)) == [(n, x, text or None) for n, x, text in records]
+    expected = [(number, x, text or None) for number, x, text in records]
+    assert rows(read_written_csv(spark, str(tmp_path / "table"), SCHEMA)) == expected
 
 
 def test_every_short_run_of_special_characters_comes_back(spark, frame, tmp_path):
     records = [("".join(run),) * 2 for length in (1, 2, 3) for run in product(SPECIAL_CHARACTERS, repeat=length)]
     write_csv(frame(records, "first string, last string"), str(tmp_path / "table"))
-    assert rows(read_csv(spark, str(tmp_path / "table"), "first string, last string")) == sorted(records)
+    assert rows(read_written_csv(spark, str(tmp_path / "table"), "first string, last string")) == sorted(records)
 
 
 def test_missing_values_are_written_as_empty_fields(frame, tmp_path):
@@ -40,23 +41,47 @@ def test_a_folder_with_other_files_is_not_replaced(frame, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_types_are_inferred_and_the_key_comes_first(spark, tmp_path):
-    (tmp_path / "foreign.csv").write_bytes(b"x,id,text\r\n1.5,1,a\r\n,2,7\r\n")
-    df = read_csv(spark, str(tmp_path / "foreign.csv"), key="id", line_end=None)
-    assert df.dtypes == [("id", "int"), ("x", "double"), ("text", "string")]
-    assert rows(df) == [(1, 1.5, "a"), (2, None, "7")]
+def test_types_are_inferred_over_both_kinds_of_line_end_and_the_key_comes_first(spark, tmp_path):
+    header = b"x,id,text,flag,none,n"
+    (tmp_path / "a.csv").write_bytes(header + b'\r\n1.5,1,"a\r\nb\nc",True,,9007199254740993\r\n,2,7,,,\r\n')
+    (tmp_path / "b.csv").write_bytes(header + b"\n99999999999999999999,3,NA,false,,-4\n")
+    df = read_csv(spark, str(tmp_path), key="id")
+    assert dict(df.dtypes) == dict(id="bigint", x="double", text="string", flag="boolean", none="string", n="bigint")
+    assert rows(df) == [
+        (1, 1.5, "a\r\nb\nc", True, None, 9007199254740993),
+        (2, None, "7", None, None, None),
+        (3, 1e20, "NA", False, None, -4),
+    ]
+
+
+def test_a_large_file_of_one_line_records_is_read_by_many_tasks(spark, tmp_path, configure):
+    (tmp_path / "large.csv").write_bytes(b'id,x,"text"\r\n' + b"".join(b'%d,0.5,"a,b"\r\n' % n for n in range(5_000)))
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    df = read_csv(spark, str(tmp_path), SCHEMA, multi_line=False)
+    assert rows(df) == [(number, 0.5, "a,b") for number in range(5_000)]
+    assert largest_partition_share(df) < 0.2
+
+
+def test_a_file_with_another_header_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"id,x,text\n1,2,3\n")
+    (tmp_path / "swapped.csv").write_bytes(b"x,id,text\r\n1,2,3\r\n")
+    with pytest.raises(ValueError, match="swapped.csv"):
+        read_csv(spark, str(tmp_path), SCHEMA)
 
 
-def test_cache_is_built_reused_refreshed_and_repaired(spark, frame, tmp_path):
-    def fetch(number: int, refresh: bool = False) -> tuple:
-        cached = cached_csv(spark, str(tmp_path / "cache"), SCHEMA, lambda: frame([(number, 1, "a")], SCHEMA), refresh)
-        return cached.hit, rows(cached.rows.select("id"))
+def test_cache_is_built_reused_refreshed_and_repaired(spark, tmp_path, no_success_markers):
+    def fetch(value: str, refresh: bool = False) -> tuple:
+        cached = cached_csv(spark, str(tmp_path), "id int", lambda: spark.sql(f"SELECT int({value}) AS id"), refresh)
+        return cached.hit, rows(cached.rows)
 
-    assert fetch(1) == (False, [(1,)])
-    assert fetch(2) == (True, [(1,)])
-    assert fetch(3, refresh=True) == (False, [(3,)])
-    (tmp_path / "cache" / "_SUCCESS").unlink()
-    assert fetch(4) == (False, [(4,)])
+    assert fetch("1") == (False, [(1,)])
+    assert fetch("2") == (True, [(1,)])
+    with pytest.raises(Exception, match="made-up outage"):
+        fetch("raise_error('made-up outage')", refresh=True)
+    assert fetch("2") == (True, [(1,)])
+    assert fetch("3", refresh=True) == (False, [(3,)])
+    max(tmp_path.glob("version=*/*.csv")).unlink()
+    assert fetch("4") == (False, [(4,)])
 
 
 def test_lines_are_parsed_strictly(frame):

@@ -14,7 +14,7 @@ COUNTS = "key string, n bigint"
 
 
 @pytest.fixture
-def counts(spark, tmp_path) -> UpsertTable:
+def counts(spark, tmp_path, no_success_markers) -> UpsertTable:
     return UpsertTable(spark, str(tmp_path), COUNTS, lambda df: df.groupBy("key").agg(F.sum("n").alias("n")), 3)
 
 
@@ -32,13 +32,27 @@ def test_upserts_survive_replays_and_compaction(counts, frame):
 def test_an_unfinished_upsert_is_invisible_and_can_be_repeated(counts, frame, tmp_path):
     counts.upsert(frame([("a", 1)], COUNTS), 0)
     counts.upsert(frame([("a", 10)], COUNTS), 1)
-    (tmp_path / "changes" / "version=1" / "_SUCCESS").unlink()
+    (tmp_path / "changes" / "version=1" / files.COMMIT_RECORD).unlink()
     assert rows(counts.read()) == [("a", 1)]
     counts.upsert(frame([("a", 10)], COUNTS), 1)
     assert rows(counts.read()) == [("a", 11)]
 
 
-def test_ledger_changes_a_parcel_only_for_a_strictly_later_transaction(spark, frame, tmp_path):
+def test_a_lost_file_is_an_error_and_not_fewer_rows(counts, frame, tmp_path):
+    counts.upsert(frame([("a", 1), ("b", 1)], COUNTS))
+    min(tmp_path.glob("changes/version=0/*.parquet")).unlink()
+    with pytest.raises(FileNotFoundError, match="has lost part-"):
+        counts.read()
+
+
+def test_intermediate_tables_are_removed_when_their_block_ends(spark):
+    with workspace.intermediates(spark) as store:
+        stored = store(spark.range(3))
+        assert rows(stored) == [(0,), (1,), (2,)]
+    assert not any(files.exists(spark, path) for path in stored.inputFiles())
+
+
+def test_ledger_changes_a_parcel_only_for_a_strictly_later_transaction(spark, frame, tmp_path, no_success_markers):
     deliveries = {
         5: [(1, 0.1, "2017-06-01"), (2, 0.1, "2017-06-01"), (3, NAN, ""), (None, 0.1, "2017-06-01")],
         9: [(1, 0.1, "2017-06-01"), (2, 0.2, "2017-06-01"), (2, 0.2, "2017-06-01")],
