@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from fenceline.functions.columns import column, constant_array, quoted
 
@@ -26,6 +27,19 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_in(df: DataFrame, limit: int) -> bool:
+    """Whether a table's rows take at most ``limit`` bytes in memory.
+
+    Compression makes Spark's estimate several times too low, so a table that it calls small is measured.
+    """
+    if estimated_bytes(df) > limit:
+        return False
+    fixed_width = (NumericType, BooleanType, DateType, TimestampType)
+    varying = (column(field.name).cast("string") for field in df.schema if not isinstance(field.dataType, fixed_width))
+    row_bytes = sum((F.zeroifnull(F.octet_length(each)) for each in varying), F.lit(8 * (len(df.columns) + 1)))
+    return (df.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
+
+
 def join_lookups(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Add the columns of each lookup by its key. A null or unmatched key gives nulls and keeps the row.
 
@@ -53,9 +67,9 @@ def join_many_to_one(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     number of its input partition, so that even identical rows spread, and a retried task salts as before.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    if estimated_bytes(table) <= settings.autoBroadcastJoinThreshold():
+    if fits_in(table, settings.autoBroadcastJoinThreshold()):
         return rows.join(F.broadcast(table), key)
-    rows = rows.where(column(key).isNotNull())
+    rows, table = rows.where(column(key).isNotNull()), table.hint("merge")
     # Equal keys hash alike only in one type.
     key_hash = F.xxhash64(column(key).try_cast(rows.schema[key].dataType.simpleString()))
     shares = _hot_key_shares(rows, key_hash)

@@ -67,7 +67,8 @@ class Homes:
         wanted = {*columns, *_STAGE_COLUMNS, *OUTLIER_COLUMNS}
         parcels = empty_text_to_null(read_parcels(spark, source_dir, LOOKUPS).where(is_single_family()))
         masked = nan_to_null(select_with_fill_mask(parcels, [name for name in parcels.columns if name in wanted]))
-        return cls(masked.join(latest_transactions(TRANSACTIONS.read(spark, source_dir)), "parcelid"))
+        # Both sides grow with the data, and Spark underrates a few dense columns of the wide, sparse roll.
+        return cls(masked.hint("merge").join(latest_transactions(TRANSACTIONS.read(spark, source_dir)), "parcelid"))
 
     @property
     def single_family(self) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from fenceline.operators import joins
 from fenceline.operators.joins import join_lookups, join_many_to_one, side_by_side
 from fenceline.operators.ordering import first_rows, latest_per_key, with_ordinal, with_place
+from fenceline.sources.workspace import materialize
 from tests.support import largest_partition_share, physical_plan, rows
 
 
@@ -26,6 +27,14 @@ def test_a_large_lookup_is_not_broadcast(spark, no_broadcasts):
     assert "Broadcast" not in physical_plan(decoded)
 
 
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1 << 20)
+    zips = materialize(spark.range(120_000).selectExpr("id", "id % 400 AS zip"))
+    assert joins.estimated_bytes(zips) < 1 << 20
+    assert "Broadcast" not in physical_plan(join_many_to_one(spark.range(9), zips, "id"))
+    assert "Broadcast" in physical_plan(join_many_to_one(spark.range(9), zips.where("id < 9000"), "id"))
+
+
 def test_copies_of_one_row_are_spread_over_the_join(spark, fixed_partitions):
     many = spark.range(60_000, numPartitions=32).selectExpr("if(id % 2 = 0, 1, id) AS key")
     one = spark.range(50_000).selectExpr("int(id) AS key", "id * 2 AS twice")
