@@ -1,7 +1,8 @@
 """Streaming jobs on arriving transactions.
 
 No row is ever too late to count, so there is no watermark. Each batch is reduced to one row per key and
-merged into a stored table under the batch's number, which makes a repeated batch harmless.
+merged into a stored table under the batch's number, which makes a repeated batch harmless. The columns that a
+job needs of the property roll are kept in its output ``parcels``, in buckets, so that no batch shuffles the roll.
 """
 
 from dataclasses import asdict
@@ -21,9 +22,11 @@ from fenceline.operators.significance import significantly_above, t_tests_of_mom
 from fenceline.plans.extract import EXTRACT_COLUMNS, RECENCY, build_extract, read_parcels
 from fenceline.session import run_together
 from fenceline.sources import files
+from fenceline.sources.bucketed import BucketedCopy
 from fenceline.sources.outputs import OutputFolder
 from fenceline.sources.tables import LAND_USE, TRANSACTIONS, ddl_of
 from fenceline.sources.versioned import VERSION, UpsertTable, Versions
+from fenceline.sources.workspace import intermediates
 from fenceline.streaming.runner import FILES_PER_BATCH, append_batches, apply_batches
 
 _PARCEL_FEATURES = ("regionidzip", "tax_value", LAND_USE.label)
@@ -40,12 +43,16 @@ _MONTHLY_DDL = (
 )
 
 
+def _stored_parcels(parcels: DataFrame, output: OutputFolder) -> BucketedCopy:
+    return BucketedCopy(parcels, "parcelid", output.path("parcels"))
+
+
 def stream_latest_snapshot(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each sold parcel's latest transaction and main features current in the table ``snapshot``."""
     output = OutputFolder(spark, output_dir)
-    parcels = read_parcels(spark, source_dir, [LAND_USE]).select("parcelid", *_PARCEL_FEATURES)
+    parcels = _stored_parcels(read_parcels(spark, source_dir, [LAND_USE]).select("parcelid", *_PARCEL_FEATURES), output)
 
     def keep_latest(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, "parcelid", [*RECENCY, VERSION]).drop(VERSION)
@@ -53,7 +60,7 @@ def stream_latest_snapshot(
     snapshot = UpsertTable(spark, output.path("snapshot"), ddl_of(_SNAPSHOT_COLUMNS), keep_latest)
 
     def upsert(batch: DataFrame, number: int) -> None:
-        snapshot.upsert(build_extract(parcels, batch).select(*_SNAPSHOT_COLUMNS), number)
+        snapshot.upsert(build_extract(parcels.rows, batch).select(*_SNAPSHOT_COLUMNS), number)
 
     apply_batches(TRANSACTIONS.stream(spark, source_dir, files_per_batch), output, upsert)
     return snapshot.read()
@@ -68,13 +75,16 @@ def stream_zip_error_alerts(
     """
     output = OutputFolder(spark, output_dir)
     zips = drop_missing(read_parcels(spark, source_dir), "regionidzip").select("parcelid", "regionidzip")
+    parcels = _stored_parcels(zips, output)
     ddl = ddl_of({"regionidzip": "bigint", **MOMENT_COLUMNS})
     moments = UpsertTable(spark, output.path("moments"), ddl, lambda parts: merge_moments(parts, "regionidzip"))
     alerts = Versions(spark, output.path("alerts"), _ALERTS_DDL)
 
     def update(batch: DataFrame, number: int) -> None:
-        errors = join_many_to_one(drop_missing(batch, "logerror").select("parcelid", "logerror"), zips, "parcelid")
-        moments.upsert(group_moments(errors, "logerror", ["regionidzip"]), number)
+        errors = drop_missing(batch, "logerror").select("parcelid", "logerror")
+        with intermediates(spark) as store:
+            placed = join_many_to_one(errors, store(parcels.rows_for(errors)), "parcelid")
+            moments.upsert(group_moments(placed, "logerror", ["regionidzip"]), number)
         tested = t_tests_of_moments(moments.read(), "regionidzip").withColumnRenamed("mean", "mean_logerror")
         alerts.write(number, tested.withColumn("alert", significantly_above()))
 
@@ -111,17 +121,18 @@ def stream_monthly_county_error(
     """
     output = OutputFolder(spark, output_dir)
     county = county_name(F.col("fips"), UNKNOWN_COUNTY).alias("county")
-    counties = read_parcels(spark, source_dir).select("parcelid", county)
+    parcels = _stored_parcels(read_parcels(spark, source_dir).select("parcelid", county), output)
     sums = UpsertTable(spark, output.path("sums"), ddl_of(_MONTH_KEY | _MONTH_SUMS), _sum_by_month)
     monthly = Versions(spark, output.path("monthly"), _MONTHLY_DDL)
     undated = Versions(spark, output.path("undated"), TRANSACTIONS.ddl)
 
     def update(batch: DataFrame, number: int) -> None:
-        run_together(
-            spark,
-            lambda: sums.upsert(_monthly_sums(batch, counties), number),
-            lambda: undated.write(number, batch.where(calendar_day(F.col("transactiondate")).isNull())),
-        )
+        with intermediates(spark) as store:
+            run_together(
+                spark,
+                lambda: sums.upsert(_monthly_sums(batch, store(parcels.rows_for(batch))), number),
+                lambda: undated.write(number, batch.where(calendar_day(F.col("transactiondate")).isNull())),
+            )
         means = sums.read().selectExpr(
             *_MONTH_KEY,
             "transactions",

@@ -1,5 +1,6 @@
 """The streaming jobs give the same result however rows arrive and wherever a run is stopped."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,12 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from fenceline import streaming
 from fenceline.plans.customer_exports_sql import CUSTOMER_CSV_REJECTS
+from fenceline.plans.extract import build_extract
 from fenceline.plans.shared_sql import SALE_DATE
+from fenceline.sources.bucketed import BucketedCopy
 from fenceline.sources.tables import CUSTOMER_LINES, CUSTOMERS, TRANSACTIONS, Table
 from fenceline.sources.versioned import Versions
 from fenceline.streaming import customers_sql, transactions_sql
 from tests.odd_tables import odd_tables
-from tests.support import ALL_TABLES, assert_matches_sql, assert_rows, rows, write_rows
+from tests.support import ALL_TABLES, assert_matches_sql, assert_rows, physical_plan, rows, write_rows
 
 
 class Feed:
@@ -45,13 +48,13 @@ class Feed:
         return job(spark, self.sources, self.output, files_per_batch=1)
 
 
-def test_latest_snapshot(spark, tmp_path):
+def test_latest_snapshot(spark, tmp_path, no_success_markers):
     feed = Feed(tmp_path, TRANSACTIONS)
     snapshot = feed.run_with_restart(spark, streaming.stream_latest_snapshot)
     assert_matches_sql(snapshot, feed.sources, transactions_sql.STREAM_LATEST_SNAPSHOT)
 
 
-def test_monthly_errors_and_undated_rows(spark, tmp_path, no_broadcasts):
+def test_monthly_errors_and_undated_rows(spark, tmp_path, no_broadcasts, no_success_markers):
     feed = Feed(tmp_path, TRANSACTIONS)
     monthly = feed.run_with_restart(spark, streaming.stream_monthly_county_error)
     assert_matches_sql(monthly, feed.sources, transactions_sql.STREAM_MONTHLY_COUNTY_ERROR)
@@ -78,7 +81,7 @@ def test_zip_alerts_recover_from_a_stop_between_merging_and_publishing(spark, tm
     assert rows(spark.read.parquet(f"{feed.output}/alerts").select("version").distinct()) == [(0,), (1,), (2,)]
 
 
-def test_customer_upsert_quarantines_each_broken_line_once(spark, tmp_path):
+def test_customer_upsert_quarantines_each_broken_line_once(spark, tmp_path, no_success_markers):
     feed = Feed(tmp_path, CUSTOMER_LINES)
     customers = feed.run_with_restart(spark, streaming.stream_customer_csv_upsert)
     assert_matches_sql(customers, feed.sources, customers_sql.STREAM_CUSTOMER_CSV_UPSERT)
@@ -106,3 +109,21 @@ def test_segments_stay_as_first_fitted(spark, tmp_path, odd_sources):
     feed.deliver(0, 2)
     resumed = streaming.stream_assign_segments(spark, feed.sources, feed.output, files_per_batch=1)
     assert_rows(resumed, rows(streaming.stream_assign_segments(spark, odd_sources)))
+
+
+def test_a_batch_is_shuffled_and_the_stored_parcels_are_not(spark, frame, tmp_path, no_broadcasts):
+    def copy_of(label: str | None) -> BucketedCopy:
+        if label:
+            roll = spark.range(100).selectExpr("id AS parcelid", f"'{label}' AS storydesc")
+            roll.write.parquet(str(tmp_path / "the roll"), mode="overwrite")
+        return BucketedCopy(spark.read.parquet(str(tmp_path / "the roll")), "parcelid", str(tmp_path / "copies"))
+
+    batch, parcels = frame([(7, 0.1, "2017-01-01")] * 50 + [(None, None, None)], TRANSACTIONS.ddl), copy_of("old")
+    for joined in (parcels.rows_for(batch), build_extract(parcels.rows, batch)):
+        plan = physical_plan(joined)
+        assert "Bucketed: true" in plan
+        assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+        assert rows(joined.select("parcelid", "storydesc")) == [(7, "old")]
+    assert sorted(copy_of(None).rows.inputFiles()) == sorted(parcels.rows.inputFiles())
+    assert rows(copy_of("new").rows_for(batch)) == [(7, "new")]
+    assert spark.catalog.listTables() == []
