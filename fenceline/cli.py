@@ -17,6 +17,7 @@ _JOB_OPTIONS = {
     "refresh": {"action": "store_true", "help": "rebuild the cache even if it is complete"},
     "seed": {"type": int, "help": "seed of the random choice"},
     "files_per_batch": {"type": int, "help": "number of source files in one batch of the stream"},
+    "preparation_file": {"help": "preparation.json of an earlier run of prepare_customers"},
 }
 
 

@@ -1,48 +1,82 @@
-"""Categories as 0/1 indicator columns."""
+"""Categories as 0/1 indicators.
 
+A category is data, and may be any text. So expressions know it only by its position in a constant array, and
+it becomes part of a column name in the very last step.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from fenceline.functions.columns import column, quoted
+from fenceline.functions.columns import column, constant_array, quoted
 from fenceline.functions.missing import drop_missing
 
-# Each category becomes a column. Beyond this many, fitting fails instead of leaving some out.
-MAX_CATEGORIES = 10_000
-
 
 @dataclass(frozen=True)
 class Indicators:
-    """The name of the indicator column for each encoded category of a ``source`` column."""
+    """The name of the indicator column for each encoded category of a ``source`` column, and any ``omitted`` one."""
 
     source: str
     column_names: dict[str, str]
+    omitted: list[str]
+
+    def transform(self, df: DataFrame, levels: Sequence[tuple[float, float] | None] | None = None) -> DataFrame:
+        """Replace the source column by the indicators. Missing and unseen values give only zeros.
+
+        ``levels`` has for each indicator two doubles that stand for 0 and 1, or None for nulls throughout.
+        """
+
+        def indicator(position: int) -> str:
+            if levels is None:
+                return f"int(_position = {position})"
+            if levels[position] is None:
+                return "double(NULL)"
+            absent, present = levels[position]
+            return f"if(_position = {position}, {present!r}D, {absent!r}D)"
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Replace the source column by the indicators. Missing and unseen values give only zeros."""
-        value = column(self.source)
-        indicators = (value.eqNullSafe(each).cast("int").alias(name) for each, name in self.column_names.items())
-        return df.select(*(quoted(name) for name in df.columns if name != self.source), *indicators)
+        others = [name for name in df.columns if name != self.source]
+        placed = df.select(*map(quoted, others), self._position_among(self.column_names).alias("_position"))
+        indicators = (f"{indicator(position)} AS _{position}" for position in range(len(self.column_names)))
+        return placed.selectExpr(*map(quoted, others), *indicators).toDF(*others, *self.column_names.values())
+
+    def stack(self, df: DataFrame) -> DataFrame:
+        """One row per row and encoded ``category``, with its ``position`` and ``indicator``, in a plan of fixed size."""
+        categories = F.posexplode(constant_array(self.column_names, "string")).alias("position", "category")
+        indicator = column(self.source).cast("string").eqNullSafe(F.col("category")).cast("int")
+        return df.select("*", categories).withColumn("indicator", indicator).drop(self.source)
+
+    def is_unseen(self) -> Column:
+        """Whether a row has a value that is none of the categories, the omitted one included."""
+        return column(self.source).isNotNull() & (self._position_among([*self.omitted, *self.column_names]) < 0)
+
+    def _position_among(self, categories: Sequence[str]) -> Column:
+        found = F.array_position(constant_array(categories, "string"), column(self.source).cast("string"))
+        return F.coalesce(found, F.lit(0)) - 1
 
 
 def fit_indicators(df: DataFrame, source: str, drop_first: bool = True) -> Indicators:
-    """Find the categories of a column, in ascending order and by default without the first.
+    """Find all categories of a column, in ascending order and by default without the first.
 
     An indicator is called ``<source>=<category>``. Spark ignores case in column names, so a name that is
     taken in any case gets a suffix: ``gender=Male`` is followed by ``gender=male~2``.
     """
-    distinct = drop_missing(df, source).select(quoted(source)).distinct()
-    categories = [row[0] for row in distinct.orderBy(quoted(source)).limit(MAX_CATEGORIES + 1).collect()]
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"{source} has more than {MAX_CATEGORIES} categories, too many for a column each.")
+    distinct = drop_missing(df, source).select(column(source).alias("value")).distinct()
+    categories = [text for _, text in sorted(distinct.selectExpr("value", "string(value)").collect())]
 
-    taken = {name.casefold() for name in df.columns}
+    taken = {_caseless(name) for name in df.columns}
     column_names = {}
-    for category in categories[1:] if drop_first else categories:
+    for category in categories[drop_first:]:
         name, copies = f"{source}={category}", 1
-        while name.casefold() in taken:
+        while _caseless(name) in taken:
             copies += 1
             name = f"{source}={category}~{copies}"
-        taken.add(name.casefold())
+        taken.add(_caseless(name))
         column_names[category] = name
-    return Indicators(source, column_names)
+    return Indicators(source, column_names, categories[:drop_first])
+
+
+def _caseless(name: str) -> str:
+    """The same for any two names that Spark takes as one, which include those with a dotless or a dotted I."""
+    return name.upper().casefold().replace("\N{COMBINING DOT ABOVE}", "")

@@ -1,11 +1,15 @@
 """Jobs on the lines of the customers' CSV exports."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.operators.joins import side_by_side
 from fenceline.operators.ordering import latest_per_key
-from fenceline.plans.customers import KEY
+from fenceline.operators.outliers import within
+from fenceline.plans.customers import KEY, PREPARATION, Preparation, fit_preparation
+from fenceline.sources import files
 from fenceline.sources.csv_lines import broken_lines, good_lines, infer_types
 from fenceline.sources.outputs import OutputFolder
 from fenceline.sources.tables import CUSTOMER_LINES, CUSTOMERS
@@ -53,3 +57,28 @@ def attach_customer_sources(spark: SparkSession, source_dir: str) -> DataFrame:
         *(f"csv_{name}" for name in values),
         F.expr(agree).alias("agree"),
     )
+
+
+def apply_stored_preparation(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, preparation_file: str | None = None
+) -> DataFrame:
+    """Encode and scale every exported customer by a stored preparation, without learning anything from them.
+
+    ``preparation_file`` is one that ``prepare_customers`` wrote. Without it, a preparation is first learned from
+    the customer table and stored as ``preparation.json``. Returns one row per line and feature, which also tells
+    whether the gender is new and whether the measures are inside the fences; no line is left out. Writes
+    ``lines``, with the feature columns of the training set.
+    """
+    output = OutputFolder(spark, output_dir)
+    if preparation_file is None:
+        preparation_file = output.save(PREPARATION, asdict(fit_preparation(CUSTOMERS.read(spark, source_dir))))
+    preparation = Preparation.from_json(files.read_json(spark, preparation_file))
+
+    lines = accepted_lines(CUSTOMER_LINES.read(spark, source_dir))
+    output.write("lines", preparation.columns(lines))
+    flags = {
+        "unseen_gender": preparation.genders.is_unseen(),
+        "inside_fences": F.coalesce(within(preparation.fences), F.lit(False)),
+    }
+    cells = preparation.cells(lines.withColumns(flags), ["line_id", KEY, *flags])
+    return cells.select("line_id", "feature", KEY, "scaled", *flags)

@@ -2,6 +2,7 @@
 
 from fenceline.plans import shared_sql as sql
 from fenceline.plans.customers import MEASURES
+from fenceline.plans.customers_sql import WITH_PREPARATION
 
 _HEADER = ["customer_id", "gender", *MEASURES]
 _RECORD = ",".join(['("(?:[^"]|"")*"|[^,"]*)'] * len(_HEADER))
@@ -48,3 +49,22 @@ SELECT customer_id, kept.customer_id NOT NULL AS in_database, exported.customer_
        {", ".join(f"exported.{name} AS csv_{name}" for name in _HEADER[1:])},
        {" AND ".join(f"kept.{name} IS NOT DISTINCT FROM exported.{name}" for name in _HEADER)} AS agree
 FROM mall_customers kept FULL JOIN ({LAST_EXPORTED_LINES}) exported USING (customer_id)"""
+
+_INSIDE_FENCES = " AND ".join(
+    f"""{name} > (SELECT lower_fence FROM (SELECT {sql.fences(name)} FROM left{step}))
+        AND {name} < (SELECT upper_fence FROM (SELECT {sql.fences(name)} FROM left{step}))"""
+    for step, name in enumerate(MEASURES)
+)
+
+APPLY_STORED_PREPARATION = f"""{WITH_PREPARATION},
+lines AS MATERIALIZED (
+    SELECT *, coalesce({_INSIDE_FENCES}, false) AS inside_fences,
+           gender NOT NULL AND gender NOT IN (SELECT gender FROM left3 WHERE gender NOT NULL) AS unseen_gender
+    FROM ({LOAD_CUSTOMER_CSV})
+), cells AS (
+    SELECT lines.*, unnest({list(MEASURES)}) AS feature, unnest([{", ".join(MEASURES)}]) AS x FROM lines
+    UNION ALL
+    SELECT lines.*, 'gender=' || category, (gender IS NOT DISTINCT FROM category)::INT FROM lines, categories
+)
+SELECT line_id, feature, customer_id, (x - low) / if(low = high, 1, high - low) AS scaled, unseen_gender, inside_fences
+FROM cells LEFT JOIN ranges USING (feature)"""

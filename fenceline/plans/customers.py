@@ -1,8 +1,11 @@
 """Jobs that load, profile, trim and prepare the customer table."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fenceline.operators.encoding import Indicators, fit_indicators
 from fenceline.operators.ordering import first_rows
@@ -13,6 +16,7 @@ from fenceline.operators.scaling import Scaler, fit_scaler
 from fenceline.operators.sparsity import missing_by_row
 from fenceline.operators.splitting import TRAIN, Split, fit_split, rows_of
 from fenceline.session import run_together
+from fenceline.sources.csv import read_csv
 from fenceline.sources.database import Database
 from fenceline.sources.outputs import OutputFolder
 from fenceline.sources.tables import CUSTOMERS
@@ -24,6 +28,9 @@ CUSTOMER_TABLE = "customers"
 KEY = "customer_id"
 MEASURES = ("age", "annual_income", "spending_score")
 
+# The output that holds what preparing the customers has learned.
+PREPARATION = "preparation"
+
 
 def query_customers(spark: SparkSession, database: Database | None = None) -> DataFrame:
     """Read the whole customer table from the database that the settings name, in ranges of its key."""
@@ -31,6 +38,16 @@ def query_customers(spark: SparkSession, database: Database | None = None) -> Da
     return database.read_table(spark, CUSTOMER_TABLE, KEY)
 
 
+def read_customer_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read customer CSV files that come without a schema, key first.
+
+    The types are inferred from the values. Where those cannot tell, as in an empty column or one of genders
+    that all look like numbers, a column takes its type in the customer table.
+    """
+    customers = read_csv(spark, folder, key=KEY, empty_type="bigint")
+    return customers.withColumn("gender", F.col("gender").cast("string"))
+
+
 def summarize_customers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the customers: one row per column but the key, with its type, missing values and statistics.
 
@@ -67,28 +84,56 @@ def trim_customer_outliers_at_once(spark: SparkSession, source_dir: str) -> Data
 
 @dataclass(frozen=True)
 class Preparation:
-    """All that is learned from a customer table in order to make model input of it."""
+    """All that is learned from a customer table in order to make model input of it.
+
+    An indicator ranges over 0 and 1 or is constant, so scaling it only takes away its least training value.
+    That is 1 for the ``sole_gender``, which all training customers have, and 0 for any other.
+    """
 
     fences: list[Fences]
     genders: Indicators
     split: Split
     scaler: Scaler
-
-    def transform(self, customers: DataFrame) -> DataFrame:
-        """The customers inside the fences, each with their set and with a scaled column per feature."""
-        trimmed = customers.where(within(self.fences))
-        return self.scaler.transform(self.split.transform(self.genders.transform(trimmed)))
+    sole_gender: str | None
+
+    @classmethod
+    def from_json(cls, content: dict[str, Any]) -> "Preparation":
+        return cls(
+            [Fences(**each) for each in content["fences"]],
+            Indicators(**content["genders"]),
+            Split(**content["split"]),
+            Scaler(**content["scaler"]),
+            content["sole_gender"],
+        )
+
+    def select(self, customers: DataFrame) -> DataFrame:
+        """The customers inside the fences, each with their set."""
+        return self.split.transform(customers.where(within(self.fences)))
+
+    def columns(self, customers: DataFrame) -> DataFrame:
+        """The customers with a scaled column per feature."""
+        levels = [(-1.0, 0.0) if each == self.sole_gender else (0.0, 1.0) for each in self.genders.column_names]
+        levels = levels if self.split.sizes[TRAIN] else [None] * len(levels)
+        return self.genders.transform(self.scaler.transform(customers), levels)
+
+    def cells(self, customers: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """One row per customer and ``feature``, with its ``scaled`` value and the columns to ``keep``."""
+        names = {name: name for name in MEASURES}
+        measures = melt(self.scaler.transform(customers), keep, names, "feature", "scaled", "double")
+        least = F.col("category").eqNullSafe(self.sole_gender) if self.split.sizes[TRAIN] else F.lit(None)
+        feature, scaled = F.concat(F.lit("gender="), "category"), F.col("indicator") - least.cast("double")
+        return measures.union(self.genders.stack(customers).select(*keep, feature, scaled))
 
 
 def fit_preparation(customers: DataFrame) -> Preparation:
     """Learn the fences, the genders and the split from all customers, and the ranges from the training set."""
-    fences = fit_fences_in_turn(customers, MEASURES)
+    spark, fences = customers.sparkSession, fit_fences_in_turn(customers, MEASURES)
     trimmed = customers.where(within(fences))
-    genders, split = run_together(
-        customers.sparkSession, lambda: fit_indicators(trimmed, "gender"), lambda: fit_split(trimmed, KEY)
-    )
-    train = rows_of(split.transform(genders.transform(trimmed)), TRAIN)
-    return Preparation(fences, genders, split, fit_scaler(train, [*MEASURES, *genders.column_names.values()]))
+    genders, split = run_together(spark, lambda: fit_indicators(trimmed, "gender"), lambda: fit_split(trimmed, KEY))
+    train = rows_of(split.transform(trimmed), TRAIN)
+    sole = train.selectExpr("if(count(gender) = count(*) AND min(gender) = max(gender), min(gender), NULL)")
+    scaler, [[sole_gender]] = run_together(spark, lambda: fit_scaler(train, MEASURES), sole.collect)
+    return Preparation(fences, genders, split, scaler, sole_gender)
 
 
 def prepare_customers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,11 +145,8 @@ def prepare_customers(spark: SparkSession, source_dir: str, output_dir: str | No
     output = OutputFolder(spark, output_dir)
     customers = CUSTOMERS.read(spark, source_dir)
     preparation, rows_before = run_together(spark, lambda: fit_preparation(customers), customers.count)
-    prepared = output.write("customers", preparation.transform(customers), partition_by="split")
-    output.save("preparation", asdict(preparation))
+    selected = preparation.select(customers)
+    output.write("customers", preparation.columns(selected), partition_by="split")
+    output.save(PREPARATION, asdict(preparation))
     output.report("row_counts", {"with_outliers": rows_before, "without_outliers": preparation.split.total})
-
-    features = {name: name for name in MEASURES}
-    features |= {f"gender={gender}": name for gender, name in preparation.genders.column_names.items()}
-    cells = melt(prepared, [KEY, "split"], features, "feature", "scaled", "double")
-    return cells.select(KEY, "feature", "split", "scaled")
+    return preparation.cells(selected, [KEY, "split"]).select(KEY, "feature", "split", "scaled")

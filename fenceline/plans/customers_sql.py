@@ -29,7 +29,7 @@ TRIM_CUSTOMER_OUTLIERS_AT_ONCE = " INTERSECT ".join(
     for name in MEASURES
 )
 
-PREPARE_CUSTOMERS = f"""{_WITH_STEPS},
+WITH_PREPARATION = f"""{_WITH_STEPS},
 labelled AS MATERIALIZED (SELECT *, {sql.three_way_split("customer_id")} AS split FROM left3),
 categories AS (SELECT DISTINCT gender AS category FROM left3 WHERE gender > (SELECT min(gender) FROM left3)),
 features AS (
@@ -38,6 +38,8 @@ features AS (
     SELECT customer_id, split, 'gender=' || category, (gender IS NOT DISTINCT FROM category)::INT
     FROM labelled, categories
 ),
-ranges AS (SELECT feature, min(x) AS low, max(x) AS high FROM features WHERE split = 'train' GROUP BY feature)
+ranges AS (SELECT feature, min(x) AS low, max(x) AS high FROM features WHERE split = 'train' GROUP BY feature)"""
+
+PREPARE_CUSTOMERS = f"""{WITH_PREPARATION}
 SELECT customer_id, feature, split, (x - low) / if(low = high, 1, high - low) AS scaled
 FROM features LEFT JOIN ranges USING (feature)"""

@@ -32,9 +32,11 @@ class OutputFolder:
         stored = self.spark.read.schema(df.schema).parquet(self.path(name))
         return stored.select(*map(quoted, df.columns)) if partition_by else stored
 
-    def save(self, name: str, content: Any) -> None:
-        """Store something small, such as a fitted model, as ``<name>.json``."""
-        files.write_json(self.spark, self.path(f"{name}.json"), content)
+    def save(self, name: str, content: Any) -> str:
+        """Store something small, such as a fitted model, as ``<name>.json``, and return that file's path."""
+        path = self.path(f"{name}.json")
+        files.write_json(self.spark, path, content)
+        return path
 
     def report(self, name: str, figures: dict[str, Any]) -> None:
         """Save a few figures and log them."""

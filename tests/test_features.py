@@ -3,7 +3,7 @@ from hashlib import md5
 
 import pytest
 
-from fenceline.operators import encoding, splitting
+from fenceline.operators import splitting
 from fenceline.operators.encoding import fit_indicators
 from fenceline.operators.scaling import fit_scaler
 from fenceline.operators.splitting import fit_split, split_rows
@@ -49,9 +49,12 @@ def test_indicators_leave_out_the_first_category_and_keep_cases_apart(frame):
     assert rows(encoded) == [(0, 1, 0), (1, 0, 0), (2, 0, 0), (3, 0, 1), (4, 0, 0)]
 
 
-def test_too_many_categories_fail_instead_of_being_cut(spark):
-    with pytest.raises(ValueError, match="categories"):
-        fit_indicators(spark.range(encoding.MAX_CATEGORIES + 1), "id")
+def test_numeric_categories_keep_their_order_and_stack_without_a_column_each(frame):
+    df = frame([(0, 10), (1, 9), (2, 100), (3, None)], "id int, floor int")
+    indicators = fit_indicators(df, "floor")
+    assert (indicators.omitted, list(indicators.column_names)) == (["9"], ["10", "100"])
+    assert rows(indicators.stack(df).where("indicator = 1")) == [(0, 0, "10", 1), (2, 1, "100", 1)]
+    assert indicators.stack(df).count() == 8
 
 
 def test_scaling_learns_from_one_table_and_clips_nothing(frame):
