@@ -37,7 +37,7 @@ def constant_array(items: Iterable, element_type: str) -> Column:
 
 
 def combined_sql(operator: str, terms: Sequence[str]) -> str:
-    """Join integer terms with ``+`` or ``|`` as a balanced tree, which stays shallow on wide tables."""
+    """Join terms with ``+``, ``|`` or ``OR`` as a balanced tree, which stays shallow on wide tables."""
     if len(terms) <= 1:
         return terms[0] if terms else "0"
     middle = len(terms) // 2

@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.functions.columns import column, quoted
+from fenceline.functions.columns import column, numeric_columns, quoted
 from fenceline.functions.missing import drop_missing, number
 from fenceline.operators.joins import join_many_to_one
 from fenceline.operators.quantiles import exact_distributions
@@ -98,8 +98,14 @@ def fit_fences_in_turn(df: DataFrame, columns: Sequence[str], reach: float = REA
     return fences
 
 
-def trim_outliers(df: DataFrame, columns: Sequence[str], reach: float = REACH) -> DataFrame:
-    """Keep the rows strictly inside the fences of each column in turn. Missing values go."""
+def trim_outliers(
+    df: DataFrame, columns: Sequence[str] | None = None, reach: float = REACH, key: str | None = None
+) -> DataFrame:
+    """Keep the rows strictly inside the fences of each column in turn. Missing values go.
+
+    By default the columns are all numeric ones but the ``key``, in table order.
+    """
+    columns = numeric_columns(df, exclude=[key]) if columns is None else columns
     return df.where(within(fit_fences_in_turn(df, columns, reach)))
 
 
@@ -127,6 +133,22 @@ def outliers_in_turn(df: DataFrame, fences: Sequence[Fences], key: str) -> DataF
     return removed.where("finding.side IS NOT NULL").select(quoted(key), "finding.*")
 
 
+def trimming_outcomes(df: DataFrame, fences: Sequence[Fences], key: str) -> DataFrame:
+    """For each row, whether trimming in turn has ``kept`` it, or else the column it is ``removed_by`` and why.
+
+    The ``reason`` is ``missing``, or ``lower`` or ``upper`` for a value on or beyond that fence.
+    """
+
+    def removal(each: Fences) -> Column:
+        value = number(each.column_name)
+        reason = F.when(value.isNull(), "missing").when(value <= _double(each.lower), "lower").otherwise("upper")
+        return F.struct(F.lit(each.column_name), reason)
+
+    removals = F.array(*map(removal, fences)).cast("array<struct<removed_by: string, reason: string>>")
+    judged = df.select(quoted(key), F.get(removals, _first_failed(fences)).alias("removal"))
+    return judged.selectExpr(quoted(key), "removal IS NULL AS kept", "removal.*")
+
+
 def trimming_steps(df: DataFrame, fences: Sequence[Fences]) -> DataFrame:
     """One row per ``step`` of trimming in turn, with its fences and the rows before and after it."""
     steps = (

@@ -9,7 +9,7 @@ from fenceline.functions.columns import numeric_columns, quoted
 from fenceline.functions.missing import drop_missing
 from fenceline.operators.quantiles import exact_distributions
 from fenceline.operators.reshape import at_position
-from fenceline.operators.sparsity import filled_by_column, rows_missing
+from fenceline.operators.sparsity import ColumnDensity, filled_by_column, rows_missing
 from fenceline.sources.workspace import small_frame
 
 STATISTICS = ("mean", "std", "minimum", "q1", "median", "q3", "maximum")
@@ -20,10 +20,13 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
 
 
-def column_info(df: DataFrame) -> DataFrame:
-    """One row per column with its place, type and number of values, and the shape of the table."""
+def column_info(df: DataFrame, density: ColumnDensity | None = None) -> DataFrame:
+    """One row per column with its place, type and number of values, and the shape of the table.
+
+    A ``density`` that has been counted already spares the scan.
+    """
     numeric = numeric_columns(df)
-    return filled_by_column(df).select(
+    return (density.table(df.sparkSession) if density else filled_by_column(df)).select(
         "column_name",
         (F.col("position") + 1).alias("ordinal"),
         at_position([data_type for _, data_type in df.dtypes]).alias("data_type"),
@@ -43,9 +46,9 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     return small_frame(df.sparkSession, rows, f"column_name string, n bigint, {statistics}")
 
 
-def summarize(df: DataFrame) -> DataFrame:
+def summarize(df: DataFrame, density: ColumnDensity | None = None) -> DataFrame:
     """:func:`column_info` with the missing rows and, for numeric columns, the statistics of :func:`describe`."""
-    info = column_info(df).select("*", *rows_missing("non_missing"))
+    info = column_info(df, density).select("*", *rows_missing("non_missing"))
     one_row_per_column = describe(df).drop("n")
     return info.join(F.broadcast(one_row_per_column), "column_name", "left")
 

@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fenceline.functions.columns import combined_sql, quoted
 from fenceline.operators.reshape import stack_numbers
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -134,9 +135,17 @@ def _values_inside(df: DataFrame, buckets: set[_Bucket], resolution: int) -> tup
     owners = {bucket: bucket.number * len(columns) + columns.index(bucket.column) for bucket in buckets}
     owner = f"{_bucket_sql(resolution)} * {len(columns)} + position AS owner"
     listed = ", ".join(f"{each}L" for each in owners.values())
+    # Unlike the logarithm that names the owner, a condition on the bare column reaches the scan.
+    if len(columns) == 1:
+        df = df.where(combined_sql("OR", [_bounds_sql(bucket) for bucket in sorted(buckets)]))
     return stack_numbers(df, columns).selectExpr(owner, "value").where(f"owner IN ({listed})"), owners
 
 
+def _bounds_sql(bucket: _Bucket) -> str:
+    name = quoted(bucket.column)
+    return f"{name} >= double('{bucket.low!r}') AND {name} <= double('{bucket.high!r}')"
+
+
 def _sort_and_pick(inside: DataFrame, places: Iterable[tuple[int, int]]) -> dict[tuple[int, int], float]:
     """One pass: the value at each place, given as an owner and a zero-based offset among its sorted values."""
     numbered = inside.selectExpr("*", "row_number() OVER (PARTITION BY owner ORDER BY value) - 1 AS offset")

@@ -69,8 +69,14 @@ def t_test(df: DataFrame, value: str, expected: float = 0.0, alpha: float = ALPH
 def t_tests_of_moments(groups: DataFrame, by: str) -> DataFrame:
     """:func:`group_t_tests` for a stored table with the moments of each group."""
     overall_mean = groups.agg(*moments.pooled_aggregates()).select(moments.mean()).scalar()
-    tested = _with_t_and_p(groups.withColumn("overall_mean", overall_mean), F.col("overall_mean"))
-    return tested.select(quoted(by), "n", moments.mean().alias("mean"), "overall_mean", "t", "p")
+    tested = t_tests_against(groups.withColumn("overall_mean", overall_mean), "overall_mean")
+    return tested.select(quoted(by), "n", "mean", "overall_mean", "t", "p")
+
+
+def t_tests_against(groups: DataFrame, expected: str) -> DataFrame:
+    """Turn rows of moments into ``n``, ``mean``, ``t`` and ``p``, each tested against its own ``expected`` column."""
+    tested = _with_t_and_p(groups, column(expected)).withColumn("mean", moments.mean())
+    return tested.drop(*moments.MOMENT_COLUMNS.keys() - {"n"})
 
 
 def group_t_tests(df: DataFrame, value: str, by: str) -> DataFrame:

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.functions.columns import combined_sql, constant_array, quoted
 from fenceline.functions.missing import filled_sql
 from fenceline.operators.reshape import at_position
+from fenceline.sources.workspace import small_frame
 
 # The share of the rows that a column must fill, and of the kept columns that a row must fill.
 COLUMN_SHARE = 0.5
@@ -133,6 +134,11 @@ class ColumnDensity:
     def kept(self) -> list[str]:
         return [name for name, count in self.filled.items() if count >= self.needed]
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The counts as :func:`filled_by_column` gives them."""
+        rows = [(name, position, count, self.row_count) for position, (name, count) in enumerate(self.filled.items())]
+        return small_frame(spark, rows, "column_name string, position int, filled bigint, row_count bigint")
+
 
 def column_density(
     df: DataFrame, columns: Sequence[str] | None = None, share: float = COLUMN_SHARE

@@ -18,6 +18,7 @@ from fenceline.plans.cleaning import (
     trim_property_outliers_in_turn,
 )
 from fenceline.plans.customer_exports import (
+    apply_stored_preparation,
     attach_customer_sources,
     customer_csv_rejects,
     infer_csv_types,
@@ -40,6 +41,7 @@ from fenceline.plans.error_analysis import (
     anova_by_label,
     anova_county_error,
     approx_rank_correlations,
+    confirm_error_drivers,
     explore_error_drivers,
     levene_county_error,
     property_cluster_error,
@@ -64,6 +66,7 @@ from fenceline.plans.flowers import (
     kmeans_from_given_centres,
     minmax_scale_flowers,
     segment_flowers,
+    species_scatter_by_cluster,
 )
 from fenceline.plans.report import exploration_report
 from fenceline.plans.roll import (
@@ -99,12 +102,14 @@ from fenceline.plans.transactions import (
     transactions_in_date_order,
     ttest_error_bias,
 )
+from fenceline.plans.trimming import trim_all_numeric_columns
 
 __all__ = [
     "acquire_latest_snapshot",
     "anova_bedroom_error",
     "anova_by_label",
     "anova_county_error",
+    "apply_stored_preparation",
     "approx_distinct_counts",
     "approx_frequent_zoning",
     "approx_outlier_filter",
@@ -117,6 +122,7 @@ __all__ = [
     "choose_cluster_count",
     "clean_properties",
     "cleaning_funnel",
+    "confirm_error_drivers",
     "correlation_triangle",
     "csv_round_trip",
     "customer_cluster_density",
@@ -165,6 +171,7 @@ __all__ = [
     "sparse_column_report",
     "spearman_by_county",
     "spearman_error_value",
+    "species_scatter_by_cluster",
     "split_balance",
     "split_holdout",
     "split_properties",
@@ -172,6 +179,7 @@ __all__ = [
     "summarize_properties",
     "transaction_error_measures",
     "transactions_in_date_order",
+    "trim_all_numeric_columns",
     "trim_customer_outliers_at_once",
     "trim_property_outliers_in_turn",
     "ttest_error_bias",

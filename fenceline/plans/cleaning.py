@@ -1,6 +1,6 @@
 """Jobs that profile, clean, split and scale the homes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from fenceline.functions.codes import UNKNOWN_COUNTY, map_codes
 from fenceline.operators import moments
 from fenceline.operators.ordering import first_rows
 from fenceline.operators.outliers import fence_counts, fit_fences, fit_fences_in_turn, trimming_steps, within
-from fenceline.operators.profile import STATISTICS, count_values, describe, summarize, table_shape
+from fenceline.operators.profile import STATISTICS, count_values, describe, summarize
 from fenceline.operators.scaling import fit_scaler
 from fenceline.operators.sparsity import missing_by_row
 from fenceline.operators.splitting import TRAIN, rows_of
@@ -61,19 +61,20 @@ SCALED_FEATURES = (
 )
 
 
-def _report_summary(homes: Homes, output: OutputFolder) -> DataFrame:
-    """Write the shape, first rows and column summary of the uncleaned homes, and return the summary."""
-    rows = homes.single_family
+def _report_summary(homes: Homes, output: OutputFolder, *alongside: Callable[[], object]) -> DataFrame:
+    """Write the shape, first rows and column summary of the uncleaned homes while other steps run ``alongside``."""
+    rows, density = homes.single_family, homes.density
+    output.report("shape", {"row_count": density.row_count, "column_count": len(rows.columns)})
 
     def write_summary() -> DataFrame:
         counts = ["column_name", "ordinal", "data_type", "row_count", "non_missing AS non_null"]
-        return output.write("summary", summarize(rows).selectExpr(*counts, *STATISTICS))
+        return output.write("summary", summarize(rows, density).selectExpr(*counts, *STATISTICS))
 
     summary, *_ = run_together(
         rows.sparkSession,
         write_summary,
         lambda: output.write("first_rows", first_rows(rows, ["transactiondate", "parcelid"])),
-        lambda: output.report("shape", table_shape(rows).collect()[0].asDict()),
+        *alongside,
     )
     return summary
 
@@ -101,11 +102,7 @@ def clean_properties(
     """
     output = OutputFolder(spark, output_dir)
     homes = Homes.from_extract(acquire_latest_snapshot(spark, source_dir, cache_dir), outlier_columns)
-    run_together(
-        spark,
-        lambda: _report_summary(homes, output),
-        lambda: output.write("cleaned", homes.without_dropped_columns(homes.cleaned)),
-    )
+    _report_summary(homes, output, lambda: output.write("cleaned", homes.without_dropped_columns(homes.cleaned)))
     return homes.cleaned
 
 

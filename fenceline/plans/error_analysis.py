@@ -1,12 +1,13 @@
 """Jobs that test what the valuation error depends on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.functions.codes import census_tract
 from fenceline.functions.missing import drop_missing
+from fenceline.functions.valuation import error_measures
+from fenceline.operators import moments
 from fenceline.operators.correlation import estimate_rank_correlations, spearman
-from fenceline.operators.reshape import union_labelled
 from fenceline.operators.segments import fit_segments
 from fenceline.operators.significance import (
     anova,
@@ -15,7 +16,9 @@ from fenceline.operators.significance import (
     group_t_tests,
     levene,
     significantly_above,
+    t_tests_against,
 )
+from fenceline.operators.splitting import TEST, TRAIN, VALIDATE, rows_of
 from fenceline.plans.extract import LABELS, read_extract
 from fenceline.plans.homes import Homes
 from fenceline.session import run_together
@@ -65,22 +68,55 @@ def bedroom_test(homes: Homes) -> DataFrame:
     return anova(homes.zipped.where(F.col("bedrooms").isin(*BEDROOM_COUNTS)), "logerror", "bedrooms")
 
 
+class _AreaTests:
+    """Each zip and census tract of some homes, tested against the mean error of its ``split`` and ``area_kind``.
+
+    The homes are scanned once. Those without a usable census code form the null tract, which is only counted.
+    """
+
+    def __init__(self, homes: DataFrame):
+        areas = homes.select(
+            "split",
+            "logerror",
+            F.col("regionidzip").cast("string").alias("zip"),
+            census_tract(F.col("censustractandblock")).alias("tract"),
+        ).unpivot(["split", "logerror"], ["zip", "tract"], "area_kind", "area")
+        self._groups = materialize(moments.group_moments(areas, "logerror", ["split", "area_kind", "area"]))
+        pooled = self._groups.groupBy("split", "area_kind", F.isnotnull("area").alias("is_known")).agg(
+            *moments.pooled_aggregates(), F.count("area").alias("areas")
+        )
+        # Two rows at most for each of three sets and two kinds of area.
+        self._totals = pooled.withColumn("mean", moments.mean()).collect()
+
+    def coverage(self) -> dict[str, int]:
+        return {
+            "zips_tested": sum(row.areas for row in self._totals if row.area_kind == "zip"),
+            "rows_without_census_code": sum(row.n for row in self._totals if not row.is_known),
+        }
+
+    def overall_mean(self) -> Column:
+        means = (
+            F.when((F.col("split") == row.split) & (F.col("area_kind") == row.area_kind), row.mean)
+            for row in self._totals
+            if row.is_known
+        )
+        return F.coalesce(*means, F.lit(None).cast("double"))
+
+    def results(self) -> DataFrame:
+        groups = self._groups.where("area IS NOT NULL").withColumn("overall_mean", self.overall_mean())
+        return t_tests_against(groups, "overall_mean").selectExpr(
+            "split", "area_kind", "area", "n", "mean AS mean_logerror", "overall_mean", "t", "p"
+        )
+
+    def flagged(self) -> DataFrame:
+        return rows_of(self.results(), TRAIN).where(significantly_above())
+
+
 def flagged_areas(homes: Homes, output: OutputFolder) -> DataFrame:
     """The zips and tracts whose mean error is significantly above that of all homes tested with them."""
-    areas = homes.zipped.select(
-        "logerror",
-        F.col("regionidzip").cast("string").alias("zip"),
-        census_tract(F.col("censustractandblock")).alias("tract"),
-    )
-    zips, tracts, without_code = run_together(
-        areas.sparkSession,
-        lambda: group_t_tests(areas.withColumnRenamed("zip", "area"), "logerror", "area"),
-        lambda: group_t_tests(areas.withColumnRenamed("tract", "area"), "logerror", "area"),
-        areas.where("tract IS NULL").count,
-    )
-    output.report("area_coverage", {"zips_tested": zips.count(), "rows_without_census_code": without_code})
-    tested = union_labelled("area_kind", {"zip": zips, "tract": tracts})
-    return tested.where(significantly_above()).withColumnRenamed("mean", "mean_logerror")
+    tests = _AreaTests(homes.zipped.withColumn("split", F.lit(TRAIN)))
+    output.report("area_coverage", tests.coverage())
+    return tests.flagged()
 
 
 def levene_county_error(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,6 +148,21 @@ def explore_error_drivers(spark: SparkSession, source_dir: str, output_dir: str
     return flagged_areas(homes, OutputFolder(spark, output_dir))
 
 
+def confirm_error_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test the areas that are overvalued among the training homes again, on the validate and on the test homes.
+
+    Among hundreds of areas some are flagged by chance, and those fail here. The held-out homes are trimmed by
+    the training set's fences. Every flagged area gets a row for either set, even if it has no homes there.
+    """
+    homes = Homes.from_sources(spark, source_dir, ["regionidzip", "censustractandblock"])
+    trimmed = homes.labelled.withColumns(error_measures(F.col("logerror"))).where(homes.ratio_fences.contain())
+    tests = _AreaTests(drop_missing(trimmed, "regionidzip"))
+    held_out = F.explode(F.lit([VALIDATE, TEST])).alias("split")
+    wanted = tests.flagged().select("area_kind", "area", held_out, F.col("t").alias("train_t"))
+    retested = wanted.join(tests.results(), ["area_kind", "area", "split"], "left").fillna({"n": 0})
+    return retested.withColumns({"overall_mean": tests.overall_mean(), "confirmed": significantly_above()})
+
+
 def anova_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test each of the extract's seven descriptive labels for an effect on the mean error."""
     return anova_by_factors(read_extract(spark, source_dir, ["logerror", *LABELS]), "logerror", LABELS)

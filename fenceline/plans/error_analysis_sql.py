@@ -20,12 +20,30 @@ ANOVA_BY_LABEL = WITH_STAGES + sql.union_of(
 
 SPEARMAN_ERROR_VALUE = WITH_STAGES + sql.spearman("FROM train", "logerror", "tax_value")
 
-EXPLORE_ERROR_DRIVERS = WITH_STAGES + sql.union_of(
+_AREAS = {"zip": "regionidzip::VARCHAR", "tract": sql.TRACT}
+_FLAGGED_AREAS = sql.union_of(
     f"""SELECT '{kind}' AS area_kind, *
         FROM ({sql.group_t_tests(f"SELECT {area} AS area, logerror FROM zipped", "area")})
         WHERE t > 0 AND p / 2 < 0.05"""
-    for kind, area in (("zip", "regionidzip::VARCHAR"), ("tract", sql.TRACT))
+    for kind, area in _AREAS.items()
 )
+EXPLORE_ERROR_DRIVERS = WITH_STAGES + _FLAGGED_AREAS
+
+
+def _retested(kind: str, area: str, split: str) -> str:
+    homes = f"""SELECT {area} AS area, logerror FROM dated
+                JOIN (SELECT {sql.fences("inverselogerror")} FROM train)
+                  ON pow(10, logerror) > lower_fence AND pow(10, logerror) < upper_fence
+                WHERE split = '{split}' AND regionidzip NOT NULL AND area NOT NULL"""
+    return f"""SELECT area_kind, area, '{split}' AS split, train_t, coalesce(n, 0) AS n, mean_logerror,
+                      (SELECT avg(logerror) FROM ({homes})) AS overall_mean, t, p,
+                      coalesce(t > 0 AND p / 2 < 0.05, false) AS confirmed
+               FROM flagged LEFT JOIN ({sql.group_t_tests(homes, "area")}) USING (area) WHERE area_kind = '{kind}'"""
+
+
+CONFIRM_ERROR_DRIVERS = f"""{WITH_STAGES},
+flagged AS MATERIALIZED (SELECT area_kind, area, t AS train_t FROM ({_FLAGGED_AREAS}))
+{sql.union_of(_retested(*area, split) for area in _AREAS.items() for split in ("validate", "test"))}"""
 
 ZIP_ERROR_SCAN_BOTH_WAYS = f"""{WITH_STAGES}
 SELECT *, CASE WHEN p < 0.05 AND t > 0 THEN 'higher' WHEN p < 0.05 AND t < 0 THEN 'lower' ELSE 'neither' END AS verdict

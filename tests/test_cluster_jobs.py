@@ -11,8 +11,8 @@ from fenceline.plans.cleaning_sql import EXPORT_TRAINING_SET
 from fenceline.plans.customer_exports_sql import LOAD_CUSTOMER_CSV
 from fenceline.plans.customers_sql import PREPARE_CUSTOMERS
 from fenceline.plans.flowers import GIVEN_CENTRES
-from tests.cluster_laws import assert_good_clustering, best_inertia, distances, lloyd, scaled
-from tests.support import assert_rows, rows, sql_table
+from tests.cluster_laws import assert_good_clustering, best_inertia, distances, lloyd, scaled, with_far_groups
+from tests.support import assert_rows, rows, sql_table, write_sources
 
 MEASURES = ["age", "annual_income", "spending_score"]
 CENTRE = [f"centre_{name}" for name in MEASURES]
@@ -52,6 +52,29 @@ def test_elbow_curves_are_near_the_best(spark, sources, tmp_path):
         assert inertia <= 1.1 * best_inertia(points, k)
 
 
+def test_the_scatter_of_each_cluster_holds_the_flowers_nearest_to_its_centre(spark, sources):
+    used = sql_table(sources, "FROM iris_flowers").dropna(subset=FEATURE_SETS["3d"])
+    cells = plans.species_scatter_by_cluster(spark, sources).toPandas()
+    for axis, name in (("x_bin", "sepal_length"), ("y_bin", "petal_length")):
+        low, high = used.dropna(subset="species")[name].agg(["min", "max"])
+        used[axis] = (50 * (used[name] - low) / (high - low)).clip(0, 49).astype(int)
+    for name, features in FEATURE_SETS.items():
+        own, cell = cells[cells["feature_set"] == name], ["cluster", "species", "x_bin", "y_bin"]
+        centres = own.groupby("cluster")[[f"centre_{each}" for each in features]].first()
+        used["cluster"] = distances(scaled(used[features]), centres).argmin(axis=1)
+        assert_good_clustering(scaled(used[features]), used["cluster"], 3)
+        assert own.set_index(cell)["n"].to_dict() == used.value_counts(cell).to_dict()
+        assert own["centre_petal_width"].isna().all() == (name == "2d")
+
+
+def test_elbow_curves_stay_near_the_best_despite_far_groups(spark, tmp_path):
+    points = with_far_groups(12_000, 3_000)
+    flowers = [(key, first, 3.0, second, third, None) for key, (first, second, third) in enumerate(points.tolist())]
+    for name, k, _, inertia in rows(plans.flower_elbow(spark, write_sources(tmp_path, iris_flowers=flowers))):
+        if k <= 5:
+            assert inertia <= 1.05 * best_inertia(scaled(points[:, : len(FEATURE_SETS[name])]), k)
+
+
 def test_the_bend_finds_the_three_species(spark, sources, tmp_path):
     flowers = plans.choose_cluster_count(spark, sources, str(tmp_path)).toPandas()
     used = flowers.dropna(subset=FEATURE_SETS["3d"])
@@ -140,6 +163,7 @@ def test_home_clusters_are_tested_against_the_overall_error(spark, sources):
     [
         (plans.segment_flowers, 0),
         (plans.flower_elbow, 26),
+        (plans.species_scatter_by_cluster, 0),
         (plans.choose_cluster_count, 0),
         (plans.kmeans_from_given_centres, 3),
         (plans.customer_segment_profiles, 0),

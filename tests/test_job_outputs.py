@@ -1,13 +1,18 @@
 """What the jobs deliver besides the table they return, and how they behave when run again."""
 
 import json
+from collections import Counter
 
 import pytest
 
 from fenceline import cli, plans
+from fenceline.functions.missing import nan_to_null
+from fenceline.operators.outliers import trim_outliers
 from fenceline.plans import cleaning_sql, customer_exports_sql, error_analysis_sql, error_charts_sql, report, report_sql
 from fenceline.plans.customers import MEASURES
+from fenceline.plans.extract_sql import ACQUIRE_LATEST_SNAPSHOT
 from fenceline.sources.csv import read_csv
+from fenceline.sources.tables import load_table
 from tests.support import assert_matches_sql, physical_plan, rows, run_sql
 
 DROPPED_FROM_ODD_HOMES = {"basementsqft", "lotsize"}
@@ -73,8 +78,11 @@ def test_a_report_that_was_stopped_is_completed_by_a_rerun(spark, odd_sources, t
     assert not DROPPED_FROM_ODD_HOMES & set(exported.columns)
     expected = f"SELECT parcelid, inverselogerror FROM ({cleaning_sql.EXPORT_TRAINING_SET})"
     assert_matches_sql(exported.select("parcelid", "inverselogerror"), odd_sources, expected)
-    zips = exported.select("regionidzip").dropna().distinct().count()
-    assert read_json(folder / "area_coverage.json")["zips_tested"] == zips
+    zipped = exported.select("regionidzip", "censustractandblock").toPandas().dropna(subset="regionidzip")
+    assert read_json(folder / "area_coverage.json") == {
+        "zips_tested": zipped["regionidzip"].nunique(),
+        "rows_without_census_code": (~zipped["censustractandblock"].between(1e13, 1e14, inclusive="left")).sum(),
+    }
 
 
 def test_prepared_customers_have_a_column_per_feature(spark, odd_sources, tmp_path):
@@ -93,6 +101,38 @@ def test_trimming_delivers_the_rows_left(spark, odd_sources, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "trimmed")).select("customer_id")) == left
 
 
+def test_trimming_the_extract_delivers_the_rows_inside_all_fences(spark, tiny_sources, tmp_path):
+    steps = rows(plans.trim_property_outliers_in_turn(spark, tiny_sources, str(tmp_path)))
+    inside = " AND ".join(f"{x} > '{low}'::DOUBLE AND {x} < '{high}'::DOUBLE" for _, x, low, high, *_ in steps)
+    delivered = spark.read.parquet(str(tmp_path / "trimmed"))
+    assert delivered.count() == steps[-1][-1] > 0
+    assert_matches_sql(delivered, tiny_sources, f"FROM ({ACQUIRE_LATEST_SNAPSHOT}) WHERE {inside}")
+
+
+def test_trimming_whole_tables_delivers_their_kept_rows_unchanged(spark, odd_sources, tmp_path):
+    outcomes = plans.trim_all_numeric_columns(spark, odd_sources, str(tmp_path))
+    for name, key in (("mall_customers", "customer_id"), ("iris_flowers", "flower_id")):
+        table, delivered = load_table(spark, odd_sources, name), spark.read.parquet(str(tmp_path / name))
+        assert rows(delivered) == rows(trim_outliers(table, key=key)) != []
+        assert rows(delivered.select(key)) == rows(outcomes.where(f"kept AND table_name = '{name}'").select("row_id"))
+
+
+def test_the_dense_columns_are_those_reported_as_kept(spark, tiny_sources, tmp_path):
+    decisions = plans.sparse_column_report(spark, tiny_sources, str(tmp_path)).collect()
+    expected = load_table(spark, tiny_sources, "properties_2017").select(*(row[0] for row in decisions if row.kept))
+    delivered = spark.read.parquet(str(tmp_path / "dense_columns"))
+    assert delivered.columns == expected.columns
+    assert rows(nan_to_null(delivered)) == rows(nan_to_null(expected))
+
+
+def test_the_customer_summary_delivers_first_rows_and_gaps(spark, odd_sources, tmp_path):
+    plans.summarize_customers(spark, odd_sources, str(tmp_path))
+    _, customers = run_sql(odd_sources, "FROM mall_customers ORDER BY customer_id")
+    assert [row[1:] for row in rows(spark.read.parquet(str(tmp_path / "first_rows")))] == customers[:3]
+    gaps = sorted((missing, 25.0 * missing, n) for missing, n in Counter(row.count(None) for row in customers).items())
+    assert rows(spark.read.parquet(str(tmp_path / "missing_by_row"))) == gaps
+
+
 def test_loading_twice_quarantines_each_line_once(spark, odd_sources, tmp_path):
     for _ in range(2):
         plans.load_customer_csv(spark, odd_sources, str(tmp_path))
