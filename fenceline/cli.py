@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,18 +19,19 @@ _JOB_OPTIONS = {
     "seed": {"type": int, "help": "seed of the random choice"},
     "files_per_batch": {"type": int, "help": "number of source files in one batch of the stream"},
     "preparation_file": {"help": "preparation.json of an earlier run of prepare_customers"},
+    "tokenizer_dir": {"help": "folder of the vocabulary files, by default TOKENIZER_DIR"},
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every batch and streaming job by its name."""
-    return {name: getattr(package, name) for package in (plans, streaming) for name in package.__all__}
+def jobs(packages: Sequence[ModuleType] = (plans, streaming)) -> dict[str, Callable[..., DataFrame]]:
+    """Every job that the packages export, by its name."""
+    return {name: getattr(package, name) for package in packages for name in package.__all__}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fenceline", description="Run a job on a folder of source tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("source_dir", help="folder with the source tables")
@@ -41,13 +43,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = (plans, streaming)) -> None:
     """Run the named job, store its result as ``result`` if there is an output folder, and show its first rows."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(jobs(packages)).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fenceline").setLevel(logging.INFO)
 
-    job = jobs()[arguments.job]
+    job = jobs(packages)[arguments.job]
     accepted = {name: value for name, value in vars(arguments).items() if name in inspect.signature(job).parameters}
     spark = build_session(arguments.master)
     result = job(spark, **accepted)
