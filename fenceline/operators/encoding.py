@@ -42,7 +42,7 @@ class Indicators:
         return placed.selectExpr(*map(quoted, others), *indicators).toDF(*others, *self.column_names.values())
 
     def stack(self, df: DataFrame) -> DataFrame:
-        """One row per row and encoded ``category``, with its ``position`` and ``indicator``, in a plan of fixed size."""
+        """One row per row and encoded ``category``, with its ``position`` and ``indicator``."""
         categories = F.posexplode(constant_array(self.column_names, "string")).alias("position", "category")
         indicator = column(self.source).cast("string").eqNullSafe(F.col("category")).cast("int")
         return df.select("*", categories).withColumn("indicator", indicator).drop(self.source)

@@ -88,7 +88,8 @@ def _check_and_infer(records: DataFrame, names: Sequence[str]) -> list[str | Non
 
     def possible_types(text: Column) -> Column:
         fits = (text.rlike(rf"\A(?:{form})\z") & text.try_cast(each).isNotNull() for each, form in _SPELLINGS.items())
-        return F.when(~is_header & text.isNotNull(), sum(each.cast("int") * (1 << bit) for bit, each in enumerate(fits)))
+        bits = sum(each.cast("int") * (1 << bit) for bit, each in enumerate(fits))
+        return F.when(~is_header & text.isNotNull(), bits)
 
     by_file = records.withColumn("file", F.input_file_name()).groupBy("file").agg(
         F.bool_or(is_header).alias("has_header"),
