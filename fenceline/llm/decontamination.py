@@ -23,7 +23,7 @@ from fenceline.llm.tasks import annotation, sample_texts, text_of
 from fenceline.sources.workspace import intermediates, materialize, small_frame
 
 PART_BYTES = 256 << 10
-SAMPLE_DOCUMENTS = 1_000
+SAMPLE_DOCUMENTS, _TASK_SAMPLE = 1_000, 500
 
 # A passage is a candidate at this share of the cosine that a copy of the item would have.
 CANDIDATE_SHARE = 0.3
@@ -38,7 +38,9 @@ LEAST_COMMON_WORDS, LEAST_ITEM_WORDS = 8, 5
 # The answer to an item that has none is how it ends.
 CLOSING_WORDS = 4
 
-_OVERLAP = pa.struct({"item_id": pa.int64(), "cosine": pa.float64(), "lcs_share": pa.float64(), "has_answer": pa.bool_()})
+_OVERLAP = pa.struct(
+    {"item_id": pa.int64(), "cosine": pa.float64(), "lcs_share": pa.float64(), "has_answer": pa.bool_()}
+)
 _OVERLAPS = pa.struct({"overlaps": pa.list_(_OVERLAP)})
 _OVERLAPS_DDL = "doc_id bigint, text_key bigint, item_id bigint, cosine double, lcs_share double, has_answer boolean"
 
@@ -147,8 +149,8 @@ def find_overlaps(
     docs = df.select(column(key).cast("bigint").alias("doc_id"), text_of(text).alias("text"))
     found = [small_frame(spark, [], _OVERLAPS_DDL)]
     with intermediates(spark) as store:
-        sample = store(sample_texts(docs, "text", sample_documents).repartition(-(-sample_documents // 250) or 1))
-        for texts, items in _benchmark_parts(benchmark, answer, part_bytes):
+        sample = store(sample_texts(docs, "text", sample_documents).repartition(1 + sample_documents // _TASK_SAMPLE))
+        for texts, items in _parts_of(benchmark, answer, part_bytes):
             screen = _Screen(fit_passage_index(docs.select("text"), sample, texts), items)
             overlaps = annotation(docs, "text", screen, _Screen.overlaps, _OVERLAPS)["overlaps"]
             marked = docs.select("doc_id", F.xxhash64("text").alias("text_key"), overlaps.alias("overlaps"))
@@ -166,7 +168,7 @@ def drop_contaminated(
     return rows.join(found, "identity", "left_anti").select("row.*")
 
 
-def _benchmark_parts(benchmark: DataFrame, answer: str | None, part_bytes: int) -> Iterator[tuple[pa.Array, list[Item]]]:
+def _parts_of(benchmark: DataFrame, answer: str | None, part_bytes: int) -> Iterator[tuple[pa.Array, list[Item]]]:
     """Deal the items by hash into parts of about ``part_bytes``, and collect one part at a time."""
     answers = text_of(answer) if answer else F.lit("")
     rows = benchmark.select(F.col("item_id").cast("bigint"), text_of("text").alias("text"), answers.alias("answer"))

@@ -23,6 +23,7 @@ from fenceline.functions.columns import column, quoted
 from fenceline.llm.components import connected_components
 from fenceline.llm.shingles import CHUNK_BYTES, rare_first_sets
 from fenceline.llm.tasks import Batches, map_batches, text_of
+from fenceline.operators.joins import join_many_to_one
 from fenceline.sources.workspace import Store, intermediates, materialize
 
 
@@ -84,7 +85,7 @@ def similar_pairs(
     """
     with intermediates(df.sparkSession) as store:
         join = _PrefixJoin(df, key, text, similarity, CHUNK_BYTES, store)
-        links = join.verify(join.pairs_across(join.postings.withColumn("component", F.col("node"))))
+        links = join.verify(store(join.pairs_across(join.postings.withColumn("component", F.col("node")))))
         return materialize(links), materialize(join.members.selectExpr("doc_id", "node AS class_id"))
 
 
@@ -118,27 +119,29 @@ class _PrefixJoin:
         sets = rare_first_sets(docs, similarity.width, float(self.ratio), chunk_bytes)
         sets = store(sets, **{"parquet.enable.dictionary": "false"})
 
-        keyed = F.col("doc_id").isNotNull() & F.col("fingerprint").isNotNull()
-        classes = store(sets.where(keyed).groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-        alone = sets.where(~keyed).select("doc_id", "size", "doc_id")
-        self.members = store(sets.where(keyed).join(classes, "fingerprint").select("doc_id", "size", "node").union(alone))
+        is_classed = F.col("doc_id").isNotNull() & F.col("fingerprint").isNotNull()
+        classed, alone = sets.where(is_classed), sets.where(~is_classed).select("doc_id", "size", "doc_id")
+        classes = store(classed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+        self.members = store(classed.join(classes, "fingerprint").select("doc_id", "size", "node").union(alone))
         linkable = sets.where(F.col("recurring").isNotNull()).withColumnRenamed("doc_id", "node")
         self.sets = store(linkable.join(classes, ["fingerprint", "node"]).dropDuplicates(["fingerprint", "node"]))
+        prefixes = self._prefixes()
+        self.postings = store(prefixes.join(store(self._pivots(prefixes)), "shingle"))
 
+    def _prefixes(self) -> DataFrame:
         top, bottom = self.ratio.as_integer_ratio()
         prefix = f"slice(recurring, 1, greatest(0, size(recurring) - ({top} * size - 1) div {bottom}))"
         reach = f"({top + bottom}L * (recurring - place) - {top} * size) div {top}"
         listed = self.sets.selectExpr(
             "node", "size", "size(recurring) AS recurring", f"posexplode({prefix}) AS (place, shingle)"
         )
-        self.postings = listed.selectExpr("shingle", "node", "size", f"{reach} AS reach")
-        self.pivots = store(self._pivots())
-        self.postings = store(self.postings.join(self.pivots, "shingle"))
+        return listed.selectExpr("shingle", "node", "size", f"{reach} AS reach")
 
-    def _pivots(self) -> DataFrame:
+    @staticmethod
+    def _pivots(prefixes: DataFrame) -> DataFrame:
         """For each shingle on which classes can meet, the one with the smallest share of rarer shingles before it."""
         choice = F.struct((F.col("size") / F.col("reach")).alias("lateness"), "node", "size", "reach")
-        pivots = self.postings.groupBy("shingle").agg(F.min(choice).alias("pivot"), F.count("*").alias("classes"))
+        pivots = prefixes.groupBy("shingle").agg(F.min(choice).alias("pivot"), F.count("*").alias("classes"))
         return pivots.where("classes > 1 AND pivot.reach >= pivot.size").select("shingle", "pivot")
 
     def pivot_pairs(self) -> DataFrame:
@@ -169,10 +172,10 @@ class _PrefixJoin:
         return met.where(by_length & by_position).select(*pair).distinct()
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that are similar, with their ``jaccard``."""
+        """The pairs that are similar, with their ``jaccard``. The pivot of a large group is salted over many tasks."""
         for end in ("one", "other"):
             sets = self.sets.selectExpr(f"node AS {end}", f"size AS {end}_size", f"recurring AS {end}_set")
-            pairs = pairs.join(sets, end)
+            pairs = join_many_to_one(pairs, sets, end)
         return map_batches(pairs, _Verifier(*self.ratio.as_integer_ratio()), "one bigint, other bigint, jaccard double")
 
     def links_by_shared_keys(self) -> DataFrame:
@@ -194,8 +197,8 @@ class _Verifier:
             sizes = [batch[name].to_numpy() for name in ("one_size", "other_size")]
             sets = [batch[name].to_numpy(zero_copy_only=False) for name in ("one_set", "other_set")]
             overlaps = np.fromiter(map(self._overlap, *sets, *(each.tolist() for each in sizes)), np.int64)
-            found = batch.select(["one", "other"]).append_column("jaccard", pa.array(overlaps / (sum(sizes) - overlaps)))
-            yield found.filter(overlaps > 0)
+            jaccard = pa.array(overlaps / (sum(sizes) - overlaps))
+            yield batch.select(["one", "other"]).append_column("jaccard", jaccard).filter(overlaps > 0)
 
     def _overlap(self, one: np.ndarray, other: np.ndarray, one_size: int, other_size: int) -> int:
         """The number of common shingles; 0 if they are too few."""

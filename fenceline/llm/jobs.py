@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fenceline.llm import packing, pii
+from fenceline.llm import pii
 from fenceline.llm.decontamination import find_overlaps
 from fenceline.llm.jaccard import near_duplicate_components
 from fenceline.llm.language import fit_languages
 from fenceline.llm.licenses import fit_license_scanner
+from fenceline.llm.packing import pack_documents
 from fenceline.llm.quality import fit_quality
 from fenceline.llm.search import top_k
 from fenceline.llm.sharding import assign_shards
@@ -17,6 +18,19 @@ from fenceline.sources.outputs import OutputFolder
 from fenceline.sources.tables import load_table
 from fenceline.sources.workspace import intermediates
 
+__all__ = [
+    "find_personal_data",
+    "flag_contamination",
+    "group_near_duplicates",
+    "identify_languages",
+    "pack_sequences",
+    "scan_licenses",
+    "score_quality",
+    "search_embeddings",
+    "shard_documents",
+    "write_token_shards",
+]
+
 SHARDS = 40
 RECORD_HEADER_BYTES = 16
 
@@ -28,10 +42,12 @@ GOOD_QUALITY = 0.3
 
 
 def packing_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """Lower-case words without their white space."""
     return Vocabulary.load("word_bpe_49k.json", end_id=2, folder=tokenizer_dir)
 
 
 def lossless_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """Byte-level ids that decode to the very text, in which no document can spell its own end."""
     return Vocabulary.load("byte_bpe_50k.json", end_id=50256, folder=tokenizer_dir, literal_specials=True)
 
 
@@ -54,7 +70,9 @@ def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     with intermediates(spark) as store:
         placed = assign_shards(store(records), SHARDS, "size", "text_key", order_by=["doc_id"])
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,10 +139,9 @@ def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """List the power-of-two sequences that the documents are cut into, with a checksum in place of their ids."""
-    pieces = packing.decompose(load_table(spark, source_dir, "documents"), packing_vocabulary(tokenizer_dir))
-    sequences = packing.into_buckets(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    sequences = pack_documents(load_table(spark, source_dir, "documents"), packing_vocabulary(tokenizer_dir))
     return sequences.selectExpr(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "0L AS offset", "batch_id"
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "0L AS offset", "batch_id"
     )
 
 

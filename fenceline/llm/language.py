@@ -73,7 +73,8 @@ class LanguageModel:
             shares[:, judged] = mixture = segments.select_mixture()
             main = np.where(mixture[:-1].any(axis=0), mixture[:-1], segments.totals[:-1]).argmax(axis=0)
             predicted[judged], scores[judged] = names[main], segments.score(mixture, main)
-        return predicted, scores, [[each for each in zip(names, row, strict=True) if each[1]] for row in shares.T.tolist()]
+        selected = [[(name, share) for name, share in zip(names, row) if share] for row in shares.T.tolist()]
+        return predicted, scores, selected
 
 
 def fit_languages(df: DataFrame, label: str = "lang", text: str = "text") -> LanguageModel:

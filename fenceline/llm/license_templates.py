@@ -87,7 +87,10 @@ _WORDINGS = {
         ],
     },
     "creative-commons": {
-        f"CC-{terms} {version}".strip().replace(" ", "-"): [f"CC {terms} {version}", f"Creative Commons {name} {version}"]
+        f"CC-{terms} {version}".strip().replace(" ", "-"): [
+            f"CC {terms} {version}",
+            f"Creative Commons {name} {version}",
+        ]
         for terms, name in _CREATIVE_COMMONS.items()
         for version in ("", "4.0")
     },

@@ -1,16 +1,16 @@
 """Training sequences that need no padding and never cross documents.
 
 This is the dataset decomposition of Pouransari and others (2024). A document is cut into full sequences and
-then by the binary digits of what is left, longest piece first. Every piece is a sequence of its own, and
-sequences of one length form a bucket, from which batches of a constant number of tokens are drawn.
+then by the binary digits of what is left, longest piece first. Every piece is a sequence of its own. Sequences of
+one length form a bucket, which is dealt into batches of a constant number of tokens. It takes one pass, in which
+nothing is shuffled, collected or stored: every task fills its own batches.
 """
 
 from functools import partial
-from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,84 +18,62 @@ from fenceline.functions.columns import column
 from fenceline.llm.tasks import Batches, map_batches, sliced, text_of
 from fenceline.llm.text import offsets_of
 from fenceline.llm.tokens import Vocabulary
-from fenceline.sources.workspace import materialize, small_frame
 
 MAX_LENGTH = 4096
 
-_PIECES_DDL = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, task int, serial bigint"
+# The ids of sequences and batches have the input partition in the bits above these.
+_SERIAL_BITS = 36
+
+_SEQUENCES_DDL = (
+    "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, sequence_id bigint, batch_id bigint"
+)
 
 
 def pack_documents(
     df: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text", max_length: int = MAX_LENGTH
 ) -> DataFrame:
-    """The pieces of :func:`decompose`, with their ids, numbered by :func:`into_buckets`."""
-    return into_buckets(decompose(df, vocabulary, key, text, max_length), max_length)
+    """Cut every document, with its end id, into sequences whose lengths are powers of two up to ``max_length``.
 
+    A sequence has its document's integer key as ``doc_id``, its ``start`` and ``length``, the ``doc_tokens``, its
+    ``ids`` as little-endian 32-bit numbers and a unique ``sequence_id``. Those with the same ``batch_id`` have one
+    length and ``max_length`` tokens together, or fewer in a bucket's last batch of an input partition. To store
+    the buckets apart, write the result partitioned by ``length``.
 
-def decompose(
-    df: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text", max_length: int = MAX_LENGTH
-) -> DataFrame:
-    """Cut every document, with its end id, into pieces whose lengths are powers of two up to ``max_length``.
-
-    A piece has its document's integer key as ``doc_id``, its ``start`` and ``length``, the ``doc_tokens`` and its
-    ``ids`` as little-endian 32-bit numbers. ``serial`` counts the pieces of a length that one ``task`` made.
-    A null or empty text is the end id alone, and a long one has as many full pieces as it needs. Repeated rows
+    A null or empty text is the end id alone, and a long one has as many full sequences as it needs. Repeated rows
     and rows without a key are cut like any other. Other columns are ignored, and an empty table gives no rows.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("The longest sequence must be a power of two.")
-    docs = df.select(column(key).cast("bigint").alias("doc_id"), text_of(text).alias("text"))
+    first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), _SERIAL_BITS)
+    docs = df.select(column(key).cast("bigint"), text_of(text), first_id).toDF("doc_id", "text", "first_id")
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
-    return map_batches(docs, partial(_task_pieces, shared, max_length), _PIECES_DDL)
-
-
-def into_buckets(pieces: DataFrame, batch_tokens: int = MAX_LENGTH) -> DataFrame:
-    """Replace ``task`` and ``serial`` by ``sequence_id`` and ``batch_id``, both gapless from 0, longest bucket first.
-
-    A batch holds ``batch_tokens`` tokens of one bucket; only a bucket's last may hold fewer. No piece is
-    shuffled: they are stored as they lie, and each task's are numbered on from those of the task before.
-    """
-    pieces = materialize(pieces)
-    counts = sorted(pieces.groupBy("length", "task").count().collect(), key=lambda row: (-row.length, row.task))
-    firsts, sequences, batches = [], 0, 0
-    for length, bucket in groupby(counts, key=lambda row: row.length):
-        _, tasks, sizes = zip(*bucket, strict=True)
-        per_batch = max(1, batch_tokens // length)
-        places = accumulate(sizes[:-1], initial=0)
-        firsts += [(length, *each, sequences, batches, per_batch) for each in zip(tasks, places, strict=True)]
-        sequences, batches = sequences + sum(sizes), batches - (-sum(sizes) // per_batch)
-
-    # One row per task and power of two, however many pieces there are.
-    ddl = "length bigint, task int, _before bigint, _sequences bigint, _batches bigint, _per_batch bigint"
-    numbered = pieces.join(F.broadcast(small_frame(pieces.sparkSession, firsts, ddl)), ["length", "task"])
-    return numbered.select(
-        *(column(name) for name in pieces.columns if name not in ("task", "serial")),
-        F.expr("_sequences + _before + serial").alias("sequence_id"),
-        F.expr("_batches + (_before + serial) div _per_batch").alias("batch_id"),
-    )
+    return map_batches(docs, partial(_decompose, shared, max_length), _SEQUENCES_DDL)
 
 
-def _task_pieces(vocabulary: Broadcast, max_length: int, batches: Batches) -> Batches:
-    powers = max_length >> np.arange(max_length.bit_length())
-    made = np.zeros(len(powers), np.int64)
+def _decompose(vocabulary: Broadcast, max_length: int, batches: Batches) -> Batches:
+    """Bucket ``b`` has the sequences of ``max_length >> b`` tokens, of which ``2 ** b`` make a batch."""
+    buckets = max_length.bit_length()
+    lengths, filled = max_length >> np.arange(buckets), np.zeros(buckets, np.int64)
     for batch in sliced(batches):
         ids, doc_offsets = vocabulary.value.encode(batch["text"])
         doc_tokens = np.diff(doc_offsets)
-        counts = doc_tokens[:, None] // powers
-        counts[:, 1:] %= 2
-        doc, bucket = np.divmod(np.repeat(np.arange(counts.size), counts.ravel()), len(powers))
-        offsets = offsets_of(powers[bucket])
-        so_far = made + np.cumsum(bucket[:, None] == np.arange(len(powers)), axis=0)
-        made = so_far[-1]
+        pieces = doc_tokens[:, None] // lengths
+        pieces[:, 1:] %= 2
+        doc, bucket = np.divmod(np.repeat(np.arange(pieces.size), pieces.ravel()), buckets)
+        offsets = offsets_of(lengths[bucket])
+
+        filling = filled + np.cumsum(bucket[:, None] == np.arange(buckets), axis=0)
+        place, filled = filling[np.arange(len(doc)), bucket] - 1, filling[-1]
+        first_id = batch["first_id"].to_numpy()[doc] + bucket
         buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(doc),
                 "start": offsets[:-1] - doc_offsets[doc],
-                "length": powers[bucket],
+                "length": lengths[bucket],
                 "doc_tokens": doc_tokens[doc],
                 "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
-                "task": np.full(len(doc), TaskContext.get().partitionId(), np.int32),
-                "serial": so_far[np.arange(len(doc)), bucket] - 1,
+                "sequence_id": first_id + buckets * place,
+                "batch_id": first_id + buckets * (place >> bucket),
             }
         )

@@ -138,7 +138,7 @@ def _labelled_proposals(batches: Batches) -> Batches:
     for batch in batches:
         searched = _Searched(batch["text"])
         if proposals := list(searched.spans(GENERATORS)):
-            true = [{Span(*map(each.get, Span._fields)) for each in spans or () if each} for spans in batch["spans"].tolist()]
+            true = [[Span(**each) for each in spans or () if each] for spans in batch["spans"].tolist()]
             yield pa.record_batch(
                 {
                     "luck": batch["luck"].take([row for row, _, _ in proposals]),

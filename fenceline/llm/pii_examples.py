@@ -12,10 +12,24 @@ from fenceline.llm.pii_candidates import Span, digits_of, iban_remainder, passes
 
 _SIGNS = {"#": string.digits, "N": "23456789", "x": "0123456789abcdef", "W": string.ascii_uppercase}
 
-_CARDS = ("4###############", "5###############", "4### #### #### ####", "5###-####-####-####", "6011############",
-          "37#############", "34## ###### #####", "4############", "2### #### #### ####")
-_IBANS = ("DE00 #### #### #### #### ##", "GB00 WWWW #### #### #### ##", "FR00#######################",
-          "IE00WWWW##############", "ES00 #### #### #### #### ####")
+_CARDS = (
+    "4###############",
+    "4############",
+    "5###############",
+    "37#############",
+    "6011############",
+    "2### #### #### ####",
+    "4### #### #### ####",
+    "5###-####-####-####",
+    "34## ###### #####",
+)
+_IBANS = (
+    "DE00 #### #### #### #### ##",
+    "ES00 #### #### #### #### ####",
+    "FR00#######################",
+    "GB00 WWWW #### #### #### ##",
+    "IE00WWWW##############",
+)
 
 # For each kind: the formats that speak for themselves, those that need a cue, and the cues.
 _PERSONAL = {
@@ -25,16 +39,27 @@ _PERSONAL = {
         ("N##N######", "N## N## ####", "0###/#######", "0##########"),
         ("call", "Tel.", "phone:", "mobile", "reach me on", "fax", "Telefon", "my phone number is"),
     ),
-    "ssn": (("1##-N#-N###", "5##-#N-###N", "07#-#N-#N##"), ("4##N#N###", "2## N# N###"), ("SSN", "social security no.")),
+    "ssn": (
+        ("1##-N#-N###", "5##-#N-###N", "07#-#N-#N##"),
+        ("4##N#N###", "2## N# N###"),
+        ("SSN", "social security no."),
+    ),
     "iban": (_IBANS, (), ("IBAN", "account", "Konto:")),
     "ipv6": (("2xxx:xxxx:xxxx:xxxx:xxxx:xxxx:xxxx:xxxx", "2xxx:xxx::xxxx:x", "2xxx:xxx:xx::x"), (), ("IP", "client")),
-    "mailbox": (("{} [at] {} [dot] com", "{}(at){}(dot)org", "{} at {} dot com", "{} AT {} DOT de"), (), ("email", "write")),
+    "mailbox": (
+        ("{} [at] {} [dot] com", "{}(at){}(dot)org", "{} at {} dot com", "{} AT {} DOT de"),
+        (),
+        ("email", "write"),
+    ),
 }
 
-# What looks like personal data but is not: by its format, or because of the words before it.
-_DECOYS = (*_CARDS, *_IBANS, "################", "16########", "N########", "N#########", "17###########", "978##########",
-           "978-#-###-#####-#", "#.###########", "$N########", "1#:##:##", "xx:xx:xx:xx:xx:xx", "19## 19## 20## 20##",
-           "### ### #### ### ## ####", "##-###-###-####-##", "000-##-####", "9##-##-####", "look at the dot product")
+# What looks like personal data but is not: by its checksum, by its format, or because of the words before it.
+_DECOYS = (
+    *(*_CARDS, *_IBANS, "################", "000-##-####", "9##-##-####"),
+    *("N########", "N#########", "16########", "17###########", "#.###########", "$N########"),
+    *("978##########", "978-#-###-#####-#", "##-###-###-####-##", "1#:##:##", "xx:xx:xx:xx:xx:xx"),
+    *("19## 19## 20## 20##", "### ### #### ### ## ####", "look at the dot product"),
+)
 _IMPERSONAL = ("order", "invoice no.", "ISBN", "serial", "part number", "tracking", "ref:", "timestamp", "ticket", "id")
 _LOOKALIKES = ("N##-N##-####", "N##N######", "1##-N#-N###", "N########", "N## N## ####")
 _NEIGHBOURS = ("################", "1#.N#.1##.N#", "20##", "N#")

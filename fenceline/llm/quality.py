@@ -5,6 +5,7 @@ repeats the word before. Shapes let lists, shouting and spam resemble each other
 Term weights and latent axes are learned from all documents. The labelled examples are a bounded sample.
 """
 
+import string
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,8 +29,8 @@ _PRIOR_WEIGHT = 1e-3
 _BLOCK_DOCUMENTS = 128
 
 # The classes of a word's first and last byte. Every other byte, as of a letter beyond ASCII, is in class 0.
-_BYTE_CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".", b",;:", b"!?", b"\"'()[]{}<>", b"#$%&*+-/=@\\^_`|~")
-_CLASS_OF_BYTE = np.array([sum(at * (code in each) for at, each in enumerate(_BYTE_CLASSES, 1)) for code in range(256)])
+_BYTE_CLASSES = (string.ascii_uppercase, string.digits, ".", ",;:", "!?", "\"'()[]{}<>", "#$%&*+-/=@\\^_`|~")
+_CLASS_OF = np.array([sum(at * (chr(code) in each) for at, each in enumerate(_BYTE_CLASSES, 1)) for code in range(256)])
 _SHAPES, _TERMS = 1024, 4096
 
 _SCORE = pa.struct({"quality_score": pa.float64()})
@@ -114,7 +115,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owners = owners_of(words.counts)
     repeats = np.zeros(len(owners), bool)
     repeats[1:] = (words.hashes[1:] == words.hashes[:-1]) & (owners[1:] == owners[:-1])
-    first, last = (_CLASS_OF_BYTE.take(content.data.take(at)) for at in (words.starts, words.starts + words.lengths - 1))
+    first, last = (_CLASS_OF.take(content.data.take(at)) for at in (words.starts, words.starts + words.lengths - 1))
     shapes = first << 7 | last << 4 | np.minimum(words.lengths >> 1, 7) << 1 | repeats
     spellings = ((words.hashes >> 32) * (_TERMS - _SHAPES) >> 32).view(np.int64)
     return np.concatenate([owners, owners]), np.concatenate([shapes, _SHAPES + spellings])

@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fenceline.functions.columns import column
@@ -25,6 +25,7 @@ BLOCK_QUERIES = 2_048
 _WAVE_GROWTH = 8
 _MOST_TASKS = 100_000
 
+_CELL = ("shard", "block")
 _MATCHES_DDL = "query_id bigint, vec_id bigint, score double"
 
 
@@ -70,8 +71,8 @@ def top_k(
             askers = queries.join(floors, "query_id", "left").withColumn("shard", _each_from(first, last))
             answerers = rows.where(F.col("shard").between(first, last)).withColumn("block", _each_from(0, blocks - 1))
             tasks = min(2 * (last - first + 1) * blocks, _MOST_TASKS)
-            cells = [side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (answerers, askers)]
-            found = cells[0].cogroup(cells[1]).applyInArrow(lambda shard, block: search(shard, block), _MATCHES_DDL)
+            answerers, askers = (side.repartition(tasks, *_CELL).groupBy(*_CELL) for side in (answerers, askers))
+            found = answerers.cogroup(askers).applyInArrow(lambda shard, block: search(shard, block), _MATCHES_DDL)
             best, first = store(_ranked(best.union(found), k).drop("rank")), last + 1
         return materialize(_ranked(best, k).select("query_id", "rank", "vec_id", "score"))
 
@@ -81,7 +82,7 @@ def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
     return typed.where(F.col("key").isNotNull() & F.forall("vector", lambda x: F.abs(x) < math.inf))
 
 
-def _each_from(first: int, last: int):
+def _each_from(first: int, last: int) -> Column:
     return F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(last).cast("bigint")))
 
 

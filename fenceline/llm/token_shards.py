@@ -127,10 +127,8 @@ def write_training_shards(
 
         index = small_frame(spark, [], _INDEX_DDL)
         for first, end in pairwise(sorted({layout.shards * wave // _WAVES for wave in range(_WAVES + 1)})):
-            task = F.expr(f"int(slot div {shard_sequences} - {first})")
-            wave = slotted.where(task.between(0, end - first - 1)).repartitionById(end - first, task)
-            written = map_batches(wave.sortWithinPartitions("slot"), partial(_write_shards, folder, layout), _INDEX_DDL)
-            index = index.union(store(written))
+            wave = _in_ranges_of_shards(slotted, range(first, end), shard_sequences)
+            index = index.union(store(map_batches(wave, partial(_write_shards, folder, layout), _INDEX_DDL)))
         files.write_json(spark, files.child(folder, MANIFEST), asdict(layout))
         return materialize(index)
 
@@ -178,6 +176,14 @@ def _slot(layout: Layout) -> Column:
     return F.arrow_udf(slots, "bigint")("sequence_id")
 
 
+def _in_ranges_of_shards(slotted: DataFrame, shards: range, shard_sequences: int) -> DataFrame:
+    """The sequences of some shards, in sorted partitions of whole shards. Slots have no gaps, so none is sampled."""
+    tasks = min(len(shards), shuffle_partitions(slotted.sparkSession))
+    shard = f"(slot div {shard_sequences} - {shards.start})"
+    wave = slotted.where(f"{shard} BETWEEN 0 AND {len(shards) - 1}")
+    return wave.repartitionById(tasks, F.expr(f"int({shard} * {tasks} div {len(shards)})")).sortWithinPartitions("slot")
+
+
 def _stretches(batches: Batches, name: str, per_group: int = 1) -> Iterator[tuple[int, Batches]]:
     """Group sorted batches by the quotient of an integer column, without holding a group in memory."""
 

@@ -34,7 +34,8 @@ def least_reached(nodes, links) -> dict[int, int]:
 @pytest.fixture(scope="module")
 def texts() -> list[str | None]:
     """Families of edited, cut and shifted copies about the threshold, pages of one template, and odd texts."""
-    random, made = Random(0), [None, "", " \t\n", "One", "one", "ÉTÉ", "été", "a b c d", "A\x0bb  c\rd", "a b c d e"]
+    random = Random(0)
+    made = [None, "", " \t\n", "One", "one", "ÉTÉ", "été", "a b c d", "A\x0bb  c\rd", "a b c d e"]
     for length in (12, 30, 80, 200):
         base = prose(random, length)
         made += [base, base.upper(), *(edited(random, base, random.randint(1, 1 + length // 25)) for _ in range(25))]

@@ -58,7 +58,10 @@ def beside_documents(job, spark, sources: str) -> pd.DataFrame:
 @pytest.mark.parametrize("sources", ["typical_sources", "odd_corpus"])
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(jobs.search_embeddings, jobs_sql.SEARCH_EMBEDDINGS), (jobs.group_near_duplicates, jobs_sql.GROUP_NEAR_DUPLICATES)],
+    [
+        (jobs.search_embeddings, jobs_sql.SEARCH_EMBEDDINGS),
+        (jobs.group_near_duplicates, jobs_sql.GROUP_NEAR_DUPLICATES),
+    ],
     ids=["search", "near duplicates"],
 )
 def test_job_matches_its_statement(spark, request, sources, job, statement):

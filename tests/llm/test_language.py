@@ -35,7 +35,8 @@ def test_a_mixture_is_measured_over_the_whole_text(model, frame):
     letters = {name: len(text.replace(" ", "")) for name, text in parts.items()}
     [found] = identify(model, frame, " ".join(parts.values()))
     assert found.lang_pred == "south"
-    assert found.lang_shares == pytest.approx({name: n / sum(letters.values()) for name, n in letters.items()}, abs=0.02)
+    shares = {name: count / sum(letters.values()) for name, count in letters.items()}
+    assert found.lang_shares == pytest.approx(shares, abs=0.02)
     assert found.lang_score == pytest.approx(found.lang_shares["south"])
 
 

@@ -13,6 +13,8 @@ from fenceline.llm.pii_candidates import RULES
 from tests.llm.corpus import TEXTS_DDL, with_clashing_columns
 from tests.support import physical_plan, rows
 
+FRAGMENTS = [*"a_@.+- (é01", "b.c", "@b.c", "255.", "256", "1.2.", "0000", "4242", "+49"]
+
 
 @pytest.fixture(scope="module")
 def detector(spark):
@@ -38,7 +40,7 @@ def plain_spans(text: str) -> list[tuple]:
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*"a_@.+- (é01", "b.c", "@b.c", "255.", "256", "1.2.", "0000", "4242", "+49"]), min_size=15))
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=15))
 def test_the_rules_find_the_leftmost_matches(parts):
     text = "".join(parts)
     assert [span for rule in RULES for span in rule.spans(text)] == plain_spans(text)
@@ -82,7 +84,8 @@ def test_unseen_examples_are_judged_well(spark, detector):
     caught, spared = [], []
     for row in detector.find(generated_examples(spark, 2_000, seed=1)).collect():
         if row.spans:
-            caught.append(any(span.start <= row.spans[0].start and span.end >= row.spans[0].end for span in row.pii_spans))
+            [true] = row.spans
+            caught.append(any(span.start <= true.start and span.end >= true.end for span in row.pii_spans))
         else:
             spared.append(all(span.kind in RULE_KINDS for span in row.pii_spans))
     assert np.mean(caught) > 0.95
@@ -91,7 +94,8 @@ def test_unseen_examples_are_judged_well(spark, detector):
 
 def test_without_examples_only_the_rules_apply(spark, frame):
     untrained = fit_detector(generated_examples(spark, 0))
-    assert rows(untrained.redact(frame([(1, "a@b.org SSN 078-05-1120")], TEXTS_DDL))) == [(1, "<EMAIL> SSN 078-05-1120")]
+    redacted = untrained.redact(frame([(1, "a@b.org SSN 078-05-1120")], TEXTS_DDL))
+    assert rows(redacted) == [(1, "<EMAIL> SSN 078-05-1120")]
 
 
 def test_boosted_trees_learn_an_interaction_and_are_calibrated():

@@ -15,7 +15,7 @@ SCORES = {"inner_product": np.dot, "euclidean": lambda one, other: -np.square(on
 def brute_force(points: np.ndarray, askers: range, k: int, metric: str) -> list[tuple]:
     found = []
     for asker in askers:
-        ranked = sorted((-SCORES[metric](points[asker], point), key) for key, point in enumerate(points) if key != asker)
+        ranked = sorted((-SCORES[metric](points[asker], at), key) for key, at in enumerate(points) if key != asker)
         found += [(asker, rank, key, -score) for rank, (score, key) in enumerate(ranked[:k], start=1)]
     return found
 

@@ -13,7 +13,8 @@ from fenceline.llm.text import Texts
 from fenceline.llm.tokens import Vocabulary, _encoder
 from tests.llm.corpus import read_rows
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x00.,'!-$sAaz1×÷éÉßİΣ中😀́ \u0085 　", "'ll", "<|endoftext|>", " the", "w" * 9]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\u2003\u3000"
+AWKWARD = [*SPACES, *"\x00.,'!-$sAaz1×÷éÉßİΣ中😀\u0301", "'ll", "<|endoftext|>", " the", "w" * 9]
 awkward_texts = st.lists(st.none() | st.text() | st.lists(st.sampled_from(AWKWARD), max_size=30).map("".join))
 
 

@@ -22,8 +22,11 @@ def records() -> list[tuple]:
     return [*odd, (-4, prose(random, 6_000)), *((key, prose(random, key * 3, "south")) for key in range(50))]
 
 
-def test_pieces_are_powers_of_two_that_add_up_to_their_document(frame, records):
-    packed = pack_documents(with_clashing_columns(frame(records, TEXTS_DDL), "ids"), packing_vocabulary(), max_length=256)
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_pieces_are_powers_of_two_that_add_up_to_their_document(frame, records, configure, partitions):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    df = with_clashing_columns(frame(records, TEXTS_DDL).coalesce(partitions), "ids", "first_id")
+    packed = pack_documents(df, packing_vocabulary(), max_length=256)
     tokenizer, expected = packing_vocabulary().tokenizer(), Counter()
     for key, text in records:
         ids, start = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], 0
@@ -32,18 +35,16 @@ def test_pieces_are_powers_of_two_that_add_up_to_their_document(frame, records):
             expected[key, start, length, len(ids), np.array(ids[start : start + length], "<u4").tobytes()] += 1
             start += length
 
-    pieces = sorted(packed.collect(), key=lambda piece: piece.sequence_id)
+    pieces = packed.coalesce(1).collect()
     assert Counter((*piece[:4], bytes(piece.ids)) for piece in pieces) == expected
-    assert [piece.sequence_id for piece in pieces] == list(range(len(pieces)))
-    assert [piece.length for piece in pieces] == sorted((piece.length for piece in pieces), reverse=True)
-    assert "hashpartitioning" not in physical_plan(packed)
+    assert len({piece.sequence_id for piece in pieces}) == len(pieces)
+    assert "Exchange" not in physical_plan(packed)
 
     batches = defaultdict(list)
     for piece in pieces:
         batches[piece.batch_id].append(piece.length)
-    assert list(batches) == list(range(len(batches)))
     assert all(len(set(lengths)) == 1 and sum(lengths) <= 256 for lengths in batches.values())
-    assert set(Counter(lengths[0] for lengths in batches.values() if sum(lengths) < 256).values()) == {1}
+    assert max(Counter(lengths[0] for lengths in batches.values() if sum(lengths) < 256).values()) <= partitions
 
 
 def test_packing_an_empty_table_and_a_bad_length(frame):
@@ -71,7 +72,8 @@ def test_shards_hold_every_document_and_can_be_resumed(frame, records, tmp_path)
     stored = list(read_training_shards(str(tmp_path)))
     assert [row.slot for row in index] == sorted(row.sequence_id for row in index) == list(range(len(stored)))
     for row, sequence in zip(index, stored, strict=True):
-        assert (row.shard, row.byte_offset, row.ids_crc32) == (row.slot // 200, row.slot % 200 * 64, zlib.crc32(sequence))
+        assert (row.shard, row.byte_offset) == (row.slot // 200, row.slot % 200 * 64)
+        assert row.ids_crc32 == zlib.crc32(sequence)
 
     in_order = sorted(index, key=lambda row: row.sequence_id)
     ids = np.concatenate([stored[row.slot][: row.n_tokens] for row in in_order])
