@@ -176,7 +176,9 @@ class _PrefixJoin:
         for end in ("one", "other"):
             sets = self.sets.selectExpr(f"node AS {end}", f"size AS {end}_size", f"recurring AS {end}_set")
             pairs = join_many_to_one(pairs, sets, end)
-        return map_batches(pairs, _Verifier(*self.ratio.as_integer_ratio()), "one bigint, other bigint, jaccard double")
+        verifier = _Verifier(*self.ratio.as_integer_ratio())
+        # Unless the links are stored, a Python step that follows takes a second worker process for each task.
+        return self.store(map_batches(pairs, verifier, "one bigint, other bigint, jaccard double"))
 
     def links_by_shared_keys(self) -> DataFrame:
         """Links between the classes of rows that have the same key but different sets."""

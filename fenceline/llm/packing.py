@@ -46,8 +46,7 @@ def pack_documents(
         raise ValueError("The longest sequence must be a power of two.")
     first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), _SERIAL_BITS)
     docs = df.select(column(key).cast("bigint"), text_of(text), first_id).toDF("doc_id", "text", "first_id")
-    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
-    return map_batches(docs, partial(_decompose, shared, max_length), _SEQUENCES_DDL)
+    return map_batches(docs, partial(_decompose, vocabulary.broadcast(df.sparkSession), max_length), _SEQUENCES_DDL)
 
 
 def _decompose(vocabulary: Broadcast, max_length: int, batches: Batches) -> Batches:

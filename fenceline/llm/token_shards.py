@@ -160,7 +160,7 @@ def _numbered_sequences(
     runs = min(math.ceil(corpus_bytes / run_bytes), _MOST_RUNS)
     dealt = docs.withColumn("run", F.pmod("place", F.lit(runs)).cast("int"))
     dealt = dealt.repartitionById(min(runs, shuffle_partitions(spark)), "run").sortWithinPartitions("run", "place")
-    cut = partial(_cut_sequences, spark.sparkContext.broadcast(vocabulary), length)
+    cut = partial(_cut_sequences, vocabulary.broadcast(spark), length)
     sequences = store(map_batches(dealt, cut, "run int, serial bigint, n_tokens int, ids binary"), compression="zstd")
 
     sizes = dict(sorted(sequences.groupBy("run").count().collect()))

@@ -5,13 +5,15 @@ is only asked about the pieces that a table of fixed size does not hold. The ids
 """
 
 import os
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fenceline.llm.text import GOLDEN_RATIO, SPACE, Texts, offsets_of, ranges
@@ -52,20 +54,28 @@ class Vocabulary:
 
     def id_type(self) -> np.dtype:
         """The narrowest little-endian type, of 16 or 32 bits, that holds every id."""
-        return np.dtype("<u2" if max(self.end_id, *self.tokenizer().get_vocab().values()) < 1 << 16 else "<u4")
+        return _id_type(self.tokenizer(), self.end_id)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets of the texts among them."""
-        return _encoder(self).encode(texts)
+        return self._encoder.encode(texts)
+
+    def broadcast(self, spark: SparkSession) -> Broadcast:
+        """A worker keeps the table of a broadcast vocabulary from task to task, and frees it when another job comes."""
+        return spark.sparkContext.broadcast(replace(self))
+
+    @cached_property
+    def _encoder(self) -> "_Encoder":
+        # Spark supplies the parallelism.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return _Encoder(self.tokenizer(), self.end_id)
 
 
 class _Encoder:
     """A tokenizer and its table. A slot holds a piece's very bytes, so a clash of slots never changes an id."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.id_type = vocabulary.id_type()
-        self.tokenizer = vocabulary.tokenizer()
-        self.end_id = vocabulary.end_id
+    def __init__(self, tokenizer: Tokenizer, end_id: int):
+        self.tokenizer, self.end_id, self.id_type = tokenizer, end_id, _id_type(tokenizer, end_id)
         self.keys = np.zeros((1 << _SLOT_BITS, 2), np.uint64)
         self.entries = np.zeros((1 << _SLOT_BITS, _PIECE_IDS + 1), self.id_type)
         self.word_suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
@@ -135,11 +145,8 @@ class _Encoder:
         self.keys[taken], self.entries[taken] = keys[chosen], entries
 
 
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: Vocabulary) -> _Encoder:
-    """The encoder of this worker process, whose table outlasts a task. Spark supplies the parallelism."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Encoder(vocabulary)
+def _id_type(tokenizer: Tokenizer, end_id: int) -> np.dtype:
+    return np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
 
 
 def _letter_bytes(data: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from tokenizers import pre_tokenizers
 from fenceline.llm.jobs import lossless_vocabulary, packing_vocabulary
 from fenceline.llm.tasks import slices
 from fenceline.llm.text import Texts
-from fenceline.llm.tokens import Vocabulary, _encoder
+from fenceline.llm.tokens import Vocabulary
 from tests.llm.corpus import read_rows
 
 SPACES = " \n\t\r\x0b\x1c\x85\xa0\u2003\u3000"
@@ -62,7 +62,7 @@ def assert_encodes_like(vocabulary: Vocabulary, tokenizer, texts: list) -> None:
 @settings(max_examples=400)
 @given(texts=awkward_texts)
 def test_remembered_pieces_give_the_ids_of_whole_texts(vocabulary, tokenizer, texts):
-    assert _encoder(vocabulary).can_cut
+    assert vocabulary._encoder.can_cut
     assert_encodes_like(vocabulary, tokenizer, texts)
 
 
@@ -77,4 +77,4 @@ def test_a_vocabulary_that_cannot_be_cut_is_given_whole_texts():
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     vocabulary = Vocabulary(tokenizer.to_str(), end_id=70_000)
     assert_encodes_like(vocabulary, tokenizer, ["One, two.\nThree", None])
-    assert not _encoder(vocabulary).can_cut
+    assert not vocabulary._encoder.can_cut
