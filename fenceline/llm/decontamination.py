@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.columns import column
 from fenceline.llm.passage_index import HALF_WORDS, PassageIndex, fit_passage_index, plain_words
-from fenceline.llm.tasks import annotation, sample_texts, text_of
+from fenceline.llm.tasks import annotation, sample_rows, text_of
 from fenceline.sources.workspace import intermediates, materialize, small_frame
 
 PART_BYTES = 256 << 10
@@ -149,13 +149,15 @@ def find_overlaps(
     docs = df.select(column(key).cast("bigint").alias("doc_id"), text_of(text).alias("text"))
     found = [small_frame(spark, [], _OVERLAPS_DDL)]
     with intermediates(spark) as store:
-        sample = store(sample_texts(docs, "text", sample_documents).repartition(1 + sample_documents // _TASK_SAMPLE))
+        corpus = docs.select("text")
+        sample = store(sample_rows(corpus, "text", sample_documents).repartition(1 + sample_documents // _TASK_SAMPLE))
         for texts, items in _parts_of(benchmark, answer, part_bytes):
-            screen = _Screen(fit_passage_index(docs.select("text"), sample, texts), items)
+            screen = _Screen(fit_passage_index(corpus, sample, texts), items)
             overlaps = annotation(docs, "text", screen, _Screen.overlaps, _OVERLAPS)["overlaps"]
             marked = docs.select("doc_id", F.xxhash64("text").alias("text_key"), overlaps.alias("overlaps"))
-            found.append(marked.selectExpr("doc_id", "text_key", "inline_outer(overlaps)").where("cosine IS NOT NULL"))
-    return materialize(reduce(DataFrame.union, found))
+            listed = marked.selectExpr("doc_id", "text_key", "inline_outer(overlaps)")
+            found.append(store(listed.where("cosine IS NOT NULL")))
+        return materialize(reduce(DataFrame.union, found))
 
 
 def drop_contaminated(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fenceline.llm import license_templates
 from fenceline.llm.license_templates import FAMILIES, NONE, TEMPLATES, UNKNOWN, labelled_paragraphs
-from fenceline.llm.tasks import annotation, sample_texts, with_fields
+from fenceline.llm.tasks import annotation, sample_rows, text_of, with_fields
 from fenceline.llm.text import GOLDEN_RATIO, Texts, distinct, owners_of, positions_in
 
 CLASSES = (NONE, UNKNOWN, *FAMILIES)
@@ -162,7 +162,8 @@ def fit_license_scanner(
 
 def _sample_prose(df: DataFrame, text: str, limit: int) -> list[str]:
     """Lines of moderate length that do not speak of licences, and an empty one."""
-    lines = sample_texts(df, text, limit).select(F.explode(F.split("text", "\n")).alias("line"))
+    texts = sample_rows(df.select(text_of(text).alias("text")), "text", limit)
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
     plain = lines.where((F.length("line") <= 2_000) & ~F.col("line").rlike("(?i)licen[cs]"))
     return ["", *(row.line for row in plain.distinct().orderBy(F.xxhash64("line")).limit(limit).collect())]
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.columns import column
 from fenceline.llm.latent import inverse_frequencies, latent_axes, unit_rows
-from fenceline.llm.tasks import annotation, text_of, with_fields
+from fenceline.llm.tasks import annotation, sample_rows, text_of, with_fields
 from fenceline.llm.text import Texts, owners_of
 
 MAX_EXAMPLES = 16_384
@@ -100,7 +100,7 @@ def fit_quality(
 
     marks = labels.select(column(key).alias("key"), column(label).cast("double").alias("label"))
     marks = marks.where(F.col("label").between(0, 1)).groupBy("key").agg(F.avg("label").alias("label"))
-    chosen = marks.join(docs, "key", "left_semi").orderBy(F.xxhash64("key")).limit(max_examples)
+    chosen = sample_rows(marks.join(docs, "key", "left_semi"), "key", max_examples)
     examples = docs.join(F.broadcast(chosen), "key")
     vector = annotation(examples, "text", space, _vector_lists, _VECTOR)["vector"]
     placed = examples.withColumn("vector", vector).groupBy("key", "label").agg(F.min("vector").alias("vector"))

@@ -38,7 +38,7 @@ class _Range(NamedTuple):
 def assign_shards(
     df: DataFrame, shards: int, size: str, group_key: str, order_by: Sequence[str] = (), fan_out: int = FAN_OUT
 ) -> DataFrame:
-    """Add each row's ``shard`` and its ``slot`` there, both from 0. The result lies in that order, ready to write.
+    """Add each row's ``shard`` and its ``slot`` there, both from 0. The result lies in that order.
 
     Rows with the same integer ``group_key``, such as a hash of their text, share a shard. Slots follow the key
     and then ``order_by``; repeated rows get a slot each. A group too large for an even share has a shard to
@@ -61,6 +61,14 @@ def assign_shards(
     return numbered.select(F.col("row").withField("shard", shard).withField("slot", slot).alias("row")).select("row.*")
 
 
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Store the result of :func:`assign_shards` in a new folder, with one of Parquet files per shard.
+
+    No row moves again. Read in the order of their names, a shard's files give its rows by slot.
+    """
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
 def _minimax_shards(sizes: DataFrame, shards: int, fan_out: int) -> list[list[_Range]]:
     """The key ranges that make up each shard."""
     ranges = _measure(sizes, F.lit(True))

@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -39,7 +40,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = files.child(scratch_folder(spark, "library"), "fenceline-tasks.zip")
+    path = files.child(scratch_folder(spark, "library"), f"fenceline-{uuid.uuid4().hex}.zip")
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _contexts_with_library.add(spark.sparkContext)
@@ -112,11 +113,13 @@ def sum_over_tasks(df: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], No
     return total.reshape(shape)
 
 
-def sample_texts(df: DataFrame, text: str, limit: int) -> DataFrame:
-    """At most ``limit`` distinct values of a text column, as ``text``. Their hash chooses them, not their place."""
-    luck = F.pmod(F.xxhash64("text"), F.lit(max(df.count(), 1)))
-    likely = df.select(text_of(text).alias("text")).where(luck < 2 * limit).distinct()
-    return likely.orderBy(luck, "text").limit(limit)
+def sample_rows(df: DataFrame, by: str, limit: int) -> DataFrame:
+    """At most ``limit`` distinct rows, chosen by the hash of one column and not by their place.
+
+    About twice as many pass a filter first, so that what the tasks send on does not grow with their number.
+    """
+    luck = F.pmod(F.xxhash64(column(by)), F.lit(max(df.count(), 1)))
+    return df.where(luck < 2 * limit).distinct().orderBy(luck, column(by)).limit(limit)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -2,9 +2,10 @@ from collections import Counter, defaultdict
 from functools import cache
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
-from fenceline.llm.sharding import assign_shards
+from fenceline.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import with_clashing_columns
 from tests.support import largest_partition_share, physical_plan, rows
 
@@ -46,7 +47,7 @@ def test_the_largest_shard_is_as_small_as_it_can_be(frame, seed, fan_out):
     assert max(loads.values()) == least_largest_shard(sizes, 7)
 
 
-def test_a_huge_group_has_its_own_shard_and_is_numbered_by_many_tasks(spark, configure):
+def test_a_huge_group_has_its_own_shard_and_is_numbered_by_many_tasks(spark, configure, tmp_path):
     configure("spark.sql.adaptive.enabled", False)
     df = spark.range(9_000).selectExpr("id", "10L AS bytes", "xxhash64(if(id % 3 = 0, 0, id)) AS group")
     placed = assign_shards(df, 11, "bytes", "group", order_by=["id"])
@@ -57,6 +58,10 @@ def test_a_huge_group_has_its_own_shard_and_is_numbered_by_many_tasks(spark, con
     assert largest_partition_share(placed) < 0.25
     assert "Python" not in physical_plan(placed)
 
+    write_shards(placed, str(tmp_path / "shards"))
+    parts = sorted((tmp_path / "shards" / f"shard={placed.where('id = 0').first().shard}").glob("*.parquet"))
+    assert [key for part in parts for key in pq.read_table(part)["id"].to_pylist()] == list(range(0, 9_000, 3))
+
 
 def test_equal_sizes_leave_no_shard_empty(frame):
     loads = loads_of(rows(assign_shards(frame([(n, 5, n) for n in range(6)], DDL), 5, "bytes", "group")))
