@@ -6,6 +6,7 @@ have to be compiled anew for every pass, into methods too large for the JIT comp
 
 import sys
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,27 @@ WEIGHT, LUCK = "_weight", "_luck"
 CLUSTER_SUMS_DDL = "model bigint, cluster bigint, term bigint, total double"
 DRAWS_DDL = "model bigint, priority double, point array<double>"
 
-# The features of a model and its current centres.
-Model = tuple[Sequence[str], np.ndarray]
+# A divided cluster has a grid of this many cells, over its first features.
+_CELL_BITS = 6
+_CELLS = 1 << _CELL_BITS
+
+
+class Model(NamedTuple):
+    """Features and current centres. Given the ``spreads`` of the clusters, each is summed by the cells of a grid."""
+
+    features: Sequence[str]
+    centres: np.ndarray
+    spreads: np.ndarray | None = None
+
+    @property
+    def origins(self) -> np.ndarray:
+        """The centre about which each cluster or cell is summed."""
+        return self.centres if self.spreads is None else np.repeat(self.centres, _CELLS, axis=0)
 
 
 def empty_totals(models: Sequence[Model]) -> list[np.ndarray]:
-    """For each model, a row of zero terms per cluster."""
-    return [np.zeros((len(centres), 2 + len(features))) for features, centres in models]
+    """For each model, a row of zero terms per cluster or cell."""
+    return [np.zeros((len(model.origins), 2 + len(model.features))) for model in models]
 
 
 def _nearest(coordinates: Sequence[np.ndarray], centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,12 +57,25 @@ def _nearest(coordinates: Sequence[np.ndarray], centres: np.ndarray) -> tuple[np
     return clusters, least
 
 
-def _cluster_sums(coordinates: Sequence[np.ndarray], weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    clusters, distances = _nearest(coordinates, centres)
+def _cell(offsets: Sequence[np.ndarray], spreads: np.ndarray) -> np.ndarray:
+    """The cell of each point, on a grid that reaches two spreads from its centre and is open beyond."""
+    axes, cell = offsets[:_CELL_BITS], 0
+    steps = 1 << _CELL_BITS // len(axes)
+    for offset in axes:
+        step = np.clip((offset / np.where(spreads > 0, spreads, 1) / 4 + 0.5) * steps, 0, steps - 1)
+        cell = cell * steps + step.astype(np.intp)
+    return cell
+
+
+def cluster_sums(coordinates: Sequence[np.ndarray], weights: np.ndarray, model: Model) -> np.ndarray:
+    """The terms of each cluster or cell over some weighted points."""
+    clusters, distances = _nearest(coordinates, model.centres)
     # Offsets from the centre, not coordinates, are summed: a cluster of equal points then stays exact.
-    offsets = (values - along[clusters] for values, along in zip(coordinates, centres.T, strict=True))
+    offsets = [values - along[clusters] for values, along in zip(coordinates, model.centres.T, strict=True)]
+    if model.spreads is not None:
+        clusters = clusters * _CELLS + _cell(offsets, model.spreads[clusters])
     terms = [weights, *(weights * term for term in (distances, *offsets))]
-    return np.column_stack([np.bincount(clusters, term, len(centres)) for term in terms])
+    return np.column_stack([np.bincount(clusters, term, len(model.origins)) for term in terms])
 
 
 def partition_cluster_sums(models: Sequence[Model], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,8 +83,8 @@ def partition_cluster_sums(models: Sequence[Model], batches: Iterator[pa.RecordB
     totals = empty_totals(models)
     for batch in batches:
         values = {name: batch[name].to_numpy() for name in batch.schema.names}
-        for total, (features, centres) in zip(totals, models, strict=True):
-            total += _cluster_sums([values[name] for name in features], values[WEIGHT], centres)
+        for total, model in zip(totals, models, strict=True):
+            total += cluster_sums([values[name] for name in model.features], values[WEIGHT], model)
     for model, total in enumerate(totals):
         clusters, terms = np.nonzero(total)
         yield pa.record_batch(
@@ -68,7 +96,7 @@ def partition_draws(models: Sequence[Model], count: int, batches: Iterator[pa.Re
     """For every model, each batch's ``count`` points of highest priority. Without centres, distance plays no part."""
     for batch in batches:
         values = {name: batch[name].to_numpy() for name in batch.schema.names}
-        for model, (features, centres) in enumerate(models):
+        for model, (features, centres, _) in enumerate(models):
             coordinates = [values[name] for name in features]
             priorities = values[WEIGHT] / values[LUCK] * (_nearest(coordinates, centres)[1] if len(centres) else 1)
             drawn = np.argsort(-priorities)[: min(count, np.count_nonzero(priorities))]

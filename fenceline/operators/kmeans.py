@@ -4,13 +4,14 @@
 2. A few hundred of those become landmarks, each weighed by the points nearest to it. For every set of features,
    more are drawn by their squared distance from those so far, for as long as that halves the distances (k-means||).
 3. The best of several clusterings of the landmarks gives each model its starting centres.
-4. Lloyd's iterations run over all points until the centres of every model have settled.
+4. One pass sums the points in 64 cells about each landmark. Lloyd's iterations settle on those cells first.
+5. They go on over all points until the centres of every model have settled there too, which then takes few passes.
 
 MLlib's ``KMeans`` takes no starting centres, makes one start, needs separate passes for every k, and
 draws its start by partition, so that its clusters depend on the storage layout. These do not.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,10 +22,10 @@ from pyspark.sql import functions as F
 from fenceline.functions.columns import constant_array, quoted
 from fenceline.functions.missing import drop_missing, number_sql
 from fenceline.operators import cluster_sums
-from fenceline.operators.cluster_sums import LUCK, WEIGHT
+from fenceline.operators.cluster_sums import LUCK, WEIGHT, Model
 from fenceline.operators.seeding import squared_distances, starting_centres
 from fenceline.session import run_together
-from fenceline.sources.workspace import materialize, small_frame
+from fenceline.sources.workspace import intermediates, small_frame
 
 SEED = 333
 STARTS = 10
@@ -37,6 +38,7 @@ TOLERANCE = 0.01
 ELBOW_COUNTS = range(2, 15)
 
 _FIRST_LANDMARKS, _FURTHER_LANDMARKS = 384, 128
+_MOMENTUM = 0.8
 
 # A move this small, relative to the coordinates, comes from the order of summation alone.
 _SUMMATION_NOISE = 1e-14
@@ -48,7 +50,6 @@ class Clustering:
 
     features: tuple[str, ...]
     k: int
-    tolerance: float = TOLERANCE
 
 
 @dataclass(frozen=True)
@@ -123,28 +124,22 @@ def fit_clusterings(
     """Fit several models at once, on the rows that have the features of all of them."""
     if any(each.k < 1 for each in clusterings):
         raise ValueError("A clustering needs at least one cluster.")
-    points = _weighted_points(df, features_of(clusterings))
-    landmarks = _weighed_landmarks(points, clusterings, seed)
-    if not landmarks:
-        return {each: KMeansModel(each.features, [], [], []) for each in clusterings}
+    with intermediates(df.sparkSession) as store:
+        points = store(_weighted_points(df, features_of(clusterings)))
+        landmarks = _weighed_landmarks(points, clusterings, seed)
+        if not landmarks:
+            return {each: KMeansModel(each.features, [], [], []) for each in clusterings}
 
-    centres = {}
-    for each in clusterings:
-        summary = landmarks[each.features]
-        centres[each] = starting_centres(summary.means, summary.sizes, each.k, starts, seed)
+        centres = {}
+        for each in clusterings:
+            summary = landmarks[each.features]
+            centres[each] = starting_centres(summary.means, summary.sizes, each.k, starts, seed)
 
-    latest = {}
-    for _ in range(MAX_ITERATIONS):
-        assignments = _assign(points, [(each.features, at) for each, at in centres.items()])
-        latest.update(zip(centres, assignments, strict=True))
-        centres = {
-            each: latest[each].next_centres(spare=landmarks[each.features].centres)
-            for each in centres
-            if not (latest[each].sizes.all() and latest[each].has_settled(each.tolerance))
-        }
-        if not centres:
-            break
-    return {each: latest[each].sorted_model() for each in clusterings}
+        divided = _assign(points, [summary.divided() for summary in landmarks.values()])
+        cells = {found.features: found.occupied() for found in divided}
+        rough = _settle(partial(_assign_cells, cells), centres, landmarks, TOLERANCE / 3)
+        final = _settle(partial(_assign, points), {each: rough[each].means for each in rough}, landmarks, TOLERANCE)
+    return {each: final[each].sorted_model() for each in clusterings}
 
 
 def refine_kmeans(
@@ -158,13 +153,14 @@ def refine_kmeans(
 
     Clusters keep the numbers of their starting centres, and one without rows stays where it is.
     """
-    points = _weighted_points(df, features)
     centres = np.array(start, dtype=float).reshape(len(start), len(features))
-    for _ in range(max_iterations):
-        [assignment] = _assign(points, [(features, centres)])
-        centres = assignment.means
-        if assignment.has_settled(tolerance):
-            break
+    with intermediates(df.sparkSession) as store:
+        points = store(_weighted_points(df, features))
+        for _ in range(max_iterations):
+            [assignment] = _assign(points, [Model(features, centres)])
+            centres = assignment.means
+            if assignment.has_settled(tolerance):
+                break
     about_means = assignment.squares - assignment.sizes * np.square(assignment.moves).sum(axis=1)
     return KMeansModel(features, centres.tolist(), assignment.sizes.tolist(), about_means.clip(min=0).tolist())
 
@@ -186,10 +182,20 @@ class _Assignment:
     squares: np.ndarray
     moves: np.ndarray
 
+    @classmethod
+    def of(cls, model: Model, total: np.ndarray) -> "_Assignment":
+        sizes, squares, *offsets = total.T
+        moves = np.transpose(offsets / np.maximum(sizes, 1))
+        return cls(model.features, model.origins, sizes.astype(np.int64), squares, moves)
+
     @property
     def means(self) -> np.ndarray:
         return self.centres + self.moves
 
+    def divided(self) -> Model:
+        """The model that sums these clusters by cells."""
+        return Model(self.features, self.centres, np.sqrt(self.squares / self.sizes / len(self.features)))
+
     def occupied(self) -> "_Assignment":
         """Only the clusters that have rows."""
         parts = (self.centres, self.sizes, self.squares, self.moves)
@@ -200,13 +206,21 @@ class _Assignment:
         noise = _SUMMATION_NOISE * (radius + np.linalg.norm(self.centres, axis=1))
         return bool(np.all(np.linalg.norm(self.moves, axis=1) <= tolerance * radius + noise))
 
-    def next_centres(self, spare: np.ndarray) -> np.ndarray:
-        """The clusters' means. A centre without rows moves to the spare point furthest from the others."""
+    def next_centres(self, earlier: "_Assignment | None", spare: np.ndarray) -> np.ndarray:
+        """The clusters' means, or a step beyond them while they drift one way and the inertia falls.
+
+        A centre without rows moves to the spare point furthest from the others.
+        """
         centres = self.means
+        if earlier and self.squares.sum() < earlier.squares.sum() and self._drifts_like(earlier):
+            centres += _MOMENTUM * (centres - earlier.means)
         for empty in np.flatnonzero(self.sizes == 0):
             centres[empty] = spare[squared_distances(centres, spare).min(axis=0).argmax()]
         return centres
 
+    def _drifts_like(self, earlier: "_Assignment") -> bool:
+        return np.vdot(self.moves, earlier.moves) > np.vdot(earlier.moves, earlier.moves) / 2
+
     def sorted_model(self) -> KMeansModel:
         order = np.lexsort(self.centres.T[::-1])
         return KMeansModel(self.features, *(part[order].tolist() for part in (self.centres, self.sizes, self.squares)))
@@ -218,10 +232,10 @@ def _squared_distance_sql(features: Sequence[str], centre: Sequence[float]) -> s
 
 def _weighted_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
     coordinates = (F.expr(f"double({quoted(name)})").alias(name) for name in features)
-    return materialize(drop_missing(df, *features).groupBy(*coordinates).agg(F.count("*").cast("double").alias(WEIGHT)))
+    return drop_missing(df, *features).groupBy(*coordinates).agg(F.count("*").cast("double").alias(WEIGHT))
 
 
-def _draw(points: DataFrame, models: Sequence[cluster_sums.Model], count: int, seed: int) -> list[np.ndarray]:
+def _draw(points: DataFrame, models: Sequence[Model], count: int, seed: int) -> list[np.ndarray]:
     """For each model, draw points with chances that grow with their weight and squared distance from its centres.
 
     A point's luck is a hash of its coordinates, so the draw is the same for any layout of the rows.
@@ -233,7 +247,7 @@ def _draw(points: DataFrame, models: Sequence[cluster_sums.Model], count: int, s
     rows = sorted(drawn.select("model", place.alias("place"), "point").where(F.col("place") <= count).collect())
     return [
         np.reshape([row.point for row in rows if row.model == model], (-1, len(features)))
-        for model, (features, _) in enumerate(models)
+        for model, (features, *_) in enumerate(models)
     ]
 
 
@@ -246,9 +260,9 @@ def _weighed_landmarks(
     leaves half of them, no group without a landmark holds a tenth of what is left.
     """
     most_clusters = {each.features: each.k for each in sorted(clusterings, key=lambda each: each.k)}
-    no_centres = [(features, np.empty((0, len(features)))) for features in most_clusters]
+    no_centres = [Model(features, np.empty((0, len(features)))) for features in most_clusters]
     first = _draw(points, no_centres, _FIRST_LANDMARKS, seed)
-    growing = [(features, drawn) for features, drawn in zip(most_clusters, first, strict=True) if len(drawn)]
+    growing = [Model(features, drawn) for features, drawn in zip(most_clusters, first, strict=True) if len(drawn)]
 
     landmarks = {}
     while growing:
@@ -260,20 +274,44 @@ def _weighed_landmarks(
             found = landmarks[found.features] = found.occupied()
             has_halved = earlier is None or found.squares.sum() < earlier.squares.sum() / 2
             if len(further) and (has_halved or len(found.centres) < most_clusters[found.features]):
-                growing.append((found.features, np.vstack([found.centres, further])))
+                growing.append(Model(found.features, np.vstack([found.centres, further])))
     return landmarks
 
 
-def _assign(points: DataFrame, models: Sequence[cluster_sums.Model]) -> list[_Assignment]:
+def _settle(
+    assign: Callable[[Sequence[Model]], list[_Assignment]],
+    centres: Mapping[Clustering, np.ndarray],
+    landmarks: Mapping[tuple[str, ...], _Assignment],
+    tolerance: float,
+) -> dict[Clustering, _Assignment]:
+    """Lloyd's iterations for all models at once. One that has settled takes no further part."""
+    latest = {}
+    for _ in range(MAX_ITERATIONS):
+        found = assign([Model(each.features, at) for each, at in centres.items()])
+        earlier, latest = latest, latest | dict(zip(centres, found, strict=True))
+        centres = {
+            each: latest[each].next_centres(earlier.get(each), spare=landmarks[each.features].centres)
+            for each in centres
+            if not (latest[each].sizes.all() and latest[each].has_settled(tolerance))
+        }
+        if not centres:
+            break
+    return latest
+
+
+def _assign(points: DataFrame, models: Sequence[Model]) -> list[_Assignment]:
     """One pass over all points, shared by the models."""
     sums = points.mapInArrow(partial(cluster_sums.partition_cluster_sums, models), cluster_sums.CLUSTER_SUMS_DDL)
+    summed = sums.groupBy("model", "cluster", "term").agg(F.sum("total")).toArrow()
+    numbers, clusters, terms, values = (column.to_numpy() for column in summed.columns)
     totals = cluster_sums.empty_totals(models)
-    for row in sums.groupBy("model", "cluster", "term").agg(F.sum("total").alias("total")).toArrow().to_pylist():
-        totals[row["model"]][row["cluster"], row["term"]] = row["total"]
+    for number, total in enumerate(totals):
+        own = numbers == number
+        total[clusters[own], terms[own]] = values[own]
+    return list(map(_Assignment.of, models, totals))
 
-    assignments = []
-    for (features, centres), total in zip(models, totals, strict=True):
-        sizes, squares, *offsets = total.T
-        moves = np.transpose(offsets / np.maximum(sizes, 1))
-        assignments.append(_Assignment(features, centres, sizes.astype(np.int64), squares, moves))
-    return assignments
+
+def _assign_cells(cells: Mapping[Sequence[str], _Assignment], models: Sequence[Model]) -> list[_Assignment]:
+    """Like :func:`_assign`, with the mean of each cell in place of its points, and so without a pass."""
+    weighted = {features: (found.means.T.copy(), found.sizes.astype(float)) for features, found in cells.items()}
+    return [_Assignment.of(model, cluster_sums.cluster_sums(*weighted[model.features], model)) for model in models]

@@ -9,7 +9,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ from fenceline.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock, _earlier_cleanups = Lock(), WeakKeyDictionary()
 
 # Writes rows, with any options of the Parquet writer, and returns them as stored.
 Store = Callable[..., DataFrame]
@@ -55,13 +58,21 @@ def intermediates(spark: SparkSession) -> Iterator[Store]:
     Within the block Spark also drops a step's shuffle files as soon as the step is done, so that a job
     of many steps needs the disk of its largest one, not of all of them.
     """
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    with _shuffle_cleanup(spark), files.temporary_folder(spark, shared_folder(spark), "steps") as folder:
+        yield partial(_store, folder)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Blocks on several threads may end in any order, and the last to end restores the setting."""
+    with _cleanup_lock:
+        _earlier_cleanups.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        with files.temporary_folder(spark, shared_folder(spark), "steps") as folder:
-            yield partial(_store, folder)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _earlier_cleanups[spark].pop())
 
 
 def _store(parent: str, df: DataFrame, **options: str) -> DataFrame:
