@@ -14,10 +14,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from fenceline.llm.tasks import ship_library, shuffle_partitions, slices
+from fenceline.llm.tasks import SLICE_BYTES, ship_library, shuffle_partitions, slices
 from fenceline.llm.text import GOLDEN_RATIO, Texts, distinct, mix, offsets_of, owners_of, positions_in, ranges
 
 CHUNK_BYTES = 4 << 20
@@ -27,7 +27,7 @@ CHUNK_BYTES = 4 << 20
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 2.5
 
-_COUNTS_DDL = "chunk bigint, bucket bigint, keys binary, counts binary"
+_COUNTS_DDL = "chunk int, bucket int, keys binary, counts binary"
 _SETS_DDL = "doc_id bigint, size bigint, fingerprint binary, recurring array<bigint>"
 
 
@@ -59,15 +59,20 @@ def rare_first_sets(docs: DataFrame, width: int, least_recurring: float, chunk_b
     spark = docs.sparkSession
     ship_library(spark)
     corpus_bytes = docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    chunks = max(math.ceil(corpus_bytes / chunk_bytes), shuffle_partitions(spark))
+    tasks = min(1 + corpus_bytes // SLICE_BYTES, shuffle_partitions(spark))
+    chunks = tasks * (1 + corpus_bytes // (tasks * chunk_bytes))
     census = _Census(width, chunks, least_recurring)
 
-    def by_chunk():
-        return docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))).groupBy("chunk")
+    def dealt(rows: DataFrame, by: str) -> GroupedData:
+        """Every task gets equally many chunks or buckets, which hashing so few of them would not give."""
+        return rows.repartitionById(tasks, by).groupBy(by)
+
+    def by_chunk() -> GroupedData:
+        return dealt(docs.withColumn("chunk", F.pmod(F.hash("doc_id", "text"), F.lit(chunks))), "chunk")
 
     counts = by_chunk().applyInArrow(lambda chunk: census.count(chunk), _COUNTS_DDL)
-    totals = counts.groupBy("bucket").applyInArrow(_add_up, _COUNTS_DDL)
-    answered = by_chunk().cogroup(totals.groupBy("chunk"))
+    totals = dealt(counts, "bucket").applyInArrow(_add_up, _COUNTS_DDL)
+    answered = by_chunk().cogroup(dealt(totals, "chunk"))
     return answered.applyInArrow(lambda chunk, answers: census.order(chunk, answers), _SETS_DDL)
 
 
@@ -142,7 +147,7 @@ def _pack(chunks: np.ndarray, buckets: np.ndarray, sizes: np.ndarray, keys: np.n
         name: pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(values)])
         for name, values in {"keys": keys.astype("<u4"), "counts": counts.astype("<f4")}.items()
     }
-    return pa.table({"chunk": chunks.astype(np.int64), "bucket": buckets.astype(np.int64), **lists})
+    return pa.table({"chunk": chunks.astype(np.int32), "bucket": buckets.astype(np.int32), **lists})
 
 
 def _unpack(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
