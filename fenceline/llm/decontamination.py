@@ -28,8 +28,8 @@ SAMPLE_DOCUMENTS, _TASK_SAMPLE = 1_000, 500
 # A passage is a candidate at this share of the cosine that a copy of the item would have.
 CANDIDATE_SHARE = 0.3
 
-# An item is contained if this share of its words recur in order within twice its length; at the lower share
-# if its answer is there too; and at any share if a run of so many words is copied.
+# A candidate contains the item if this share of its words recur in order within twice its length, or the lower
+# share and its answer, or a run of so many words.
 SUBSEQUENCE_SHARE, SHARE_WITH_ANSWER, COPIED_RUN = 0.6, 0.4, 13
 
 # Fewer common words than this may be chance. So a shorter item must recur in full, and a very short one never counts.

@@ -68,8 +68,8 @@ def near_duplicate_components(
         if not others.isEmpty():
             components = connected_components(join.verify(others).select("one", "other").union(components), store)
 
-        links = join.links_by_shared_keys()
-        if not links.isEmpty():
+        if join.shared_keys().count():
+            links = join.members.join(join.shared_keys(), "doc_id").select("node", "least")
             components = connected_components(links.union(components), store)
         members = _with_component(join.members, components)
         return materialize(members.selectExpr("doc_id", "size AS n_shingles", "component AS component_id"))
@@ -180,11 +180,10 @@ class _PrefixJoin:
         # Unless the links are stored, a Python step that follows takes a second worker process for each task.
         return self.store(map_batches(pairs, verifier, "one bigint, other bigint, jaccard double"))
 
-    def links_by_shared_keys(self) -> DataFrame:
-        """Links between the classes of rows that have the same key but different sets."""
-        least = F.min("node").over(Window.partitionBy("doc_id"))
-        classes = self.members.select("doc_id", "node").distinct()
-        return classes.select("node", least.alias("least")).where("node != least")
+    def shared_keys(self) -> DataFrame:
+        """The keys whose rows have different sets, each with the ``least`` of their classes."""
+        classes = self.members.groupBy("doc_id").agg(F.min("node").alias("least"), F.max("node").alias("greatest"))
+        return classes.where("least < greatest")
 
 
 @dataclass(frozen=True)

@@ -160,6 +160,6 @@ def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict every document's languages. The labels of one fold in four are held out for evaluation."""
     documents, held_out = load_table(spark, source_dir, "documents"), _fold(4) == 2
     identified = fit_languages(documents.where(~held_out)).identify(documents)
-    return identified.select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_shares"
+    return identified.withColumn("held_out", held_out).selectExpr(
+        "doc_id", "held_out", "lang_pred", "lang_score AS score", "to_json(lang_shares) AS lang_shares"
     )

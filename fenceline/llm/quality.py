@@ -27,6 +27,7 @@ RANK = 64
 _SHARPNESS = 4
 _PRIOR_WEIGHT = 1e-3
 _BLOCK_DOCUMENTS = 128
+_GRID = 1 << 11
 
 # The classes of a word's first and last byte. Every other byte, as of a letter beyond ASCII, is in class 0.
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, ".", ",;:", "!?", "\"'()[]{}<>", "#$%&*+-/=@\\^_`|~")
@@ -43,7 +44,9 @@ class _Space:
     axes: np.ndarray
 
     def vectors(self, texts: pa.Array) -> np.ndarray:
-        return unit_rows(_tf_idf(self.idf, texts) @ self.axes)
+        """Unit vectors on a grid on which single-precision products are exact, so that ties stay ties in any block."""
+        exact = unit_rows(_tf_idf(self.idf, texts) @ self.axes.astype(float))
+        return (np.round(exact * _GRID) / _GRID).astype(np.float32)
 
 
 @dataclass(frozen=True)

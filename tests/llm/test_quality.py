@@ -54,6 +54,13 @@ def test_scores_are_the_weighted_votes_of_the_exact_neighbours(model, frame):
     assert scores(model, frame, texts) == pytest.approx(expected, abs=1e-4)
 
 
+def test_a_text_scores_the_same_whatever_it_is_scored_with(model, frame):
+    random = Random(4)
+    doubtful = prose(random, 40) + " | ".join(words(random, 20))
+    [alone] = scores(model, frame, [doubtful])
+    assert set(scores(model, frame, [doubtful, prose(random, 30)] * 333)[::2]) == {alone}
+
+
 def test_the_axes_hold_nearly_as_much_as_those_of_an_exact_svd(model, texts_and_labels):
     matrix = quality._tf_idf(model.space.idf, pa.array(text for _, text in rows(texts_and_labels[0])))
     exact = np.square(np.linalg.svd(matrix, compute_uv=False)[: quality.RANK]).sum()
