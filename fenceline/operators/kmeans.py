@@ -231,8 +231,10 @@ def _squared_distance_sql(features: Sequence[str], centre: Sequence[float]) -> s
 
 
 def _weighted_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The distinct points, spread over all cores: a pass costs far more per byte than Spark allows for."""
     coordinates = (F.expr(f"double({quoted(name)})").alias(name) for name in features)
-    return drop_missing(df, *features).groupBy(*coordinates).agg(F.count("*").cast("double").alias(WEIGHT))
+    points = drop_missing(df, *features).groupBy(*coordinates).agg(F.count("*").cast("double").alias(WEIGHT))
+    return points.repartition(df.sparkSession.sparkContext.defaultParallelism, *map(quoted, features))
 
 
 def _draw(points: DataFrame, models: Sequence[Model], count: int, seed: int) -> list[np.ndarray]:

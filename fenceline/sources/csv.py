@@ -63,28 +63,30 @@ def read_csv(
     Lines may end in LF or CRLF, and line breaks within quotes stay as they are; only the last column cannot end
     in a carriage return. A first pass checks the headers and, without a ``schema``, infers from all values whether
     a column is ``bigint``, ``double``, ``boolean`` or ``string``. One without values gets the ``empty_type``.
-    A ``key`` column is moved to the front. If no field holds a line break, ``multi_line=False`` lets a large
-    file be read by many tasks.
+    An unnamed column is called ``_c`` and its position. A ``key`` column is moved to the front. If no field holds
+    a line break, ``multi_line=False`` lets a large file be read by many tasks.
     """
     options = {**_STRICT, "multiLine": multi_line}
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    names = schema.names if schema else [name.removesuffix("\r") for name in spark.read.csv(path, **options).columns]
+    width = len(schema or spark.read.csv(path, **options).columns)
 
     def fields(header: bool) -> DataFrame:
         # Spark's own handling of CRLF would also rewrite the line breaks within quotes.
-        ddl, last = ", ".join(f"_{at} string" for at in range(len(names))), f"_{len(names) - 1}"
+        ddl, last = ", ".join(f"_{at} string" for at in range(width)), f"_{width - 1}"
         texts = spark.read.csv(path, ddl, **{**options, "header": header})
         return texts.withColumn(last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
 
-    inferred = [each or empty_type for each in _check_and_infer(fields(header=False), names)]
+    header = schema.names if schema else list(fields(header=False).first())
+    names = [name or f"_c{at}" for at, name in enumerate(header)]
+    inferred = [each or empty_type for each in _check_and_infer(fields(header=False), header)]
     types = [field.dataType for field in schema] if schema else inferred
     rows = fields(header=True).select(*(F.col(f"_{at}").cast(each) for at, each in enumerate(types))).toDF(*names)
     return rows if key is None else rows.select(quoted(key), *(quoted(name) for name in names if name != key))
 
 
-def _check_and_infer(records: DataFrame, names: Sequence[str]) -> list[str | None]:
+def _check_and_infer(records: DataFrame, header: Sequence[str | None]) -> list[str | None]:
     """The first type that all values of each column have; None for one without values. ``records`` include headers."""
-    is_header = F.array(*records.columns) == constant_array(names, "string")
+    is_header = F.array(*records.columns) == constant_array(header, "string")
 
     def possible_types(text: Column) -> Column:
         fits = (text.rlike(rf"\A(?:{form})\z") & text.try_cast(each).isNotNull() for each, form in _SPELLINGS.items())
@@ -97,7 +99,7 @@ def _check_and_infer(records: DataFrame, names: Sequence[str]) -> list[str | Non
     )
     stray, *possible = by_file.agg(F.expr("min(if(has_header, NULL, file))"), *map(F.bit_and, records.columns)).first()
     if stray:
-        raise ValueError(f"{stray} does not have the header {','.join(names)}.")
+        raise ValueError(f"{stray} does not have the header {header}.")
     return [
         None if bits is None else next((each for bit, each in enumerate(_SPELLINGS) if bits >> bit & 1), "string")
         for bits in possible

@@ -54,6 +54,12 @@ def test_types_are_inferred_over_both_kinds_of_line_end_and_the_key_comes_first(
     ]
 
 
+def test_an_unnamed_index_column_can_be_the_key(spark, tmp_path):
+    (tmp_path / "indexed.csv").write_bytes(b",x\r\n0,a\r\n1,b\r\n")
+    df = read_csv(spark, str(tmp_path), key="_c0")
+    assert (df.columns, rows(df)) == (["_c0", "x"], [(0, "a"), (1, "b")])
+
+
 def test_a_large_file_of_one_line_records_is_read_by_many_tasks(spark, tmp_path, configure):
     (tmp_path / "large.csv").write_bytes(b'id,x,"text"\r\n' + b"".join(b'%d,0.5,"a,b"\r\n' % n for n in range(5_000)))
     configure("spark.sql.files.maxPartitionBytes", 10_000)

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from fenceline.operators import quantiles
 from fenceline.operators.quantiles import Distribution, exact_distributions
 from fenceline.operators.ranks import group_quantiles, rank_rows
-from tests.support import NAN, assert_rows
+from fenceline.sources.workspace import materialize
+from tests.support import NAN, assert_rows, physical_plan
 
 PROBABILITIES = (0, 0.07, 0.25, 0.5, 0.75, 1)
 
@@ -87,3 +88,16 @@ def test_group_quantiles_agree_with_pandas(frame, skewed):
     groups = skewed.dropna().groupby("g")["y"]
     expected = pd.concat([groups.size(), groups.quantile(0.25), groups.quantile(0.9)], axis=1)
     assert_rows(group_quantiles(df, "y", "g", {"low": 0.25, "high": 0.9}), expected.itertuples())
+
+
+def test_later_passes_over_one_column_push_their_bounds_to_the_scan(spark, monkeypatch):
+    plans, sort_and_pick = [], quantiles._sort_and_pick
+
+    def recorded(inside, places):
+        plans.append(physical_plan(inside))
+        return sort_and_pick(inside, places)
+
+    monkeypatch.setattr(quantiles, "_sort_and_pick", recorded)
+    df = materialize(spark.range(10_001).selectExpr("double(id) AS x"))
+    assert exact_distributions(df, ["x"], [0.5])["x"].quantiles == (5_000,)
+    assert "GreaterThanOrEqual(x,49" in plans[0]
