@@ -5,7 +5,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fenceline.functions.columns import quoted
 from fenceline.sources import files
 from fenceline.sources.workspace import scratch_folder
 
@@ -30,7 +29,7 @@ class OutputFolder:
         files.require_replaceable(self.spark, self.path(name))
         df.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         stored = self.spark.read.schema(df.schema).parquet(self.path(name))
-        return stored.select(*map(quoted, df.columns)) if partition_by else stored
+        return stored.to(df.schema.toNullable()) if partition_by else stored
 
     def save(self, name: str, content: Any) -> str:
         """Store something small, such as a fitted model, as ``<name>.json``, and return that file's path."""
