@@ -21,7 +21,6 @@ from fenceline.operators.significance import (
 from fenceline.operators.splitting import TEST, TRAIN, VALIDATE, rows_of
 from fenceline.plans.extract import LABELS, read_extract
 from fenceline.plans.homes import Homes
-from fenceline.session import run_together
 from fenceline.sources.outputs import OutputFolder
 from fenceline.sources.workspace import materialize
 
