@@ -11,6 +11,10 @@ from fenceline.functions.columns import quoted
 from fenceline.sources import files
 from fenceline.sources.tables import ddl_of
 
+# There is a bucket for so many bytes of the source's files, from two up to as many as Spark allows.
+_SOURCE_BYTES_PER_BUCKET = 64 << 20
+_MOST_BUCKETS = 100_000
+
 
 class BucketedCopy:
     """A copy of ``source``, which has one row per key, under ``folder``.
@@ -19,33 +23,34 @@ class BucketedCopy:
     """
 
     def __init__(self, source: DataFrame, key: str, folder: str):
-        self._source, self._key, self._folder = source, key, folder
+        self._spark, self._source, self._key = source.sparkSession, source, key
+        stamps = {path: files.stamp(self._spark, unquote(path)) for path in sorted(source.inputFiles())}
+        self._buckets = min(2 + sum(size for size, _ in stamps.values()) // _SOURCE_BYTES_PER_BUCKET, _MOST_BUCKETS)
+        origin = hashlib.sha256(repr((self._buckets, source.dtypes, stamps)).encode()).hexdigest()
+        self._path = files.qualified(self._spark, files.child(folder, origin[:16]))
 
-    @cached_property
-    def rows(self) -> DataFrame:
-        """The copy, set to be merged with whatever is joined to it on the key."""
-        source, key, spark = self._source, quoted(self._key), self._source.sparkSession
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        origin = buckets, source.dtypes, [(path, files.stamp(spark, path)) for path in sorted(_input_paths(source))]
-        path = files.qualified(spark, files.child(self._folder, hashlib.sha256(repr(origin).encode()).hexdigest()[:16]))
-        is_stored = files.is_committed(spark, path) and not files.missing_files(spark, path)
-
-        # Only the catalog can tell Spark about buckets. The entry is needed just until the table is resolved.
-        name = f"fenceline_{uuid.uuid4().hex}"
-        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
-        spark.sql(f"CREATE TABLE {name} ({ddl_of(dict(source.dtypes))}) USING parquet {layout} LOCATION ?", [path])
-        try:
-            if not is_stored:
-                source.repartition(buckets, key).write.insertInto(name, overwrite=True)
-                files.commit(spark, path)
-            return spark.table(name).hint("merge")
-        finally:
-            spark.sql(f"DROP TABLE {name}")
+    def join(self, batch: DataFrame) -> DataFrame:
+        """Inner-join a batch that has been reduced to one row per key."""
+        return self._rows.hint("merge").join(self._in_buckets(batch), self._key)
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
         """The rows whose key is in a batch. However often a key repeats there, each task sends it once."""
-        return self.rows.join(batch.select(quoted(self._key)).distinct(), self._key)
+        return self.join(batch.select(quoted(self._key)).distinct())
 
+    def _in_buckets(self, df: DataFrame) -> DataFrame:
+        return df.repartition(self._buckets, quoted(self._key))
 
-def _input_paths(df: DataFrame) -> list[str]:
-    return [unquote(address) for address in df.inputFiles()]
+    @cached_property
+    def _rows(self) -> DataFrame:
+        """Only the catalog can tell Spark about buckets. Its entry is needed just until the table is resolved."""
+        spark, path, key = self._spark, self._path, quoted(self._key)
+        name, columns = f"fenceline_{uuid.uuid4().hex}", ddl_of(dict(self._source.dtypes))
+        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self._buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION ?", [path])
+        try:
+            if not files.is_committed(spark, path) or files.missing_files(spark, path):
+                self._in_buckets(self._source).write.insertInto(name, overwrite=True)
+                files.commit(spark, path)
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")

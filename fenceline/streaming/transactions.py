@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.codes import UNKNOWN_COUNTY, county_name
 from fenceline.functions.dates import calendar_day
-from fenceline.functions.missing import drop_missing, nan_to_null
+from fenceline.functions.missing import blanks_to_null, drop_missing, nan_to_null
 from fenceline.functions.valuation import error_ratio
 from fenceline.operators.joins import join_many_to_one
 from fenceline.operators.moments import MOMENT_COLUMNS, group_moments, merge_moments
 from fenceline.operators.ordering import latest_per_key
 from fenceline.operators.outliers import Fences, fit_fences
 from fenceline.operators.significance import significantly_above, t_tests_of_moments
-from fenceline.plans.extract import EXTRACT_COLUMNS, RECENCY, build_extract, read_parcels
+from fenceline.plans.extract import EXTRACT_COLUMNS, RECENCY, latest_transactions, read_parcels
 from fenceline.session import run_together
 from fenceline.sources import files
 from fenceline.sources.bucketed import BucketedCopy
@@ -52,7 +52,8 @@ def stream_latest_snapshot(
 ) -> DataFrame:
     """Keep each sold parcel's latest transaction and main features current in the table ``snapshot``."""
     output = OutputFolder(spark, output_dir)
-    parcels = _stored_parcels(read_parcels(spark, source_dir, [LAND_USE]).select("parcelid", *_PARCEL_FEATURES), output)
+    features = read_parcels(spark, source_dir, [LAND_USE]).select("parcelid", *_PARCEL_FEATURES)
+    parcels = _stored_parcels(blanks_to_null(features), output)
 
     def keep_latest(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, "parcelid", [*RECENCY, VERSION]).drop(VERSION)
@@ -60,7 +61,7 @@ def stream_latest_snapshot(
     snapshot = UpsertTable(spark, output.path("snapshot"), ddl_of(_SNAPSHOT_COLUMNS), keep_latest)
 
     def upsert(batch: DataFrame, number: int) -> None:
-        snapshot.upsert(build_extract(parcels.rows, batch).select(*_SNAPSHOT_COLUMNS), number)
+        snapshot.upsert(parcels.join(latest_transactions(batch)).select(*_SNAPSHOT_COLUMNS), number)
 
     apply_batches(TRANSACTIONS.stream(spark, source_dir, files_per_batch), output, upsert)
     return snapshot.read()

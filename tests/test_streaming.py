@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 
 from fenceline import streaming
 from fenceline.plans.customer_exports_sql import CUSTOMER_CSV_REJECTS
-from fenceline.plans.extract import build_extract
 from fenceline.plans.shared_sql import SALE_DATE
 from fenceline.sources.bucketed import BucketedCopy
 from fenceline.sources.tables import CUSTOMER_LINES, CUSTOMERS, TRANSACTIONS, Table
@@ -118,12 +117,11 @@ def test_a_batch_is_shuffled_and_the_stored_parcels_are_not(spark, frame, tmp_pa
             roll.write.parquet(str(tmp_path / "the roll"), mode="overwrite")
         return BucketedCopy(spark.read.parquet(str(tmp_path / "the roll")), "parcelid", str(tmp_path / "copies"))
 
-    batch, parcels = frame([(7, 0.1, "2017-01-01")] * 50 + [(None, None, None)], TRANSACTIONS.ddl), copy_of("old")
-    for joined in (parcels.rows_for(batch), build_extract(parcels.rows, batch)):
-        plan = physical_plan(joined)
-        assert "Bucketed: true" in plan
-        assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
-        assert rows(joined.select("parcelid", "storydesc")) == [(7, "old")]
-    assert sorted(copy_of(None).rows.inputFiles()) == sorted(parcels.rows.inputFiles())
+    batch = frame([(7, 0.1, "2017-01-01")] * 50 + [(None, None, None)], TRANSACTIONS.ddl)
+    joined = copy_of("old").rows_for(batch)
+    parcel_side = re.search(r"SortMergeJoin(.*?)Scan parquet", physical_plan(joined), re.DOTALL)[1]
+    assert "Exchange" not in parcel_side
+    assert rows(joined) == [(7, "old")]
+    assert sorted(copy_of(None).rows_for(batch).inputFiles()) == sorted(joined.inputFiles())
     assert rows(copy_of("new").rows_for(batch)) == [(7, "new")]
     assert spark.catalog.listTables() == []
