@@ -14,23 +14,26 @@ from pyspark.sql import functions as F
 from fenceline.llm.tasks import Batches, map_batches
 from fenceline.sources.workspace import Store
 
+TASK_LINKS = 500_000
+
 _STARS_DDL = "node bigint, component bigint"
 
 
-def connected_components(links: DataFrame, store: Store) -> DataFrame:
-    """Give each ``node`` of two columns of non-null links the least node that it reaches, as ``component``.
+def connected_components(links: DataFrame, store: Store, task_links: int = TASK_LINKS) -> DataFrame:
+    """Give each ``node`` of a stored table of non-null links the least node that it reaches, as ``component``.
 
-    The least nodes themselves get no row.
+    The least nodes themselves get no row. A task holds about ``task_links``, and no step adds to their number.
     """
-    while True:
-        stars = store(_contract(_contract(links).repartition("node")))
-        if _are_disjoint(stars):
-            return stars
+    tasks = 1 + links.count() // task_links
+    stars = store(_as_stars(links.coalesce(tasks)))
+    while not _are_disjoint(stars):
         above = stars.groupBy(F.col("node").alias("component")).agg(F.min("component").alias("above"))
         links = stars.join(store(above), "component", "left").select("node", F.coalesce("above", "component"))
+        stars = store(_as_stars(_as_stars(links).repartition(tasks, "node")))
+    return stars
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _as_stars(links: DataFrame) -> DataFrame:
     return map_batches(links.toDF("one", "other"), _task_stars, _STARS_DDL)
 
 

@@ -97,10 +97,10 @@ def test_an_empty_table_has_no_components(frame):
     assert rows(near_duplicate_components(frame([], TEXTS_DDL))) == []
 
 
-def test_components_of_paths_and_hubs_that_span_tasks(frame, configure):
-    configure("spark.sql.adaptive.enabled", False)
+def test_components_of_paths_and_hubs_that_span_tasks(frame):
     shuffled = Random(2).sample(range(1_000, 1_300), 300)
     links = [*pairwise(range(200)), *pairwise(shuffled), *((900, leaf) for leaf in range(500, 700)), (-1, -2), (-2, -1)]
     least = least_reached({node for link in links for node in link}, links)
-    found = connected_components(frame(links, "a bigint, b bigint").repartition(8), materialize)
+    stored = materialize(frame(links, "a bigint, b bigint").repartition(8))
+    found = connected_components(stored, materialize, task_links=100)
     assert dict(rows(found)) == {node: root for node, root in least.items() if node != root}
