@@ -13,7 +13,7 @@ from fenceline.plans.customers import MEASURES
 from fenceline.plans.extract_sql import ACQUIRE_LATEST_SNAPSHOT
 from fenceline.sources.csv import read_csv
 from fenceline.sources.tables import load_table
-from tests.support import assert_matches_sql, physical_plan, rows, run_sql
+from tests.support import assert_matches_sql, physical_plan, rows, run_sql, sql_table
 
 DROPPED_FROM_ODD_HOMES = {"basementsqft", "lotsize"}
 
@@ -53,6 +53,12 @@ def test_each_set_of_homes_can_be_read_alone(spark, odd_sources, tmp_path):
     assert "2018-01-01" not in malformed
 
 
+def test_the_saved_ranges_are_those_of_the_training_homes(spark, tiny_sources, tmp_path):
+    scaled = plans.scale_property_splits(spark, tiny_sources, str(tmp_path))
+    train = sql_table(tiny_sources, f"{cleaning_sql.WITH_STAGES} FROM train")
+    assert read_json(tmp_path / "ranges.json") == {x: [train[x].min(), train[x].max()] for x in scaled.columns[2:]}
+
+
 def test_a_report_that_was_stopped_is_completed_by_a_rerun(spark, odd_sources, tmp_path, monkeypatch):
     folder, cache = tmp_path / "report", str(tmp_path / "cache")
 
