@@ -173,7 +173,8 @@ def _slot(layout: Layout) -> Column:
     def slots(numbers: pa.Array) -> pa.Array:
         return pa.array(training_slots(numbers.to_numpy(), layout.sequences, layout.order_key))
 
-    return F.arrow_udf(slots, "bigint")("sequence_id")
+    # Behind a generator the function is not evaluated a second time, in a second worker process, for a wave's filter.
+    return F.explode(F.array(F.arrow_udf(slots, "bigint")("sequence_id")))
 
 
 def _in_ranges_of_shards(slotted: DataFrame, shards: range, shard_sequences: int) -> DataFrame:
