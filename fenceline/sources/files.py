@@ -14,8 +14,9 @@ from pyspark.sql import SparkSession
 # The second is the library's own list of a folder's data files.
 _SUCCESS_MARKER, COMMIT_RECORD = "_SUCCESS", "_committed.json"
 
-# How the names of data files, markers, their checksums, staging folders and partitions begin.
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_|spark-staging-)|\w+=")
+# How the names of data files, markers, their checksums and staging folders begin, and those of partitions.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d|_SUCCESS|_committed|_(common_)?metadata|_temporary|__magic|spark-staging-)")
+_PARTITION = re.compile(r"\w+=")
 
 
 def child(folder: str, *names: str) -> str:
@@ -80,12 +81,17 @@ def _data_files(spark: SparkSession, folder: str) -> set[str]:
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse to let a write replace anything but the output, whole or partial, of an earlier Spark write."""
-    if exists(spark, child(folder, _SUCCESS_MARKER)):
-        return
-    foreign = [name for name in list_names(spark, folder) if not _WRITTEN_BY_SPARK.match(name)]
-    if foreign:
-        raise FileExistsError(f"{folder} holds {foreign[0]}, which is no Spark output, and is not replaced.")
+    """Refuse to let a write replace anything but the output, whole or partial, of an earlier Spark write.
+
+    One file that somebody has put beside such output, in any of its partitions, protects the whole folder.
+    """
+    if exists(spark, folder) and is_file(spark, folder):
+        raise FileExistsError(f"{folder} is a file, and is not replaced.")
+    for name in list_names(spark, folder):
+        if _PARTITION.match(name):
+            require_replaceable(spark, child(folder, name))
+        elif not _WRITTEN_BY_SPARK.match(name):
+            raise FileExistsError(f"{folder} holds {name}, which is no Spark output, and is not replaced.")
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fenceline.plans import validate_property_sources
 from fenceline.plans.deliveries import TransactionLedger
 from fenceline.sources import files, workspace
+from fenceline.sources.outputs import OutputFolder
 from fenceline.sources.tables import TRANSACTIONS, SchemaMismatch, Table
 from fenceline.sources.versioned import UpsertTable
 from tests.support import NAN, rows, write_rows, write_sources
@@ -68,6 +69,17 @@ def test_ledger_changes_a_parcel_only_for_a_strictly_later_transaction(spark, fr
     ]
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "_notes.txt", "part-list.txt", "key=b", "key=a/notes.txt"])
+def test_a_file_put_among_finished_output_is_not_replaced(spark, frame, tmp_path, name):
+    output = OutputFolder(spark, str(tmp_path))
+    for n in (1, 2):
+        assert rows(output.write("counts", frame([("a", n)], COUNTS), "key")) == [("a", n)]
+    (tmp_path / "counts" / name).write_text("keep")
+    with pytest.raises(FileExistsError, match="is not replaced"):
+        output.write("counts", frame([], COUNTS), "key")
+    assert (tmp_path / "counts" / name).read_text() == "keep"
+
+
 def test_a_stored_document_is_computed_once(spark, tmp_path):
     path = str(tmp_path / "model.json")
     assert files.stored_json(spark, path, lambda: {"é": 0.1}) == files.stored_json(spark, path, dict) == {"é": 0.1}
