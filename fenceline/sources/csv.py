@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,20 +62,17 @@ def read_csv(
     """Read CSV files from anywhere, each with the same header. Empty fields are null; a malformed record fails the job.
 
     Lines may end in LF or CRLF, and line breaks within quotes stay as they are; only the last column cannot end
-    in a carriage return. A first pass checks the headers and, without a ``schema``, infers from all values whether
-    a column is ``bigint``, ``double``, ``boolean`` or ``string``. One without values gets the ``empty_type``.
-    An unnamed column is called ``_c`` and its position. A ``key`` column is moved to the front. If no field holds
-    a line break, ``multi_line=False`` lets a large file be read by many tasks.
+    in a carriage return. Blank lines after the header are skipped. If no field holds a line break,
+    ``multi_line=False`` lets a large file be read by many tasks.
+
+    A first pass checks the headers and, without a ``schema``, infers from all values whether a column is ``bigint``,
+    ``double``, ``boolean`` or ``string``. One without values gets the ``empty_type``. An unnamed column is called
+    ``_c`` and its position. A ``key`` column is moved to the front.
     """
     options = {**_STRICT, "multiLine": multi_line}
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     width = len(schema or spark.read.csv(path, **options).columns)
-
-    def fields(header: bool) -> DataFrame:
-        # Spark's own handling of CRLF would also rewrite the line breaks within quotes.
-        ddl, last = ", ".join(f"_{at} string" for at in range(width)), f"_{width - 1}"
-        texts = spark.read.csv(path, ddl, **{**options, "header": header})
-        return texts.withColumn(last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
+    fields = partial(_text_fields, spark, path, width, **options)
 
     header = schema.names if schema else list(fields(header=False).first())
     names = [name or f"_c{at}" for at, name in enumerate(header)]
@@ -84,6 +82,22 @@ def read_csv(
     return rows if key is None else rows.select(quoted(key), *(quoted(name) for name in names if name != key))
 
 
+def _text_fields(spark: SparkSession, path: str, width: int, **options: str | bool) -> DataFrame:
+    """The fields of all records as text, in columns named by position.
+
+    Spark's own handling of CRLF would also rewrite the line breaks within quotes. So lines are parted at LF, which
+    leaves a carriage return at the end of the last field, and as the only field of a blank line.
+    """
+    names = [f"_{at}" for at in range(width)]
+    ddl = ", ".join(f"{name} string" for name in [*names, "malformed"])
+    texts = spark.read.csv(path, ddl, **{**options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"})
+    is_malformed = F.col("malformed").isNotNull()
+    is_blank = (F.concat_ws(",", *names) == "\r") & (is_malformed | F.lit(width == 1))
+    failure = F.raise_error(F.concat(F.lit(f"Malformed record in {path}: "), "malformed"))
+    records = texts.where(F.when(is_blank, False).when(is_malformed, failure).otherwise(True)).select(*names)
+    return records.withColumn(names[-1], F.nullif(F.regexp_replace(names[-1], r"\r\z", ""), F.lit("")))
+
+
 def _check_and_infer(records: DataFrame, header: Sequence[str | None]) -> list[str | None]:
     """The first type that all values of each column have; None for one without values. ``records`` include headers."""
     is_header = F.array(*records.columns) == constant_array(header, "string")

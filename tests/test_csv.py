@@ -54,6 +54,23 @@ def test_types_are_inferred_over_both_kinds_of_line_end_and_the_key_comes_first(
     ]
 
 
+@pytest.mark.parametrize("end", [b"\n", b"\r\n"])
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_blank_lines_are_skipped_but_records_of_empty_fields_are_not(spark, tmp_path, end, multi_line):
+    (tmp_path / "wide.csv").write_bytes(end.join([b"id,text", b"1,a", b"", b",", b"2,b", b"", b""]))
+    (tmp_path / "narrow.csv").write_bytes(end.join([b"id", b"1", b"", b"2", b"", b""]))
+    wide, narrow = (read_csv(spark, str(tmp_path / name), multi_line=multi_line) for name in ("wide.csv", "narrow.csv"))
+    assert (rows(wide), wide.count()) == ([(None, None), (1, "a"), (2, "b")], 3)
+    assert rows(narrow) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("record", [b"7", b"7,a,b"])
+def test_a_record_of_another_width_fails_the_job(spark, tmp_path, record):
+    (tmp_path / "a.csv").write_bytes(b"id,text\r\n1,a\r\n" + record + b"\r\n")
+    with pytest.raises(Exception, match="Malformed record in .*: 7"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_an_unnamed_index_column_can_be_the_key(spark, tmp_path):
     (tmp_path / "indexed.csv").write_bytes(b",x\r\n0,a\r\n1,b\r\n")
     df = read_csv(spark, str(tmp_path), key="_c0")
