@@ -2,12 +2,13 @@
 
 Latent semantic retrieval (:mod:`fenceline.llm.passage_index`) proposes passages. Around each, the document is
 aligned with the item by their longest common subsequence of words, and searched for the item's answer. Case,
-punctuation and white space do not count. A benchmark of any size is taken in parts that can be broadcast.
+punctuation and white space do not count. A benchmark of any size is taken in parts, each with a latent space of its
+own. As many parts as fit in one broadcast share their two passes over the corpus.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -18,11 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.columns import column
-from fenceline.llm.passage_index import HALF_WORDS, PassageIndex, fit_passage_index, plain_words
+from fenceline.llm.passage_index import HALF_WORDS, PassageIndex, fit_passage_indexes, index_bytes, plain_words
 from fenceline.llm.tasks import annotation, sample_rows, text_of
+from fenceline.llm.text import Words
 from fenceline.sources.workspace import intermediates, materialize, small_frame
 
-PART_BYTES = 256 << 10
+# The text of one part of the benchmark, and the indexes that are broadcast together.
+PART_BYTES, BROADCAST_BYTES = 256 << 10, 64 << 20
+
 SAMPLE_DOCUMENTS, _TASK_SAMPLE = 1_000, 500
 
 # A passage is a candidate at this share of the cosine that a copy of the item would have.
@@ -99,21 +103,27 @@ class _Screen:
     index: PassageIndex
     items: Sequence[Item]
 
-    def overlaps(self, texts: pa.Array) -> list[list[list[tuple]]]:
-        words = plain_words(texts)
+    def overlaps(self, words: Words) -> Iterator[tuple[int, tuple]]:
+        """Each overlap, after the number of its text."""
         found = self.index.candidates(words, CANDIDATE_SHARE)
         passages = defaultdict(list)
         for text, item, *passage in zip(found.texts, found.items, found.starts, found.cosines, strict=True):
             passages[text, item].append(passage)
 
-        overlaps = [[] for _ in range(len(texts))]
         for (text, number), candidates in passages.items():
             item, own_words = self.items[number], words.hashes[words.offsets[text] : words.offsets[text + 1]]
             starts, cosines = zip(*candidates, strict=True)
             matches = [match for stretch in _stretches(starts) for match in item.matches(own_words, *stretch)]
             if matches:
-                overlaps[text].append((item.key, float(max(cosines)), *max(matches)))
-        return [overlaps]
+                yield text, (item.key, float(max(cosines)), *max(matches))
+
+
+def _overlaps(screens: Sequence[_Screen], texts: pa.Array) -> list[list[list[tuple]]]:
+    words, overlaps = plain_words(texts), [[] for _ in range(len(texts))]
+    for screen in screens:
+        for text, overlap in screen.overlaps(words):
+            overlaps[text].append(overlap)
+    return [overlaps]
 
 
 def _stretches(starts: Sequence[int]) -> list[list[int]]:
@@ -134,6 +144,7 @@ def find_overlaps(
     answer: str | None = None,
     sample_documents: int = SAMPLE_DOCUMENTS,
     part_bytes: int = PART_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """One row per row of ``df`` and item that it contains. The benchmark has ``item_id``, ``text`` and any ``answer``.
 
@@ -151,9 +162,10 @@ def find_overlaps(
     with intermediates(spark) as store:
         corpus = docs.select("text")
         sample = store(sample_rows(corpus, "text", sample_documents).repartition(1 + sample_documents // _TASK_SAMPLE))
-        for texts, items in _parts_of(benchmark, answer, part_bytes):
-            screen = _Screen(fit_passage_index(corpus, sample, texts), items)
-            overlaps = annotation(docs, "text", screen, _Screen.overlaps, _OVERLAPS)["overlaps"]
+        for parts in _broadcasts_of(_parts_of(benchmark, answer, part_bytes), broadcast_bytes):
+            indexes = fit_passage_indexes(corpus, sample, [part.texts for part in parts])
+            screens = [_Screen(index, part.items) for index, part in zip(indexes, parts, strict=True)]
+            overlaps = annotation(docs, "text", screens, _overlaps, _OVERLAPS)["overlaps"]
             marked = docs.select("doc_id", F.xxhash64("text").alias("text_key"), overlaps.alias("overlaps"))
             listed = marked.selectExpr("doc_id", "text_key", "inline_outer(overlaps)")
             found.append(store(listed.where("cosine IS NOT NULL")))
@@ -170,7 +182,26 @@ def drop_contaminated(
     return rows.join(found, "identity", "left_anti").select("row.*")
 
 
-def _parts_of(benchmark: DataFrame, answer: str | None, part_bytes: int) -> Iterator[tuple[pa.Array, list[Item]]]:
+class _Part(NamedTuple):
+    texts: pa.Array
+    items: list[Item]
+
+
+def _broadcasts_of(parts: Iterable[_Part], broadcast_bytes: int) -> Iterator[list[_Part]]:
+    """Gather parts for as long as their indexes fit in ``broadcast_bytes``. A larger one goes by itself."""
+    gathered, size = [], 0
+    for part in parts:
+        own_size = index_bytes(part.texts)
+        if gathered and size + own_size > broadcast_bytes:
+            yield gathered
+            gathered, size = [], 0
+        gathered.append(part)
+        size += own_size
+    if gathered:
+        yield gathered
+
+
+def _parts_of(benchmark: DataFrame, answer: str | None, part_bytes: int) -> Iterator[_Part]:
     """Deal the items by hash into parts of about ``part_bytes``, and collect one part at a time."""
     answers = text_of(answer) if answer else F.lit("")
     rows = benchmark.select(F.col("item_id").cast("bigint"), text_of("text").alias("text"), answers.alias("answer"))
@@ -183,7 +214,7 @@ def _parts_of(benchmark: DataFrame, answer: str | None, part_bytes: int) -> Iter
         if len(table):
             columns = zip(table["item_id"].to_pylist(), _word_lists(table["text"]), _word_lists(table["answer"]))
             items = [Item(key, words, given or words[-CLOSING_WORDS:]) for key, words, given in columns]
-            yield table["text"].combine_chunks(), items
+            yield _Part(table["text"].combine_chunks(), items)
 
 
 def _word_lists(texts: pa.ChunkedArray) -> list[list[int]]:

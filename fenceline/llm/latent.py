@@ -33,7 +33,8 @@ def inverse_frequencies(texts: DataFrame, terms_of: Terms, terms: int) -> np.nda
 
     def count(holders: np.ndarray, batch: pa.RecordBatch) -> None:
         text, term = terms_of(batch["text"])
-        holders[:-1] += np.bincount(distinct((text * terms + term).astype(np.uint32)) % max(terms, 1), minlength=terms)
+        pairs = distinct((text * terms + term).astype(np.min_scalar_type(len(batch) * terms)))
+        holders[:-1] += np.bincount((pairs % max(terms, 1)).astype(np.intp), minlength=terms)
         holders[-1] += len(batch)
 
     holders = sum_over_tasks(texts, count, terms + 1)

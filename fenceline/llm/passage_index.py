@@ -5,7 +5,7 @@ by inverse document frequency over the whole corpus; no other word can add to a
 come from a randomised SVD of the items' passages together with those of a bounded sample of documents.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -99,13 +99,30 @@ class PassageIndex:
         return Candidates(*map(np.concatenate, zip(*found, strict=True)))
 
 
-def fit_passage_index(corpus: DataFrame, sample: DataFrame, items: pa.Array, rank: int = RANK) -> PassageIndex:
-    """Index the texts of some items, which must have a word. ``corpus`` and its ``sample`` are tables of ``text``."""
-    spark, words = corpus.sparkSession, plain_words(items)
-    vocabulary = distinct(words.hashes)
-    passages = _Passages(words, vocabulary)
-    idf = inverse_frequencies(corpus, partial(_terms, vocabulary), len(vocabulary))
+def index_bytes(items: pa.Array, rank: int = RANK) -> int:
+    """A bound on the size of the vectors in the index of some items."""
+    words = plain_words(items)
+    return 4 * rank * (len(distinct(words.hashes)) + 1 + len(words.hashes) // HALF_WORDS + len(items))
 
+
+def fit_passage_indexes(
+    corpus: DataFrame, sample: DataFrame, parts: Sequence[pa.Array], rank: int = RANK
+) -> list[PassageIndex]:
+    """Index each part's texts, which must have a word. ``corpus`` and its ``sample`` are tables of ``text``.
+
+    The terms of all parts are counted in one pass over the corpus. Each part gets axes of its own.
+    """
+    vocabularies = [distinct(plain_words(items).hashes) for items in parts]
+    terms = distinct(np.concatenate(vocabularies))
+    idf = inverse_frequencies(corpus, partial(_terms, terms), len(terms))
+    return [
+        _fit_index(sample, items, vocabulary, idf[terms.searchsorted(vocabulary)], rank)
+        for items, vocabulary in zip(parts, vocabularies, strict=True)
+    ]
+
+
+def _fit_index(sample: DataFrame, items: pa.Array, vocabulary: np.ndarray, idf: np.ndarray, rank: int) -> PassageIndex:
+    spark, passages = sample.sparkSession, _Passages(plain_words(items), vocabulary)
     weighted_items = zip(items.to_pylist(), np.bincount(passages.texts).astype(float).tolist(), strict=True)
     sample = sample.withColumn("weight", F.lit(_CORPUS_WEIGHT * len(passages.texts) / max(sample.count(), 1)))
     texts = sample.union(small_frame(spark, weighted_items, "text string, weight double").coalesce(1))

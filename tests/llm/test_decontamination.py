@@ -4,7 +4,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fenceline.llm.decontamination import Item, drop_contaminated, find_overlaps
+from fenceline.llm import decontamination
+from fenceline.llm.decontamination import BROADCAST_BYTES, Item, drop_contaminated, find_overlaps
+from fenceline.llm.passage_index import fit_passage_indexes, index_bytes
 from tests.llm.corpus import TEXTS_DDL, edited, prose, read_rows, with_clashing_columns, words
 from tests.support import rows
 
@@ -54,6 +56,24 @@ def test_copies_and_paraphrases_are_found_and_nothing_else(frame, typical_source
     assert len({row.doc_id for row in found if row.lcs_share < 1}) >= 95
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "parts_per_pass"), [(1, [1, 1, 1]), (BROADCAST_BYTES, [3])])
+def test_parts_share_their_passes_while_they_fit_in_a_broadcast(frame, monkeypatch, broadcast_bytes, parts_per_pass):
+    random, fitted = Random(3), []
+
+    def counted(corpus, sample, parts):
+        fitted.append(fit_passage_indexes(corpus, sample, parts))
+        for index, texts in zip(fitted[-1], parts, strict=True):
+            assert index.term_vectors.nbytes + index.item_vectors.nbytes <= index_bytes(texts)
+        return fitted[-1]
+
+    monkeypatch.setattr(decontamination, "fit_passage_indexes", counted)
+    items = [prose(random, 30) for _ in range(30)]
+    df = frame(enumerate([" ".join(items), prose(random, 500)]), TEXTS_DDL)
+    found = find_overlaps(df, frame(enumerate(items), BENCHMARK_DDL), part_bytes=2_400, broadcast_bytes=broadcast_bytes)
+    assert rows(found.select("doc_id", "item_id")) == [(0, item) for item in range(30)]
+    assert list(map(len, fitted)) == parts_per_pass
+
+
 def test_the_answer_or_a_copied_run_decides_a_loose_match(frame):
     random = Random(1)
     question = prose(random, 40)
