@@ -42,7 +42,11 @@ _FEISTEL_STEPS = 6
 # The shards are written in so many waves, each of which shuffles only its own share of the tokens.
 _WAVES = 3
 
-_INDEX_DDL = "slot bigint, sequence_id bigint, shard bigint, byte_offset bigint, n_tokens int, ids_crc32 bigint"
+_SEQUENCES_DDL = "run int, serial bigint, n_tokens int, ids binary, doc_ids array<bigint>"
+_INDEX_DDL = (
+    "slot bigint, sequence_id bigint, shard bigint, byte_offset bigint, n_tokens int, ids_crc32 bigint, "
+    "doc_ids array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -103,9 +107,11 @@ def write_training_shards(
     """Write all documents as shards to a shared folder, and return an index with a row per sequence.
 
     The index has the ``slot``, the ``sequence_id`` before shuffling, the ``shard`` and ``byte_offset``, the
-    ``n_tokens`` that are not padding and the ``ids_crc32`` of the stride. The files depend on the rows and the
-    parameters only, not on the cluster or the storage layout. The manifest is written last, and a folder that
-    has one is refused. A run that was interrupted can simply be repeated.
+    ``n_tokens`` that are not padding and the ``ids_crc32`` of the stride. Its ``doc_ids`` are the integer keys of
+    the documents with a token there, in their order, so that any step of a training can be traced to its texts.
+
+    The files depend on the rows and the parameters only, not on the cluster or the storage layout. The manifest
+    is written last, and a folder that has one is refused. A run that was interrupted can simply be repeated.
 
     Every document ends with the end id, which also pads the last sequence of a run. A null or empty text is the
     end id alone, and a long one spans sequences. Repeated rows and rows without a key are written like any
@@ -119,7 +125,8 @@ def write_training_shards(
         raise FileExistsError(f"{folder} already holds a complete set of shards.")
 
     with intermediates(spark) as store:
-        docs = df.select(F.xxhash64(column(key), text_of(text)).alias("place"), text_of(text).alias("text"))
+        place = F.xxhash64(column(key), text_of(text))
+        docs = df.select(place, column(key).try_cast("bigint"), text_of(text)).toDF("place", "doc_id", "text")
         sequences, total = _numbered_sequences(docs, vocabulary, sequence_length, run_bytes, store)
         digest, id_type = hashlib.sha256(vocabulary.definition.encode()).hexdigest(), vocabulary.id_type().str
         layout = Layout(total, sequence_length, shard_sequences, id_type, vocabulary.end_id, order_key, digest)
@@ -161,12 +168,12 @@ def _numbered_sequences(
     dealt = docs.withColumn("run", F.pmod("place", F.lit(runs)).cast("int"))
     dealt = dealt.repartitionById(min(runs, shuffle_partitions(spark)), "run").sortWithinPartitions("run", "place")
     cut = partial(_cut_sequences, vocabulary.broadcast(spark), length)
-    sequences = store(map_batches(dealt, cut, "run int, serial bigint, n_tokens int, ids binary"), compression="zstd")
+    sequences = store(map_batches(dealt, cut, _SEQUENCES_DDL), compression="zstd")
 
     sizes = dict(sorted(sequences.groupBy("run").count().collect()))
     firsts = small_frame(spark, zip(sizes, accumulate(sizes.values(), initial=0)), "run int, first bigint")
-    numbered = sequences.join(F.broadcast(firsts), "run").selectExpr("first + serial AS sequence_id", "n_tokens", "ids")
-    return numbered, sum(sizes.values())
+    numbered = sequences.join(F.broadcast(firsts), "run").withColumn("sequence_id", F.expr("first + serial"))
+    return numbered.drop("run", "first", "serial"), sum(sizes.values())
 
 
 def _slot(layout: Layout) -> Column:
@@ -199,27 +206,44 @@ def _stretches(batches: Batches, name: str, per_group: int = 1) -> Iterator[tupl
 
 def _cut_sequences(shared: Broadcast, length: int, batches: Batches) -> Batches:
     vocabulary = shared.value
-
-    def rows(run: int, serials: Iterator[int], ids: np.ndarray, n_tokens: int) -> pa.RecordBatch:
-        strides = [sequence.tobytes() for sequence in ids.reshape(-1, length)]
-        return pa.record_batch(
+    for number, parts in _stretches(batches, "run"):
+        run = _Run(number, length, vocabulary.end_id)
+        for batch in sliced(parts):
+            run.extend(batch["doc_id"].to_pylist(), *vocabulary.encode(batch["text"]))
+            yield run.take(len(run.ids) // length * length)
+        yield run.take(len(run.ids))
+
+
+class _Run:
+    """The ids of a run that are in no sequence yet, with the keys of their documents and where each of those ends."""
+
+    def __init__(self, number: int, length: int, padding_id: int):
+        self.number, self.length, self.padding_id, self.serials = number, length, padding_id, count()
+        self.ids, self.keys, self.ends = np.empty(0, np.uint16), [], np.empty(0, np.int64)
+
+    def extend(self, keys: list[int | None], ids: np.ndarray, offsets: np.ndarray) -> None:
+        self.keys += keys
+        self.ends = np.concatenate([self.ends, len(self.ids) + offsets[1:]])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def take(self, tokens: int) -> pa.RecordBatch:
+        """Cut so many ids off the front as sequences, the last of which is padded."""
+        starts = np.arange(0, tokens, self.length)
+        stops = np.minimum(starts + self.length, tokens)
+        padded = np.pad(self.ids[:tokens], (0, -tokens % self.length), constant_values=self.padding_id)
+        documents = zip(self.ends.searchsorted(starts, "right"), self.ends.searchsorted(stops), strict=True)
+        sequences = pa.record_batch(
             {
-                "run": np.full(len(strides), run, np.int32),
-                "serial": np.fromiter(serials, np.int64, len(strides)),
-                "n_tokens": np.full(len(strides), n_tokens, np.int32),
-                "ids": pa.array(strides, pa.binary()),
+                "run": np.full(len(starts), self.number, np.int32),
+                "serial": np.fromiter(self.serials, np.int64, len(starts)),
+                "n_tokens": (stops - starts).astype(np.int32),
+                "ids": pa.array([each.tobytes() for each in padded.reshape(-1, self.length)], pa.binary()),
+                "doc_ids": pa.array([self.keys[first : last + 1] for first, last in documents], pa.list_(pa.int64())),
             }
         )
-
-    for run, parts in _stretches(batches, "run"):
-        serials, rest = count(), np.empty(0, np.uint16)
-        for batch in sliced(parts):
-            ids = np.concatenate([rest, vocabulary.encode(batch["text"])[0]])
-            whole, rest = np.split(ids, [len(ids) // length * length])
-            yield rows(run, serials, whole, length)
-        if len(rest):
-            padded = np.pad(rest, (0, length - len(rest)), constant_values=vocabulary.end_id)
-            yield rows(run, serials, padded, len(rest))
+        ended = self.ends.searchsorted(tokens, "right")
+        self.ids, self.keys, self.ends = self.ids[tokens:], self.keys[ended:], self.ends[ended:] - tokens
+        return sequences
 
 
 def _write_shards(folder: str, layout: Layout, batches: Batches) -> Batches:
@@ -240,6 +264,7 @@ def _write_shards(folder: str, layout: Layout, batches: Batches) -> Batches:
                         "byte_offset": batch["slot"].to_numpy() % layout.shard_sequences * layout.stride,
                         "n_tokens": batch["n_tokens"],
                         "ids_crc32": np.fromiter(map(zlib.crc32, strides), np.int64),
+                        "doc_ids": batch["doc_ids"],
                     }
                 )
         file_system.move(draft, files.child(path, shard_name(shard)))

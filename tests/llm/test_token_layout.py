@@ -83,6 +83,23 @@ def test_shards_hold_every_document_and_can_be_resumed(frame, records, tmp_path)
         np.testing.assert_array_equal(list(read_training_shards(str(tmp_path), first)), stored[first:])
 
 
+def test_the_index_names_the_document_of_every_token(frame, records, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    vocabulary = lossless_vocabulary()
+    index = write_training_shards(frame(records, TEXTS_DDL), vocabulary, str(tmp_path), **SMALL)
+    stored, ids_by_key = list(read_training_shards(str(tmp_path))), defaultdict(list)
+    for row in index.orderBy("sequence_id").collect():
+        ids = stored[row.slot][: row.n_tokens]
+        pieces = np.split(ids, np.flatnonzero(ids[:-1] == vocabulary.end_id) + 1)
+        for key, piece in zip(row.doc_ids, pieces, strict=True):
+            ids_by_key[key] += piece.tolist()
+
+    tokenizer, expected = vocabulary.tokenizer(), defaultdict(list)
+    for key, text in records:
+        expected[key] += [*tokenizer.encode(text or "", add_special_tokens=False).ids, vocabulary.end_id]
+    assert ids_by_key == expected
+
+
 def test_an_interrupted_write_is_repeated_to_the_same_bytes_on_any_layout(frame, records, tmp_path, configure):
     def write(df) -> dict:
         write_training_shards(df, lossless_vocabulary(), str(tmp_path / "my shards"), **SMALL)
