@@ -6,6 +6,7 @@ join the document's set, largest share first, for as long as each raises the lik
 One more component, in which all trigrams are equally likely, takes the text that no learned language explains.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,6 +24,7 @@ UNDETERMINED = "und"
 
 SEGMENT_LETTERS = 16
 MIN_SCORE = 0.5
+MIN_SHARE = 0.5
 
 # A further language must raise the log-likelihood by this many times the logarithm of the number of letters.
 PENALTY = 2.0
@@ -56,6 +58,23 @@ class LanguageModel:
         """
         return with_fields(df, annotation(df, text, self, LanguageModel._identify, _FIELDS), _FIELDS)
 
+    def keep_languages(
+        self, df: DataFrame, wanted: Collection[str] | None = None, text: str = "text", min_share: float = MIN_SHARE
+    ) -> DataFrame:
+        """The rows of which the ``wanted`` languages, by default all learned ones, together make up ``min_share``.
+
+        So a document that mixes several of them stays, and one that is null, without letters or mostly unexplained
+        goes. If no language was learned, all rows with letters stay. Wanting one that was not learned is an error.
+        """
+        wanted = set(self.languages if wanted is None else wanted)
+        if unknown := wanted.difference(self.languages):
+            raise ValueError(f"No text was labelled {', '.join(sorted(unknown))}.")
+        if not self.languages:
+            return self.keep_identified(df, text)
+        shares = annotation(df, text, self, LanguageModel._identify, _FIELDS)["lang_shares"]
+        wanted_shares = F.map_values(F.map_filter(shares, lambda name, _: name.isin(sorted(wanted))))
+        return df.where(F.aggregate(wanted_shares, F.lit(0.0), lambda total, share: total + share) >= min_share)
+
     def keep_identified(self, df: DataFrame, text: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
         """The rows that are mostly in one learned language; with letters, if there is none to hold them against."""
         if not self.languages:

@@ -64,3 +64,20 @@ def test_nothing_learned_and_nothing_to_identify(model, frame):
     assert [row.lang_pred for row in identify(blank, frame, "words")] == ["und"]
     assert rows(blank.keep_identified(frame([(1, "words"), (2, "42"), (3, None)], TEXTS_DDL))) == [(1, "words")]
     assert identify(model, frame) == []
+
+
+def test_a_mixture_of_wanted_languages_is_kept(model, frame):
+    random = Random(5)
+    mixed = " ".join(prose(random, 100, name) for name in SYLLABLES)
+    texts = [mixed, prose(random, 100, "south"), "ελληνικό κείμενο " * 40 + prose(random, 10), "12 34", "", None]
+    df = with_clashing_columns(frame(enumerate(texts), TEXTS_DDL), "lang_shares")
+
+    def kept(by, *wanted) -> list[int]:
+        return [key for key, in rows(by.keep_languages(df, wanted or None).select("doc_id"))]
+
+    assert model.keep_languages(df).columns == df.columns
+    assert (kept(model), kept(model, "south"), kept(model, "north", "east")) == ([0, 1], [1], [0])
+    assert kept(fit_languages(frame([], LABELLED_DDL))) == [0, 1, 2]
+    assert rows(model.keep_languages(frame([], TEXTS_DDL))) == []
+    with pytest.raises(ValueError, match="west"):
+        kept(model, "west")
