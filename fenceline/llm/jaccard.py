@@ -16,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.columns import column, quoted
@@ -92,13 +92,17 @@ def similar_pairs(
 def drop_near_duplicates(
     df: DataFrame, key: str = "doc_id", text: str = "text", similarity: Similarity = Similarity()
 ) -> DataFrame:
-    """Keep one row of each component, one with its least key, with all columns. Rows without a key stay."""
+    """Keep one row of each component, one with its least key, with all columns. Rows without a key stay.
+
+    Among rows that share that key a hash of their values decides, so the same one stays in every run. They are
+    reduced within each task first, and so may be any share of the table.
+    """
     components = near_duplicate_components(df, key, text, similarity)
     firsts = components.where("doc_id = component_id").select("doc_id")
     rows = df.select(column(key).cast("bigint").alias("doc_id"), F.struct(*map(quoted, df.columns)).alias("row"))
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    kept = rows.join(firsts, "doc_id", "left_semi").withColumn("repeat", repeat).where("repeat = 1")
-    return kept.select("row.*").union(df.where(column(key).isNull()))
+    if firsts.groupBy("doc_id").count().where("count > 1").count():
+        rows = rows.groupBy("doc_id").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+    return rows.join(firsts, "doc_id", "left_semi").select("row.*").union(df.where(column(key).isNull()))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from fenceline.llm.components import connected_components
 from fenceline.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_components, similar_pairs
 from fenceline.sources.workspace import materialize
 from tests.llm.corpus import TEXTS_DDL, edited, prose, with_clashing_columns, words
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, physical_plan, rows
 
 
 def shingle_set(text: str | None, width: int) -> frozenset:
@@ -93,6 +93,19 @@ def test_odd_keys_repeated_rows_and_the_exact_threshold(frame):
     assert rows(kept.select("doc_id", "text")) == [(None, seven), (1, None), (2, ""), (3, "OTHER"), (7, "a b c d e f")]
 
 
+def test_the_row_kept_for_a_repeated_key_does_not_depend_on_the_layout(frame, no_broadcasts):
+    records = [(1, "the same text", f"source {number}") for number in range(50)]
+    layouts = (frame(each, f"{TEXTS_DDL}, source string").coalesce(1) for each in (records, records[::-1]))
+    [one], [other] = (rows(drop_near_duplicates(df)) for df in layouts)
+    assert one == other
+
+
+def test_texts_with_unique_keys_are_only_filtered(frame):
+    kept = drop_near_duplicates(materialize(frame([(1, "a b"), (2, "A B"), (3, "c")], TEXTS_DDL)))
+    assert rows(kept) == [(1, "a b"), (3, "c")]
+    assert "hashpartitioning" not in physical_plan(kept)
+
+
 def test_an_empty_table_has_no_components(frame):
     assert rows(near_duplicate_components(frame([], TEXTS_DDL))) == []
 
