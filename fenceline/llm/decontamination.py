@@ -4,6 +4,8 @@ Latent semantic retrieval (:mod:`fenceline.llm.passage_index`) proposes passages
 aligned with the item by their longest common subsequence of words, and searched for the item's answer. Case,
 punctuation and white space do not count. A benchmark of any size is taken in parts, each with a latent space of its
 own. As many parts as fit in one broadcast share their two passes over the corpus.
+
+A passage with 13 consecutive words of an item, or with all of a shorter one, is always proposed.
 """
 
 import math
@@ -19,7 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.columns import column
-from fenceline.llm.passage_index import HALF_WORDS, PassageIndex, fit_passage_indexes, index_bytes, plain_words
+from fenceline.llm.passage_index import (
+    COPIED_RUN,
+    HALF_WORDS,
+    PassageIndex,
+    fit_passage_indexes,
+    index_bytes,
+    plain_words,
+)
 from fenceline.llm.tasks import annotation, sample_rows, text_of
 from fenceline.llm.text import Words
 from fenceline.sources.workspace import intermediates, materialize, small_frame
@@ -33,8 +42,8 @@ SAMPLE_DOCUMENTS, _TASK_SAMPLE = 1_000, 500
 CANDIDATE_SHARE = 0.3
 
 # A candidate contains the item if this share of its words recur in order within twice its length, or the lower
-# share and its answer, or a run of so many words.
-SUBSEQUENCE_SHARE, SHARE_WITH_ANSWER, COPIED_RUN = 0.6, 0.4, 13
+# share and its answer, or a run of COPIED_RUN words.
+SUBSEQUENCE_SHARE, SHARE_WITH_ANSWER = 0.6, 0.4
 
 # Fewer common words than this may be chance. So a shorter item must recur in full, and a very short one never counts.
 LEAST_COMMON_WORDS, LEAST_ITEM_WORDS = 8, 5

@@ -3,6 +3,8 @@
 Texts are cut into passages of 64 words that overlap by half. Their terms are the words of the items, weighted
 by inverse document frequency over the whole corpus; no other word can add to a product with an item. The axes
 come from a randomised SVD of the items' passages together with those of a bounded sample of documents.
+
+A short quotation of a long item hardly shows in that space, so the items' runs of words are also looked up by hash.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,15 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.llm.latent import inverse_frequencies, latent_axes, unit_rows
-from fenceline.llm.text import Texts, Words, distinct, offsets_of, owners_of, positions_in, ranges
+from fenceline.llm.text import GOLDEN_RATIO, Texts, Words, distinct, offsets_of, owners_of, positions_in, ranges
 from fenceline.sources.workspace import small_frame
 
 HALF_WORDS = 32
 RANK = 128
 
+# So many consecutive words of an item, or all of a shorter one, are a copy.
+COPIED_RUN = 13
+
 # In the SVD the sampled documents together weigh this share of what the items do.
 _CORPUS_WEIGHT = 0.25
 _BLOCK_PASSAGES = 256
+_RUN_BYTES = 24
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -53,6 +59,14 @@ class _Passages:
         terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = len(vocabulary)
         self.terms, self.firsts = terms, ranges(first_halves, halves - 1)
         self.texts, self.starts = owners_of(halves - 1), HALF_WORDS * ranges(0, halves - 1)
+        self.words, self.offsets = words, offsets_of(halves - 1)
+
+    def holding(self, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the places from which ``length`` words stay within one text, and a passage that holds each run."""
+        texts = self.words.offsets.searchsorted(places, "right") - 1
+        halves = (places - self.words.offsets[texts]) // HALF_WORDS
+        whole = places + length <= self.words.offsets[texts + 1]
+        return places[whole], np.minimum(self.offsets[texts] + halves, self.offsets[texts + 1] - 1)[whole]
 
     def blocks(self) -> Iterator[slice]:
         return (slice(first, first + _BLOCK_PASSAGES) for first in range(0, len(self.firsts), _BLOCK_PASSAGES))
@@ -73,6 +87,40 @@ class _Passages:
         return unit_rows(counts[:, :-1] * idf)
 
 
+def _run_hashes(words: Words, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each place on, also across the ends of texts."""
+    hashes = np.zeros(max(0, len(words.hashes) - length + 1), np.uint64)
+    for skipped in range(length):
+        hashes *= GOLDEN_RATIO
+        hashes += words.hashes[skipped : skipped + len(hashes)]
+    return hashes
+
+
+class _Runs:
+    """The distinct runs of one length that are copies of items, each with the items' passages that hold it."""
+
+    def __init__(self, items: _Passages, places: np.ndarray, length: int):
+        places, holders = items.holding(places, length)
+        pairs = np.unique(np.stack([_run_hashes(items.words, length)[places], holders.astype(np.uint64)]), axis=1)
+        self.hashes, counts = np.unique(pairs[0], return_counts=True)
+        self.length, self.offsets, self.holders = length, offsets_of(counts), pairs[1].astype(np.int64)
+
+    def found_in(self, passages: _Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each block, the pairs of a row of it and a passage of the items that have a run in common."""
+        runs = positions_in(_run_hashes(passages.words, self.length), self.hashes)
+        places, holders = passages.holding(np.flatnonzero(runs < len(self.hashes)), self.length)
+        for block in passages.blocks():
+            hits = slice(*holders.searchsorted([block.start, block.stop]))
+            found = runs[places[hits]]
+            counts = self.offsets[found + 1] - self.offsets[found]
+            yield np.repeat(holders[hits] - block.start, counts), self.holders[ranges(self.offsets[found], counts)]
+
+
+def _runs_of(items: _Passages) -> list[_Runs]:
+    lengths = np.repeat(np.minimum(items.words.counts, COPIED_RUN), items.words.counts)
+    return [_Runs(items, np.flatnonzero(lengths == length), length) for length in distinct(lengths).tolist()]
+
+
 @dataclass(frozen=True)
 class PassageIndex:
     """The latent vector of each term, with zeros for any other word, and of each passage of the items."""
@@ -81,28 +129,35 @@ class PassageIndex:
     term_vectors: np.ndarray
     item_vectors: np.ndarray
     items: np.ndarray
+    runs: Sequence[_Runs]
 
     def candidates(self, words: Words, least_share: float) -> Candidates:
         """Compare every passage with every passage of the items.
 
         A copy of a short item among many other words has a lower cosine than that of a long one: the ratio of the
-        two vectors' lengths. A pair is a candidate if its cosine reaches ``least_share`` of that.
+        two vectors' lengths. A pair is a candidate if its cosine reaches ``least_share`` of that, and whatever its
+        cosine if the passage holds ``COPIED_RUN`` consecutive words of the item, or all of a shorter one.
         """
         passages, found = _Passages(words, self.vocabulary), []
         item_lengths = np.linalg.norm(self.item_vectors, axis=1)
-        for block in passages.blocks():
+        for block, *copies in zip(passages.blocks(), *(runs.found_in(passages) for runs in self.runs), strict=True):
             vectors = passages.vectors(block, self.term_vectors)
             products = vectors @ self.item_vectors.T
-            row, column = np.divmod(np.flatnonzero(products > least_share * item_lengths**2), len(item_lengths))
-            cosines = products[row, column] / np.linalg.norm(vectors[row], axis=1) / item_lengths[column]
+            admitted = products > least_share * item_lengths**2
+            for pairs in copies:
+                admitted[pairs] = True
+            row, column = np.divmod(np.flatnonzero(admitted), len(item_lengths))
+            lengths = np.linalg.norm(vectors[row], axis=1)
+            cosines = products[row, column] / np.maximum(lengths, 1e-20) / np.maximum(item_lengths[column], 1e-20)
             found.append((passages.texts[block][row], passages.starts[block][row], self.items[column], cosines))
         return Candidates(*map(np.concatenate, zip(*found, strict=True)))
 
 
 def index_bytes(items: pa.Array, rank: int = RANK) -> int:
-    """A bound on the size of the vectors in the index of some items."""
+    """A bound on the size of the vectors and runs in the index of some items."""
     words = plain_words(items)
-    return 4 * rank * (len(distinct(words.hashes)) + 1 + len(words.hashes) // HALF_WORDS + len(items))
+    vectors = len(distinct(words.hashes)) + 1 + len(words.hashes) // HALF_WORDS + len(items)
+    return 4 * rank * vectors + _RUN_BYTES * len(words.hashes)
 
 
 def fit_passage_indexes(
@@ -130,7 +185,7 @@ def _fit_index(sample: DataFrame, items: pa.Array, vocabulary: np.ndarray, idf:
 
     term_vectors = np.pad(axes * idf[:, None], [(0, 1), (0, 0)])
     item_vectors = np.concatenate([passages.vectors(block, term_vectors) for block in passages.blocks()])
-    return PassageIndex(vocabulary, term_vectors, item_vectors, passages.texts)
+    return PassageIndex(vocabulary, term_vectors, item_vectors, passages.texts, _runs_of(passages))
 
 
 def _terms(vocabulary: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

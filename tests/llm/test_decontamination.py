@@ -84,6 +84,25 @@ def test_the_answer_or_a_copied_run_decides_a_loose_match(frame):
     assert rows(found.select("doc_id", "item_id", "lcs_share", "has_answer")) == [(0, 7, 0.5, True), (2, 7, 0.5, False)]
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 20, 20_000])
+def test_every_quotation_of_thirteen_words_is_found_however_long_the_item(frame, part_bytes):
+    random, texts, expected = Random(4), [], []
+    items = [words(random, count) for count in (44, 59, 64, 150, 400) * 8]
+    for key in range(360):
+        item, length = key % len(items), 12 + key % 9
+        spare = len(items[item]) - length
+        first = random.choice([0, random.randrange(spare), spare])
+        before, after = (words(random, random.choice([0, random.randrange(300)]), "east") for _ in range(2))
+        texts.append(" ".join([*before, *items[item][first : first + length], *after]))
+        if length >= 13:
+            expected.append((key, item))
+    texts += [" ".join(items[0][:7]), " ".join(items[0][7:14])]
+    benchmark = frame(enumerate(map(" ".join, items)), BENCHMARK_DDL)
+    found = find_overlaps(frame(enumerate(texts), TEXTS_DDL), benchmark, part_bytes=part_bytes).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == expected
+    assert all(-1 <= row.cosine <= 1 for row in found)
+
+
 def test_odd_documents_and_items(frame):
     random = Random(2)
     item, long = prose(random, 20), prose(random, 150_000, "south")
