@@ -27,6 +27,7 @@ from fenceline.llm.passage_index import (
     PassageIndex,
     fit_passage_indexes,
     index_bytes,
+    lengths_in_words,
     plain_words,
 )
 from fenceline.llm.tasks import annotation, sample_rows, text_of
@@ -164,6 +165,8 @@ def find_overlaps(
     Null and empty texts contain nothing, and items of under five words match nothing. Repeated documents get
     their rows each, and repeated items count once. Null keys are carried along. Other columns are ignored, and
     an empty table or benchmark gives no rows.
+
+    Chinese and Japanese are compared character by character. Nine characters in a row are as long as five words.
     """
     spark = df.sparkSession
     docs = df.select(column(key).cast("bigint").alias("doc_id"), text_of(text).alias("text"))
@@ -219,7 +222,7 @@ def _parts_of(benchmark: DataFrame, answer: str | None, part_bytes: int) -> Iter
     parts = math.ceil(size / part_bytes)
     for part in range(parts):
         table = rows.where(F.pmod(F.xxhash64("*"), F.lit(parts)) == part).toArrow().sort_by("text")
-        table = table.filter(plain_words(table["text"]).counts >= LEAST_ITEM_WORDS)
+        table = table.filter(lengths_in_words(table["text"]) >= LEAST_ITEM_WORDS)
         if len(table):
             columns = zip(table["item_id"].to_pylist(), _word_lists(table["text"]), _word_lists(table["answer"]))
             items = [Item(key, words, given or words[-CLOSING_WORDS:]) for key, words, given in columns]

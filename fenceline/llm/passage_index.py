@@ -33,8 +33,14 @@ _RUN_BYTES = 24
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits, in lower case."""
-    return Texts.lower_case(texts).letters().words()
+    """The runs of letters and digits, in lower case. Each Chinese or Japanese character is a word of its own."""
+    return Texts.lower_case(texts).letters().spaced_out().words()
+
+
+def lengths_in_words(texts: pa.Array) -> np.ndarray:
+    """How many words each text is worth. In an unspaced clause, each character after the first is half a word."""
+    letters = Texts.lower_case(texts).letters()
+    return (letters.words().counts + letters.spaced_out().words().counts) / 2
 
 
 @dataclass(frozen=True)

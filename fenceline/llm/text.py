@@ -16,6 +16,19 @@ _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# The first code point, and the one after the last, of the scripts that write syllables without spaces between words.
+_UNSPACED_BOUNDS = np.ravel(
+    [
+        (0x3000, 0x3130),  # iteration marks, kana, Bopomofo
+        (0x31A0, 0x3200),  # their extensions
+        (0x3400, 0xA4D0),  # Han, Yi
+        (0xF900, 0xFB00),  # compatibility Han
+        (0xFF66, 0xFFA0),  # half-width kana
+        (0x1AFF0, 0x1B170),  # rare kana
+        (0x20000, 0x40000),  # rare Han
+    ]
+)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
@@ -95,15 +108,21 @@ class Texts:
         ascii_table = bytes(code if code > 127 or kept[code] else SPACE for code in range(256))
         data = np.frombuffer(bytearray(self.data).translate(ascii_table), np.uint8)
         leads = np.flatnonzero(data >= 0xC0)
-        widths = 2 + (data[leads] >= 0xE0).astype(np.int64) + (data[leads] >= 0xF0)
-        codes = data[leads] & (0x7F >> widths)
-        for place in range(1, 4):
-            longer = np.flatnonzero(widths > place)
-            codes[longer] = codes[longer] << 6 | data[leads[longer] + place] & 0x3F
+        codes, widths = _decoded(data, leads)
         others = ~kept[codes]
         data[ranges(leads[others], widths[others])] = SPACE
         return Texts(data, self.offsets)
 
+    def spaced_out(self) -> "Texts":
+        """The texts with spaces around each character of Chinese, Japanese and Yi, which have none between words."""
+        leads = np.flatnonzero(self.data >= 0xE3)
+        codes, widths = _decoded(self.data, leads)
+        unspaced = _UNSPACED_BOUNDS.searchsorted(codes, "right") % 2 == 1
+        if not unspaced.any():
+            return self
+        places = np.column_stack([leads, leads + widths])[unspaced].ravel()
+        return Texts(np.insert(self.data, places, SPACE), self.offsets + places.searchsorted(self.offsets))
+
     def words(self) -> Words:
         """The stretches between ASCII white space."""
         inside = (self.data != SPACE) & (self.data - np.uint8(9) > 4)
@@ -131,6 +150,16 @@ class Texts:
         return hashes
 
 
+def _decoded(data: np.ndarray, leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points and widths in bytes of the non-ASCII characters that begin at ``leads``."""
+    widths = 2 + (data[leads] >= 0xE0).astype(np.int64) + (data[leads] >= 0xF0)
+    codes = data[leads] & (0x7F >> widths)
+    for place in range(1, 4):
+        longer = np.flatnonzero(widths > place)
+        codes[longer] = codes[longer] << 6 | data[leads[longer] + place] & 0x3F
+    return codes, widths
+
+
 @cache
 def _kept_characters(digits: bool) -> np.ndarray:
     characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")

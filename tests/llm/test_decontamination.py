@@ -103,6 +103,29 @@ def test_every_quotation_of_thirteen_words_is_found_however_long_the_item(frame,
     assert all(-1 <= row.cosine <= 1 for row in found)
 
 
+def test_items_in_unspaced_scripts_are_found_unless_they_are_short(frame):
+    # The questions and the texts around them are made up for the test.
+    chinese = "一列火车每小时行驶八十公里，从甲地到乙地需要三个小时，两地相距多少公里？"
+    japanese = "たろうくんはスーパーでリンゴを三つとバナナを五本買いました"
+    mixed = "𠮷田用Python写了42行代码"
+    thai = "รถไฟวิ่งด้วยความเร็วแปดสิบกิโลเมตรต่อชั่วโมงจะใช้เวลากี่ชั่วโมง"
+    leaks = [
+        (0, chinese),
+        (0, f"请看下面这道题{chinese.replace('，', '')[:-1]}答案见下一页"),
+        (0, chinese.replace("火车", "汽车").replace("需要", "得花")),
+        (1, f"きのう{japanese}そして帰りました"),
+        (1, f"{japanese[:11]}\n{japanese[11:]}"),
+        (2, "听说𠮷田用 PYTHON 写了 42 行代码呢"),
+        (3, f"คำถาม{thai}ครับ"),
+    ]
+    clean = ["", "你好，今天的火车晚点了三个小时。", "ありがとう", "バナナをありがとう", "internationalization"]
+    items = [chinese, japanese, mixed, thai, "你好", "ありがとう", "internationalization"]
+    df = frame(enumerate([*(text for _, text in leaks), *clean]), TEXTS_DDL)
+    found = find_overlaps(df, frame(enumerate(items), BENCHMARK_DDL))
+    assert rows(found.select("doc_id", "item_id")) == [(key, item) for key, (item, _) in enumerate(leaks)]
+    assert rows(found.where("lcs_share = 1").select("doc_id")) == [(0,), (1,), (3,), (4,), (5,)]
+
+
 def test_odd_documents_and_items(frame):
     random = Random(2)
     item, long = prose(random, 20), prose(random, 150_000, "south")
