@@ -3,7 +3,7 @@
 Latent semantic retrieval (:mod:`fenceline.llm.passage_index`) proposes passages. Around each, the document is
 aligned with the item by their longest common subsequence of words, and searched for the item's answer. Case,
 punctuation and white space do not count. A benchmark of any size is taken in parts, each with a latent space of its
-own. As many parts as fit in one broadcast share their two passes over the corpus.
+own. As many parts as fit in one broadcast share their four passes over the corpus.
 
 A passage with 13 consecutive words of an item, or with all of a shorter one, is always proposed.
 """
@@ -30,15 +30,13 @@ from fenceline.llm.passage_index import (
     lengths_in_words,
     plain_words,
 )
-from fenceline.llm.tasks import annotation, sample_rows, text_of
+from fenceline.llm.tasks import annotation, text_of
 from fenceline.llm.text import Words
 from fenceline.sources.workspace import intermediates, materialize, small_frame
 
 # The text of one part of the benchmark, and the indexes that are broadcast together.
 PART_BYTES, BROADCAST_BYTES = 256 << 10, 64 << 20
 
-SAMPLE_DOCUMENTS, _TASK_SAMPLE = 1_000, 500
-
 # A passage is a candidate at this share of the cosine that a copy of the item would have.
 CANDIDATE_SHARE = 0.3
 
@@ -152,15 +150,14 @@ def find_overlaps(
     key: str = "doc_id",
     text: str = "text",
     answer: str | None = None,
-    sample_documents: int = SAMPLE_DOCUMENTS,
     part_bytes: int = PART_BYTES,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """One row per row of ``df`` and item that it contains. The benchmark has ``item_id``, ``text`` and any ``answer``.
 
     A row has the integer key as ``doc_id``, a hash of the text as ``text_key``, the ``item_id``, the latent
-    ``cosine``, the ``lcs_share`` of the item's words that recur in order, and ``has_answer``. Only the latent axes
-    are fitted on a sample, of at most ``sample_documents``; every passage of every document is searched.
+    ``cosine``, the ``lcs_share`` of the item's words that recur in order, and ``has_answer``. Every passage of every
+    document takes part in the fit of the latent axes, and is searched.
 
     Null and empty texts contain nothing, and items of under five words match nothing. Repeated documents get
     their rows each, and repeated items count once. Null keys are carried along. Other columns are ignored, and
@@ -173,9 +170,9 @@ def find_overlaps(
     found = [small_frame(spark, [], _OVERLAPS_DDL)]
     with intermediates(spark) as store:
         corpus = docs.select("text")
-        sample = store(sample_rows(corpus, "text", sample_documents).repartition(1 + sample_documents // _TASK_SAMPLE))
+        documents = corpus.count()
         for parts in _broadcasts_of(_parts_of(benchmark, answer, part_bytes), broadcast_bytes):
-            indexes = fit_passage_indexes(corpus, sample, [part.texts for part in parts])
+            indexes = fit_passage_indexes(corpus, documents, [part.texts for part in parts])
             screens = [_Screen(index, part.items) for index, part in zip(indexes, parts, strict=True)]
             overlaps = annotation(docs, "text", screens, _overlaps, _OVERLAPS)["overlaps"]
             marked = docs.select("doc_id", F.xxhash64("text").alias("text_key"), overlaps.alias("overlaps"))

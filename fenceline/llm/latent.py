@@ -4,14 +4,15 @@ The SVD is that of Halko, Martinsson and Tropp (2011), applied to the Gram matri
 stored or shuffled: a task multiplies its own rows with a thin matrix, and Spark adds up the products.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fenceline.llm.tasks import sum_over_tasks
-from fenceline.llm.text import distinct
+from fenceline.llm.text import distinct, offsets_of
 
 SEED = 333
 _OVERSAMPLING = 16
@@ -22,6 +23,9 @@ Terms = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 # Gives the rows that a batch contributes to the matrix, in dense blocks with a column per term.
 Rows = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 
+# Likewise for several matrices, each block after the number of its matrix. A block needs only ``@`` and ``T``.
+NumberedRows = Callable[[pa.RecordBatch], Iterable[tuple]]
+
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1. Rows of zeros stay."""
@@ -43,20 +47,30 @@ def inverse_frequencies(texts: DataFrame, terms_of: Terms, terms: int) -> np.nda
 
 def latent_axes(texts: DataFrame, rows_of: Rows, terms: int, rank: int, seed: int = SEED) -> np.ndarray:
     """The leading right singular vectors of the matrix, as up to ``rank`` orthonormal columns. It takes two passes."""
-    context, width = texts.sparkSession.sparkContext, min(terms, rank + _OVERSAMPLING)
-    probes = context.broadcast(np.random.default_rng(seed).standard_normal((terms, width), np.float32))
+    return latent_axes_of_each(texts, lambda batch: ((0, block) for block in rows_of(batch)), [terms], rank, seed)[0]
+
+
+def latent_axes_of_each(
+    texts: DataFrame, rows_of: NumberedRows, terms: Sequence[int], rank: int, seed: int = SEED
+) -> list[np.ndarray]:
+    """The :func:`latent_axes` of several matrices, with so many ``terms`` each. They share the two passes."""
+    context, width = texts.sparkSession.sparkContext, min(max(terms), rank + _OVERSAMPLING)
+    own_terms = [slice(*bounds) for bounds in pairwise(offsets_of(terms))]
+    probes = context.broadcast(np.random.default_rng(seed).standard_normal((max(terms), width), np.float32))
 
     def add_images(images: np.ndarray, batch: pa.RecordBatch) -> None:
-        for block in rows_of(batch):
-            images += block.T @ (block @ probes.value)
+        for matrix, block in rows_of(batch):
+            images[own_terms[matrix]] += block.T @ (block @ probes.value[: terms[matrix]])
 
-    basis = np.linalg.qr(sum_over_tasks(texts, add_images, terms, width)).Q.astype(np.float32)
-    shared_basis = context.broadcast(basis)
+    images = sum_over_tasks(texts, add_images, sum(terms), width)
+    bases = [np.linalg.qr(images[own]).Q.astype(np.float32) for own in own_terms]
+    shared_bases, widths = context.broadcast(bases), [basis.shape[1] for basis in bases]
 
     def add_products(products: np.ndarray, batch: pa.RecordBatch) -> None:
-        for block in rows_of(batch):
-            projected = block @ shared_basis.value
-            products += projected.T @ projected
+        for matrix, block in rows_of(batch):
+            projected = block @ shared_bases.value[matrix]
+            products[matrix, : widths[matrix], : widths[matrix]] += projected.T @ projected
 
-    rotation = np.linalg.eigh(sum_over_tasks(texts, add_products, width, width)).eigenvectors
-    return (basis @ rotation[:, ::-1][:, :rank]).astype(np.float32)
+    products = sum_over_tasks(texts, add_products, len(terms), width, width)
+    rotations = (np.linalg.eigh(each[:own, :own]).eigenvectors for each, own in zip(products, widths, strict=True))
+    return [(basis @ each[:, ::-1][:, :rank]).astype(np.float32) for basis, each in zip(bases, rotations, strict=True)]

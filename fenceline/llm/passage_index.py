@@ -2,13 +2,13 @@
 
 Texts are cut into passages of 64 words that overlap by half. Their terms are the words of the items, weighted
 by inverse document frequency over the whole corpus; no other word can add to a product with an item. The axes
-come from a randomised SVD of the items' passages together with those of a bounded sample of documents.
+come from a randomised SVD of the items' passages together with those of all documents.
 
 A short quotation of a long item hardly shows in that space, so the items' runs of words are also looked up by hash.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.llm.latent import inverse_frequencies, latent_axes, unit_rows
+from fenceline.llm.latent import inverse_frequencies, latent_axes_of_each
 from fenceline.llm.text import GOLDEN_RATIO, Texts, Words, distinct, offsets_of, owners_of, positions_in, ranges
+from fenceline.operators.joins import estimated_bytes
 from fenceline.sources.workspace import small_frame
 
 HALF_WORDS = 32
@@ -26,11 +27,15 @@ RANK = 128
 # So many consecutive words of an item, or all of a shorter one, are a copy.
 COPIED_RUN = 13
 
-# In the SVD the sampled documents together weigh this share of what the items do.
+# In the SVD all documents together weigh this share of what the items do.
 _CORPUS_WEIGHT = 0.25
-_BLOCK_PASSAGES = 256
+_BLOCK_PASSAGES, _SVD_BLOCK_PASSAGES = 256, 4096
 _RUN_BYTES = 24
 
+# A task of the SVD sends a vector for every term however little it has read, so it gets this much input per term.
+_TASK_BYTES_PER_TERM, _MOST_WAVES = 16 << 10, 10_000
+_EVERY_PART = -1
+
 
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, in lower case. Each Chinese or Japanese character is a word of its own."""
@@ -74,8 +79,9 @@ class _Passages:
         whole = places + length <= self.words.offsets[texts + 1]
         return places[whole], np.minimum(self.offsets[texts] + halves, self.offsets[texts + 1] - 1)[whole]
 
-    def blocks(self) -> Iterator[slice]:
-        return (slice(first, first + _BLOCK_PASSAGES) for first in range(0, len(self.firsts), _BLOCK_PASSAGES))
+    def blocks(self, size: int = _BLOCK_PASSAGES, within: slice = slice(None)) -> Iterator[slice]:
+        start, stop, _ = within.indices(len(self.firsts))
+        return (slice(first, min(first + size, stop)) for first in range(start, stop, size))
 
     def vectors(self, block: slice, term_vectors: np.ndarray) -> np.ndarray:
         firsts = self.firsts[block]
@@ -85,12 +91,53 @@ class _Passages:
             halves += term_vectors.take(place, axis=0)
         return halves[firsts - firsts[0]] + halves[firsts - firsts[0] + 1]
 
-    def tf_idf(self, block: slice, idf: np.ndarray) -> np.ndarray:
+    def sums_by_term(self, block: slice, vectors: np.ndarray, terms: int) -> np.ndarray:
+        """The transpose of :meth:`vectors`: a term gets the vector of a passage for each half of it that it is in."""
+        firsts = self.firsts[block]
+        held = self.terms[firsts[0] : firsts[-1] + 2]
+        halves = np.zeros((len(held), vectors.shape[1]), np.float32)
+        halves[firsts - firsts[0]] = vectors
+        halves[firsts - firsts[0] + 1] += vectors
+        holders = held.astype(np.min_scalar_type(terms)).argsort(axis=None, kind="stable") // HALF_WORDS
+        counts = np.bincount(held.ravel(), minlength=terms)[:terms]
+        offsets, sums = offsets_of(counts), np.zeros((terms, vectors.shape[1]), np.float32)
+        for count in distinct(counts[counts > 0]):
+            alike = np.flatnonzero(counts == count)
+            sums[alike] = halves.take(holders[np.arange(count)[:, None] + offsets[alike]], axis=0).sum(axis=0)
+        return sums
+
+    def lengths(self, block: slice, idf: np.ndarray) -> np.ndarray:
+        """The length of each passage's TF-IDF row, in which a term of both halves counts twice."""
         firsts = self.firsts[block]
-        counts = np.zeros((len(firsts), len(idf) + 1), np.float32)
-        for half in (firsts, firsts + 1):
-            counts[np.arange(len(firsts))[:, None], self.terms[half]] += 1
-        return unit_rows(counts[:, :-1] * idf)
+        terms = np.sort(np.hstack([self.terms[firsts], self.terms[firsts + 1]]), axis=1)
+        squares = np.pad(idf**2, (0, 1)).take(terms)
+        return np.sqrt(squares.sum(axis=1) + 2 * (squares[:, 1:] * (terms[:, 1:] == terms[:, :-1])).sum(axis=1))
+
+
+@dataclass(frozen=True)
+class _TfIdf:
+    """The scaled TF-IDF rows of a block of passages. They are nearly all zeros, so only their products are formed."""
+
+    passages: _Passages
+    block: slice
+    idf: np.ndarray
+    scales: np.ndarray
+    transposed: bool = False
+
+    @property
+    def T(self) -> "_TfIdf":
+        return replace(self, transposed=not self.transposed)
+
+    def __matmul__(self, thin: np.ndarray) -> np.ndarray:
+        passages, scales = self.passages, self.scales[:, None]
+        if self.transposed:
+            return passages.sums_by_term(self.block, thin * scales, len(self.idf)) * self.idf[:, None]
+        vectors = _term_vectors(thin, self.idf)
+        return np.concatenate([passages.vectors(each, vectors) for each in passages.blocks(within=self.block)]) * scales
+
+
+def _term_vectors(axes: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    return np.pad(axes * idf[:, None], [(0, 1), (0, 0)])
 
 
 def _run_hashes(words: Words, length: int) -> np.ndarray:
@@ -167,31 +214,48 @@ def index_bytes(items: pa.Array, rank: int = RANK) -> int:
 
 
 def fit_passage_indexes(
-    corpus: DataFrame, sample: DataFrame, parts: Sequence[pa.Array], rank: int = RANK
+    corpus: DataFrame, documents: int, parts: Sequence[pa.Array], rank: int = RANK
 ) -> list[PassageIndex]:
-    """Index each part's texts, which must have a word. ``corpus`` and its ``sample`` are tables of ``text``.
+    """Index each part's texts, which must have a word. ``corpus`` is a table of ``text`` with ``documents`` rows.
 
-    The terms of all parts are counted in one pass over the corpus. Each part gets axes of its own.
+    Each part gets axes of its own. All parts share one pass over the corpus for their terms, and two for their axes.
     """
-    vocabularies = [distinct(plain_words(items).hashes) for items in parts]
-    terms = distinct(np.concatenate(vocabularies))
+    spark, item_words = corpus.sparkSession, [plain_words(items) for items in parts]
+    vocabularies = [distinct(words.hashes) for words in item_words]
+    terms, sizes = distinct(np.concatenate(vocabularies)), list(map(len, vocabularies))
     idf = inverse_frequencies(corpus, partial(_terms, terms), len(terms))
-    return [
-        _fit_index(sample, items, vocabulary, idf[terms.searchsorted(vocabulary)], rank)
-        for items, vocabulary in zip(parts, vocabularies, strict=True)
+    passages = list(map(_Passages, item_words, vocabularies))
+    weightings = [
+        _Weighting(vocabulary, idf[terms.searchsorted(vocabulary)], _CORPUS_WEIGHT * len(own.texts) / max(documents, 1))
+        for vocabulary, own in zip(vocabularies, passages, strict=True)
     ]
 
+    items = [(text, part) for part, texts in enumerate(parts) for text in texts.to_pylist()]
+    texts = _in_tasks_of(corpus, _TASK_BYTES_PER_TERM * sum(sizes)).withColumn("part", F.lit(_EVERY_PART))
+    texts = texts.union(small_frame(spark, items, "text string, part int").coalesce(1))
+    axes = latent_axes_of_each(texts, partial(_matrix_rows, weightings), sizes, rank)
+    return list(map(_index_of, passages, weightings, axes))
+
+
+@dataclass(frozen=True)
+class _Weighting:
+    """The terms of one part, and what each of them and each document of the corpus weighs in its SVD."""
+
+    vocabulary: np.ndarray
+    idf: np.ndarray
+    document_weight: float
+
+
+def _in_tasks_of(df: DataFrame, task_bytes: int) -> DataFrame:
+    """Merge small partitions, without a shuffle, into whole waves of tasks that read up to ``task_bytes`` each."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(cores * min(1 + estimated_bytes(df) // (cores * task_bytes), _MOST_WAVES))
 
-def _fit_index(sample: DataFrame, items: pa.Array, vocabulary: np.ndarray, idf: np.ndarray, rank: int) -> PassageIndex:
-    spark, passages = sample.sparkSession, _Passages(plain_words(items), vocabulary)
-    weighted_items = zip(items.to_pylist(), np.bincount(passages.texts).astype(float).tolist(), strict=True)
-    sample = sample.withColumn("weight", F.lit(_CORPUS_WEIGHT * len(passages.texts) / max(sample.count(), 1)))
-    texts = sample.union(small_frame(spark, weighted_items, "text string, weight double").coalesce(1))
-    axes = latent_axes(texts, partial(_matrix_rows, vocabulary, idf), len(vocabulary), rank)
 
-    term_vectors = np.pad(axes * idf[:, None], [(0, 1), (0, 0)])
+def _index_of(passages: _Passages, weighting: _Weighting, axes: np.ndarray) -> PassageIndex:
+    term_vectors = _term_vectors(axes, weighting.idf)
     item_vectors = np.concatenate([passages.vectors(block, term_vectors) for block in passages.blocks()])
-    return PassageIndex(vocabulary, term_vectors, item_vectors, passages.texts, _runs_of(passages))
+    return PassageIndex(weighting.vocabulary, term_vectors, item_vectors, passages.texts, _runs_of(passages))
 
 
 def _terms(vocabulary: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -201,8 +265,13 @@ def _terms(vocabulary: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     return owners_of(words.counts)[known], terms[known]
 
 
-def _matrix_rows(vocabulary: np.ndarray, idf: np.ndarray, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """A text's ``weight`` is shared evenly by its passages."""
-    passages = _Passages(plain_words(batch["text"]), vocabulary)
-    scales = np.sqrt(batch["weight"].to_numpy() / np.bincount(passages.texts)).astype(np.float32)
-    return (passages.tf_idf(block, idf) * scales[passages.texts[block], None] for block in passages.blocks())
+def _matrix_rows(weightings: Sequence[_Weighting], batch: pa.RecordBatch) -> Iterator[tuple[int, _TfIdf]]:
+    """A document's weight is shared evenly by its passages. Those of an item weigh 1 each, in its own part only."""
+    words, parts = plain_words(batch["text"]), batch["part"].to_numpy()
+    for part, weighting in enumerate(weightings):
+        passages = _Passages(words, weighting.vocabulary)
+        weights = np.where(parts == _EVERY_PART, weighting.document_weight / np.diff(passages.offsets), parts == part)
+        for block in passages.blocks(_SVD_BLOCK_PASSAGES):
+            # Only a passage without terms is shorter than 1.
+            scales = np.sqrt(weights[passages.texts[block]]) / np.maximum(passages.lengths(block, weighting.idf), 1)
+            yield part, _TfIdf(passages, block, weighting.idf, scales.astype(np.float32))

@@ -1,5 +1,8 @@
+from functools import partial
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -74,6 +77,55 @@ def test_parts_share_their_passes_while_they_fit_in_a_broadcast(frame, monkeypat
     assert list(map(len, fitted)) == parts_per_pass
 
 
+def passage_counts(text: str, vocabulary: list[str]) -> np.ndarray:
+    """For each passage and term, how many of the passage's two halves hold the term."""
+    parts = text.split()
+    halves = np.array([np.isin(vocabulary, parts[at : at + 32]) for at in range(0, max(len(parts), 64), 32)], float)
+    return halves[:-1] + halves[1:]
+
+
+def exact_latent_vectors(texts: list[str], documents: list[str], items: list[str], rank: int) -> np.ndarray:
+    """The vectors of the passages of ``texts``, by a full SVD of those of all documents and items."""
+    vocabulary = sorted({word for item in items for word in item.split()})
+    of_documents, of_items = ([passage_counts(text, vocabulary) for text in each] for each in (documents, items))
+    idf = 1 + np.log((1 + len(documents)) / (1 + sum(counts.any(axis=0) for counts in of_documents)))
+
+    def unit(counts: np.ndarray) -> np.ndarray:
+        return counts * idf / np.maximum(np.linalg.norm(counts * idf, axis=1, keepdims=True), 1e-9)
+
+    weight = 0.25 * sum(map(len, of_items)) / len(documents)
+    matrix = np.vstack([*map(unit, of_items), *(unit(each) * np.sqrt(weight / len(each)) for each in of_documents)])
+    axes = np.linalg.svd(matrix, full_matrices=False).Vh[:rank].T
+    return np.vstack([passage_counts(text, vocabulary) for text in texts]) * idf @ axes
+
+
+def test_cosines_are_those_of_an_svd_over_every_document(frame, monkeypatch):
+    monkeypatch.setattr(decontamination, "fit_passage_indexes", partial(fit_passage_indexes, rank=4))
+    random = Random(5)
+    items = [" ".join(words(random, 20)) for _ in range(3)]
+    stock = " ".join(items).split()
+    leak = " ".join([items[0], *stock[20:30]])
+    texts = [leak, *(" ".join(random.sample(stock, 6)) for _ in range(1_500)), *[" ".join(stock[17:24])] * 700]
+    found = find_overlaps(frame(enumerate(texts), TEXTS_DDL), frame(enumerate(items), BENCHMARK_DDL))
+    one, other = exact_latent_vectors([leak, items[0]], texts, items, 4)
+    cosine = one @ other / np.linalg.norm(one) / np.linalg.norm(other)
+    assert rows(found.select("doc_id", "item_id", "cosine")) == [(0, 0, pytest.approx(cosine, abs=1e-5))]
+
+
+def test_parts_that_share_their_passes_get_their_own_exact_axes(frame):
+    random = Random(6)
+    # With so few terms the randomised SVD is exact.
+    vocabularies = [words(random, count) for count in (12, 19)]
+    parts = [[" ".join(random.choices(terms, k=count)) for count in (6, 9, 100)] for terms in vocabularies]
+    stock = [*vocabularies[0], *vocabularies[1], *words(random, 100, "east")]
+    texts = [" ".join(random.choices(stock, k=count)) for count in (*range(0, 200, 7), 140_000)]
+    corpus = frame([(text,) for text in texts], "text string")
+    indexes = fit_passage_indexes(corpus, len(texts), list(map(pa.array, parts)), rank=3)
+    for index, items in zip(indexes, parts, strict=True):
+        expected = exact_latent_vectors(items, texts, items, 3)
+        assert index.item_vectors @ index.item_vectors.T == pytest.approx(expected @ expected.T, abs=1e-2)
+
+
 def test_the_answer_or_a_copied_run_decides_a_loose_match(frame):
     random = Random(1)
     question = prose(random, 40)
