@@ -70,9 +70,12 @@ def read_extract(spark: SparkSession, source_dir: str, columns: Sequence[str] =
 def cached_extract(
     spark: SparkSession, cache_dir: str | None, build: Callable[[], DataFrame], refresh: bool = False
 ) -> Cached:
-    """The extract from the CSV folder ``extract`` in ``cache_dir``, or else in a new scratch folder."""
+    """The extract from the CSV folder ``extract`` in ``cache_dir``, or else in a new scratch folder.
+
+    The files are gzipped: as plain text, every version would take several times the space of the sources.
+    """
     folder = files.child(cache_dir or scratch_folder(spark, "cache"), "extract")
-    return cached_csv(spark, folder, ddl_of(EXTRACT_COLUMNS), build, refresh)
+    return cached_csv(spark, folder, ddl_of(EXTRACT_COLUMNS), build, refresh, compress=True)
 
 
 def acquire_latest_snapshot(

@@ -35,15 +35,18 @@ _SPELLINGS = {
 # A file whose fields may hold line breaks is read by one task, so no file may grow without bound.
 _ROWS_PER_FILE = 500_000
 
+# Such a file is not split anyway, so gzip costs no parallelism. Higher levels take much longer and save little more.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
-def write_csv(df: DataFrame, folder: str) -> None:
+
+def write_csv(df: DataFrame, folder: str, compress: bool = False) -> None:
     """Write a CSV folder with headers, replacing an earlier one.
 
-    Null, NaN and empty text all become empty fields.
+    Null, NaN and empty text all become empty fields. With ``compress`` the files are ``.csv.gz``.
     """
     files.require_replaceable(df.sparkSession, folder)
     writer = nan_to_null(df).write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE)
-    writer.csv(folder, lineSep="\n", nullValue="", emptyValue="", **_DIALECT)
+    writer.options(**(_GZIP if compress else {})).csv(folder, lineSep="\n", nullValue="", emptyValue="", **_DIALECT)
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -134,17 +137,19 @@ def cached_csv(
     schema: str,
     build: Callable[[], DataFrame],
     refresh: bool = False,
+    compress: bool = False,
 ) -> Cached:
     """Serve a table from the newest committed CSV version in a folder, or ``build`` one if that is not all there.
 
     The cache never expires. ``refresh`` builds a new version beside the old, which goes on serving if that fails.
     The rows always come from the files, so the run that builds them and the runs they serve see the same values.
+    ``compress`` applies to a new version; an existing one is served whether it is compressed or not.
     """
     versions = Versions(spark, folder, schema)
     newest = versions.newest()
     hit = not refresh and newest != NO_VERSION and not files.missing_files(spark, versions.path(newest))
     path = versions.path(newest if hit else versions.unused())
     if not hit:
-        write_csv(build(), path)
+        write_csv(build(), path, compress)
         files.commit(spark, path)
     return Cached(read_written_csv(spark, path, schema), hit)

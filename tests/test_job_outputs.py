@@ -1,5 +1,6 @@
 """What the jobs deliver besides the table they return, and how they behave when run again."""
 
+import gzip
 import json
 from collections import Counter
 
@@ -10,10 +11,11 @@ from fenceline.functions.missing import nan_to_null
 from fenceline.operators.outliers import trim_outliers
 from fenceline.plans import cleaning_sql, customer_exports_sql, error_analysis_sql, error_charts_sql, report, report_sql
 from fenceline.plans.customers import MEASURES
+from fenceline.plans.extract import read_extract
 from fenceline.plans.extract_sql import ACQUIRE_LATEST_SNAPSHOT
-from fenceline.sources.csv import read_csv
+from fenceline.sources.csv import cached_csv, read_csv
 from fenceline.sources.tables import load_table
-from tests.support import assert_matches_sql, physical_plan, rows, run_sql, sql_table
+from tests.support import assert_matches_sql, physical_plan, rows, run_sql, sql_table, write_sources
 
 DROPPED_FROM_ODD_HOMES = {"basementsqft", "lotsize"}
 
@@ -30,6 +32,22 @@ def test_a_complete_cache_needs_no_sources(spark, odd_sources, tmp_path):
     assert rows(served) == rows(built)
 
 
+def test_the_cache_is_compressed_csv_and_a_plain_one_still_serves(spark, tmp_path):
+    parcels = [{"parcelid": key, "propertyzoningdesc": f' "R{key}",\né '} for key in range(2_000)]
+    sales = [(key, key / 7, "2017-03-01") for key in range(2_000)]
+    sources = write_sources(tmp_path / "sources", properties_2017=parcels, predictions_2017=sales)
+    extract, cache = read_extract(spark, sources), tmp_path / "cache"
+    plain = cached_csv(spark, str(cache / "extract"), extract.schema.toDDL(), lambda: extract)
+    expected = rows(plain.rows)
+    assert len(expected) == len(parcels)
+    assert rows(plans.acquire_latest_snapshot(spark, str(tmp_path / "nowhere"), str(cache))) == expected
+    assert rows(plans.acquire_latest_snapshot(spark, sources, str(cache), refresh=True)) == expected
+
+    before, after = ([part.read_bytes() for part in cache.glob(f"extract/version={each}/part-*")] for each in (0, 1))
+    assert 0 < sum(map(len, after)) < sum(map(len, before)) / 2
+    assert all(gzip.decompress(part).decode().startswith(",".join(extract.columns) + "\n") for part in after)
+
+
 def test_cleaning_delivers_the_kept_columns_and_a_summary(spark, odd_sources, tmp_path):
     returned = plans.clean_properties(spark, odd_sources, str(tmp_path))
     delivered = spark.read.parquet(str(tmp_path / "cleaned"))
