@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fenceline.llm import decontamination
+from fenceline.llm import decontamination, latent
 from fenceline.llm.decontamination import BROADCAST_BYTES, Item, drop_contaminated, find_overlaps
 from fenceline.llm.passage_index import fit_passage_indexes, index_bytes
+from fenceline.llm.tasks import sum_over_tasks
 from tests.llm.corpus import TEXTS_DDL, edited, prose, read_rows, with_clashing_columns, words
 from tests.support import rows
 
@@ -126,6 +127,20 @@ def test_parts_that_share_their_passes_get_their_own_exact_axes(frame):
         assert index.item_vectors @ index.item_vectors.T == pytest.approx(expected @ expected.T, abs=1e-2)
 
 
+def test_leaks_are_dropped_by_a_model_of_all_documents(frame, monkeypatch):
+    random, rows_per_pass = Random(7), []
+
+    def counted(df, *arguments):
+        rows_per_pass.append(df.count())
+        return sum_over_tasks(df, *arguments)
+
+    monkeypatch.setattr(latent, "sum_over_tasks", counted)
+    item, clean = prose(random, 20), [(key, prose(random, 10, "south")) for key in range(2_500)]
+    kept = drop_contaminated(frame([*clean, (-1, item)], TEXTS_DDL), frame([(1, item)], BENCHMARK_DDL))
+    assert sorted(map(tuple, kept.collect())) == clean
+    assert rows_per_pass == [2_501, 2_502, 2_502]
+
+
 def test_the_answer_or_a_copied_run_decides_a_loose_match(frame):
     random = Random(1)
     question = prose(random, 40)
